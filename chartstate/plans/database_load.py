@@ -1,0 +1,29 @@
+"""Loading the current video rows into a SQL database."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from chartstate.plans.records import loadable_records
+from chartstate.plans.refresh import RefreshReport, loadable_rows
+from chartstate.sources.database import DatabaseTable
+from chartstate.sources.table import Table
+
+logger = logging.getLogger(__name__)
+
+
+def load_messages(messages: DataFrame, target: DatabaseTable, quarantine: Table) -> RefreshReport:
+    """Upsert the last valid message of each key into ``target``, which is created if missing."""
+    target.ensure()
+    with loadable_rows(messages, quarantine, target.spec) as (rows, report):
+        if report.upserted:
+            target.upsert(rows)
+    return report
+
+
+def load_records(records: DataFrame, target: DatabaseTable) -> int:
+    """Upsert the last valid record of each key into ``target`` and return how many there were."""
+    target.ensure()
+    upserted = target.upsert(loadable_records(records, target.spec))
+    logger.info("Upserted %d rows into %s", upserted, target.name)
+    return upserted
