@@ -1,4 +1,4 @@
-"""From JSON messages to typed rows and back. Everything here also works on streams."""
+"""From JSON messages to typed rows and back, for batches and streams alike."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, TimestampNTZType
 from chartstate.functions.conversions import format_iso_8601, parse_counter, parse_timestamp
 from chartstate.functions.json_text import decode_value, encode_json, is_blank, parse_payload
 from chartstate.operators.constraints import check_constraints
+from chartstate.operators.state import dedupe_by_key
 from chartstate.spec import LOG_ORDER, VIDEO_DETAILS, VIDEOS, Field, TableSpec
 
 _PARSERS = {LongType(): parse_counter, TimestampNTZType(): parse_timestamp}
@@ -76,6 +77,11 @@ def valid_messages(messages: DataFrame, columns: Sequence[str] = ()) -> DataFram
     return checked.where("valid").select(*LOG_ORDER, "id", *columns)
 
 
+def latest_messages(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Like ``valid_messages``, but only the last of each video. This one needs a batch."""
+    return dedupe_by_key(valid_messages(messages, columns), ["id"], LOG_ORDER)
+
+
 def _as_text(field: Field) -> Column:
     value = F.col(field.name)
     text = format_iso_8601(value) if field.type == TimestampNTZType() else value.cast("string")

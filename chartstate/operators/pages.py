@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chartstate.functions.json_text import parse_payload
 from chartstate.operators.messages import check_messages
+from chartstate.operators.state import first_by_key
 from chartstate.spec import VIDEO_DETAILS
 
 DEFAULT_REGIONS = ("FR",)
@@ -107,10 +108,7 @@ def valid_items(
 
 def distinct_entries(items: DataFrame) -> DataFrame:
     """Reduce items to one per page and video: that at the lowest position."""
-    key = [*PAGE_COLUMNS, "id"]
-    values = [name for name in items.columns if name not in key]
-    best = F.min_by(F.struct(*values), "position").alias("_best")
-    return items.groupBy(*key).agg(best).select("*", "_best.*").select(*items.columns)
+    return first_by_key(items, [*PAGE_COLUMNS, "id"], ["position"])
 
 
 def chart_entries(

@@ -1,24 +1,61 @@
-"""Joining many rows to one row per key when a few keys hold a large share of them."""
+"""Joining many rows to a lookup when a few keys hold a large share of them."""
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.001
 HOT_ROWS = 100_000
+MAX_HOT_KEYS = 1_000
 SALTS = 512
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int = HOT_ROWS) -> list[int]:
-    """The hashes of the largest keys that have at least ``min_rows`` rows.
+@dataclass(frozen=True)
+class Salting:
+    """Spreads the hot keys of a join over many tasks. Without hot keys it changes nothing.
 
-    At most ``1 / HOT_SHARE`` are returned, so any key left out holds no more than ``HOT_SHARE``
-    of the rows or fewer than ``min_rows``, and needs no special care.
+    The rows of a hot key are salted by their content, which a retried task reproduces, and only
+    that key's lookup rows are copied to every salt.
     """
-    sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
-    largest = sizes.where(F.col("count") >= min_rows).orderBy(F.desc("count"))
-    return [row["hash"] for row in largest.take(int(1 / HOT_SHARE))]
+
+    key: Sequence[str]
+    hot_hashes: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], largest: int | None = None) -> Salting:
+        """Find the hot keys by a pass over ``rows``, unless the ``largest`` is known to be small.
+
+        A key that is left out has fewer than ``HOT_ROWS`` rows or at most one in ``MAX_HOT_KEYS``.
+        """
+        if largest is not None and largest < HOT_ROWS:
+            return cls(key, [])
+        sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
+        hot = sizes.where(F.col("count") >= HOT_ROWS).orderBy(F.desc("count"))
+        return cls(key, [row["hash"] for row in hot.take(MAX_HOT_KEYS)])
+
+    @property
+    def join_columns(self) -> list[str]:
+        return [*self.key, "_salt"] if self.hot_hashes else list(self.key)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Prepare the large side of the join."""
+        if not self.hot_hashes:
+            return rows
+        is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
+        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), SALTS)).otherwise(0)
+        return rows.withColumn("_salt", salt)
+
+    def join(self, spread_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the result of ``spread`` to a lookup, as ``inner``, ``left`` or a semi or anti join."""
+        if self.hot_hashes:
+            is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
+            salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+            lookup = lookup.withColumn("_salt", F.explode(salts))
+        return spread_rows.join(lookup, self.join_columns, how).drop("_salt")
 
 
 def lookup_join(
@@ -26,27 +63,31 @@ def lookup_join(
     lookup: DataFrame,
     key: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, spreading hot keys over many tasks.
+    """Join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
-    The rows of a hot key are salted by their content, which a retried task reproduces, and only
-    that key's lookup row is copied to every salt. Without hot keys this is a plain join.
+    The hot keys are found by a pass over ``rows``, or over ``keys_like`` if the same keys can be
+    read more cheaply from there.
+    """
+    salting = Salting.of(rows if keys_like is None else keys_like, key)
+    return salting.join(salting.spread(rows), lookup, how)
+
+
+@contextmanager
+def repeated_lookup_join(
+    rows: DataFrame, key: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins ``rows`` to one lookup after another, as iterations need.
 
-    Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        hot: The result of ``hot_keys``. If it is not given, finding it takes a pass over
-            ``rows``, which should then be cheap to compute or checkpointed.
+    The rows are salted, shuffled and sorted once and then cached, so each join moves only its
+    lookup. The cache keeps its lineage and is rebuilt if an executor is lost.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(key), how)
-
-    is_hot = F.xxhash64(*key).isin(*hot)
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), SALTS)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*key, "_salt"], how)
-        .drop("_salt")
-    )
+    salting = Salting.of(rows, key)
+    columns = salting.join_columns
+    placed = salting.spread(rows).repartition(*columns).sortWithinPartitions(*columns).persist()
+    try:
+        placed.count()
+        yield lambda lookup: salting.join(placed.hint("merge"), lookup)
+    finally:
+        placed.unpersist()

@@ -31,6 +31,13 @@ def dedupe_by_key(
     return reduced.select("*", "_last.*").select(*rows.columns, *counted)
 
 
+def first_by_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key, whole."""
+    others = [name for name in rows.columns if name not in key]
+    first = F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first")
+    return rows.groupBy(*key).agg(first).select("*", "_first.*").select(*rows.columns)
+
+
 def as_states(observations: DataFrame, order: Column, spec: TableSpec = VIDEOS) -> DataFrame:
     """Each observation as the state of a key that was seen only once, at ``order``."""
     return observations.select(

@@ -14,7 +14,12 @@ from chartstate.operators.messages import (
     refused,
     triage_messages,
 )
-from chartstate.operators.offsets import positions_from_json, positions_to_json, unread_messages
+from chartstate.operators.offsets import (
+    Positions,
+    positions_from_json,
+    positions_to_json,
+    unread_messages,
+)
 from chartstate.sources.files import Location
 from chartstate.sources.log import LOG_SCHEMA, FileLog, Log
 from chartstate.sources.table import Table
@@ -34,12 +39,17 @@ class LogArchive:
         self._table = Table(location, partition_by=["day"])
         self._spec = spec
 
+    @property
+    def positions(self) -> Positions:
+        """How far each log partition has been archived."""
+        return positions_from_json(self._table.marks)
+
     def catch_up(self, messages: DataFrame) -> int:
         """Add the messages that no earlier run saw, each to its own day, and return how many.
 
         Archived files are never rewritten, so rows that have left the log stay.
         """
-        pending, reached = unread_messages(messages, positions_from_json(self._table.marks))
+        pending, reached = unread_messages(messages, self.positions)
         day = F.when(F.col("valid"), utc_day("timestamp"))
         rows = triage_messages(pending, self._spec).withColumn("day", day)
         added = self._table.append(rows, positions_to_json(reached))

@@ -203,7 +203,9 @@ def unpack_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "position", "chart_id", "region", "fetched_at", "id", *columns
     )
     # Ranges give each task few regions to write, yet split a large region over many tasks.
-    return written(entries.repartitionByRange("region", "page_id"), "chart-entries", "region")
+    table = written(entries.repartitionByRange("region", "page_id"), "chart-entries", "region")
+    # A folder name cannot hold empty text, so such a region would come back as null.
+    return table.fillna("", ["region"])
 
 
 def archive_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

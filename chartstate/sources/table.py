@@ -29,6 +29,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def _manifest(schema: StructType, folders: list[str], marks: Marks) -> dict[str, Any]:
+    return {"schema": schema.toNullable().jsonValue(), "folders": folders, "marks": marks}
+
+
 class Table:
     """A Parquet table with one writer at a time and any number of readers.
 
@@ -74,7 +78,7 @@ class Table:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             self._refuse_plain_files()
-            self._manifests.add(1, {"schema": schema.jsonValue(), "folders": [], "marks": {}})
+            self._manifests.add(1, _manifest(schema, [], {}))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -117,10 +121,9 @@ class Table:
             return 0
 
         count, written = self._write_files(rows, version + 1)
-        folders = [folder for folder in old_folders if keep(folder)] + written
-        if not version or folders != old_folders or new_marks != old_marks:
-            entry = {"schema": rows.schema.jsonValue(), "folders": folders, "marks": new_marks}
-            self._manifests.add(version + 1, entry)
+        updated = _manifest(rows.schema, [*filter(keep, old_folders), *written], new_marks)
+        if updated != manifest:
+            self._manifests.add(version + 1, updated)
         return count
 
     def _write_files(self, rows: DataFrame, version: int) -> tuple[int, list[str]]:

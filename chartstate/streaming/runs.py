@@ -9,14 +9,34 @@ pre-aggregate hot keys and revise earlier results, which an append-only stream c
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartstate.sources.files import Ledger, Location
 from chartstate.sources.table import Marks
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started in this block in RocksDB, unless the session says otherwise.
+
+    Spark's default holds all state on the heap, which state without a watermark would outgrow.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None):
+        yield
+        return
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_PROVIDER)
+
 
 def drain(
     stream: DataFrame, output: Location, checkpoint: Location, partition_by: Sequence[str] = ()
