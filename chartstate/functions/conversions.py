@@ -1,4 +1,8 @@
-"""Lenient conversions between payload text and typed values. Unreadable text becomes null."""
+"""Lenient conversions between payload text and typed values. Unreadable text becomes null.
+
+Nearly all text comes in one spelling, which a plain cast reads. Only the rest pays for the patterns
+that cover every spelling.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,20 +16,23 @@ _ISO_8601 = (
     r"(?:([T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
     r"(Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?))?)?\z"
 )
+_UTC_SECONDS = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
 def parse_counter(text: Column) -> Column:
     """Text as a 64-bit integer, dropping any fraction: " 12 " and "12.9" are 12, "1e3" is null."""
-    return F.when(text.rlike(_COUNTER), F.regexp_replace(text, _COUNTER, r"$1\0$2")).try_cast(
-        "bigint"
-    )
+    plain = text.try_cast("bigint")
+    whole_part = F.regexp_replace(text, _COUNTER, r"$1\0$2").try_cast("bigint")
+    return F.when(plain.cast("string") == text, plain).when(text.rlike(_COUNTER), whole_part)
 
 
 def parse_timestamp(text: Column) -> Column:
     """ISO 8601 text as a zoneless UTC time. No zone means UTC and a date alone means midnight."""
     local = F.regexp_replace(text, _ISO_8601, "$1$2").try_cast("timestamp_ntz")
     zone = F.coalesce(F.nullif(F.regexp_extract(text, _ISO_8601, 3), F.lit("")), F.lit("Z"))
-    return F.when(text.rlike(_ISO_8601), F.convert_timezone(zone, F.lit("Z"), local))
+    return F.when(text.rlike(_UTC_SECONDS), text.try_cast("timestamp_ntz")).when(
+        text.rlike(_ISO_8601), F.convert_timezone(zone, F.lit("Z"), local)
+    )
 
 
 def format_timestamp(time: Column) -> Column:

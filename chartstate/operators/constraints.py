@@ -1,7 +1,7 @@
 """The key and length rules that a row must meet to enter a table."""
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from chartstate.spec import VIDEOS, TableSpec
 
 
-def _too_long(name: str, limit: int) -> Column:
-    return F.coalesce(F.length(F.rtrim(name)) > limit, F.lit(False))
+def _overflows(name: str, limit: int) -> Column:
+    """Whether a value exceeds the limit by more than spaces, or null if its bytes already fit.
+
+    The number of bytes is known at once, whereas counting characters reads the whole value.
+    """
+    return F.when(F.octet_length(name) > limit, F.length(F.rtrim(name)) > limit)
 
 
 def broken_rules(spec: TableSpec = VIDEOS) -> dict[str, Column]:
@@ -18,24 +22,31 @@ def broken_rules(spec: TableSpec = VIDEOS) -> dict[str, Column]:
 
     As in a SQL ``VARCHAR``, lengths count characters, and trailing spaces are no offence.
     """
-    lengths = {f"long_{name}": _too_long(name, limit) for name, limit in spec.limits.items()}
+    lengths = {
+        f"long_{name}": _overflows(name, limit).eqNullSafe(True)
+        for name, limit in spec.limits.items()
+    }
     return {f"null_{spec.key}": F.col(spec.key).isNull(), **lengths}
 
 
+@cache
+def _checked_columns(spec: TableSpec) -> dict[str, Column]:
+    rules = broken_rules(spec)
+    fitted = {
+        name: F.when(~_overflows(name, limit), F.substring(name, 1, limit)).otherwise(F.col(name))
+        for name, limit in spec.limits.items()
+    }
+    violations = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items()))
+    return {**fitted, "valid": ~reduce(operator.or_, rules.values()), "violations": violations}
+
+
 def check_constraints(rows: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     """Add ``valid``, and ``violations`` with the comma-separated names of the broken rules.
 
     Values that exceed their limit only by trailing spaces are cut to it. Values that are really
     too long are left whole.
     """
-    rules = broken_rules(spec)
-    fitted = {
-        name: F.when(_too_long(name, limit), F.col(name)).otherwise(F.substring(name, 1, limit))
-        for name, limit in spec.limits.items()
-    }
-    violations = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items()))
-    valid = ~reduce(operator.or_, rules.values())
-    return rows.withColumns({**fitted, "valid": valid, "violations": violations})
+    return rows.withColumns(_checked_columns(spec.narrowed()))
 
 
 def valid_rows(rows: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:

@@ -1,13 +1,17 @@
-"""From JSON messages to typed rows and back, for batches and streams alike."""
+"""From JSON messages to typed rows and back, for batches and streams alike.
+
+Building the expressions takes thousands of calls into the JVM, so each is built only once.
+"""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from chartstate.functions.conversions import format_iso_8601, parse_counter, parse_timestamp
-from chartstate.functions.json_text import decode_value, encode_json, is_blank, parse_payload
+from chartstate.functions.json_text import encode_json, is_blank, parse_payload
 from chartstate.operators.constraints import check_constraints
 from chartstate.operators.state import dedupe_by_key
 from chartstate.spec import LOG_ORDER, VIDEO_DETAILS, VIDEOS, Field, TableSpec
@@ -15,29 +19,44 @@ from chartstate.spec import LOG_ORDER, VIDEO_DETAILS, VIDEOS, Field, TableSpec
 _PARSERS = {LongType(): parse_counter, TimestampNTZType(): parse_timestamp}
 
 
-def flatten_fields(payload: Column, spec: TableSpec = VIDEOS) -> dict[str, Column]:
-    """Each of the spec's columns, lifted out of a parsed payload and converted to its type."""
-    columns = {}
-    for field in spec.fields:
-        leaf = payload[field.parent][field.name] if field.parent else payload[field.name]
-        columns[field.name] = _PARSERS[field.type](leaf) if field.type in _PARSERS else leaf
-    return columns
+@cache
+def _parser(spec: TableSpec) -> Column:
+    # The parser decodes the bytes itself, and reads those that are not UTF-8 as U+FFFD.
+    payload = parse_payload(F.col("value").cast("string"), spec.payload_schema)
+    # Filters are not pushed through a generator, so none of them repeats the parse.
+    return F.explode(F.array(payload))
 
 
-def parse_messages(messages: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
-    """Parse the JSON in ``value`` and add the spec's columns, ``payload`` and ``corrupt``.
+@cache
+def _typed_leaf(field: Field) -> Column:
+    leaf = F.col(f"payload.{field.path}")
+    return _PARSERS[field.type](leaf) if field.type in _PARSERS else leaf
 
-    No message fails the job. One that is corrupt gives nulls throughout, so that a cut-off
-    message cannot pass for a video that lost its counters. A null or blank one gives nulls too,
-    but is not corrupt.
+
+def with_payload(messages: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
+    """Add ``payload``, the JSON in ``value`` as a struct of texts, and the flag ``corrupt``.
+
+    No message fails the job. One that is corrupt has no payload at all, so that a cut-off message
+    cannot pass for a video that lost its counters. A null or blank one has none either, but is not
+    corrupt.
     """
-    text = decode_value(F.col("value"))
-    # Filters are not pushed through a generator, so none of them repeats the parse.
-    parsed_once = F.explode(F.array(parse_payload(text, spec.payload_schema)))
-    payload = F.col("payload")
-    return messages.withColumn("payload", parsed_once).withColumns(
-        {"corrupt": payload.isNull() & ~is_blank(text), **flatten_fields(payload, spec)}
-    )
+    corrupt = F.col("payload").isNull() & ~is_blank(F.col("value").cast("string"))
+    return messages.withColumn("payload", _parser(spec)).withColumn("corrupt", corrupt)
+
+
+def expand_struct(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a struct column by its fields."""
+    return rows.select("*", f"{column}.*").drop(column)
+
+
+def flatten_fields(parsed: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
+    """Add each of the spec's columns, lifted out of ``payload`` and converted to its type."""
+    return parsed.withColumns({field.name: _typed_leaf(field) for field in spec.fields})
+
+
+def parse_messages(messages: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
+    """Parse the JSON in ``value`` and add ``payload``, ``corrupt`` and the spec's columns."""
+    return flatten_fields(with_payload(messages, spec), spec)
 
 
 def check_messages(messages: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:

@@ -5,6 +5,7 @@ counted once per page and video at the best position that the video has on that
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,25 +45,35 @@ def _item_texts(body: Column, items: Column) -> Column:
     return F.when(all_objects, items).otherwise(F.coalesce(respelled, items))
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``status`` and ``body`` by the poll's ``outcome`` and, if it is good, ``items``.
+@cache
+def _page_readers() -> tuple[Column, Column]:
+    """Two generators of one row each: the parsed body, and from that the outcome and items.
 
-    The outcome is the first that fits of ``transport_error``, ``http_error``, ``bad_body`` (not a
-    JSON object), ``empty`` (no items) and ``good``. ``items`` holds each item's JSON text.
+    Filters are not pushed through generators, so none of them repeats the parse.
     """
-    status, body, parsed = F.col("status"), F.col("body"), F.col("_parsed")
+    status, body, items = F.col("status"), F.col("body"), F.col("_parsed.items")
     outcome = (
         F.when(status.isNull(), "transport_error")
         .when(status >= 400, "http_error")
-        .when(F.size(parsed["items"]) > 0, "good")
+        .when(F.size(items) > 0, "good")
         .when(parse_payload(body, _ANY_OBJECT).isNull(), "bad_body")
         .otherwise("empty")
     )
-    items = F.when(F.size(parsed["items"]) > 0, _item_texts(body, parsed["items"]))
-    # Filters are not pushed through generators, so none of them repeats the parse.
-    parsed_once = F.explode(F.array(parse_payload(F.when(status < 400, body), _BODY_SCHEMA)))
-    verdict = F.inline(F.array(F.struct(outcome.alias("outcome"), items.alias("items"))))
-    return pages.withColumn("_parsed", parsed_once).select(*PAGE_COLUMNS, verdict)
+    texts = F.when(F.size(items) > 0, _item_texts(body, items))
+    return (
+        F.explode(F.array(parse_payload(F.when(status < 400, body), _BODY_SCHEMA))),
+        F.inline(F.array(F.struct(outcome.alias("outcome"), texts.alias("items")))),
+    )
+
+
+def classify_pages(pages: DataFrame) -> DataFrame:
+    """Replace ``status`` and ``body`` by the poll's ``outcome`` and, if it is good, ``items``.
+
+    The outcome is the first that fits of ``transport_error``, ``http_error``, ``bad_body`` (not a
+    JSON object), ``empty`` (no items) and ``good``. ``items`` holds each item's JSON text.
+    """
+    parsed, verdict = _page_readers()
+    return pages.withColumn("_parsed", parsed).select(*PAGE_COLUMNS, verdict)
 
 
 def skip_failed_pages(classified: DataFrame) -> DataFrame:
