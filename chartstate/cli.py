@@ -7,26 +7,37 @@ exit status. The master and all other Spark settings come from ``spark-submit``.
 import inspect
 import json
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartstate.catalog import QUERIES
-from chartstate.operators.offsets import positions_from_json
+from chartstate.operators.offsets import positions_from_json, within_times
 from chartstate.operators.pages import DEFAULT_REGIONS, PAGE_LIMIT
 from chartstate.plans import log_upkeep
-from chartstate.plans.database_load import load_messages
 from chartstate.plans.ingest import ingest_pages
+from chartstate.plans.records import load_records, rebuilt_state
 from chartstate.plans.refresh import refresh_from_offsets, refresh_full, refresh_strict
-from chartstate.plans.workflow import RETRY_DELAY, ingest_and_refresh, retry_once
-from chartstate.sources.database import Database, DatabaseTable
+from chartstate.plans.workflow import RETRY_DELAY, ingest_and_refresh
+from chartstate.reports.reconciliation import table_differences
+from chartstate.sources.datasets import RECORD_SCHEMA
 from chartstate.sources.files import Ledger, Location
 from chartstate.sources.log import FileLog, open_log
-from chartstate.sources.pages import PAGE_FORMATS, read_chart_pages, stream_chart_pages
+from chartstate.sources.pages import (
+    PAGE_FORMATS,
+    read_chart_pages,
+    save_chart_pages,
+    stream_chart_pages,
+)
+from chartstate.sources.polling import poll_charts
 from chartstate.sources.table import Table
+from chartstate.sources.upserts import KeyedTable, Target, open_target
 from chartstate.spec import VIDEOS
 from chartstate.streaming import videos, windows
 from chartstate.streaming.ingest import ingest_arriving_pages
@@ -34,19 +45,30 @@ from chartstate.streaming.refresh import refresh_incremental
 
 Outcome = dict[str, Any]
 
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 _OPTIONS: dict[str, dict[str, Any]] = {
+    "--charts": {"help": "CSV file with the header chart_id,region"},
+    "--url": {"help": "address to poll, which may hold {region}, {limit} and $VARIABLES"},
     "--pages": {"help": "folder of saved chart responses"},
     "--format": {"choices": PAGE_FORMATS, "default": "parquet", "help": "format of the pages"},
     "--regions": {"nargs": "*", "default": DEFAULT_REGIONS, "help": "regions; name none for all"},
     "--limit": {"type": int, "default": PAGE_LIMIT, "help": "items to publish from each page"},
     "--log": {"help": "path of a file log, or kafka://host:port/topic"},
-    "--table": {"help": "path of the video table"},
+    "--table": {"help": "path of the video table, postgresql://user@host/db or sqlite:/path"},
+    "--against": {"help": "a second video table, named like --table"},
     "--quarantine": {"help": "path of the table of refused messages"},
     "--offsets": {"help": "folder of saved log positions to resume from"},
     "--checkpoint": {"help": "folder in which the stream keeps its progress"},
     "--retry-delay": {"type": float, "default": RETRY_DELAY, "help": "seconds before the retry"},
-    "--database": {"help": "postgresql://user@host/name, or the path of a SQLite file"},
-    "--name": {"default": "videos", "help": "name of the database table"},
+    "--name": {"default": "videos", "help": "name of the video table in a database"},
+    "--start": {"type": _instant, "help": "ISO 8601 time to replay from; UTC without an offset"},
+    "--until": {"type": _instant, "help": "ISO 8601 time to replay up to"},
+    "--records": {"help": "Parquet files of exported records"},
     "--source": {"help": "Parquet files with the video columns and one row per id"},
     "--data": {"help": "dataset folder with the five standard inputs"},
     "--output": {"help": "path to write to"},
@@ -65,6 +87,21 @@ def _table(spark: SparkSession, path: str) -> Table:
     return Table(Location(spark, path))
 
 
+def _target(spark: SparkSession, args: Namespace) -> Target:
+    return open_target(spark, args.table, args.name)
+
+
+def _poll(spark: SparkSession, args: Namespace) -> Outcome:
+    """Request one page of each chart and add the responses to the saved pages."""
+    charts = spark.read.csv(args.charts, "chart_id bigint, region string", header=True)
+    tally = Observation()
+    answered = F.count_if(F.col("status") < 400).alias("answered")
+    pages = poll_charts(charts, os.path.expandvars(args.url), args.limit)
+    pages = pages.observe(tally, F.count("*").alias("polls"), answered)
+    save_chart_pages(pages, Location(spark, args.pages), args.format)
+    return tally.get
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish saved pages to the log; with a checkpoint, only those not yet published."""
     source, log = Location(spark, args.pages), open_log(spark, args.log)
@@ -78,7 +115,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
 def _refresh(spark: SparkSession, args: Namespace) -> Outcome:
     """Replay the log into the video table; with saved offsets, only what is new."""
     log = open_log(spark, args.log)
-    table, quarantine = _table(spark, args.table), _table(spark, args.quarantine)
+    table, quarantine = _target(spark, args), _table(spark, args.quarantine)
     if not args.offsets:
         return asdict(refresh_full(log.read(), table, quarantine))
     offsets = Ledger(Location(spark, args.offsets))
@@ -86,14 +123,22 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outcome:
     return asdict(refresh_from_offsets(messages, table, quarantine, offsets))
 
 
+def _refresh_range(spark: SparkSession, args: Namespace) -> Outcome:
+    """Replay the stretch of the log between two points in time into the video table."""
+    messages = within_times(open_log(spark, args.log).read(), args.start, args.until)
+    return asdict(refresh_full(messages, _target(spark, args), _table(spark, args.quarantine)))
+
+
 def _refresh_strict(spark: SparkSession, args: Namespace) -> Outcome:
     """Replay the log into the video table, and fail if a row to load breaks its rules."""
-    return asdict(refresh_strict(open_log(spark, args.log).read(), _table(spark, args.table)))
+    return asdict(refresh_strict(open_log(spark, args.log).read(), _target(spark, args)))
 
 
 def _refresh_stream(spark: SparkSession, args: Namespace) -> Outcome:
-    """Fold the log's new messages into the video table, in which late ones change nothing."""
-    table, checkpoint = _table(spark, args.table), Location(spark, args.checkpoint)
+    """Fold the log's new messages into a Parquet video table, which late ones never set back."""
+    table, checkpoint = _target(spark, args), Location(spark, args.checkpoint)
+    if not isinstance(table, KeyedTable):
+        raise ValueError("Use 'refresh --offsets' to keep a database table current")
     messages = open_log(spark, args.log).stream()
     refresh_incremental(messages, table, _table(spark, args.quarantine), checkpoint)
     return {"version": table.version}
@@ -104,7 +149,7 @@ def _workflow(spark: SparkSession, args: Namespace) -> Outcome:
     report = ingest_and_refresh(
         stream_chart_pages(Location(spark, args.pages), args.format),
         open_log(spark, args.log),
-        _table(spark, args.table),
+        _target(spark, args),
         _table(spark, args.quarantine),
         Location(spark, args.checkpoint),
         args.regions or None,
@@ -114,22 +159,33 @@ def _workflow(spark: SparkSession, args: Namespace) -> Outcome:
     return asdict(report)
 
 
-def _load_database(spark: SparkSession, args: Namespace) -> Outcome:
-    """Upsert the log's current rows into a SQL table, retrying once."""
-    if args.database.startswith("postgresql://"):
-        database = Database.postgres(args.database)
-    else:
-        database = Database.sqlite(Location(spark, args.database))
-    log, target = open_log(spark, args.log), DatabaseTable(database, args.name)
-    quarantine = _table(spark, args.quarantine)
-    report = retry_once(lambda: load_messages(log.read(), target, quarantine), args.retry_delay)
-    return asdict(report)
+def _import_table(spark: SparkSession, args: Namespace) -> Outcome:
+    """Upsert plain Parquet files into the video table, to take over an existing one."""
+    rows, table = spark.read.schema(VIDEOS.schema).parquet(args.source), _target(spark, args)
+    table.ensure()
+    table.upsert(rows)
+    return {"rows": rows.count()}
 
 
-def _import_table(spark: SparkSession, args: Namespace) -> Outcome:
-    """Start the video table from plain Parquet files."""
-    rows = spark.read.schema(VIDEOS.schema).parquet(args.source)
-    return {"rows": _table(spark, args.table).replace(rows)}
+def _load_records(spark: SparkSession, args: Namespace) -> Outcome:
+    """Upsert the last valid exported record of each video into the video table."""
+    records = spark.read.schema(RECORD_SCHEMA).parquet(args.records)
+    load_records(records, _target(spark, args))
+    return {"records": records.count()}
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> Outcome:
+    """Write a new video table from the exported records and the retained log."""
+    records = spark.read.schema(RECORD_SCHEMA).parquet(args.records)
+    rows = rebuilt_state(records, open_log(spark, args.log).read())
+    return {"rows": _table(spark, args.output).replace(rows)}
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> Outcome:
+    """Write the videos on which two video tables disagree to a new Parquet folder."""
+    wanted = open_target(spark, args.against, args.name).read()
+    table_differences(_target(spark, args).read(), wanted).write.parquet(args.output)
+    return {"differences": spark.read.parquet(args.output).count()}
 
 
 def _archive(spark: SparkSession, args: Namespace) -> Outcome:
@@ -146,7 +202,7 @@ def _compact(spark: SparkSession, args: Namespace) -> Outcome:
 
 def _republish(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish every row of the video table to a log."""
-    rows = _table(spark, args.table).read()
+    rows = _target(spark, args).read()
     return {"messages": log_upkeep.republish(rows, open_log(spark, args.log))}
 
 
@@ -158,7 +214,7 @@ def _live(spark: SparkSession, args: Namespace) -> Outcome:
 
 def _live_new_videos(spark: SparkSession, args: Namespace) -> Outcome:
     """Bring the table of videos that are not in the video table up to date."""
-    messages, store = open_log(spark, args.log).stream(), _table(spark, args.table).read()
+    messages, store = open_log(spark, args.log).stream(), _target(spark, args).read()
     places = Location(spark, args.output), Location(spark, args.checkpoint)
     return {"rows": videos.announce_new_videos(messages, store, *places).count()}
 
@@ -190,12 +246,14 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for option in required.split():
             command.add_argument(option, required=True, **_OPTIONS[option])
-        for option in optional.split():
+        for option in optional.split() + (["--name"] if "--table" in required else []):
             command.add_argument(option, **_OPTIONS[option])
         return command
 
+    add("poll", _poll, "--charts --url --pages", "--format --limit")
     add("ingest", _ingest, "--pages --log", "--format --regions --limit --checkpoint")
     add("refresh", _refresh, "--log --table --quarantine", "--offsets")
+    add("refresh-range", _refresh_range, "--log --table --quarantine --start --until")
     add("refresh-strict", _refresh_strict, "--log --table")
     add("refresh-stream", _refresh_stream, "--log --table --quarantine --checkpoint")
     add(
@@ -204,8 +262,10 @@ def build_parser() -> ArgumentParser:
         "--pages --log --table --quarantine --checkpoint",
         "--format --regions --limit --retry-delay",
     )
-    add("load-database", _load_database, "--log --database --quarantine", "--name --retry-delay")
     add("import-table", _import_table, "--source --table")
+    add("load-records", _load_records, "--records --table")
+    add("rebuild", _rebuild, "--records --log --output")
+    add("reconcile", _reconcile, "--table --against --output")
     add("archive", _archive, "--log --output")
     add("compact", _compact, "--log --output")
     add("republish", _republish, "--table --log")

@@ -44,11 +44,6 @@ def with_payload(messages: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     return messages.withColumn("payload", _parser(spec)).withColumn("corrupt", corrupt)
 
 
-def expand_struct(rows: DataFrame, column: str) -> DataFrame:
-    """Replace a struct column by its fields."""
-    return rows.select("*", f"{column}.*").drop(column)
-
-
 def flatten_fields(parsed: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     """Add each of the spec's columns, lifted out of ``payload`` and converted to its type."""
     return parsed.withColumns({field.name: _typed_leaf(field) for field in spec.fields})

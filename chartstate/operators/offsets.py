@@ -56,15 +56,16 @@ def offset_ranges(messages: DataFrame) -> Ranges:
     return _ranges(messages, F.min("offset"), F.max("offset"))
 
 
-def ranges_for_times(messages: DataFrame, start: datetime, until: datetime) -> Ranges:
-    """Resolve two instants to offsets as a broker does.
+def within_times(messages: DataFrame, start: datetime, until: datetime) -> DataFrame:
+    """The messages between two instants, which are resolved to offsets as a broker does.
 
     Each stands for a partition's lowest offset with a timestamp at or after it. The range holds
     everything between the two, whatever its own timestamp, so adjoining ranges share no message.
     """
     end = F.min(F.when(F.col("timestamp") >= until, F.col("offset")))
     last = F.coalesce(end - 1, F.lit(_HIGHEST_OFFSET))
-    return _ranges(messages.where(F.col("timestamp") >= start), F.min("offset"), last)
+    ranges = _ranges(messages.where(F.col("timestamp") >= start), F.min("offset"), last)
+    return within_ranges(messages, ranges)
 
 
 def unread_messages(messages: DataFrame, positions: Positions) -> tuple[DataFrame, Positions]:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chartstate.functions.json_text import parse_payload
-from chartstate.operators.messages import check_messages
+from chartstate.operators.constraints import check_constraints
+from chartstate.operators.messages import flatten_fields
 from chartstate.operators.state import first_by_key
-from chartstate.spec import VIDEO_DETAILS
+from chartstate.spec import VIDEO_DETAILS, TableSpec
 
 DEFAULT_REGIONS = ("FR",)
 PAGE_LIMIT = 10
@@ -100,9 +101,24 @@ def explode_items(classified: DataFrame, limit: int | None = None) -> DataFrame:
     )
 
 
+@cache
+def _item_payloads(spec: TableSpec) -> Column:
+    """The payload of each item of a good page, null for an item that is corrupt.
+
+    One pass parses a page whose items all fit the schema. Only other pages are split into texts
+    that are parsed one by one, so that a corrupt item does not take its neighbours with it.
+    """
+    body, schema = F.when(F.col("status") < 400, F.col("body")), spec.payload_schema
+    at_once = parse_payload(body, StructType().add("items", ArrayType(schema)))["items"]
+    texts = _item_texts(body, parse_payload(body, _BODY_SCHEMA)["items"])
+    return F.coalesce(at_once, F.transform(texts, lambda text: parse_payload(text, schema)))
+
+
 def _checked_items(pages: DataFrame, columns: Sequence[str], limit: int | None) -> DataFrame:
-    items = explode_items(classify_pages(pages), limit)
-    return check_messages(items, VIDEO_DETAILS.narrowed(*columns))
+    spec = VIDEO_DETAILS.narrowed(*columns)
+    payloads = F.posexplode(limit_items(_item_payloads(spec), limit)).alias("_index", "payload")
+    items = pages.select(*PAGE_COLUMNS, payloads).withColumn("position", F.col("_index") + 1)
+    return check_constraints(flatten_fields(items, spec), spec)
 
 
 def valid_items(

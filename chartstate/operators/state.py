@@ -17,6 +17,11 @@ def align_columns(rows: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     return rows.to(spec.schema)
 
 
+def expand_struct(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace struct columns by their fields."""
+    return rows.select("*", *(f"{column}.*" for column in columns)).drop(*columns)
+
+
 def dedupe_by_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
@@ -28,14 +33,14 @@ def dedupe_by_key(
     last = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_last")
     counted = [F.col("_rows").alias(count_as)] if count_as else []
     reduced = rows.groupBy(*key).agg(last, F.count("*").alias("_rows"))
-    return reduced.select("*", "_last.*").select(*rows.columns, *counted)
+    return expand_struct(reduced, "_last").select(*rows.columns, *counted)
 
 
 def first_by_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep the first row of each key, whole."""
     others = [name for name in rows.columns if name not in key]
     first = F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first")
-    return rows.groupBy(*key).agg(first).select("*", "_first.*").select(*rows.columns)
+    return expand_struct(rows.groupBy(*key).agg(first), "_first").select(*rows.columns)
 
 
 def as_states(observations: DataFrame, order: Column, spec: TableSpec = VIDEOS) -> DataFrame:
@@ -64,7 +69,7 @@ def current_state(states: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
         F.max("last_order").alias("last_order"),
         F.sum("observations").alias("observations"),
     )
-    return folded.select("*", "_first.*", "_last.*").select(*states.columns)
+    return expand_struct(folded, "_first", "_last").select(*states.columns)
 
 
 def merge_by_key(target: DataFrame, source: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:

@@ -11,7 +11,6 @@ from chartstate.operators.pages import (
     DEFAULT_REGIONS,
     FAILED_OUTCOMES,
     PAGE_LIMIT,
-    PAGE_ORDER,
     classify_pages,
     explode_items,
     select_regions,
@@ -29,15 +28,6 @@ class IngestReport:
     messages: int = 0
 
 
-def in_polling_order(pages: DataFrame) -> DataFrame:
-    """Sort pages so that the log's order is that of the polls.
-
-    The last sort key lets the copies of one page spread over several tasks.
-    """
-    numbered = pages.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.orderBy(*PAGE_ORDER, "_row").drop("_row")
-
-
 def publish_items(
     classified: DataFrame, log: Log, limit: int | None = PAGE_LIMIT, marks: Marks | None = None
 ) -> int:
@@ -61,10 +51,10 @@ def ingest_pages(
     """Publish one message for each of the first ``limit`` items of the regions' pages.
 
     Failed polls are counted and skipped. Without items nothing is written. An error from the log
-    fails the run.
+    fails the run. It takes one pass over the pages and no shuffle.
     """
     tally = Observation()
-    classified = classify_pages(in_polling_order(select_regions(pages, regions)))
+    classified = classify_pages(select_regions(pages, regions))
     published = publish_items(classified.observe(tally, *page_counts()), log, limit)
     report = IngestReport(messages=published, **tally.get)
     logger.info("%s", report)

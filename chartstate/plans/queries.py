@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from chartstate.functions.json_text import decode_value
 from chartstate.operators.messages import check_messages, parse_messages
-from chartstate.operators.offsets import ranges_for_times, within_ranges
+from chartstate.operators.offsets import within_times
 from chartstate.operators.pages import chart_entries
-from chartstate.plans.database_load import load_messages
 from chartstate.plans.ingest import ingest_pages
 from chartstate.plans.log_upkeep import LogArchive, compact_log, republish
 from chartstate.plans.quarantine import split_log
@@ -23,16 +22,26 @@ from chartstate.plans.refresh import (
     refresh_full,
     refresh_strict,
 )
-from chartstate.plans.rehearsal import database_from_store, log_halves, table_from_store, written
+from chartstate.plans.rehearsal import (
+    database_from_store,
+    growing_pages,
+    log_at_halfway,
+    table_from_store,
+    written,
+)
 from chartstate.plans.workflow import ingest_and_refresh
 from chartstate.sources import datasets
 from chartstate.sources.files import Ledger
 from chartstate.sources.log import FileLog
-from chartstate.sources.pages import save_chart_pages, stream_chart_pages
 from chartstate.sources.table import Table
+from chartstate.sources.upserts import KeyedTable
 from chartstate.sources.workspace import new_folder
 from chartstate.spec import LOG_ORDER, VIDEOS
 
+# The stretch of the log that a targeted replay takes unless it is given another.
+REPLAY_START = datetime(2025, 4, 1, 22, tzinfo=timezone.utc)
+REPLAY_UNTIL = datetime(2025, 4, 4, tzinfo=timezone.utc)
+
 
 def readable_messages(log: FileLog) -> DataFrame:
     """A log's messages as text, with the ``id`` and ``etag`` that each one states."""
@@ -52,7 +61,7 @@ def _value_bytes(messages: DataFrame) -> DataFrame:
 def ingest_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top ten of each saved French chart to a new log; one row per message."""
     log = FileLog(new_folder(spark, "log"))
-    ingest_pages(datasets.chart_pages(spark, data_dir, for_parsing=False), log)
+    ingest_pages(datasets.chart_pages(spark, data_dir), log)
     return readable_messages(log)
 
 
@@ -101,9 +110,9 @@ def refresh_video_table_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_load_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the video table and fill it from the log; setting it up again changes nothing."""
     folder = new_folder(spark, "first-load")
-    table = Table(folder / "videos")
+    table = KeyedTable(folder / "videos")
     refresh_full(datasets.video_log(spark, data_dir), table, Table(folder / "quarantine"))
-    table.ensure(VIDEOS.schema)
+    table.ensure()
     return table.read()
 
 
@@ -115,12 +124,8 @@ def scheduled_ingest_and_refresh(
     """Run the workflow at ``first_run_at`` and after the last page; one row per video."""
     folder = new_folder(spark, "workflow")
     table, quarantine = table_from_store(folder, data_dir), Table(folder / "quarantine")
-    log, inbox = FileLog(folder / "log"), folder / "pages"
-    pages = datasets.chart_pages(spark, data_dir, for_parsing=False)
-    early = F.col("fetched_at") < first_run_at
-    for fetched in (early, ~early):
-        save_chart_pages(pages.where(fetched), inbox)
-        pending = stream_chart_pages(inbox)
+    log = FileLog(folder / "log")
+    for pending in growing_pages(spark, data_dir, F.col("fetched_at") < first_run_at):
         ingest_and_refresh(pending, log, table, quarantine, folder / "checkpoint", retry_delay=0)
     return table.read()
 
@@ -129,16 +134,16 @@ def upsert_videos_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log's current rows into a SQL table of the stored videos; one row per video."""
     folder = new_folder(spark, "database-load")
     target = database_from_store(folder, data_dir)
-    load_messages(datasets.video_log(spark, data_dir), target, Table(folder / "quarantine"))
-    return target.read(spark)
+    refresh_full(datasets.video_log(spark, data_dir), target, Table(folder / "quarantine"))
+    return target.read()
 
 
 def refresh_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh halfway through the log, at its end and once more, each time only from what is new."""
     folder = new_folder(spark, "offset-refresh")
     table, quarantine = table_from_store(folder, data_dir), Table(folder / "quarantine")
-    whole, (half, _) = datasets.video_log(spark, data_dir), log_halves(spark, data_dir)
-    for log in (half, whole, whole):
+    whole = datasets.video_log(spark, data_dir)
+    for log in (log_at_halfway(spark, data_dir), whole, whole):
         refresh_from_offsets(log, table, quarantine, Ledger(folder / "offsets"))
     return table.read()
 
@@ -179,13 +184,26 @@ def rebuild_video_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_log_range(
     spark: SparkSession,
     data_dir: str,
-    start: datetime = datetime(2025, 4, 1, 22, tzinfo=timezone.utc),
-    until: datetime = datetime(2025, 4, 4, tzinfo=timezone.utc),
+    start: datetime = REPLAY_START,
+    until: datetime = REPLAY_UNTIL,
 ) -> DataFrame:
     """The messages between the offsets that two instants resolve to, for a targeted replay."""
-    log = datasets.video_log(spark, data_dir, for_parsing=False)
-    stretch = _value_bytes(within_ranges(log, ranges_for_times(log, start, until)))
-    return stretch.select("partition", "offset", "timestamp", "value_bytes")
+    stretch = within_times(datasets.video_log(spark, data_dir, for_parsing=False), start, until)
+    return _value_bytes(stretch).select("partition", "offset", "timestamp", "value_bytes")
+
+
+def refresh_from_log_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = REPLAY_START,
+    until: datetime = REPLAY_UNTIL,
+) -> DataFrame:
+    """Replay only the messages between two instants into the stored videos; one row per video."""
+    folder = new_folder(spark, "range-refresh")
+    table = table_from_store(folder, data_dir)
+    stretch = within_times(datasets.video_log(spark, data_dir), start, until)
+    refresh_full(stretch, table, Table(folder / "quarantine"))
+    return table.read()
 
 
 def republish_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +229,7 @@ def unpack_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log halfway through and at its end; one typed row per valid message."""
     archive = LogArchive(new_folder(spark, "archive"))
-    half, _ = log_halves(spark, data_dir)
-    archive.catch_up(half)
+    archive.catch_up(log_at_halfway(spark, data_dir))
     archive.catch_up(datasets.video_log(spark, data_dir))
     return archive.records()
 

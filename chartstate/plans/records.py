@@ -7,6 +7,7 @@ from chartstate.operators.constraints import valid_rows
 from chartstate.operators.messages import check_messages
 from chartstate.operators.state import as_states, current_state, dedupe_by_key, merge_by_key
 from chartstate.sources.table import Table
+from chartstate.sources.upserts import Target
 from chartstate.spec import RECORD_ORDER, VIDEOS, TableSpec
 
 _OBSERVATION_ORDER = "struct<time: timestamp, from_log: boolean, partition: int, place: bigint>"
@@ -22,8 +23,14 @@ def loadable_records(records: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     return latest_records(valid_rows(records, spec), spec)
 
 
+def load_records(records: DataFrame, table: Target) -> None:
+    """Upsert the last valid record of each key into the table, which is created if missing."""
+    table.ensure()
+    table.upsert(loadable_records(records, table.spec))
+
+
 def merge_records(records: DataFrame, table: Table, spec: TableSpec = VIDEOS) -> int:
-    """Upsert records into the table and return its new size.
+    """Rewrite a Parquet table with the records upserted, and return its new size.
 
     Until the next refresh, the table's extra column ``action`` shows what happened to each row.
     """

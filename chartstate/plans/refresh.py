@@ -1,8 +1,9 @@
-"""Bringing the video table up to date from the log, in batch."""
+"""Bringing the video table up to date from the log, in batch.
+
+Each job loads a Parquet table or a table in a SQL database alike.
+"""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from chartstate.operators.constraints import broken_rules
 from chartstate.operators.messages import accepted, check_messages, triage_messages
 from chartstate.operators.offsets import positions_from_json, positions_to_json, unread_messages
-from chartstate.operators.state import dedupe_by_key, merge_by_key
+from chartstate.operators.state import dedupe_by_key
 from chartstate.plans.quarantine import set_aside
 from chartstate.sources.files import Ledger
 from chartstate.sources.table import Table
+from chartstate.sources.upserts import Target
 from chartstate.sources.workspace import materialize, scratch_folder
-from chartstate.spec import LOG_ORDER, VIDEOS, TableSpec
+from chartstate.spec import LOG_ORDER
 
 logger = logging.getLogger(__name__)
 
@@ -49,20 +51,21 @@ def _messages_read() -> Column:
     return F.coalesce(F.sum("messages"), F.lit(0)).alias("messages")
 
 
-@contextmanager
-def loadable_rows(
-    messages: DataFrame, quarantine: Table, spec: TableSpec = VIDEOS
-) -> Iterator[tuple[DataFrame, RefreshReport]]:
-    """Quarantine invalid messages, then yield the last valid row of each key and the counts.
+def refresh_full(messages: DataFrame, table: Target, quarantine: Table) -> RefreshReport:
+    """Upsert the last valid message of each key into the table, which is created if missing.
+
+    Invalid messages are quarantined first, so they never displace a valid one. Without valid
+    messages the table is left alone.
 
     The log is read and parsed once: each refused message passes through the deduplication as a
-    group of its own, and only that small result is staged until the block ends.
+    group of its own, and only that small result is staged for the two writes.
     """
+    table.ensure()
     valid = F.col("valid")
-    triaged = triage_messages(messages, spec).withColumn(
+    triaged = triage_messages(messages, table.spec).withColumn(
         "_place", F.when(~valid, F.struct("partition", "offset"))
     )
-    reduced = dedupe_by_key(triaged, [spec.key, "_place"], LOG_ORDER, count_as="messages")
+    reduced = dedupe_by_key(triaged, [table.spec.key, "_place"], LOG_ORDER, count_as="messages")
     tally = Observation()
     counted = reduced.observe(
         tally,
@@ -75,30 +78,13 @@ def loadable_rows(
         report = RefreshReport(**tally.get)
         if report.refused:
             set_aside(staged, quarantine)
-        yield accepted(staged), report
-    logger.info("%s", report)
-
-
-def _upsert(rows: DataFrame, table: Table, spec: TableSpec) -> None:
-    table.replace(merge_by_key(table.read(), rows, spec).drop("action"))
-
-
-def refresh_full(
-    messages: DataFrame, table: Table, quarantine: Table, spec: TableSpec = VIDEOS
-) -> RefreshReport:
-    """Upsert the last valid message of each key into the table, which is created if missing.
-
-    Invalid messages are quarantined first, so they never displace a valid one. Without valid
-    messages the table is left alone.
-    """
-    table.ensure(spec.schema)
-    with loadable_rows(messages, quarantine, spec) as (rows, report):
         if report.upserted:
-            _upsert(rows, table, spec)
+            table.upsert(accepted(staged))
+    logger.info("%s", report)
     return report
 
 
-def refresh_strict(messages: DataFrame, table: Table, spec: TableSpec = VIDEOS) -> RefreshReport:
+def refresh_strict(messages: DataFrame, table: Target) -> RefreshReport:
     """Upsert the last message of each key, checking the rules as a database would: on loading.
 
     A bad message that a later one supersedes does no harm. Corrupt messages have a null key.
@@ -106,7 +92,8 @@ def refresh_strict(messages: DataFrame, table: Table, spec: TableSpec = VIDEOS)
     Raises:
         ConstraintViolation: A surviving row breaks a rule. The table is then left as it was.
     """
-    table.ensure(spec.schema)
+    table.ensure()
+    spec = table.spec
     checked = check_messages(messages, spec).select(*LOG_ORDER, *spec.columns, "valid")
     tally = Observation()
     survivors = dedupe_by_key(checked, [spec.key], LOG_ORDER, count_as="messages").observe(
@@ -122,14 +109,14 @@ def refresh_strict(messages: DataFrame, table: Table, spec: TableSpec = VIDEOS)
         if counts["violations"]:
             raise ConstraintViolation(**counts)
         if counts["survivors"]:
-            _upsert(staged, table, spec)
+            table.upsert(staged)
     report = RefreshReport(messages=counts["messages"], upserted=counts["survivors"])
     logger.info("%s", report)
     return report
 
 
 def refresh_from_offsets(
-    messages: DataFrame, table: Table, quarantine: Table, offsets: Ledger, spec: TableSpec = VIDEOS
+    messages: DataFrame, table: Target, quarantine: Table, offsets: Ledger
 ) -> RefreshReport:
     """Refresh the table from the messages that no earlier run has read.
 
@@ -139,9 +126,9 @@ def refresh_from_offsets(
     number, entry = offsets.latest()
     saved = positions_from_json(entry)
     pending, reached = unread_messages(messages, saved)
-    table.ensure(spec.schema)
+    table.ensure()
     if reached == saved:
         return RefreshReport()
-    report = refresh_full(pending, table, quarantine, spec)
+    report = refresh_full(pending, table, quarantine)
     offsets.add(number + 1, positions_to_json(reached))
     return report

@@ -1,18 +1,22 @@
 """Setting a job up on a stored dataset, so that it runs on its own copies and changes no input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chartstate.operators.offsets import offset_ranges, within_ranges
 from chartstate.sources import datasets
 from chartstate.sources.database import Database, DatabaseTable
 from chartstate.sources.files import Location
 from chartstate.sources.table import Table
+from chartstate.sources.upserts import KeyedTable
 from chartstate.sources.workspace import new_folder
 
 
-def table_from_store(folder: Location, data_dir: str) -> Table:
+def table_from_store(folder: Location, data_dir: str) -> KeyedTable:
     """A new video table in ``folder`` that starts with the dataset's stored videos."""
-    table = Table(folder / "videos")
+    table = KeyedTable(folder / "videos")
     table.replace(datasets.video_store(folder.spark, data_dir))
     return table
 
@@ -20,21 +24,37 @@ def table_from_store(folder: Location, data_dir: str) -> Table:
 def database_from_store(folder: Location, data_dir: str) -> DatabaseTable:
     """A new SQLite video table in ``folder`` that starts with the dataset's stored videos."""
     folder.make_folder()
-    table = DatabaseTable(Database.sqlite(folder / "videos.db"), "videos")
+    table = DatabaseTable(folder.spark, Database.sqlite((folder / "videos.db").path), "videos")
     table.ensure()
     table.upsert(datasets.video_store(folder.spark, data_dir))
     return table
 
 
-def log_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The log as it stood when each partition had reached its middle offset, and the rest."""
+def log_halves(spark: SparkSession, data_dir: str) -> list[datasets.Selection]:
+    """Selections of the messages up to their partition's middle offset, and of the rest."""
     ranges = offset_ranges(datasets.video_log(spark, data_dir, for_parsing=False))
     earlier, later = {}, {}
     for partition, (first, last) in ranges.items():
         middle = (first + last) // 2
         earlier[partition], later[partition] = (first, middle), (middle + 1, last)
-    log = datasets.video_log(spark, data_dir)
-    return within_ranges(log, earlier), within_ranges(log, later)
+    return [partial(within_ranges, ranges=half) for half in (earlier, later)]
+
+
+def log_at_halfway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as it stood when each partition had reached its middle offset."""
+    earlier, _ = log_halves(spark, data_dir)
+    return earlier(datasets.video_log(spark, data_dir))
+
+
+def growing_log(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """Yield a stream of the log once its first half has arrived, and again once all of it has."""
+    return datasets.deliveries(spark, data_dir, "video_log", log_halves(spark, data_dir))
+
+
+def growing_pages(spark: SparkSession, data_dir: str, early: Column) -> Iterator[DataFrame]:
+    """Yield a stream of the pages once the ``early`` ones have arrived, and again once all have."""
+    parts = [lambda pages: pages.where(early), lambda pages: pages.where(~early)]
+    return datasets.deliveries(spark, data_dir, "chart_pages", parts)
 
 
 def written(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:

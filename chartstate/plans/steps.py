@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartstate.functions.conversions import parse_counter, parse_timestamp
 from chartstate.functions.json_text import decode_value
 from chartstate.operators.constraints import check_constraints
-from chartstate.operators.messages import check_messages, encode_rows, parse_messages
+from chartstate.operators.messages import check_messages, encode_rows, parse_messages, with_payload
 from chartstate.operators.pages import (
     PAGE_COLUMNS,
     PAGE_LIMIT,
@@ -18,11 +18,18 @@ from chartstate.operators.pages import (
     select_regions,
     skip_failed_pages,
 )
-from chartstate.operators.state import align_columns, as_states, current_state
-from chartstate.plans.database_load import load_records
-from chartstate.plans.records import loadable_records
-from chartstate.plans.rehearsal import database_from_store
+from chartstate.operators.state import (
+    align_columns,
+    as_states,
+    current_state,
+    dedupe_by_key,
+    expand_struct,
+)
+from chartstate.plans.records import load_records, loadable_records
+from chartstate.plans.rehearsal import database_from_store, log_halves
 from chartstate.sources.datasets import chart_pages, video_log, video_records, video_store
+from chartstate.sources.log import FileLog
+from chartstate.sources.upserts import KeyedTable
 from chartstate.sources.workspace import new_folder
 from chartstate.spec import COUNTERS, LOG_ORDER, VIDEOS
 
@@ -61,6 +68,14 @@ def stored_rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(decode_value(F.col("value")).alias("value"))
 
 
+def appended_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the retained messages to a new log in two appends; one row per message read back."""
+    log = FileLog(new_folder(spark, "log"))
+    for half in log_halves(spark, data_dir):
+        log.append(half(video_log(spark, data_dir, for_parsing=False)))
+    return log.read().select("timestamp", F.md5("value").alias("value_md5"))
+
+
 def retained_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, time and size of every message that a full replay reads."""
     log = video_log(spark, data_dir, for_parsing=False)
@@ -78,17 +93,24 @@ def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_level_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-level texts of every message, and whether it has each of the two nested objects."""
+    fields = expand_struct(with_payload(video_log(spark, data_dir), VIDEOS.narrowed()), "payload")
+    objects = [F.col(name).isNotNull().alias(f"has_{name}") for name in ("snippet", "statistics")]
+    return fields.select("partition", "offset", "id", "kind", "etag", *objects)
+
+
 def payload_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve declared fields of every message, flattened but still as text."""
     leaves = [f"payload.{field.path}" for field in VIDEOS.fields + VIDEOS.unstored]
-    return parse_messages(video_log(spark, data_dir)).select("partition", "offset", *leaves)
+    return with_payload(video_log(spark, data_dir)).select("partition", "offset", *leaves)
 
 
 def _spellings(messages: DataFrame, columns: list[str], converted: Column) -> DataFrame:
     """Each distinct ``text`` of the given columns, what it converts to and how often it occurs."""
     paths = [f"payload.{field.path}" for field in VIDEOS.fields if field.name in columns]
     return (
-        parse_messages(messages, VIDEOS.narrowed(*columns))
+        with_payload(messages, VIDEOS.narrowed(*columns))
         .select(F.explode(F.array_compact(F.array(*paths))).alias("text"))
         .groupBy("text")
         .agg(converted.alias("converted"), F.count("*").alias("occurrences"))
@@ -105,6 +127,12 @@ def converted_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spellings(video_log(spark, data_dir), list(COUNTERS), parse_counter(F.col("text")))
 
 
+def surviving_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last message of each id, unchecked, as a strict refresh would try to load them."""
+    parsed = parse_messages(video_log(spark, data_dir)).select(*LOG_ORDER, *VIDEOS.columns)
+    return dedupe_by_key(parsed, ["id"], LOG_ORDER, count_as="messages")
+
+
 def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the table would accept each exported record, and if not, why."""
     checked = check_constraints(video_records(spark, data_dir))
@@ -116,11 +144,19 @@ def records_in_table_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_columns(loadable_records(video_records(spark, data_dir)))
 
 
+def records_in_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a missing table, load the exported records, and ask for its creation again."""
+    table = KeyedTable(new_folder(spark, "videos"))
+    load_records(video_records(spark, data_dir), table)
+    table.ensure()
+    return table.read()
+
+
 def records_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the exported records into a SQL table of the stored videos; one row per video."""
     target = database_from_store(new_folder(spark, "record-load"), data_dir)
     load_records(video_records(spark, data_dir), target)
-    return target.read(spark)
+    return target.read()
 
 
 def refresh_workload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from chartstate.plans.refresh import RefreshReport, refresh_full
 from chartstate.sources.files import Location
 from chartstate.sources.log import Log
 from chartstate.sources.table import Table
+from chartstate.sources.upserts import Target
 from chartstate.streaming.ingest import ingest_arriving_pages
 
 logger = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def retry_once(task: Callable[[], Result], delay: float = RETRY_DELAY) -> Result
 def ingest_and_refresh(
     pages: DataFrame,
     log: Log,
-    table: Table,
+    table: Target,
     quarantine: Table,
     checkpoint: Location,
     regions: Sequence[str] | None = DEFAULT_REGIONS,
@@ -57,7 +58,8 @@ def ingest_and_refresh(
     starts once ingestion has succeeded.
     """
     ingested = retry_once(
-        lambda: ingest_arriving_pages(pages, log, checkpoint, regions, limit), retry_delay
+        lambda: ingest_arriving_pages(pages, log, checkpoint, regions, limit, ordered=True),
+        retry_delay,
     )
     refreshed = retry_once(lambda: refresh_full(log.read(), table, quarantine), retry_delay)
     return WorkflowReport(ingested, refreshed)

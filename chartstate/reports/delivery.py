@@ -44,6 +44,26 @@ def poll_outcome_counts(pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     )
 
 
+def page_limit_coverage(pages: DataFrame) -> DataFrame:
+    """Per region, what each page limit would cost in entries and catch in distinct videos.
+
+    There is one row for every position at which the region has an entry. A video is caught by all
+    limits from its best position on, and ``video_share`` is its region's part that is caught.
+    """
+    placings = chart_entries(pages).groupBy("region", "id", "position").count()
+    # The windows see one row per position, and a page has few of those.
+    is_best = F.col("position") == F.min("position").over(Window.partitionBy("region", "id"))
+    per_position = (
+        placings.withColumn("is_best", is_best)
+        .groupBy("region", F.col("position").alias("page_limit"))
+        .agg(F.sum("count").alias("entries"), F.count_if("is_best").alias("videos"))
+    )
+    region = Window.partitionBy("region")
+    entries, videos = (F.sum(c).over(region.orderBy("page_limit")) for c in ("entries", "videos"))
+    share = videos / F.sum("videos").over(region)
+    return per_position.withColumns({"entries": entries, "videos": videos, "video_share": share})
+
+
 def missed_poll_gaps(pages: DataFrame) -> DataFrame:
     """The runs of half hours without a good page, between each chart's first and last poll.
 

@@ -1,16 +1,14 @@
-"""What is wrong with the incoming data, and what loading it would do to the video table."""
-
-from collections.abc import Mapping
+"""What is wrong with the incoming messages and records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, TimestampNTZType
+from pyspark.sql.types import MapType, StringType
 
 from chartstate.functions.clock import utc_day
-from chartstate.functions.conversions import format_timestamp
 from chartstate.functions.json_text import decode_value, parse_payload
+from chartstate.functions.reshaping import row_per_name
 from chartstate.operators.constraints import broken_rules
-from chartstate.operators.messages import check_messages, latest_messages
+from chartstate.operators.messages import check_messages, valid_messages
 from chartstate.operators.sequences import Timeline, with_neighbours
 from chartstate.spec import COUNTERS, RECORD_ORDER, VIDEOS
 
@@ -18,15 +16,6 @@ from chartstate.spec import COUNTERS, RECORD_ORDER, VIDEOS
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _row_per_name(label: str, values: Mapping[str, Mapping[str, Column]]) -> Column:
-    """A generator of one row for each name: the name as ``label``, then that name's columns."""
-    rows = [
-        F.struct(F.lit(name).alias(label), *(value.alias(key) for key, value in columns.items()))
-        for name, columns in values.items()
-    ]
-    return F.inline(F.array(*rows))
-
-
 def record_violations(records: DataFrame) -> DataFrame:
     """One row per id and table rule that its records break, with the number of offending rows."""
     rules = {**broken_rules(), "duplicate_id": F.col("id").isNotNull()}
@@ -40,85 +29,53 @@ def record_violations(records: DataFrame) -> DataFrame:
     allowed = F.when(F.col("rule") == "duplicate_id", 1).otherwise(0)
     return (
         records.groupBy("id")
-        .agg(_row_per_name("rule", offences))
+        .agg(row_per_name("rule", offences))
         .where(F.col("offending_rows") > allowed)
         .select("first_record_id", "rule", "id", "offending_rows")
     )
 
 
-def _stored_and_current(
-    store: DataFrame, messages: DataFrame, columns: list[str], how: str
-) -> DataFrame:
-    """Per video, the columns as ``stored`` and as its last valid message shows them, ``current``."""
-    values = F.struct(*columns)
-    current = latest_messages(messages, columns).select("id", values.alias("current"))
-    return current.join(store.select("id", values.alias("stored")), "id", how)
-
+def _shape(fields: Column) -> Column:
+    """The names in a map of marked JSON, and the first character of each one's value."""
+    openings = F.transform(F.map_values(fields), lambda value: F.substring(value, 1, 1))
+    return F.struct(F.map_keys(fields).alias("names"), openings.alias("openings"))
 
-def change_feed(store: DataFrame, messages: DataFrame) -> DataFrame:
-    """What a refresh would do to each video in the log, without doing it.
-
-    ``erased_columns`` names the stored values that would be overwritten by null.
-    """
-    stored, current = F.col("stored"), F.col("current")
-    changed, erased = [], []
-    for name in VIDEOS.overwritten:
-        changed.append(F.when(stored.isNotNull() & ~stored[name].eqNullSafe(current[name]), name))
-        erased.append(F.when(stored[name].isNotNull() & current[name].isNull(), name))
-    action = F.when(stored.isNull(), "insert").when(stored != current, "update")
-    return _stored_and_current(store, messages, VIDEOS.overwritten, "left").select(
-        "id",
-        action.otherwise("no_change").alias("action"),
-        F.concat_ws(",", *changed).alias("changed_columns"),
-        F.concat_ws(",", *erased).alias("erased_columns"),
-        stored["viewCount"].alias("old_views"),
-        current["viewCount"].alias("new_views"),
-    )
 
+def _paths(shape: Column, prefix: str) -> Column:
+    """Each field of a shape, as its ``path`` and the ``opening`` character of its value."""
 
-def kept_column_drift(store: DataFrame, messages: DataFrame) -> DataFrame:
-    """Stored values that differ from the source but that no upsert will ever correct."""
-
-    def as_text(side: str, name: str) -> Column:
-        is_time = VIDEOS.schema[name].dataType == TimestampNTZType()
-        return format_timestamp(F.col(side)[name]) if is_time else F.col(side)[name]
-
-    values = {
-        name: {f"{side}_value": as_text(side, name) for side in ("stored", "current")}
-        for name in VIDEOS.kept
-    }
-    return (
-        _stored_and_current(store, messages, VIDEOS.kept, "inner")
-        .select("id", _row_per_name("column_name", values))
-        .where(~F.col("stored_value").eqNullSafe(F.col("current_value")))
-    )
-
+    def field(name: Column, opening: Column) -> Column:
+        path = F.concat(F.lit(prefix), F.substr(name, F.lit(2)))
+        return F.struct(path.alias("path"), opening.alias("opening"))
 
-def _field_shapes(fields: Column, prefix: str) -> Column:
-    """The path of each field in a map of marked JSON, and the first character of its value."""
-    return F.transform(
-        F.coalesce(F.map_entries(fields), F.array()),
-        lambda field: F.struct(
-            F.concat(F.lit(prefix), F.substr(field["key"], F.lit(2))).alias("path"),
-            F.substring(field["value"], 1, 1).alias("opening"),
-        ),
-    )
+    return F.coalesce(F.zip_with(shape["names"], shape["openings"], field), F.array())
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """The fields and JSON types that really occur in the log, and whether the schema declares them.
 
-    It looks at top-level fields and at those directly inside the declared objects.
+    It looks at top-level fields and at those directly inside the declared objects. Messages come
+    in few shapes, so those are counted first and only then taken apart into their fields.
     """
     # Parsed as text, "12" and 12 look the same. So every JSON string, name or value, first gets an
     # apostrophe in front, after which a value's first character tells its type.
     marked = F.regexp_replace(decode_value(F.col("value")), _JSON_STRING, '"\'$1"')
     any_object = MapType(StringType(), StringType())
     declared = VIDEOS.fields + VIDEOS.unstored
-    top_level = F.col("fields")
-    shapes = [_field_shapes(top_level, "")]
-    for parent in sorted({field.parent for field in declared if field.parent}):
-        shapes.append(_field_shapes(F.from_json(top_level[f"'{parent}"], any_object), f"{parent}."))
+    parents = sorted({field.parent for field in declared if field.parent})
+    nested = [F.from_json(F.col("top")[f"'{name}"], any_object).alias(name) for name in parents]
+    shapes = (
+        messages.select("timestamp", F.explode(F.array(parse_payload(marked, any_object))))
+        .toDF("timestamp", "top")
+        .select("*", F.inline(F.array(F.struct(*nested))))
+        .groupBy(*(_shape(F.col(name)).alias(name) for name in ("top", *parents)))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+    paths = F.concat(_paths(F.col("top"), ""), *(_paths(F.col(p), f"{p}.") for p in parents))
 
     opening = F.col("opening")
     json_type = (
@@ -130,14 +87,13 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return (
-        messages.withColumn("fields", F.explode(F.array(parse_payload(marked, any_object))))
-        .select("timestamp", F.inline(F.array_distinct(F.concat(*shapes))))
+        shapes.select("messages", "first_seen", "last_seen", F.inline(F.array_distinct(paths)))
         .groupBy("path", json_type.alias("json_type"))
         .agg(
             F.col("path").isin([path for f in declared for path in (f.path, f.parent) if path]),
-            F.count("*"),
-            F.min("timestamp"),
-            F.max("timestamp"),
+            F.sum("messages"),
+            F.min("first_seen"),
+            F.max("last_seen"),
         )
         .toDF("path", "json_type", "declared", "messages", "first_seen", "last_seen")
     )
@@ -158,7 +114,7 @@ def field_quality_by_day(messages: DataFrame) -> DataFrame:
         }
     checked = check_messages(messages, VIDEOS.narrowed(*counts))
     days = checked.where("valid").groupBy(utc_day("timestamp").alias("day"))
-    return days.agg(_row_per_name("field", counts))
+    return days.agg(row_per_name("field", counts))
 
 
 def counter_regressions(records: DataFrame) -> DataFrame:
@@ -172,7 +128,29 @@ def counter_regressions(records: DataFrame) -> DataFrame:
     previous, new = F.col("previous_value"), F.col("new_value")
     change = F.when(new < previous, "fell").when(new.isNull() & previous.isNotNull(), "erased")
     return (
-        compared.select("id", *RECORD_ORDER, _row_per_name("counter", values))
+        compared.select("id", *RECORD_ORDER, row_per_name("counter", values))
         .select("record_id", "counter", "id", "observed_at", change.alias("change"), previous, new)
         .where(F.col("change").isNotNull())
     )
+
+
+def etag_conflicts(messages: DataFrame) -> DataFrame:
+    """The version marks that stand for more than one content, and the columns that vary.
+
+    A consumer that skips messages whose ``etag`` it knows would miss these changes. A column
+    varies if its lowest and highest 64-bit hash differ, so no text is sorted or shuffled.
+    """
+    content = [name for name in VIDEOS.columns if name not in ("id", "etag")]
+    varying = [F.when(F.min(F.xxhash64(c)) < F.max(F.xxhash64(c)), c) for c in content]
+    return (
+        valid_messages(messages, ["etag", *content])
+        .where(F.col("etag").isNotNull())
+        .groupBy("id", "etag")
+        .agg(
+            F.concat_ws(",", *varying).alias("varying_columns"),
+            F.count("*").alias("messages"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .where(F.col("varying_columns") != "")
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartstate.plans.records import rebuilt_state
 from chartstate.plans.rehearsal import written
 from chartstate.reports import (
     audience,
@@ -10,6 +11,7 @@ from chartstate.reports import (
     delivery,
     history,
     quality,
+    reconciliation,
     regions,
     sketches,
     tags,
@@ -31,12 +33,24 @@ def check_record_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh from the log would insert, change and erase."""
-    return quality.change_feed(video_store(spark, data_dir), video_log(spark, data_dir))
+    return reconciliation.change_feed(video_store(spark, data_dir), video_log(spark, data_dir))
 
 
 def kept_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only values in the video table that differ from what the source shows now."""
-    return quality.kept_column_drift(video_store(spark, data_dir), video_log(spark, data_dir))
+    store, log = video_store(spark, data_dir), video_log(spark, data_dir)
+    return reconciliation.kept_column_drift(store, log)
+
+
+def reconcile_stored_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos on which the stored table disagrees with one rebuilt from records and log."""
+    rebuilt = rebuilt_state(video_records(spark, data_dir), video_log(spark, data_dir))
+    return reconciliation.table_differences(video_store(spark, data_dir), rebuilt)
+
+
+def etag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version marks in the log that stand for more than one content."""
+    return quality.etag_conflicts(video_log(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +73,11 @@ def poll_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.poll_outcome_counts(chart_pages(spark, data_dir))
 
 
+def page_limit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a region's charted videos each page limit would publish, and at what cost."""
+    return delivery.page_limit_coverage(chart_pages(spark, data_dir))
+
+
 def missed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which the half-hourly schedule delivered nothing for a chart."""
     return delivery.missed_poll_gaps(chart_pages(spark, data_dir))

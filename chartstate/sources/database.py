@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sqlite3
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from chartstate.sources.files import Location
 from chartstate.spec import VIDEOS, Field, TableSpec
 
+logger = logging.getLogger(__name__)
+
 _SQL_TYPES = {StringType(): "TEXT", LongType(): "BIGINT", TimestampNTZType(): "TIMESTAMP"}
 
 
@@ -46,11 +48,11 @@ class Database:
         return cls(partial(psycopg2.connect, dsn, **settings), "%s", max_connections)
 
     @classmethod
-    def sqlite(cls, file: Location, max_connections: int = 4) -> Database:
+    def sqlite(cls, path: str, max_connections: int = 4) -> Database:
         """A SQLite file on a mount that all executors share. Its writers take turns."""
-        address = urlsplit(file.path)
+        address = urlsplit(path)
         if address.scheme not in ("", "file"):
-            raise ValueError(f"SQLite needs a mounted file system, not {file.path}")
+            raise ValueError(f"SQLite needs a mounted file system, not {path}")
         return cls(partial(sqlite3.connect, address.path, timeout=3600), "?", max_connections)
 
 
@@ -66,6 +68,7 @@ class DatabaseTable:
     package installed.
     """
 
+    spark: SparkSession
     database: Database
     name: str
     spec: TableSpec = VIDEOS
@@ -76,8 +79,8 @@ class DatabaseTable:
         columns = ", ".join(self._definition(field) for field in self.spec.fields)
         self._execute(f"CREATE TABLE IF NOT EXISTS {_quoted(self.name)} ({columns})")
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert new keys, update the overwritten columns of known ones, and return the count.
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys and update the overwritten columns of known ones.
 
         ``rows`` must have one row per key. Each partition is one transaction, rolled back on any
         error. Others may have committed by then, but repeating the load is always safe. Partitions
@@ -111,9 +114,10 @@ class DatabaseTable:
             .sortWithinPartitions(self.spec.key)
         )
         counts = partitions.mapInArrow(write_partition, "written bigint")
-        return counts.agg(F.sum("written")).first()[0] or 0
+        committed = sum(row["written"] for row in counts.collect())
+        logger.info("Upserted %d rows into %s", committed, self.name)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table's rows. Each connection pages through its own range of keys."""
         connect, marker = self.database.connect, self.database.placeholder
         key, key_index = _quoted(self.spec.key), self.spec.columns.index(self.spec.key)
@@ -138,7 +142,7 @@ class DatabaseTable:
                         yield pa.record_batch(list(zip(*rows)), schema=types)
                         low, above = rows[-1][key_index], ">"
 
-        tasks = spark.range(0, len(ranges), numPartitions=max(len(ranges), 1))
+        tasks = self.spark.range(0, len(ranges), numPartitions=max(len(ranges), 1))
         return _cast(tasks.mapInArrow(read_ranges, wire), self.spec.schema)
 
     def _execute(self, statement: str) -> list[tuple]:

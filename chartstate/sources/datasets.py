@@ -1,11 +1,14 @@
 """The five standard inputs, each read from ``<data_dir>/<name>.parquet`` with a declared schema."""
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from chartstate.sources.files import Location
+from chartstate.sources.files import Location, stream_files
 from chartstate.sources.log import LOG_SCHEMA
-from chartstate.sources.pages import read_chart_pages
+from chartstate.sources.pages import PAGE_SCHEMA
 from chartstate.spec import VIDEOS
 
 RECORD_SCHEMA = StructType(
@@ -15,44 +18,74 @@ RECORD_SCHEMA = StructType(
         *VIDEOS.schema,
     ]
 )
-CATEGORY_SCHEMA = "category_id string, category_name string"
 
+_SCHEMAS = {
+    "video_log": LOG_SCHEMA,
+    "chart_pages": PAGE_SCHEMA,
+    "video_records": RECORD_SCHEMA,
+    "video_store": VIDEOS.schema,
+    "video_categories": "category_id string, category_name string",
+}
+
+# Picks some of an input's rows.
+Selection = Callable[[DataFrame], DataFrame]
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
-def _spread_if_small(scan: DataFrame, column: str) -> DataFrame:
-    """Spread a scan of only a few splits over all cores; a larger scan is left as it is.
+
+def _spread_if_small(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread rows over all cores if their scan has only a few splits; else leave them as they are.
 
     JSON compresses so well that a file too small to be split can still take seconds to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+    is_small = scan.rdd.getNumPartitions() * 4 <= cores
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
 
 def video_log(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> DataFrame:
     """The retained messages of the video topic."""
-    log = _read(spark, data_dir, "video_log", LOG_SCHEMA)
-    return _spread_if_small(log, "offset") if for_parsing else log
+    log = _read(spark, data_dir, "video_log")
+    return _spread_if_small(log, log) if for_parsing else log
 
 
 def chart_pages(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> DataFrame:
     """The saved responses to chart polls."""
-    pages = read_chart_pages(Location(spark, f"{data_dir}/chart_pages.parquet"))
-    return _spread_if_small(pages, "page_id") if for_parsing else pages
+    pages = _read(spark, data_dir, "chart_pages")
+    return _spread_if_small(pages, pages) if for_parsing else pages
 
 
 def video_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed but unchecked observations that earlier runs exported."""
-    return _read(spark, data_dir, "video_records", RECORD_SCHEMA)
+    return _read(spark, data_dir, "video_records")
 
 
 def video_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video table as earlier runs left it."""
-    return _read(spark, data_dir, "video_store", VIDEOS.schema)
+    return _read(spark, data_dir, "video_store")
 
 
 def video_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each category id."""
-    return _read(spark, data_dir, "video_categories", CATEGORY_SCHEMA)
+    return _read(spark, data_dir, "video_categories")
+
+
+def deliveries(
+    spark: SparkSession, data_dir: str, name: str, parts: Sequence[Selection]
+) -> Iterator[DataFrame]:
+    """Yield a stream of the log or the pages once per part, each time with one more part in it.
+
+    Nothing is copied. The stream has one source for each part, which reads that part's rows from
+    the stored files. Until a part's turn comes, its source finds no files.
+    """
+    # A stream reads a folder or a pattern, and the input may be a single file.
+    files = Location(spark, f"{data_dir}/{{{name}}}.parquet")
+    scan = _read(spark, data_dir, name)
+    for turn in range(len(parts)):
+        sources = []
+        for number, part in enumerate(parts):
+            visible = "*" if number <= turn else "not-delivered-yet"
+            sources.append(part(stream_files(files, "parquet", scan.schema, pathGlobFilter=visible)))
+        yield _spread_if_small(reduce(DataFrame.union, sources), scan)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -65,6 +67,18 @@ class Location:
             raise ConcurrentWriteError(f"{self.path} was created by another writer")
 
 
+def stream_files(
+    location: Location, file_format: str, schema: StructType | str, **options: Any
+) -> DataFrame:
+    """The rows of a folder's files, as they arrive.
+
+    By default Spark passes over a file that is dated a week before the newest that it has seen,
+    which would silently lose files that are restored or copied in late.
+    """
+    reader = location.spark.readStream.option("maxFileAge", "36500d")
+    return reader.load(location.path, file_format, schema, **options)
+
+
 class OwnFolder:
     """A folder under a new, unique name. It is the only kind that this library ever removes."""
 
@@ -78,7 +92,7 @@ class OwnFolder:
 
 
 class Ledger:
-    """A folder of numbered JSON entries, of which the highest is the current one.
+    """A folder of JSON entries, numbered from 1, of which the highest is the current one.
 
     Entries are only ever added, each in one atomic step, so a job that stops at any point leaves
     either the old entry or the new one in force.
@@ -89,12 +103,20 @@ class Ledger:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current entry's number and content, or 0 and an empty entry if there is none."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        number = int(names[-1].removesuffix(".json"))
-        return number, json.loads((self._folder / names[-1]).read_text())
+        number = self._highest()
+        return number, json.loads(self._entry(number).read_text()) if number else {}
 
     def add(self, number: int, entry: dict[str, Any]) -> None:
         """Add the entry with this number, which fails if another writer has taken it."""
-        (self._folder / f"{number:010d}.json").create_text(json.dumps(entry))
+        self._entry(number).create_text(json.dumps(entry))
+
+    def _entry(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
+
+    def _highest(self) -> int:
+        """Numbers have no gaps, so a few probes find the highest without listing years of runs."""
+        missing = 1
+        while self._entry(missing).exists():
+            missing *= 2
+        unknown = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(unknown, True, key=lambda n: not self._entry(n).exists())

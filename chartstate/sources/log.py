@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from chartstate.operators.offsets import Positions
-from chartstate.sources.files import Location
+from chartstate.sources.files import Location, stream_files
 from chartstate.sources.table import Marks, Table, empty_frame
 
 DEFAULT_TOPIC = "chart_videos"
@@ -76,8 +76,7 @@ class FileLog:
         return self._table.read() if self._table.exists() else empty_frame(spark, LOG_SCHEMA)
 
     def stream(self) -> DataFrame:
-        reader = self._location.spark.readStream.schema(LOG_SCHEMA)
-        return reader.option("recursiveFileLookup", True).parquet(self._location.path)
+        return stream_files(self._location, "parquet", LOG_SCHEMA, recursiveFileLookup=True)
 
     def append(self, messages: DataFrame, marks: Marks | None = None) -> int:
         """Publish all of the messages or none, without a shuffle.
@@ -103,11 +102,8 @@ class FileLog:
 
     def _next_offset(self) -> int:
         """An offset above all in use. Only the newest write needs reading to find it."""
-        folders = self._table.folders
-        if not folders:
-            return 0
-        newest = self._location.spark.read.schema(LOG_SCHEMA).parquet(folders[-1])
-        return newest.agg(F.max("offset")).first()[0] + 1
+        newest = self._table.parts[-1:]
+        return self._table.read(newest).agg(F.max("offset")).first()[0] + 1 if newest else 0
 
 
 @dataclass(frozen=True)

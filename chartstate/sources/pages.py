@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chartstate.sources.files import Location
+from chartstate.sources.files import Location, stream_files
 
 PAGE_SCHEMA = (
     "page_id bigint, chart_id bigint, region string, fetched_at timestamp, status int, body string"
@@ -17,7 +17,7 @@ def read_chart_pages(location: Location, file_format: str = "parquet") -> DataFr
 
 def stream_chart_pages(location: Location, file_format: str = "parquet") -> DataFrame:
     """The pages of a folder, as their files arrive."""
-    return location.spark.readStream.load(location.path, file_format, PAGE_SCHEMA, timeZone="UTC")
+    return stream_files(location, file_format, PAGE_SCHEMA, timeZone="UTC")
 
 
 def save_chart_pages(pages: DataFrame, location: Location, file_format: str = "parquet") -> None:

@@ -2,7 +2,8 @@
 
 Spark's ``overwrite`` mode deletes a table before it writes, so it can neither replace a table
 that the job is reading nor survive a failure. Here each write goes to a new folder under
-``data``, and a small manifest, added afterwards, lists the folders that make up the table.
+``data``, and a small manifest, added afterwards, lists the *parts* that make up the table: whole
+folders or single files.
 """
 
 from __future__ import annotations
@@ -25,12 +26,11 @@ _WRITE_COLUMN = "written_by"
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _manifest(schema: StructType, folders: list[str], marks: Marks) -> dict[str, Any]:
-    return {"schema": schema.toNullable().jsonValue(), "folders": folders, "marks": marks}
+def _manifest(schema: StructType, parts: list[str], marks: Marks) -> dict[str, Any]:
+    return {"schema": schema.toNullable().jsonValue(), "parts": parts, "marks": marks}
 
 
 class Table:
@@ -40,8 +40,8 @@ class Table:
     position, that are published in the same step as the rows. A write whose marks the table
     already has is skipped, which makes it safe to repeat.
 
-    Superseded folders are never removed, since a reader may still be using them. ``folders`` tells
-    a retention job which ones to spare.
+    Superseded files are never removed, since a reader may still be using them. ``parts`` tells a
+    retention job which ones to spare.
     """
 
     def __init__(self, location: Location, partition_by: Sequence[str] = ()) -> None:
@@ -61,9 +61,9 @@ class Table:
         return self._manifests.latest()[1].get("marks", {})
 
     @property
-    def folders(self) -> list[str]:
-        """The paths of the folders that hold the current rows, oldest first."""
-        return self._paths(self._manifests.latest()[1])
+    def parts(self) -> list[str]:
+        """The folders and files under ``data`` that hold the current rows, oldest first."""
+        return self._manifests.latest()[1].get("parts", [])
 
     def exists(self) -> bool:
         return self.version > 0
@@ -80,54 +80,53 @@ class Table:
             self._refuse_plain_files()
             self._manifests.add(1, _manifest(schema, [], {}))
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows as they are now, or those of the given parts. Later writes do not change them."""
         version, manifest = self._manifests.latest()
         if not version:
             raise FileNotFoundError(f"There is no table at {self.location.path}")
         schema = StructType.fromJson(manifest["schema"])
-        if not manifest["folders"]:
+        paths = [(self._data / part).path for part in (manifest["parts"] if parts is None else parts)]
+        if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*self._paths(manifest)).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, marks, keep=lambda folder: False)
+    def replace(self, rows: DataFrame, marks: Marks | None = None, keep: Sequence[str] = ()) -> int:
+        """Make the table hold ``rows`` and the parts in ``keep``. The rows may come from itself."""
+        return self._write(rows, marks, keep, even_if_empty=True)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Add ``rows`` to the table."""
-        return self._write(rows, marks, keep=lambda folder: True)
+        """Add ``rows`` to the table. Without rows or marks, nothing is written."""
+        return self._write(rows, marks, self.parts, even_if_empty=bool(marks))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> int:
         """Put ``rows`` in place of the partitions with the given dates or numbers."""
         dropped = {f"{self._partition_by[0]}={value}" for value in values}
-        return self._write(rows, None, keep=lambda folder: folder.split("/")[-1] not in dropped)
+        return self.replace(rows, keep=[p for p in self.parts if p.split("/")[-1] not in dropped])
 
     def _refuse_plain_files(self) -> None:
         """Fail rather than start a table that would hide the files already in its place."""
         if self.holds_plain_files():
             raise FileExistsError(f"{self.location.path} holds other files; copy them to a table")
 
-    def _paths(self, manifest: Mapping[str, Any]) -> list[str]:
-        return [(self._data / folder).path for folder in manifest.get("folders", [])]
-
-    def _write(self, rows: DataFrame, marks: Marks | None, keep: Callable[[str], bool]) -> int:
+    def _write(
+        self, rows: DataFrame, marks: Marks | None, keep: Sequence[str], even_if_empty: bool
+    ) -> int:
         self._refuse_plain_files()
         version, manifest = self._manifests.latest()
-        old_marks, old_folders = manifest.get("marks", {}), manifest.get("folders", [])
+        old_marks = manifest.get("marks", {})
         new_marks = {**old_marks, **(marks or {})}
         if marks and new_marks == old_marks:
             return 0
 
         count, written = self._write_files(rows, version + 1)
-        updated = _manifest(rows.schema, [*filter(keep, old_folders), *written], new_marks)
-        if updated != manifest:
-            self._manifests.add(version + 1, updated)
+        if count or even_if_empty:
+            self._manifests.add(version + 1, _manifest(rows.schema, [*keep, *written], new_marks))
         return count
 
     def _write_files(self, rows: DataFrame, version: int) -> tuple[int, list[str]]:
-        """Write rows to a new folder. Return their number and the folders for the manifest."""
+        """Write rows to a new folder. Return their number and the parts for the manifest."""
         folder = OwnFolder(self._data, f"{_WRITE_COLUMN}={version:010d}")
         tally = Observation()
         count = 0

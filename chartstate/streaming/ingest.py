@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartstate.operators.pages import PAGE_LIMIT, classify_pages, limit_items, select_regions
-from chartstate.plans.ingest import IngestReport, in_polling_order, page_counts, publish_items
+from chartstate.operators.pages import (
+    PAGE_LIMIT,
+    PAGE_ORDER,
+    classify_pages,
+    limit_items,
+    select_regions,
+)
+from chartstate.plans.ingest import IngestReport, page_counts, publish_items
 from chartstate.sources.files import Location
 from chartstate.sources.log import Log
 from chartstate.streaming.runs import arrivals
@@ -16,24 +22,32 @@ from chartstate.streaming.runs import arrivals
 logger = logging.getLogger(__name__)
 
 
+def _in_polling_order(pages: DataFrame) -> DataFrame:
+    """The last sort key lets the copies of one page spread over several tasks."""
+    numbered = pages.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.orderBy(*PAGE_ORDER, "_row").drop("_row")
+
+
 def ingest_arriving_pages(
     pages: DataFrame,
     log: Log,
     checkpoint: Location,
     regions: Sequence[str] | None = None,
     limit: int | None = PAGE_LIMIT,
+    ordered: bool = False,
 ) -> IngestReport:
     """Publish the items of all pages in the stream that no earlier run has published.
 
     Failed polls are counted and skipped. Wherever a run stops, each page file reaches a file log
-    exactly once, and Kafka at least once.
+    exactly once, and Kafka at least once. ``ordered`` pays for a sort so that, in a file log, even
+    pages fetched at the same instant follow each other by ``page_id``.
     """
     classified = classify_pages(select_regions(pages, regions))
     trimmed = classified.withColumn("items", limit_items(F.col("items"), limit))
     counts: Counter[str] = Counter()
     for arrival in arrivals(trimmed, checkpoint):
-        ordered = in_polling_order(arrival.rows)
-        counts["messages"] += publish_items(ordered, log, limit, arrival.marks)
+        polls = _in_polling_order(arrival.rows) if ordered else arrival.rows
+        counts["messages"] += publish_items(polls, log, limit, arrival.marks)
         counts.update(arrival.rows.agg(*page_counts()).first().asDict())
     report = IngestReport(**counts)
     logger.info("%s", report)

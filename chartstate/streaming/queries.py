@@ -1,18 +1,15 @@
 """The streaming jobs, each played through on a dataset folder.
 
-The stored input is delivered to a watched folder in two parts. The job runs and stops after each,
-so its second run resumes from the checkpoint that the first one left.
+The stored input is delivered in two parts. The job runs and stops after each, so its second run
+resumes from the checkpoint that the first one left.
 """
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartstate.plans.queries import readable_messages
-from chartstate.plans.rehearsal import log_halves, table_from_store
+from chartstate.plans.rehearsal import growing_log, growing_pages, table_from_store
 from chartstate.sources import datasets
-from chartstate.sources.files import Location
 from chartstate.sources.log import FileLog
 from chartstate.sources.pages import save_chart_pages, stream_chart_pages
 from chartstate.sources.table import Table
@@ -23,30 +20,18 @@ from chartstate.streaming.ingest import ingest_arriving_pages
 from chartstate.streaming.refresh import refresh_incremental
 
 
-def _growing_log(folder: Location, data_dir: str) -> Iterator[DataFrame]:
-    """Yield a stream of the log once its first half has arrived, and again once all of it has."""
-    watched = folder / "incoming-messages"
-    for part in log_halves(folder.spark, data_dir):
-        part.write.parquet(watched.path, mode="append")
-        yield FileLog(watched).stream()
-
-
-def _growing_pages(folder: Location, data_dir: str, file_format: str) -> Iterator[DataFrame]:
-    """Yield a stream of the pages once the earlier polls have arrived, and again once all have."""
-    watched = folder / "incoming-pages"
-    pages = datasets.chart_pages(folder.spark, data_dir)
+def _earlier_polls(spark: SparkSession, data_dir: str) -> Column:
+    """Whether a page lies in the lower half of the dataset's page ids."""
+    pages = datasets.chart_pages(spark, data_dir, for_parsing=False)
     first, last = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    early = F.col("page_id") <= ((first or 0) + (last or 0)) // 2
-    for part in (early, ~early):
-        save_chart_pages(pages.where(part), watched, file_format)
-        yield stream_chart_pages(watched, file_format)
+    return F.col("page_id") <= ((first or 0) + (last or 0)) // 2
 
 
 def stream_refresh_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored videos current from the log; one row per video."""
     folder = new_folder(spark, "stream-refresh")
     table = table_from_store(folder, data_dir)
-    for messages in _growing_log(folder, data_dir):
+    for messages in growing_log(spark, data_dir):
         refresh_incremental(messages, table, Table(folder / "quarantine"), folder / "checkpoint")
     return table.read().select(*VIDEOS.columns)
 
@@ -54,16 +39,18 @@ def stream_refresh_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top ten of all regions' pages as their JSON files arrive; one row per message."""
     folder = new_folder(spark, "stream-ingest")
-    log = FileLog(folder / "log")
-    for pages in _growing_pages(folder, data_dir, "json"):
-        ingest_arriving_pages(pages, log, folder / "checkpoint")
+    log, inbox = FileLog(folder / "log"), folder / "pages"
+    pages, early = datasets.chart_pages(spark, data_dir), _earlier_polls(spark, data_dir)
+    for arrived in (early, ~early):
+        save_chart_pages(pages.where(arrived), inbox, "json")
+        ingest_arriving_pages(stream_chart_pages(inbox, "json"), log, folder / "checkpoint")
     return readable_messages(log).drop("key")
 
 
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the log to one message per version of a video."""
     folder = new_folder(spark, "stream-versions")
-    for messages in _growing_log(folder, data_dir):
+    for messages in growing_log(spark, data_dir):
         versions = videos.record_versions(messages, folder / "versions", folder / "checkpoint")
     return versions
 
@@ -71,7 +58,7 @@ def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_video_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each period during which a video keeps appearing in the log."""
     folder = new_folder(spark, "stream-sessions")
-    for messages in _growing_log(folder, data_dir):
+    for messages in growing_log(spark, data_dir):
         sessions = videos.track_sessions(messages, folder / "sessions", folder / "checkpoint")
     return sessions
 
@@ -80,7 +67,7 @@ def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce the videos that the stored table has never held."""
     folder = new_folder(spark, "stream-new-videos")
     store = datasets.video_store(spark, data_dir)
-    for messages in _growing_log(folder, data_dir):
+    for messages in growing_log(spark, data_dir):
         news = videos.announce_new_videos(messages, store, folder / "news", folder / "checkpoint")
     return news
 
@@ -88,7 +75,7 @@ def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each video is first seen to pass 10,000 views, 20,000, 50,000 and so on."""
     folder = new_folder(spark, "stream-milestones")
-    for messages in _growing_log(folder, data_dir):
+    for messages in growing_log(spark, data_dir):
         passed = videos.record_milestones(messages, folder / "milestones", folder / "checkpoint")
     return passed
 
@@ -96,7 +83,7 @@ def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages, refused messages and videos of every half hour."""
     folder = new_folder(spark, "stream-counts")
-    for messages in _growing_log(folder, data_dir):
+    for messages in growing_log(spark, data_dir):
         counts = windows.monitor_feed(messages, folder / "counts", folder / "checkpoint")
     return counts
 
@@ -104,7 +91,7 @@ def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_view_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a top ten by views gained over two hours, moving every half hour."""
     folder = new_folder(spark, "stream-gains")
-    for messages in _growing_log(folder, data_dir):
+    for messages in growing_log(spark, data_dir):
         rankings = windows.rank_view_gains(messages, folder / "rankings", folder / "checkpoint")
     return rankings
 
@@ -112,7 +99,7 @@ def stream_sliding_view_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match fetched pages with log messages to measure how long publishing takes."""
     folder = new_folder(spark, "stream-lag")
-    streams = zip(_growing_pages(folder, data_dir, "parquet"), _growing_log(folder, data_dir))
-    for pages, messages in streams:
+    polls = growing_pages(spark, data_dir, _earlier_polls(spark, data_dir))
+    for pages, messages in zip(polls, growing_log(spark, data_dir)):
         lags = windows.measure_delivery_lag(pages, messages, folder / "lags", folder / "checkpoint")
     return lags

@@ -1,5 +1,7 @@
 """Keeping the video table current from the log as a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,26 +10,22 @@ from chartstate.operators.state import as_states, current_state
 from chartstate.plans.quarantine import set_aside
 from chartstate.sources.files import Location
 from chartstate.sources.table import Table
-from chartstate.spec import LOG_ORDER, VIDEOS, TableSpec
+from chartstate.sources.upserts import KeyedTable, revise
+from chartstate.spec import LOG_ORDER, TableSpec
 from chartstate.streaming.runs import arrivals
 
 
-def _stored_states(table: Table, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table's rows as states. Rows that no stream wrote count as older than any message."""
-    stored = table.read()
-    if "first_order" in stored.columns:
-        return stored
-    unknown = F.struct(*(F.lit(None) for _ in LOG_ORDER))
-    states = as_states(stored, unknown.cast(incoming.schema["first_order"].dataType), spec)
-    return states.withColumn("observations", F.lit(0))
+def _folded(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """Fold states into stored rows. Rows that no stream wrote count as older than any message."""
+    if "first_order" not in stored.columns:
+        unknown = F.struct(*(F.lit(None) for _ in LOG_ORDER))
+        stored = as_states(stored, unknown.cast(incoming.schema["first_order"].dataType), spec)
+        stored = stored.withColumn("observations", F.lit(0))
+    return current_state(stored.unionByName(incoming), spec)
 
 
 def refresh_incremental(
-    messages: DataFrame,
-    table: Table,
-    quarantine: Table,
-    checkpoint: Location,
-    spec: TableSpec = VIDEOS,
+    messages: DataFrame, table: KeyedTable, quarantine: Table, checkpoint: Location
 ) -> None:
     """Fold the stream's pending messages into the table and quarantine the invalid ones.
 
@@ -35,9 +33,10 @@ def refresh_incremental(
     message, and their count. A late or repeated message therefore never moves a row backwards,
     and the result is the same however the log is split into runs.
     """
-    table.ensure(spec.schema)
+    table.ensure()
+    spec = table.spec
     for arrival in arrivals(triage_messages(messages, spec), checkpoint, ["valid"]):
         set_aside(arrival.rows, quarantine)
         incoming = as_states(accepted(arrival.rows), F.struct(*LOG_ORDER), spec)
-        states = _stored_states(table, incoming, spec).unionByName(incoming)
-        table.replace(current_state(states, spec), arrival.marks)
+        fold = partial(_folded, incoming=incoming, spec=spec)
+        revise(table, incoming.select(spec.key), fold, arrival.marks)

@@ -4,6 +4,7 @@ Each function catches up with a stream of log messages and returns its table as
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from chartstate.operators.skew import lookup_join
 from chartstate.operators.state import first_by_key
 from chartstate.sources.files import Location
 from chartstate.sources.table import Table, empty_frame
+from chartstate.sources.upserts import revise
 from chartstate.spec import LOG_ORDER
 from chartstate.streaming.runs import arrivals, drain, state_on_disk
 
@@ -45,14 +47,23 @@ def record_versions(messages: DataFrame, output: Location, checkpoint: Location)
     return output.spark.read.schema(versions.schema).parquet(output.path)
 
 
-def _keep_folded(rows: DataFrame, state: Table, checkpoint: Location, lift: Step, fold: Step) -> None:
-    """Keep ``state`` equal to ``fold(lift(all rows so far))``, reading only the new rows.
+def _keep_folded(
+    rows: DataFrame, state: Table, checkpoint: Location, lift: Step, fold: Step
+) -> None:
+    """Keep ``state`` equal to ``fold(lift(all rows so far))``, refolding only videos with news.
 
-    ``fold`` must give the same result when part of its input has been folded before.
+    ``fold`` must treat each ``id`` on its own, and give the same result when part of its input has
+    been folded before.
     """
-    state.ensure(fold(lift(empty_frame(state.spark, rows.schema))).schema)
+
+    def refolded(stored: DataFrame, news: DataFrame) -> DataFrame:
+        return fold(stored.unionByName(lift(news)))
+
+    if not state.exists():
+        state.ensure(fold(lift(empty_frame(state.spark, rows.schema))).schema)
     for arrival in arrivals(rows, checkpoint):
-        state.replace(fold(state.read().unionByName(lift(arrival.rows))), arrival.marks)
+        news = arrival.rows
+        revise(state, news.select("id"), partial(refolded, news=news), arrival.marks)
 
 
 def _bursts(messages: DataFrame, gap: int) -> DataFrame:

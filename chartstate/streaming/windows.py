@@ -43,7 +43,8 @@ def _keep_by_slot(
     by day, so days without news are neither read nor rewritten.
     """
     table = Table(output, partition_by=["day"])
-    table.ensure(_with_day(compute(empty_frame(output.spark, rows.schema))).schema)
+    if not table.exists():
+        table.ensure(_with_day(compute(empty_frame(output.spark, rows.schema))).schema)
     for arrival in arrivals(_with_day(rows), checkpoint, ["day"]):
         # At most 48 numbers for each day that has news.
         touched = [row["slot"] for row in arrival.rows.select("slot").distinct().collect()]

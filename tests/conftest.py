@@ -1,33 +1,21 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from chartstate.operators import pairs, skew
-from chartstate.reports import delivery
 from chartstate.sources.files import Location
+from chartstate.sources.table import Table
+from chartstate.sources.upserts import KeyedTable
 from tests.awkward import write_awkward_dataset
-from tests.support import write_dataset
+from tests.support import large_data_paths, settings, start_session, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose zone is far from UTC and changes to summer time within the test data."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Europe/Athens")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session()
 
 
 @pytest.fixture
@@ -36,20 +24,20 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture
-def setting(spark):
-    """A function that changes a session setting for one test."""
-    previous = {}
+def table(folder):
+    return KeyedTable(folder / "videos")
+
+
+@pytest.fixture
+def quarantine(folder):
+    return Table(folder / "quarantine")
 
-    def change(name, value):
-        previous.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
 
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture
+def setting(spark):
+    """A function that changes a session setting for one test."""
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(settings(spark, {name: value}))
 
 
 @pytest.fixture(scope="session")
@@ -78,15 +66,9 @@ def awkward_files(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, setting):
-    """Make small inputs take the paths meant for large ones: salts, tiles, blocks and slices."""
-    monkeypatch.setattr(skew, "HOT_ROWS", 4)
-    monkeypatch.setattr(skew, "SALTS", 3)
-    monkeypatch.setattr(pairs, "TILE", 3)
-    monkeypatch.setattr(delivery, "OFFSETS_PER_BLOCK", 16)
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.shuffle.partitions", "3")
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture

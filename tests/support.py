@@ -2,14 +2,21 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartstate.crosscheck import crosscheck_sql
+from chartstate.operators import offsets, pairs, skew
+from chartstate.reports import delivery
+from chartstate.sources import upserts
 
 START = datetime(2025, 3, 30, tzinfo=timezone.utc)
 
@@ -48,6 +55,74 @@ SCHEMAS = {
 }
 
 
+def start_session():
+    """A session whose zone is far from UTC and changes to summer time within the test data."""
+    # Tests are too short to gain from the JVM's slower, optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "Europe/Athens")
+        .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", quick_start)
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings until the block ends."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def large_data_paths(spark):
+    """Make small inputs take the paths meant for large ones: salts, tiles, blocks and slices."""
+    no_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, no_shortcuts):
+        patch.setattr(skew, "HOT_ROWS", 4)
+        patch.setattr(skew, "SALTS", 3)
+        patch.setattr(pairs, "TILE", 3)
+        patch.setattr(delivery, "OFFSETS_PER_BLOCK", 16)
+        patch.setattr(offsets, "MAX_PUSHED_RANGES", 2)
+        patch.setattr(upserts, "FEW_FILES", 0)
+        patch.setattr(upserts, "SMALL_FILE_BYTES", 0)
+        yield
+
+
+def fail_once(monkeypatch, owner, method, when=lambda *args, **kwargs: True):
+    """Make the first call of a method for which ``when`` holds raise an ``OSError``."""
+    original = getattr(owner, method)
+
+    def failing(*args, **kwargs):
+        if not when(*args, **kwargs):
+            return original(*args, **kwargs)
+        monkeypatch.setattr(owner, method, original)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(owner, method, failing)
+
+
 def at(minutes=0, **more):
     """An instant some time after ``START``."""
     return START + timedelta(minutes=minutes, **more)
@@ -90,7 +165,13 @@ def page(page_id, body, minutes=0, status=200, region="FR", chart_id=1):
 
 def frame(spark, table, rows):
     """Rows given as dictionaries, in the schema of one of the standard inputs."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]), schema)
+
+
+def log_of(spark, *values):
+    """A log of one partition with these values, a minute apart."""
+    return frame(spark, "video_log", (message(n, value, n) for n, value in enumerate(values)))
 
 
 def write_rows(path, table, rows):

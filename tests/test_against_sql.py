@@ -1,6 +1,8 @@
 """Every query with a fixed result, compared with its plain SQL statement run by DuckDB."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib.resources import files
 
 import pytest
@@ -10,7 +12,7 @@ from chartstate.plans import steps
 from chartstate.reports import queries as reports
 from chartstate.spec import VIDEOS
 from chartstate.streaming import queries as streaming
-from tests.support import assert_same_rows, expected, rows_of, run_sql
+from tests.support import assert_same_rows, expected, large_data_paths, rows_of, run_sql
 
 
 def _cases():
@@ -31,12 +33,27 @@ def _with_canonical_json(table):
     return table.set_column(table.column_names.index("value"), "value", [values])
 
 
-@pytest.mark.parametrize(("query", "package", "statement"), list(_cases()))
-def test_query_returns_what_its_statement_does(spark, data_dir, query, package, statement):
-    assert_same_rows(
-        _with_canonical_json(query(spark, data_dir).toArrow()),
-        _with_canonical_json(expected(data_dir, package, statement)),
-    )
+class TestFixedResults:
+    @pytest.fixture(scope="class", params=["sample_dir", "awkward_files", "empty_dir"])
+    def outcomes(self, request, spark):
+        """A dataset, and each selected query's result on it. Several queries run at a time."""
+        data_dir = request.getfixturevalue(request.param)
+        selected = [item.callspec.params for item in request.session.items if item.cls is type(self)]
+        queries = [params["query"] for params in selected if params["outcomes"] == request.param]
+        paths = large_data_paths(spark) if request.param == "awkward_files" else nullcontext()
+
+        def run(query):
+            return query(spark, data_dir).toArrow()
+
+        with paths, ThreadPoolExecutor(6) as pool:
+            yield data_dir, {query: pool.submit(run, query) for query in queries}
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize(("query", "package", "statement"), list(_cases()))
+    def test_query_returns_what_its_statement_does(self, outcomes, query, package, statement):
+        data_dir, results = outcomes
+        wanted = _with_canonical_json(expected(data_dir, package, statement))
+        assert_same_rows(_with_canonical_json(results[query].result()), wanted)
 
 
 def test_republished_messages_parse_back_to_the_stored_rows(spark, data_dir):
