@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartstate.functions.text import words
+from chartstate.functions.text import hashtags, words
 from chartstate.models.scoring import SEED, Scored, saved
 from chartstate.sources.files import Location
 from chartstate.sources.table import empty_frame
@@ -19,22 +19,47 @@ from chartstate.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 VOCABULARY_SIZE = 20_000
-# Words in more than this share of the videos belong to a language and not to a theme.
-MAX_WORD_SHARE = 0.05
 LEADING_WORDS = 10
 UPDATES = 20
-# Each update learns from its own fraction of the videos, which makes this many passes in all.
-PASSES = 4
+# Each update learns from its own fraction of the videos: enough for two passes in all, and never
+# so few that chance shapes the themes.
+PASSES = 2
+MIN_VIDEOS_PER_UPDATE = 2_000
+# Texts are short. A smaller prior would tie each to its first, random theme.
+MIX_PRIOR = 0.5
 
 _RESULT_SCHEMA = "id string, topic int, weight double, leading boolean, topic_words string"
 
 
 def _vocabulary(documents: DataFrame) -> list[str]:
-    """The most widespread words among those that are neither unique nor everywhere."""
-    ceiling = max(MAX_WORD_SHARE * documents.count(), 10)
-    spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, ceiling)).orderBy(F.desc("count"), "word")
-    return [row["word"] for row in telling.take(VOCABULARY_SIZE)]
+    """The most widespread words among those that name a subject.
+
+    Left in, the filler words of each language would turn the themes into languages. No stop list
+    covers all of those, but hashtags tell them apart: a subject is written as a hashtag at least
+    as often as the average word. Without any hashtags every word qualifies.
+    """
+    uses = documents.select(F.explode("words").alias("word"), "hashtags")
+    is_tagged = F.array_contains("hashtags", F.col("word")).cast("int")
+    average = uses.select(F.avg(is_tagged)).scalar()
+    subjects = (
+        uses.groupBy("word")
+        .agg(F.count("*").alias("videos"), F.avg(is_tagged).alias("tagged"))
+        .where((F.col("videos") > 1) & (F.col("tagged") >= average))
+        .orderBy(F.desc("videos"), "word")
+    )
+    return [row["word"] for row in subjects.take(VOCABULARY_SIZE)]
+
+
+def _learner(topics: int, videos: int) -> LDA:
+    return LDA(
+        k=topics,
+        maxIter=UPDATES,
+        subsamplingRate=min(1.0, max(PASSES / UPDATES, MIN_VIDEOS_PER_UPDATE / videos)),
+        learningOffset=1,
+        docConcentration=[MIX_PRIOR],
+        optimizeDocConcentration=False,
+        seed=SEED,
+    )
 
 
 def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
@@ -49,17 +74,15 @@ def discover_topics(store: DataFrame, model_location: Location, topics: int = 16
     vocabulary has equal weights and no leading theme.
     """
     distinct_words = F.array_distinct(words("title", "description")).alias("words")
-    documents = materialize(store.select("id", distinct_words))
+    tagged = hashtags("title", "description").alias("hashtags")
+    documents = materialize(store.select("id", distinct_words, tagged))
     vocabulary = _vocabulary(documents)
     metrics = {"vocabulary_size": len(vocabulary)}
     if not vocabulary:
         return Scored(empty_frame(store.sparkSession, StructType.fromDDL(_RESULT_SCHEMA)), metrics)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    learner = LDA(
-        k=topics, maxIter=UPDATES, subsamplingRate=PASSES / UPDATES, learningOffset=1, seed=SEED
-    )
-    fitted = learner.fit(counter.transform(documents))
+    fitted = _learner(topics, documents.count()).fit(counter.transform(documents))
     model = saved(PipelineModel([counter, fitted]), model_location)
     themes = _leading_words(model.stages[-1], vocabulary)
     logger.info("Video themes: %s", themes)

@@ -127,9 +127,21 @@ def test_held_out_regions_do_not_change_the_proposals(spark):
     assert proposals("JP") == proposals("BR")
 
 
-def test_videos_with_the_same_vocabulary_share_a_theme(spark, folder):
+def test_themes_follow_the_categories_that_they_never_saw(spark, large_dir):
+    category = dict(rows_of(expected(large_dir, "models", "category_splits"), "id", "category_id"))
+    leading = queries.discover_video_topics(spark, large_dir).where("leading")
+    members = defaultdict(Counter)
+    for video_id, topic in rows_of(leading, "id", "topic"):
+        if category.get(video_id):
+            members[topic][category[video_id]] += 1
+    in_majority = sum(max(counts.values()) for counts in members.values())
+    assert in_majority / sum(counts.total() for counts in members.values()) >= 0.6
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_videos_with_the_same_vocabulary_share_a_theme(spark, folder, seed):
     themes = [[f"{letter}word{number}" for number in range(40)] for letter in "ab"]
-    pick = np.random.default_rng(1)
+    pick = np.random.default_rng(seed)
     titles = {f"{n % 2}-{n}": " ".join(pick.choice(themes[n % 2], 5)) for n in range(100)}
     stored = [{"id": key, "title": title} for key, title in titles.items()] + [{"id": "wordless"}]
 
