@@ -2,9 +2,15 @@
 
 Like any log consumer, these functions hold a number or two per partition in memory. That is
 bounded by the topic's layout, not by its messages.
+
+A filter with one condition per partition would be slow to plan and to run on a wide topic. So each
+message looks up its own partition's bounds, and the scan gets only a few coarse conditions, one per
+*band* of neighbouring partitions, with which Parquet can still skip whole row groups.
 """
 
-from collections.abc import Mapping
+import json
+import math
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,35 +21,48 @@ Positions = Mapping[int, int]
 # The first and last offset, both inclusive, of each partition.
 Ranges = Mapping[int, tuple[int, int]]
 
-MAX_PUSHED_RANGES = 512
+PUSHED_BANDS = 8
 _HIGHEST_OFFSET = 2**63 - 1
 
 
-def _any_of(conditions: list[str]) -> str:
-    """A balanced disjunction, which stays shallow however many conditions there are."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else "false"
-    middle = len(conditions) // 2
-    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"
+def _own_offset(offsets: Positions) -> Column:
+    """The offset given for a message's partition, or null if there is none."""
+    lookup = F.from_json(F.lit(json.dumps(offsets)), "map<string, long>").cast("map<int, long>")
+    return F.try_element_at(lookup, F.col("partition"))
 
 
-def within_ranges(messages: DataFrame, ranges: Ranges, keep_unlisted: bool = False) -> DataFrame:
-    """The messages inside their partition's range.
+def _bands(partitions: Collection[int]) -> list[list[int]]:
+    ordered, size = sorted(partitions), math.ceil(len(partitions) / PUSHED_BANDS) or 1
+    return [ordered[start : start + size] for start in range(0, len(ordered), size)]
+
+
+def _in_any(boxes: list[tuple[int, int, int, int]]) -> Column:
+    """Whether a message lies in a box of first and last partition and first and last offset."""
+    template = "(`partition` BETWEEN {} AND {} AND `offset` BETWEEN {}L AND {}L)"
+    return F.expr(" OR ".join(template.format(*box) for box in boxes) or "false")
+
+
+def within_ranges(messages: DataFrame, ranges: Ranges) -> DataFrame:
+    """The messages inside their partition's range. A partition without a range gives none."""
+    firsts = {partition: first for partition, (first, _) in ranges.items()}
+    lasts = {partition: last for partition, (_, last) in ranges.items()}
+    covering = [
+        (band[0], band[-1], min(map(firsts.get, band)), max(map(lasts.get, band)))
+        for band in _bands(ranges)
+    ]
+    inside = F.col("offset").between(_own_offset(firsts), _own_offset(lasts))
+    return messages.where(_in_any(covering) & inside)
 
-    Up to ``MAX_PUSHED_RANGES`` ranges become a filter, with which Parquet skips whole row groups.
-    More are applied by a join.
-    """
-    bounds = [(partition, first, last) for partition, (first, last) in ranges.items()]
-    if len(bounds) <= MAX_PUSHED_RANGES:
-        template = "(`partition` = {} AND `offset` BETWEEN {}L AND {}L)"
-        inside = F.expr(_any_of([template.format(*bound) for bound in bounds]))
-        unlisted = ~F.col("partition").isin(list(ranges))
-        return messages.where(inside | unlisted if keep_unlisted else inside)
 
-    table = messages.sparkSession.createDataFrame(bounds, "partition int, _first long, _last long")
-    inside = F.col("offset").between(F.col("_first"), F.col("_last"))
-    joined = messages.join(F.broadcast(table), "partition", "left")
-    return joined.where(F.coalesce(inside, F.lit(keep_unlisted))).select(*messages.columns)
+def _beyond(messages: DataFrame, positions: Positions) -> DataFrame:
+    """The messages after their partition's position. A partition without one gives all."""
+    surely_read = [
+        (band[0], band[-1], 0, min(map(positions.get, band)))
+        for band in _bands(positions)
+        if len(band) == band[-1] - band[0] + 1
+    ]
+    unread = F.coalesce(F.col("offset") > _own_offset(positions), F.lit(True))
+    return messages.where(~_in_any(surely_read) & unread)
 
 
 def _ranges(messages: DataFrame, first: Column, last: Column) -> Ranges:
@@ -73,8 +92,7 @@ def unread_messages(messages: DataFrame, positions: Positions) -> tuple[DataFram
 
     The end is fixed now, so messages that arrive while the job runs are left for the next run.
     """
-    beyond = {partition: (last + 1, _HIGHEST_OFFSET) for partition, last in positions.items()}
-    ranges = offset_ranges(within_ranges(messages, beyond, keep_unlisted=True))
+    ranges = offset_ranges(_beyond(messages, positions))
     reached = {partition: last for partition, (_, last) in ranges.items()}
     return within_ranges(messages, ranges), {**positions, **reached}
 

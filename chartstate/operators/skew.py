@@ -50,7 +50,7 @@ class Salting:
         return rows.withColumn("_salt", salt)
 
     def join(self, spread_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the result of ``spread`` to a lookup, as ``inner``, ``left`` or a semi or anti join."""
+        """Join the result of ``spread`` to a lookup, by an inner, left, semi or anti join."""
         if self.hot_hashes:
             is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
             salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))

@@ -139,7 +139,7 @@ def upsert_videos_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh halfway through the log, at its end and once more, each time only from what is new."""
+    """Refresh halfway through the log, at its end and once more, each time from what is new."""
     folder = new_folder(spark, "offset-refresh")
     table, quarantine = table_from_store(folder, data_dir), Table(folder / "quarantine")
     whole = datasets.video_log(spark, data_dir)

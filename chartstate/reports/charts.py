@@ -17,7 +17,7 @@ def _consecutive_lineups(pages: DataFrame) -> DataFrame:
 
 
 def rank_moves(pages: DataFrame) -> DataFrame:
-    """For each page after a chart's first, who entered, went up or down, stayed the same or left."""
+    """For each page after a chart's first, who entered, went up or down, held or left."""
 
     def both(video: Column, now: Column, before: Column) -> Column:
         return F.struct(now.alias("position"), before.alias("previous_position"))

@@ -54,9 +54,10 @@ def daily_snapshots(records: DataFrame) -> DataFrame:
     day_ends = dedupe_by_key(dated, ["id", "seen_on"], RECORD_ORDER)
     next_seen = F.lead("seen_on").over(Window.partitionBy("id").orderBy("seen_on"))
     last_day = records.select(F.max(day)).scalar()
+    days_held = F.sequence(F.unix_date("seen_on"), F.unix_date("holds_until"))
     return (
         day_ends.withColumn("holds_until", F.coalesce(F.date_sub(next_seen, 1), last_day))
-        .withColumn("day", F.explode(F.sequence(F.unix_date("seen_on"), F.unix_date("holds_until"))))
+        .withColumn("day", F.explode(days_held))
         .select(
             F.date_from_unix_date("day").alias("day"),
             "id",

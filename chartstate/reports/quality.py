@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from chartstate.functions.clock import utc_day
-from chartstate.functions.json_text import decode_value, parse_payload
+from chartstate.functions.json_text import parse_payload
 from chartstate.functions.reshaping import row_per_name
 from chartstate.operators.constraints import broken_rules
 from chartstate.operators.messages import check_messages, valid_messages
 from chartstate.operators.sequences import Timeline, with_neighbours
 from chartstate.spec import COUNTERS, RECORD_ORDER, VIDEOS
 
-# A JSON string, with its content in group 1.
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
 
 def record_violations(records: DataFrame) -> DataFrame:
     """One row per id and table rule that its records break, with the number of offending rows."""
@@ -45,7 +42,7 @@ def _paths(shape: Column, prefix: str) -> Column:
     """Each field of a shape, as its ``path`` and the ``opening`` character of its value."""
 
     def field(name: Column, opening: Column) -> Column:
-        path = F.concat(F.lit(prefix), F.substr(name, F.lit(2)))
+        path = F.concat(F.lit(prefix), F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"')))
         return F.struct(path.alias("path"), opening.alias("opening"))
 
     return F.coalesce(F.zip_with(shape["names"], shape["openings"], field), F.array())
@@ -57,13 +54,13 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     It looks at top-level fields and at those directly inside the declared objects. Messages come
     in few shapes, so those are counted first and only then taken apart into their fields.
     """
-    # Parsed as text, "12" and 12 look the same. So every JSON string, name or value, first gets an
-    # apostrophe in front, after which a value's first character tells its type.
-    marked = F.regexp_replace(decode_value(F.col("value")), _JSON_STRING, '"\'$1"')
+    # Parsed as text, "12" and 12 look the same. A space after every quote is harmless to the JSON,
+    # and makes each string start with one, after which a value's first character tells its type.
+    marked = F.replace(F.col("value").cast("string"), F.lit('"'), F.lit('" '))
     any_object = MapType(StringType(), StringType())
     declared = VIDEOS.fields + VIDEOS.unstored
     parents = sorted({field.parent for field in declared if field.parent})
-    nested = [F.from_json(F.col("top")[f"'{name}"], any_object).alias(name) for name in parents]
+    nested = [F.from_json(F.col("top")[f" {name}"], any_object).alias(name) for name in parents]
     shapes = (
         messages.select("timestamp", F.explode(F.array(parse_payload(marked, any_object))))
         .toDF("timestamp", "top")
@@ -80,7 +77,7 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     opening = F.col("opening")
     json_type = (
         F.when(opening.isNull(), "null")
-        .when(opening == "'", "string")
+        .when(opening == " ", "string")
         .when(opening == "{", "object")
         .when(opening == "[", "array")
         .when(opening.isin("t", "f"), "boolean")

@@ -13,7 +13,7 @@ from chartstate.spec import VIDEOS, TableSpec
 def _stored_and_current(
     store: DataFrame, messages: DataFrame, columns: list[str], how: str
 ) -> DataFrame:
-    """Per video, the columns as ``stored`` and as its last valid message shows them, ``current``."""
+    """Per video, the columns as ``stored`` and as ``current`` in its last valid message."""
     values = F.struct(*columns)
     current = latest_messages(messages, columns).select("id", values.alias("current"))
     return current.join(store.select("id", values.alias("stored")), "id", how)

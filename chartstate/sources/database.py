@@ -89,6 +89,14 @@ class DatabaseTable:
         connect, step = self.database.connect, self.rows_per_statement
         insert, row_markers, on_conflict = self._upsert_clauses()
 
+        def parameters(chunk: pa.RecordBatch) -> list:
+            # Going through NumPy makes Python strings several times faster than to_pylist does.
+            columns = (
+                c.to_pylist() if c.type == pa.int64() else c.to_numpy(zero_copy_only=False)
+                for c in chunk.columns
+            )
+            return list(chain.from_iterable(zip(*columns)))
+
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunks = (b.slice(start, step) for b in batches for start in range(0, len(b), step))
             first = next(chunks, None)
@@ -99,8 +107,7 @@ class DatabaseTable:
                 try:
                     for chunk in chain([first], chunks):
                         markers = ", ".join([row_markers] * len(chunk))
-                        values = zip(*(column.to_pylist() for column in chunk.columns))
-                        cursor.execute(f"{insert} {markers} {on_conflict}", list(chain(*values)))
+                        cursor.execute(f"{insert} {markers} {on_conflict}", parameters(chunk))
                         written += len(chunk)
                     connection.commit()
                 except BaseException:

@@ -87,5 +87,6 @@ def deliveries(
         sources = []
         for number, part in enumerate(parts):
             visible = "*" if number <= turn else "not-delivered-yet"
-            sources.append(part(stream_files(files, "parquet", scan.schema, pathGlobFilter=visible)))
+            source = stream_files(files, "parquet", scan.schema, pathGlobFilter=visible)
+            sources.append(part(source))
         yield _spread_if_small(reduce(DataFrame.union, sources), scan)

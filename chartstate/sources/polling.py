@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from chartstate.operators.pages import PAGE_LIMIT
 
 _ANSWER_SCHEMA = "chart_id bigint, region string, fetched_at timestamp, status int, body string"
-_ANSWER_TYPES = (pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), pa.string())
+_ANSWER_TYPES = pa.schema(
+    {
+        "chart_id": pa.int64(),
+        "region": pa.string(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "status": pa.int32(),
+        "body": pa.string(),
+    }
+)
 
 
 def poll_charts(
@@ -44,11 +52,10 @@ def poll_charts(
 
     def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = [*batch.column_names, "fetched_at", "status", "body"]
             for chart_id, region in zip(*batch.to_pydict().values()):
                 address = url.format(chart_id=chart_id, region=quote(region, safe=""), limit=limit)
                 page = (chart_id, region, datetime.now(timezone.utc), *request(address))
-                yield pa.record_batch([pa.array([v], t) for v, t in zip(page, _ANSWER_TYPES)], names)
+                yield pa.record_batch([[value] for value in page], schema=_ANSWER_TYPES)
 
     wanted = charts.select(F.col("chart_id").cast("bigint"), "region")
     answers = wanted.repartition(max_connections, "chart_id").mapInArrow(poll, _ANSWER_SCHEMA)

@@ -8,7 +8,7 @@ folders or single files.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,12 +81,13 @@ class Table:
             self._manifests.add(1, _manifest(schema, [], {}))
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The rows as they are now, or those of the given parts. Later writes do not change them."""
+        """The current rows, or those of the given parts. Later writes do not change the result."""
         version, manifest = self._manifests.latest()
         if not version:
             raise FileNotFoundError(f"There is no table at {self.location.path}")
         schema = StructType.fromJson(manifest["schema"])
-        paths = [(self._data / part).path for part in (manifest["parts"] if parts is None else parts)]
+        chosen = manifest["parts"] if parts is None else parts
+        paths = [(self._data / part).path for part in chosen]
         if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)

@@ -47,7 +47,7 @@ def revise(table: Table, keys: DataFrame, change: Change, marks: Marks | None =
 def _revise_files(
     table: Table, key: list[str], hashes: DataFrame, change: Change, marks: Marks | None
 ) -> None:
-    """A row whose key only shares its hash with a changed one comes through ``change`` as it was."""
+    """A row whose key only shares its hash with a changed one passes ``change`` unaltered."""
     matches = F.xxhash64(*key) == F.col("_hash")
     part = F.substring_index("_metadata.file_path", "/", -2).alias("_part")
     small = (F.col("_metadata.file_size") < SMALL_FILE_BYTES).alias("_small")
@@ -93,7 +93,7 @@ class KeyedTable(Table):
         super().ensure(schema or self.spec.schema)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge in ``rows``, which hold each key once and may be read twice, whole or not at all."""
+        """Merge in all ``rows`` or none. They must hold each key once, and may be read twice."""
 
         def merged(stored: DataFrame) -> DataFrame:
             return merge_by_key(stored, rows, self.spec).drop("action")
@@ -102,7 +102,7 @@ class KeyedTable(Table):
 
 
 def open_target(spark: SparkSession, address: str, name: str = "videos") -> Target:
-    """The Parquet table at a path, or the table ``name`` at ``postgresql://...`` or ``sqlite:...``."""
+    """The Parquet table at a path, or the table ``name`` at a postgresql: or sqlite: URI."""
     scheme, _, path = address.partition(":")
     if scheme == "postgresql":
         return DatabaseTable(spark, Database.postgres(address), name)

@@ -24,7 +24,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started in this block in RocksDB, unless the session says otherwise.
+    """Give streams started in this block a RocksDB state store, unless the session names one.
 
     Spark's default holds all state on the heap, which state without a watermark would outgrow.
     """

@@ -3,7 +3,6 @@
 Every value here, including the deliberately corrupted text, is made up for the tests.
 """
 
-import json
 import random
 from datetime import datetime, timedelta
 
@@ -66,6 +65,7 @@ BAD_VALUES = [
     b'{"id":"v1","snippet":"text"}',
     b'{"id":"v1","statistics":[]}',
     b'{"id":"v2","snippet":null,"extra":1.5}',
+    b'{"id":"v3","say \\" hi":"12","snippet":{" ":"{}","flag":"true"}}',
     b'{"id":7,"snippet":{"title":"bad \xff byte"}}',
 ]
 BAD_ITEMS = [None, 5, "text", '{"id":"v1"}', [], {}, {"id": "v1", "snippet": "text"}]

@@ -104,7 +104,7 @@ def large_data_paths(spark):
         patch.setattr(skew, "SALTS", 3)
         patch.setattr(pairs, "TILE", 3)
         patch.setattr(delivery, "OFFSETS_PER_BLOCK", 16)
-        patch.setattr(offsets, "MAX_PUSHED_RANGES", 2)
+        patch.setattr(offsets, "PUSHED_BANDS", 2)
         patch.setattr(upserts, "FEW_FILES", 0)
         patch.setattr(upserts, "SMALL_FILE_BYTES", 0)
         yield

@@ -38,7 +38,8 @@ class TestFixedResults:
     def outcomes(self, request, spark):
         """A dataset, and each selected query's result on it. Several queries run at a time."""
         data_dir = request.getfixturevalue(request.param)
-        selected = [item.callspec.params for item in request.session.items if item.cls is type(self)]
+        tests = request.session.items
+        selected = [test.callspec.params for test in tests if test.cls is type(self)]
         queries = [params["query"] for params in selected if params["outcomes"] == request.param]
         paths = large_data_paths(spark) if request.param == "awkward_files" else nullcontext()
 
@@ -69,8 +70,8 @@ def test_republished_messages_parse_back_to_the_stored_rows(spark, data_dir):
 
 
 def test_message_texts_are_the_decoded_bytes(spark, data_dir):
-    wanted = []
-    for *place, value in rows_of(run_sql(data_dir, "FROM video_log"), "partition", "offset", "value"):
+    log, wanted = run_sql(data_dir, "FROM video_log"), []
+    for *place, value in rows_of(log, "partition", "offset", "value"):
         text = None if value is None else value.decode(errors="replace")
         wanted.append((*place, text, None if value is None else text.encode() != value))
     assert rows_of(steps.message_texts(spark, data_dir)) == wanted

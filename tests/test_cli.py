@@ -11,7 +11,7 @@ from tests.support import at, message, rows_of, video, write_dataset
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """A function that runs a command, in which ``~`` is the test's folder, and returns its report."""
+    """A function that runs a command, with ``~`` for the test's folder, and returns its report."""
 
     def command(line):
         main(line.replace("~", str(tmp_path)).split())
@@ -58,7 +58,8 @@ def test_all_ways_to_refresh_agree(run, inputs):
     assert run(f"refresh {log} --table ~/whole") == {"messages": 3, "refused": 1, "upserted": 1}
     run(f"refresh {log} --table sqlite:~/resumed.db --offsets ~/offsets")
     run(f"refresh-stream {log} --table ~/streamed --checkpoint ~/progress")
-    ranged = run(f"refresh-range {log} --table ~/ranged --start 2025-03-30T01:00Z --until 2025-04-01")
+    times = "--start 2025-03-30T01:00Z --until 2025-04-01"
+    ranged = run(f"refresh-range {log} --table ~/ranged {times}")
     run("republish --table ~/whole --log ~/seeded")
     run("refresh-strict --log ~/seeded --table ~/strict")
 

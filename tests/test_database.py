@@ -65,8 +65,9 @@ def test_every_value_survives_the_round_trip(spark, target):
 
 def test_a_known_key_keeps_its_insert_only_columns(spark, target):
     target.upsert(videos(spark, {"id": "a", "channelTitle": "old", "title": "t", "viewCount": 9}))
+    again = videos(spark, {"id": "a", "channelTitle": "new", "kind": "k", "viewCount": 1})
     for _ in range(2):
-        target.upsert(videos(spark, {"id": "a", "channelTitle": "new", "kind": "k", "viewCount": 1}))
+        target.upsert(again)
     shown = rows_of(target.read(), "channelTitle", "kind", "title", "viewCount")
     assert shown == [("old", None, None, 1)]
 

@@ -71,14 +71,16 @@ def test_strength_ratings_solve_their_equation(spark, data_dir):
     ratings = np.linalg.solve(np.eye(len(ids)) - met / fought[:, None] / 2, wins / fought / 2)
 
     assert rows_of(queries.global_chart_strength(spark, data_dir)) == [
-        (video, fought[n], wins[n], pytest.approx(ratings[n], rel=1e-4)) for video, n in index.items()
+        (video, fought[n], wins[n], pytest.approx(ratings[n], rel=1e-4))
+        for video, n in index.items()
     ]
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
     exact = rows_of(expected(data_dir, "reports", "exact_distinct_reach"))
     assert rows_of(queries.approx_distinct_reach(spark, data_dir)) == [
-        (day, *(pytest.approx(count, rel=0.05, abs=2) for count in counts)) for day, *counts in exact
+        (day, *(pytest.approx(count, rel=0.05, abs=2) for count in counts))
+        for day, *counts in exact
     ]
 
 
@@ -117,6 +119,6 @@ def test_frequent_channels_among_more_channels_than_counters(spark):
         "id AS offset",
         "0 AS partition",
         "timestamp_seconds(id) AS timestamp",
-        f"to_json(named_struct('id', 'v', 'snippet', named_struct('channelId', {channel}))) AS value",
+        f"to_json(struct('v' AS id, struct({channel} AS channelId) AS snippet)) AS value",
     )
     assert rows_of(frequent_channels(log)) == [("busy", pytest.approx(1000, abs=150), 150_000)]

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from chartstate.functions import clock, text
+from chartstate.functions import text
+from chartstate.functions.clock import utc_day, utc_instant
 from chartstate.functions.conversions import (
     format_iso_8601,
     format_timestamp,
@@ -90,8 +91,8 @@ def test_days_are_those_of_the_utc_clock(spark):
         "2025-03-30T00:00:00Z": date(2025, 3, 30),
         "1969-12-31T23:59:59.5Z": date(1969, 12, 31),
     }
-    assert evaluate(spark, lambda t: clock.utc_day(t.cast("timestamp")), days) == days
-    assert evaluate(spark, lambda t: clock.utc_day(clock.utc_instant(parse_timestamp(t))), days) == days
+    assert evaluate(spark, lambda t: utc_day(t.cast("timestamp")), days) == days
+    assert evaluate(spark, lambda t: utc_day(utc_instant(parse_timestamp(t))), days) == days
 
 
 def test_a_message_cut_off_anywhere_has_no_payload(spark):

@@ -66,7 +66,8 @@ def test_ingestion_publishes_the_top_of_each_page_in_order(spark, folder):
 
 
 def test_ingestion_without_items_writes_nothing(spark, folder, tmp_path):
-    report = ingest_pages(frame(spark, "chart_pages", [page(1, None, status=None)]), FileLog(folder))
+    pages = frame(spark, "chart_pages", [page(1, None, status=None)])
+    report = ingest_pages(pages, FileLog(folder))
     assert report == IngestReport(pages=1, failed_pages=1, messages=0)
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
@@ -147,8 +148,8 @@ class TestWorkflow:
     def run(self, folder, log, table, quarantine):
         saved = [page(2, [video("a", 2)]), page(1, [video("a", 1)]), page(3, None, status=503)]
         write_rows(f"{folder.path}/pages/1.parquet", "chart_pages", saved)
-        pages = stream_chart_pages(folder / "pages")
-        return lambda: ingest_and_refresh(pages, log, table, quarantine, folder / "c", retry_delay=0)
+        pages, checkpoint = stream_chart_pages(folder / "pages"), folder / "checkpoint"
+        return lambda: ingest_and_refresh(pages, log, table, quarantine, checkpoint, retry_delay=0)
 
     def test_each_task_is_retried_without_doubling_anything(self, run, log, table, monkeypatch):
         fail_once(monkeypatch, log, "append")

@@ -29,10 +29,10 @@ def test_plain_files_can_be_read_but_not_appended_to(spark, folder):
         log.append(log_of(spark, b"b"))
 
 
-@pytest.fixture(params=["filter", "join"])
+@pytest.fixture(params=["narrow bands", "wide bands"])
 def late_log(request, spark):
-    """Three partitions whose offsets do not follow their timestamps."""
-    if request.param == "join":
+    """Partitions whose offsets do not follow their timestamps."""
+    if request.param == "wide bands":
         request.getfixturevalue("as_if_large")
     minutes = {0: [0, 10, 1, 20, 11, 30], 1: [0, 1], 2: [25, 5], 3: [12]}
     rows = [message(2**33 + n, b"", m, p) for p in minutes for n, m in enumerate(minutes[p])]

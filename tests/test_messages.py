@@ -25,7 +25,8 @@ def test_each_kind_of_message_gets_its_verdict(spark):
         ({"ID": "a"}, "null_id"),
         (video("x" * 256), "long_id"),
         (video("x" * 255 + "\t"), "long_id"),
-        (video(None, etag="e" * 256, channelTitle="n" * 256), "null_id,long_etag,long_channelTitle"),
+        (video(None, etag="e" * 256, channelId="c" * 256), "null_id,long_etag,long_channelId"),
+        (video("a", channelTitle="n" * 256), "long_channelTitle"),
         (b'{"id": "a", "snippet": {"ti', "corrupt"),
         (b'[{"id": "a"}]', "corrupt"),
         (b"null", "corrupt"),
@@ -86,7 +87,8 @@ def test_items_keep_their_json_value_whatever_it_is(spark):
 
 
 def test_bad_and_repeated_items_leave_holes_among_the_entries(spark):
-    items = [video("a"), {"id": "b", "snippet": "text"}, video("a"), "", [], video("b"), video(None)]
+    corrupt = {"id": "b", "snippet": "text"}
+    items = [video("a"), corrupt, video("a"), "", [], video("b"), video(None)]
     pages = frame(spark, "chart_pages", [page(1, items), page(1, items), page(2, [video("c")])])
     entries = rows_of(chart_entries(pages), "page_id", "position", "id")
     assert entries == [(1, 1, "a"), (1, 6, "b"), (2, 1, "c")]

@@ -36,7 +36,7 @@ def check_category_rows(rows, data_dir):
 
 
 def region_hits(rows, data_dir):
-    """Check each video's proposals; return the hits of the model and of the most popular regions."""
+    """Check each video's proposals; return the hits of the model and of mere popularity."""
     routes, proposed = defaultdict(list), defaultdict(list)
     spread = expected(data_dir, "reports", "video_region_spread")
     for video_id, _, region in rows_of(spread, "id", "arrival", "region"):

@@ -54,13 +54,15 @@ def test_ranks_over_slices_are_exact(rows):
 def test_quantiles_are_those_of_the_in_memory_aggregate(rows):
     shares = {"least": 0.0, "median": 0.5, "high": 0.9, "most": 1.0}
     plain = [F.percentile("value", share).alias(name) for name, share in shares.items()]
-    assert_same_rows(exact_quantiles(rows, ["key"], "value", shares), rows.groupBy("key").agg(*plain))
+    sliced = exact_quantiles(rows, ["key"], "value", shares)
+    assert_same_rows(sliced, rows.groupBy("key").agg(*plain))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_loses_and_doubles_nothing(spark, rows, how):
     lookup = spark.range(2, 12).selectExpr("int(id) AS value", "-id AS found")
-    assert_same_rows(skew.lookup_join(rows, lookup, ["value"], how), rows.join(lookup, "value", how))
+    salted = skew.lookup_join(rows, lookup, ["value"], how)
+    assert_same_rows(salted, rows.join(lookup, "value", how))
 
 
 def test_only_hot_keys_are_spread(rows, monkeypatch):

@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from chartstate.operators.messages import latest_messages, triage_messages
-from chartstate.operators.offsets import within_ranges
+from chartstate.operators.offsets import PUSHED_BANDS, within_ranges
 from chartstate.operators.pages import classify_pages, explode_items, select_regions
 from chartstate.plans import queries as plans
 from chartstate.reports import queries as reports
@@ -54,6 +54,12 @@ def test_offset_ranges_reach_the_scan(plan_of, log):
     assert "GreaterThanOrEqual(offset,5)" in plan_of(within_ranges(log, {0: (5, 9), 1: (0, 3)}))
 
 
+def test_the_pushed_filter_does_not_grow_with_the_partitions(plan_of, log):
+    plan = plan_of(within_ranges(log, {p: (p, p + 9) for p in range(2000)}))
+    assert plan.count("GreaterThanOrEqual(offset") == PUSHED_BANDS
+    assert "from_json" not in plan
+
+
 def test_top_lists_are_cut_before_their_shuffle_and_read_no_texts(plan_of, spark, sample_dir):
     plan = plan_of(reports.daily_top_gainers(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(day.*\n.*WindowGroupLimit.*Partial", plan)
