@@ -18,12 +18,12 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartstate.catalog import QUERIES
-from chartstate.operators.offsets import positions_from_json, within_times
+from chartstate.operators.offsets import within_times
 from chartstate.operators.pages import DEFAULT_REGIONS, PAGE_LIMIT
 from chartstate.plans import log_upkeep
 from chartstate.plans.ingest import ingest_pages
 from chartstate.plans.records import load_records, rebuilt_state
-from chartstate.plans.refresh import refresh_from_offsets, refresh_full, refresh_strict
+from chartstate.plans.refresh import refresh_from_log, refresh_full, refresh_strict
 from chartstate.plans.workflow import RETRY_DELAY, ingest_and_refresh
 from chartstate.reports.reconciliation import table_differences
 from chartstate.sources.datasets import RECORD_SCHEMA
@@ -91,6 +91,10 @@ def _target(spark: SparkSession, args: Namespace) -> Target:
     return open_target(spark, args.table, args.name)
 
 
+def _offsets(spark: SparkSession, args: Namespace) -> Ledger | None:
+    return Ledger(Location(spark, args.offsets)) if args.offsets else None
+
+
 def _poll(spark: SparkSession, args: Namespace) -> Outcome:
     """Request one page of each chart and add the responses to the saved pages."""
     charts = spark.read.csv(args.charts, "chart_id bigint, region string", header=True)
@@ -116,11 +120,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outcome:
     """Replay the log into the video table; with saved offsets, only what is new."""
     log = open_log(spark, args.log)
     table, quarantine = _target(spark, args), _table(spark, args.quarantine)
-    if not args.offsets:
-        return asdict(refresh_full(log.read(), table, quarantine))
-    offsets = Ledger(Location(spark, args.offsets))
-    messages = log.read(after=positions_from_json(offsets.latest()[1]))
-    return asdict(refresh_from_offsets(messages, table, quarantine, offsets))
+    return asdict(refresh_from_log(log, table, quarantine, _offsets(spark, args)))
 
 
 def _refresh_range(spark: SparkSession, args: Namespace) -> Outcome:
@@ -155,6 +155,7 @@ def _workflow(spark: SparkSession, args: Namespace) -> Outcome:
         args.regions or None,
         args.limit,
         args.retry_delay,
+        _offsets(spark, args),
     )
     return asdict(report)
 
@@ -239,6 +240,7 @@ def _summary(function: Callable) -> str:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="chartstate", description=__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Callable, required: str, optional: str = "") -> ArgumentParser:
@@ -260,7 +262,7 @@ def build_parser() -> ArgumentParser:
         "workflow",
         _workflow,
         "--pages --log --table --quarantine --checkpoint",
-        "--format --regions --limit --retry-delay",
+        "--format --regions --limit --retry-delay --offsets",
     )
     add("import-table", _import_table, "--source --table")
     add("load-records", _load_records, "--records --table")
@@ -284,5 +286,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartstate").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"chartstate {args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"chartstate {args.command}")
+        .config("spark.ui.enabled", args.web_ui)
+        .getOrCreate()
+    )
     print(json.dumps(args.run(spark, args)))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from chartstate.functions.clock import DAY, hours_between, shifted, time_slot, utc_instant
 from chartstate.functions.conversions import visible
 from chartstate.models.scoring import Scored, saved
-from chartstate.operators.readings import view_readings
+from chartstate.operators.readings import of_first_reading, usable_records
 from chartstate.operators.skew import lookup_join
-from chartstate.operators.state import first_by_key
+from chartstate.operators.state import expand_struct
 from chartstate.sources.files import Location
 from chartstate.sources.workspace import materialize, scratch_folder
 
@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 TEST_PERIOD = 7 * DAY
 HORIZON = 2 * DAY
 LASTING_HALF_HOURS = 12
+# A view count of 0, or one that falls, is mostly a glitch and would dominate squared errors.
+GLITCH_WEIGHT = 0.01
 
 _MAX_LOG_VIEWS = math.log(2**63)
 
@@ -64,13 +66,13 @@ def _launches(records: DataFrame, outcome: Column) -> DataFrame:
         "is_test": shifted("started_at", TEST_PERIOD) > latest,
         "watched": shifted("started_at", HORIZON) <= latest,
     }
+    known = ["likeCount", "commentCount", "publishedAt"]
+    start = F.struct(F.col("observed_at").alias("started_at"), "viewCount", *known)
+    starts = usable_records(records, known).groupBy("id").agg(of_first_reading(start).alias("at"))
     with scratch_folder(records.sparkSession) as scratch:
-        readings = view_readings(records, ["likeCount", "commentCount", "publishedAt"])
-        readings = materialize(readings, scratch)
-        starts = first_by_key(readings, ["id"], ["observed_at"])
-        starts = starts.withColumnRenamed("observed_at", "started_at")
+        starts = materialize(expand_struct(starts, "at"), scratch)
         outcomes = (
-            lookup_join(readings, starts.select("id", "started_at"), ["id"])
+            lookup_join(usable_records(records), starts.select("id", "started_at"), ["id"])
             .where(F.col("observed_at") <= shifted("started_at", HORIZON))
             .groupBy("id")
             .agg(outcome)
@@ -95,13 +97,17 @@ def forecast_views(records: DataFrame, model_location: Location) -> Scored:
     A ridge regression learns the growth in ``ln(1 + views)``. The metrics are its mean absolute
     error on the test rows, and that of always assuming the training rows' median growth.
     """
-    a_day_later = F.when(F.col("observed_at") >= shifted("started_at", DAY), F.col("observed_at"))
+    a_day_later = F.col("observed_at") >= shifted("started_at", DAY)
+    is_glitch = (F.col("viewCount") == 0) | (F.col("growth") < 0)
     launches = (
-        _launches(records, F.min_by("viewCount", a_day_later).alias("actual_views"))
+        _launches(records, of_first_reading("viewCount", a_day_later).alias("actual_views"))
         .where(F.col("actual_views").isNotNull())
         .withColumn("growth", F.log1p("actual_views") - F.log1p("viewCount"))
+        .withColumn("weight", F.when(is_glitch, GLITCH_WEIGHT).otherwise(1.0))
+    )
+    learner = LinearRegression(
+        labelCol="growth", weightCol="weight", regParam=1e-3, solver="normal"
     )
-    learner = LinearRegression(labelCol="growth", regParam=1e-3, solver="normal")
     scored = _fit_and_score(launches, learner, model_location)
     if scored is None:
         scored = launches.withColumn("predicted_views", F.col("viewCount").cast("double"))

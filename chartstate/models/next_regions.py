@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartstate.functions.clock import utc_day
 from chartstate.models.scoring import Scored
 from chartstate.operators.pages import valid_items
 from chartstate.operators.pairs import overlaps
@@ -18,15 +17,12 @@ MIN_REGIONS_TO_HOLD_OUT = 3
 # Rates seen on few videos are pulled towards a region's overall share, as if by this many videos.
 PRIOR_VIDEOS = 20
 
-# All that a prediction depends on. Far fewer of these exist than videos.
-_SITUATION = ["known", "day"]
-
 
 def _journeys(pages: DataFrame) -> DataFrame:
-    """Each video's ``known`` regions, their ``arrivals``, and the ``held_out`` last region."""
+    """Each video's ``known`` regions, and its ``held_out`` last region."""
     route = F.col("route")
     hold_out = F.size(route) >= MIN_REGIONS_TO_HOLD_OUT
-    arrivals = F.slice(route, 1, F.size(route) - hold_out.cast("int"))
+    known = F.slice(route["region"], 1, F.size(route) - hold_out.cast("int"))
     return (
         valid_items(pages)
         .groupBy("id", F.upper("region").alias("region"))
@@ -35,9 +31,7 @@ def _journeys(pages: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("at", "region"))).alias("route"))
         .select(
             "id",
-            arrivals.alias("arrivals"),
-            F.sort_array(arrivals["region"]).alias("known"),
-            utc_day(F.array_max(arrivals["at"])).alias("day"),
+            F.sort_array(known).alias("known"),
             F.when(hold_out, F.element_at(route, -1)["region"]).alias("held_out"),
         )
     )
@@ -64,35 +58,25 @@ def _affinities(journeys: DataFrame) -> DataFrame:
 
 
 def _proposals(journeys: DataFrame, size: int) -> DataFrame:
-    """For each situation, the model's ``proposed`` regions and the most ``popular`` eligible ones.
+    """For each set of known regions, the ``proposed`` ones and the most ``popular`` eligible ones.
 
-    A region's score is its mean affinity with the known regions, times how much busier than usual
-    it was on the day that the video last spread. The lists hold one element per region at most.
+    A region's score is its mean affinity with the known regions. Far fewer such sets exist than
+    videos, and the lists hold one element per region at most.
     """
-    activity = (
-        journeys.select(F.inline("arrivals"))
-        .groupBy(utc_day("at").alias("day"), "region")
-        .agg(F.count("*").alias("arrived"))
-    )
-    busyness = F.coalesce("arrived", F.lit(0)) / F.col("share") + PRIOR_VIDEOS
 
     def best(score: Column) -> Column:
         return F.slice(F.sort_array(F.collect_list(F.struct(-score, "region"))), 1, size)["region"]
 
     return (
-        journeys.select(*_SITUATION)
+        journeys.select("known")
         .distinct()
         .withColumn("origin", F.explode("known"))
         .join(_affinities(journeys), "origin")
         .where(~F.array_contains("known", F.col("region")))
-        .groupBy(*_SITUATION, "region", "share")
+        .groupBy("known", "region", "share")
         .agg(F.avg(F.col("affinity").cast("decimal(13, 12)")).alias("affinity"))
-        .join(activity, ["day", "region"], "left")
-        .groupBy(*_SITUATION)
-        .agg(
-            best(F.col("affinity") * busyness).alias("proposed"),
-            best(F.col("share")).alias("popular"),
-        )
+        .groupBy("known")
+        .agg(best(F.col("affinity")).alias("proposed"), best(F.col("share")).alias("popular"))
     )
 
 
@@ -105,7 +89,7 @@ def predict_next_regions(pages: DataFrame, size: int = 3) -> Scored:
     with scratch_folder(pages.sparkSession) as scratch:
         journeys = materialize(_journeys(pages), scratch)
         proposals = _proposals(journeys.drop("held_out"), size)
-        videos = materialize(lookup_join(journeys.drop("arrivals"), proposals, _SITUATION))
+        videos = materialize(lookup_join(journeys, proposals, ["known"]))
 
     def hit_rate(regions: str) -> Column:
         return F.avg(F.array_contains(regions, F.col("held_out")).cast("int"))

@@ -1,4 +1,8 @@
-"""View-count readings: the exported records that time series can be built on."""
+"""View-count readings: the exported records that time series can be built on.
+
+A *reading* has an id and a visible view count. Of several for one video and instant, only the
+record loaded last counts.
+"""
 
 from collections.abc import Sequence
 
@@ -9,27 +13,37 @@ from chartstate.operators.state import dedupe_by_key
 from chartstate.spec import RECORD_ORDER
 
 
-def view_readings(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per video and instant with a visible view count; the record loaded last wins."""
+def usable_records(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The readings together with the records that they supersede, which takes no shuffle."""
     usable = records.where(F.col("id").isNotNull() & (F.col("viewCount") >= 0))
-    narrow = usable.select("id", *RECORD_ORDER, "viewCount", *columns)
-    return dedupe_by_key(narrow, ["id", "observed_at"], ["record_id"]).drop("record_id")
+    return usable.select("id", *RECORD_ORDER, "viewCount", *columns)
+
+
+def view_readings(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The readings alone."""
+    usable = usable_records(records, columns)
+    return dedupe_by_key(usable, ["id", "observed_at"], ["record_id"]).drop("record_id")
+
+
+def of_first_reading(value: Column | str, among: Column | None = None) -> Column:
+    """Aggregate usable records to the value of the first reading for which ``among`` holds."""
+    order = F.struct("observed_at", F.bitwise_not("record_id"))
+    return F.min_by(value, order if among is None else F.when(among, order))
 
 
 def readings_per_period(records: DataFrame, period: Column) -> DataFrame:
-    """The first and last reading, and the number of readings, of each video in each period.
+    """The first and last reading of each video in each period, reduced before the one shuffle.
 
     A video has at most one row per period here, however often it was read. A window over one
     video's rows is therefore bounded by the calendar, not by the video's share of the data.
     """
     return (
-        view_readings(records)
+        usable_records(records)
         .groupBy("id", period)
         .agg(
             F.min("observed_at").alias("first_at"),
-            F.min_by("viewCount", "observed_at").alias("first_views"),
+            of_first_reading("viewCount").alias("first_views"),
             F.max("observed_at").alias("last_at"),
-            F.max_by("viewCount", "observed_at").alias("last_views"),
-            F.count("*").alias("readings"),
+            F.max_by("viewCount", F.struct(*RECORD_ORDER)).alias("last_views"),
         )
     )

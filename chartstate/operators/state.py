@@ -4,7 +4,7 @@ The reductions are aggregations, not windows. Each task reduces its own rows bef
 so a key that holds much of the input reaches its reducer as one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +22,33 @@ def expand_struct(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select("*", *(f"{column}.*" for column in columns)).drop(*columns)
 
 
+def _whole_row(pick: Callable[..., Column], names: list[str], order_by: Sequence[str]) -> Column:
+    """A struct of the named columns, from the row that ``min_by`` or ``max_by`` picks."""
+    if len(order_by) > 1:
+        return pick(F.struct(*names), F.struct(*order_by))
+    # With no struct in its buffer, an aggregate of numbers and times needs no sort.
+    return F.struct(*(pick(name, order_by[0]).alias(name) for name in names))
+
+
 def dedupe_by_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
     """Keep the last row of each key, whole: values of different rows never mix.
 
-    Null keys form one group. ``count_as`` names an extra column for the key's number of rows.
+    Null keys form one group, and the order columns must not be null. ``count_as`` names an extra
+    column for the key's number of rows.
     """
-    others = [name for name in rows.columns if name not in key]
-    last = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_last")
+    last = _whole_row(F.max_by, [name for name in rows.columns if name not in key], order_by)
     counted = [F.col("_rows").alias(count_as)] if count_as else []
-    reduced = rows.groupBy(*key).agg(last, F.count("*").alias("_rows"))
+    reduced = rows.groupBy(*key).agg(last.alias("_last"), F.count("*").alias("_rows"))
     return expand_struct(reduced, "_last").select(*rows.columns, *counted)
 
 
 def first_by_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep the first row of each key, whole."""
-    others = [name for name in rows.columns if name not in key]
-    first = F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first")
-    return expand_struct(rows.groupBy(*key).agg(first), "_first").select(*rows.columns)
+    first = _whole_row(F.min_by, [name for name in rows.columns if name not in key], order_by)
+    reduced = rows.groupBy(*key).agg(first.alias("_first"))
+    return expand_struct(reduced, "_first").select(*rows.columns)
 
 
 def as_states(observations: DataFrame, order: Column, spec: TableSpec = VIDEOS) -> DataFrame:

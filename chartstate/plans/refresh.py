@@ -15,6 +15,7 @@ from chartstate.operators.offsets import positions_from_json, positions_to_json,
 from chartstate.operators.state import dedupe_by_key
 from chartstate.plans.quarantine import set_aside
 from chartstate.sources.files import Ledger
+from chartstate.sources.log import Log
 from chartstate.sources.table import Table
 from chartstate.sources.upserts import Target
 from chartstate.sources.workspace import materialize, scratch_folder
@@ -132,3 +133,13 @@ def refresh_from_offsets(
     report = refresh_full(pending, table, quarantine)
     offsets.add(number + 1, positions_to_json(reached))
     return report
+
+
+def refresh_from_log(
+    log: Log, table: Target, quarantine: Table, offsets: Ledger | None = None
+) -> RefreshReport:
+    """Refresh the table from all of the log or, given a place for ``offsets``, from what is new."""
+    if offsets is None:
+        return refresh_full(log.read(), table, quarantine)
+    messages = log.read(after=positions_from_json(offsets.latest()[1]))
+    return refresh_from_offsets(messages, table, quarantine, offsets)

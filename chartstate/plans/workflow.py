@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from chartstate.functions.clock import MINUTE
 from chartstate.operators.pages import DEFAULT_REGIONS, PAGE_LIMIT
 from chartstate.plans.ingest import IngestReport
-from chartstate.plans.refresh import RefreshReport, refresh_full
-from chartstate.sources.files import Location
+from chartstate.plans.refresh import RefreshReport, refresh_from_log
+from chartstate.sources.files import Ledger, Location
 from chartstate.sources.log import Log
 from chartstate.sources.table import Table
 from chartstate.sources.upserts import Target
@@ -50,16 +50,17 @@ def ingest_and_refresh(
     regions: Sequence[str] | None = DEFAULT_REGIONS,
     limit: int | None = PAGE_LIMIT,
     retry_delay: float = RETRY_DELAY,
+    offsets: Ledger | None = None,
 ) -> WorkflowReport:
     """Publish what is pending in the stream of ``pages``, then replay the log into the table.
 
     A run takes every page that has arrived since the last, so missed intervals need no runs of
     their own. The two tasks share nothing but the log. Each is retried once, and the refresh only
-    starts once ingestion has succeeded.
+    starts once ingestion has succeeded. With ``offsets`` it replays only the new messages.
     """
     ingested = retry_once(
         lambda: ingest_arriving_pages(pages, log, checkpoint, regions, limit, ordered=True),
         retry_delay,
     )
-    refreshed = retry_once(lambda: refresh_full(log.read(), table, quarantine), retry_delay)
+    refreshed = retry_once(lambda: refresh_from_log(log, table, quarantine, offsets), retry_delay)
     return WorkflowReport(ingested, refreshed)

@@ -21,8 +21,9 @@ from chartstate.functions.clock import (
     utc_instant,
 )
 from chartstate.operators.ranking import top_per_group
-from chartstate.operators.readings import readings_per_period, view_readings
+from chartstate.operators.readings import readings_per_period, usable_records, view_readings
 from chartstate.operators.skew import lookup_join
+from chartstate.sources.workspace import materialize
 
 USUAL_PACE_ROWS = 5
 
@@ -31,16 +32,24 @@ def daily_top_gainers(records: DataFrame, size: int = 10) -> DataFrame:
     """Each day's videos that gained the most views.
 
     The gain counts from the previous day's last reading or, without one, from the day's first.
+    Readings are counted afterwards and only for the winners, so that the others are never shuffled.
     """
-    days = readings_per_period(records, utc_day("observed_at").alias("day"))
+    day = utc_day("observed_at").alias("day")
+    days = readings_per_period(records, day)
     by_day = Window.partitionBy("id").orderBy("day")
     read_yesterday = F.lag("day").over(by_day) == F.date_sub("day", 1)
     start = F.when(read_yesterday, F.lag("last_views").over(by_day)).otherwise(F.col("first_views"))
     gains = days.withColumns({"start_views": start, "end_views": F.col("last_views")}).withColumn(
         "gain", F.col("end_views") - F.col("start_views")
     )
-    return top_per_group(gains, ["day"], [F.desc("gain"), "id"], size).select(
-        "day", "place", "id", "start_views", "end_views", "gain", "readings"
+    shown = ["day", "place", "id", "start_views", "end_views", "gain"]
+    top = materialize(top_per_group(gains, ["day"], [F.desc("gain"), "id"], size).select(*shown))
+    return (
+        usable_records(records)
+        .select("id", day, "observed_at")
+        .join(top, ["day", "id"])
+        .groupBy(*shown)
+        .agg(F.count_distinct("observed_at").alias("readings"))
     )
 
 

@@ -24,6 +24,7 @@ from chartstate.sources.files import Location, stream_files
 from chartstate.sources.table import Marks, Table, empty_frame
 
 DEFAULT_TOPIC = "chart_videos"
+KAFKA_CONNECTOR = "kafka"
 
 LOG_SCHEMA = (
     StructType()
@@ -138,18 +139,18 @@ class KafkaLog:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def read(self, after: Positions | None = None) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.source_options(after))
+        reader = self.spark.read.format(KAFKA_CONNECTOR).options(**self.source_options(after))
         return reader.option("endingOffsets", "latest").load().select(*LOG_SCHEMA.names)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.source_options())
+        reader = self.spark.readStream.format(KAFKA_CONNECTOR).options(**self.source_options())
         return reader.load().select(*LOG_SCHEMA.names)
 
     def append(self, messages: DataFrame, marks: Marks | None = None) -> int:
         """Publish at least once. Kafka assigns the timestamps and places, and keeps no marks."""
         tally = Observation()
         values = messages.select("value").observe(tally, F.count("*").alias("messages"))
-        values.write.format("kafka").options(**self.sink_options()).save()
+        values.write.format(KAFKA_CONNECTOR).options(**self.sink_options()).save(mode="append")
         return tally.get["messages"]
 
 

@@ -8,14 +8,14 @@ folders or single files.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartstate.sources.files import Ledger, Location, OwnFolder
+from chartstate.sources.files import ConcurrentWriteError, Ledger, Location, OwnFolder
 
 Marks = Mapping[str, Any]
 
@@ -93,18 +93,28 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None, keep: Sequence[str] = ()) -> int:
-        """Make the table hold ``rows`` and the parts in ``keep``. The rows may come from itself."""
-        return self._write(rows, marks, keep, even_if_empty=True)
+    def replace(
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        keep: Sequence[str] = (),
+        based_on: int | None = None,
+    ) -> int:
+        """Make the table hold ``rows`` and the parts in ``keep``.
+
+        The rows may be computed from the table itself. ``based_on`` then names the version that
+        was read, so that the write fails rather than undo that of a run which overlapped this one.
+        """
+        return self._write(rows, marks, lambda parts: keep, based_on)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add ``rows`` to the table. Without rows or marks, nothing is written."""
-        return self._write(rows, marks, self.parts, even_if_empty=bool(marks))
+        return self._write(rows, marks, lambda parts: parts, even_if_empty=bool(marks))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> int:
         """Put ``rows`` in place of the partitions with the given dates or numbers."""
-        dropped = {f"{self._partition_by[0]}={value}" for value in values}
-        return self.replace(rows, keep=[p for p in self.parts if p.split("/")[-1] not in dropped])
+        dropped = tuple(f"/{self._partition_by[0]}={value}" for value in values)
+        return self._write(rows, None, lambda parts: [p for p in parts if not p.endswith(dropped)])
 
     def _refuse_plain_files(self) -> None:
         """Fail rather than start a table that would hide the files already in its place."""
@@ -112,10 +122,17 @@ class Table:
             raise FileExistsError(f"{self.location.path} holds other files; copy them to a table")
 
     def _write(
-        self, rows: DataFrame, marks: Marks | None, keep: Sequence[str], even_if_empty: bool
+        self,
+        rows: DataFrame,
+        marks: Marks | None,
+        keep: Callable[[list[str]], Sequence[str]],
+        based_on: int | None = None,
+        even_if_empty: bool = True,
     ) -> int:
         self._refuse_plain_files()
         version, manifest = self._manifests.latest()
+        if based_on not in (None, version):
+            raise ConcurrentWriteError(f"{self.location.path} was changed by another writer")
         old_marks = manifest.get("marks", {})
         new_marks = {**old_marks, **(marks or {})}
         if marks and new_marks == old_marks:
@@ -123,7 +140,8 @@ class Table:
 
         count, written = self._write_files(rows, version + 1)
         if count or even_if_empty:
-            self._manifests.add(version + 1, _manifest(rows.schema, [*keep, *written], new_marks))
+            parts = [*keep(manifest.get("parts", [])), *written]
+            self._manifests.add(version + 1, _manifest(rows.schema, parts, new_marks))
         return count
 
     def _write_files(self, rows: DataFrame, version: int) -> tuple[int, list[str]]:

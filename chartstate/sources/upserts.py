@@ -32,37 +32,39 @@ def revise(table: Table, keys: DataFrame, change: Change, marks: Marks | None =
     shuffled. They go to files of their own, so keys that change often end up together and later
     runs touch ever fewer files. With many keys the whole table is rewritten.
     """
-    stored = table.read()
-    changed = change(stored)
-    if changed.columns == stored.columns and len(stored.inputFiles()) > FEW_FILES:
-        with scratch_folder(table.spark) as scratch:
+    version, stored = table.version, table.read()
+    rows, intact = change(stored), []
+    with scratch_folder(table.spark) as scratch:
+        if rows.columns == stored.columns and len(stored.inputFiles()) > FEW_FILES:
             hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash")).distinct()
             hashes = materialize(hashes, scratch)
             if hashes.count() <= MAX_BROADCAST_KEYS:
-                _revise_files(table, keys.columns, F.broadcast(hashes), change, marks)
-                return
-    table.replace(changed, marks)
+                rows, intact = _change_files(table, keys.columns, F.broadcast(hashes), change)
+        table.replace(rows, marks, keep=intact, based_on=version)
 
 
-def _revise_files(
-    table: Table, key: list[str], hashes: DataFrame, change: Change, marks: Marks | None
-) -> None:
-    """A row whose key only shares its hash with a changed one passes ``change`` unaltered."""
+def _change_files(
+    table: Table, key: list[str], hashes: DataFrame, change: Change
+) -> tuple[DataFrame, list[str]]:
+    """The new rows for the files that hold one of the hashed keys, and the names of the others.
+
+    A row whose key only shares its hash with a changed one passes ``change`` unaltered.
+    """
     matches = F.xxhash64(*key) == F.col("_hash")
     part = F.substring_index("_metadata.file_path", "/", -2).alias("_part")
     small = (F.col("_metadata.file_size") < SMALL_FILE_BYTES).alias("_small")
-    files = sorted(
+    one_row_per_file = (
         table.read()
         .select(*key, part, small)
         .join(hashes, matches, "left")
         .groupBy("_part")
         .agg(F.bool_or(F.col("_hash").isNotNull() | F.col("_small")))
-        .collect()
     )
+    files = sorted(one_row_per_file.collect())
     rows = table.read([name for name, affected in files if affected])
     changed = change(rows.join(hashes, matches, "left_semi"))
     intact = [name for name, affected in files if not affected]
-    table.replace(rows.join(hashes, matches, "left_anti").unionByName(changed), marks, keep=intact)
+    return rows.join(hashes, matches, "left_anti").unionByName(changed), intact
 
 
 class Target(Protocol):

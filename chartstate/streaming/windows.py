@@ -26,7 +26,8 @@ def _days(slots: Collection[int]) -> set[date]:
 
 
 def _in_slots(slots: Collection[int]) -> Column:
-    return F.col("day").isin(_days(slots)) & F.col("slot").isin(slots)
+    # As text, the hundreds of numbers take one call into the JVM instead of several each.
+    return F.col("day").isin(_days(slots)) & F.expr(f"slot IN ({', '.join(map(str, slots))})")
 
 
 def _keep_by_slot(

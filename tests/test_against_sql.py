@@ -33,23 +33,23 @@ def _with_canonical_json(table):
     return table.set_column(table.column_names.index("value"), "value", [values])
 
 
-class TestFixedResults:
-    @pytest.fixture(scope="class", params=["sample_dir", "awkward_files", "empty_dir"])
-    def outcomes(self, request, spark):
-        """A dataset, and each selected query's result on it. Several queries run at a time."""
-        data_dir = request.getfixturevalue(request.param)
-        tests = request.session.items
-        selected = [test.callspec.params for test in tests if test.cls is type(self)]
-        queries = [params["query"] for params in selected if params["outcomes"] == request.param]
-        paths = large_data_paths(spark) if request.param == "awkward_files" else nullcontext()
-
-        def run(query):
-            return query(spark, data_dir).toArrow()
-
-        with paths, ThreadPoolExecutor(6) as pool:
-            yield data_dir, {query: pool.submit(run, query) for query in queries}
-            pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="class", params=["sample_dir", "awkward_files", "empty_dir"])
+def outcomes(request, spark):
+    """A dataset, and each selected query's result on it. Several queries run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    queries = [params["query"] for params in selected if params["outcomes"] == request.param]
+    paths = large_data_paths(spark) if request.param == "awkward_files" else nullcontext()
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with paths, ThreadPoolExecutor(6) as pool:
+        yield data_dir, {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
+
+class TestFixedResults:
     @pytest.mark.parametrize(("query", "package", "statement"), list(_cases()))
     def test_query_returns_what_its_statement_does(self, outcomes, query, package, statement):
         data_dir, results = outcomes

@@ -3,10 +3,19 @@
 import json
 
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from chartstate.operators.offsets import unread_messages, within_times
+from chartstate.plans.ingest import ingest_pages
+from chartstate.plans.refresh import refresh_from_log
+from chartstate.sources.files import Ledger
 from chartstate.sources.log import LOG_SCHEMA, FileLog, KafkaLog, open_log
-from tests.support import at, frame, log_of, message, rows_of, write_rows
+from tests.support import at, frame, log_of, message, page, rows_of, video, write_rows
 
 
 def test_appended_messages_are_keyless_and_lie_beyond_all_earlier_ones(spark, folder):
@@ -77,3 +86,44 @@ def test_a_kafka_address_becomes_connector_options(spark):
 
 def test_kafka_starts_at_the_earliest_offset_if_the_partitions_are_unknown(spark):
     assert KafkaLog(spark, "one:9092").source_options({0: 3})["startingOffsets"] == "earliest"
+
+
+@pytest.fixture
+def topic(spark, tmp_path, monkeypatch):
+    """A Kafka log whose connector is a stand-in that keeps one partition as lines of a file."""
+    lines, schema, sent_at = tmp_path / "topic", LOG_SCHEMA, at()
+
+    class Topic(DataSource, DataSourceReader, DataSourceWriter):
+        def schema(self):
+            return schema
+
+        def reader(self, schema):
+            return self
+
+        def writer(self, schema, overwrite):
+            return self
+
+        def read(self, partition):
+            name, start = self.options["subscribe"], self.options["startingOffsets"]
+            first = 0 if start == "earliest" else json.loads(start)[name]["0"]
+            for offset, value in enumerate(lines.read_bytes().splitlines()[first:], first):
+                yield offset, 0, name, sent_at, 0, None, value
+
+        def write(self, iterator):
+            with lines.open("ab") as file:
+                file.writelines(row.value + b"\n" for row in iterator)
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Topic)
+    monkeypatch.setattr("chartstate.sources.log.KAFKA_CONNECTOR", "Topic")
+    return KafkaLog(spark, "one:9092", partitions=1)
+
+
+def test_pages_reach_the_table_through_a_topic(spark, topic, folder, table, quarantine):
+    for views in (1, 2):
+        pages = frame(spark, "chart_pages", [page(views, [video("a", views), video(f"b{views}")])])
+        assert ingest_pages(pages, topic).messages == 2
+        assert refresh_from_log(topic, table, quarantine, Ledger(folder / "offsets")).messages == 2
+    assert rows_of(table.read(), "id", "viewCount") == [("a", 2), ("b1", 1), ("b2", 1)]
+    assert (topic.read().count(), topic.read(after={0: 2}).count()) == (4, 1)
+    assert topic.stream().isStreaming

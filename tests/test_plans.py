@@ -11,6 +11,7 @@ from chartstate.operators.offsets import PUSHED_BANDS, within_ranges
 from chartstate.operators.pages import classify_pages, explode_items, select_regions
 from chartstate.plans import queries as plans
 from chartstate.reports import queries as reports
+from chartstate.reports import views
 from chartstate.sources.datasets import chart_pages, video_log
 
 
@@ -60,7 +61,11 @@ def test_the_pushed_filter_does_not_grow_with_the_partitions(plan_of, log):
     assert "from_json" not in plan
 
 
-def test_top_lists_are_cut_before_their_shuffle_and_read_no_texts(plan_of, spark, sample_dir):
+def test_top_lists_are_cut_before_their_shuffle_and_read_no_texts(
+    plan_of, spark, sample_dir, monkeypatch
+):
+    assert "BroadcastHashJoin" in plan_of(reports.daily_top_gainers(spark, sample_dir))
+    monkeypatch.setattr(views, "materialize", lambda rows: rows)
     plan = plan_of(reports.daily_top_gainers(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(day.*\n.*WindowGroupLimit.*Partial", plan)
     assert "title" not in plan

@@ -114,6 +114,18 @@ def test_many_keys_or_small_files_rewrite_everything(spark, table, three_files,
     assert not three_files & upsert_two_videos(spark, table, 1)
 
 
+def test_overlapping_runs_do_not_undo_each_other(spark, table):
+    table.replace(videos(spark, "a"))
+
+    def overtaken(stored):
+        table.upsert(videos(spark, "b"))
+        return stored
+
+    with pytest.raises(ConcurrentWriteError):
+        upserts.revise(table, table.read().select("id"), overtaken)
+    assert rows_of(table.read(), "id") == [("a",), ("b",)]
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_is_removed(spark):
     with scratch_folder(spark) as scratch:
         assert materialize(spark.range(3), scratch).count() == 3
