@@ -18,8 +18,8 @@ SALTS = 512
 class Salting:
     """Spreads the hot keys of a join over many tasks. Without hot keys it changes nothing.
 
-    The rows of a hot key are salted by their content, which a retried task reproduces, and only
-    that key's lookup rows are copied to every salt.
+    The rows of a hot key are salted by their content and, to part exact copies, by the task that
+    holds them. A retried task reproduces both. Only that key's lookup rows go to every salt.
     """
 
     key: Sequence[str]
@@ -46,8 +46,8 @@ class Salting:
         if not self.hot_hashes:
             return rows
         is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), SALTS)).otherwise(0)
-        return rows.withColumn("_salt", salt)
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), SALTS)
+        return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
 
     def join(self, spread_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of ``spread`` to a lookup, by an inner, left, semi or anti join."""

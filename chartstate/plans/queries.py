@@ -73,7 +73,9 @@ def refresh_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _strict_attempt(number: int, messages: DataFrame, table: Table, before: DataFrame) -> DataFrame:
+def _strict_attempt(
+    number: int, messages: DataFrame, table: KeyedTable, before: DataFrame
+) -> DataFrame:
     """Try a strict refresh. One row says how it ended and how the table differs from ``before``."""
     try:
         report = refresh_strict(messages, table)

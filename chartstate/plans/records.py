@@ -35,7 +35,9 @@ def merge_records(records: DataFrame, table: Table, spec: TableSpec = VIDEOS) ->
     Until the next refresh, the table's extra column ``action`` shows what happened to each row.
     """
     table.ensure(spec.schema)
-    return table.replace(merge_by_key(table.read(), loadable_records(records, spec), spec))
+    version = table.version
+    merged = merge_by_key(table.read(), loadable_records(records, spec), spec)
+    return table.replace(merged, based_on=version)
 
 
 def rebuilt_state(records: DataFrame, messages: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:

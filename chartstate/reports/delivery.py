@@ -8,7 +8,7 @@ from chartstate.operators.messages import valid_messages
 from chartstate.operators.pages import PAGE_COLUMNS, PAGE_LIMIT, chart_entries, classify_pages
 from chartstate.operators.sequences import Running, Timeline, with_running
 
-OFFSETS_PER_BLOCK = 2**20
+OFFSETS_PER_BLOCK = 2**16
 
 # The report column that counts each outcome of a poll.
 _OUTCOME_COLUMNS = {

@@ -41,6 +41,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

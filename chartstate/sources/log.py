@@ -50,7 +50,7 @@ class Log(Protocol):
         """All retained messages. A log may leave out those up to the positions in ``after``."""
 
     def stream(self) -> DataFrame:
-        """The messages as a stream that starts at the earliest one."""
+        """The messages as a stream that starts at the earliest. Take a new one for each run."""
 
     def append(self, messages: DataFrame, marks: Marks | None = None) -> int:
         """Publish each row's ``timestamp`` and ``value`` without a key, and return the count.
@@ -77,7 +77,9 @@ class FileLog:
         return self._table.read() if self._table.exists() else empty_frame(spark, LOG_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return stream_files(self._location, "parquet", LOG_SCHEMA, recursiveFileLookup=True)
+        """Only the appends published by now are in it, so that none that failed can leak in."""
+        files = self._location if self._table.holds_plain_files() else self._table.file_pattern()
+        return stream_files(files, "parquet", LOG_SCHEMA, recursiveFileLookup=True)
 
     def append(self, messages: DataFrame, marks: Marks | None = None) -> int:
         """Publish all of the messages or none, without a shuffle.

@@ -9,6 +9,7 @@ folders or single files.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,6 +69,15 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    def file_pattern(self) -> Location:
+        """A glob that matches the current parts and nothing else."""
+        return self._data / ("{" + (",".join(self.parts) or "no-parts-yet") + "}")
+
+    def is_larger_than(self, size: int) -> bool:
+        """Whether the current files hold more than ``size`` bytes. Stops looking once they do."""
+        sizes = ((self._data / part).size() for part in self.parts)
+        return any(total > size for total in accumulate(sizes))
+
     def holds_plain_files(self) -> bool:
         """Whether the location holds data that something other than a ``Table`` wrote."""
         names = self.location.names()

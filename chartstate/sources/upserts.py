@@ -14,8 +14,8 @@ from chartstate.sources.table import Marks, Table
 from chartstate.sources.workspace import materialize, scratch_folder
 from chartstate.spec import VIDEOS, TableSpec
 
-# A table of this few files is rewritten whole, since looking for the right ones would not pay.
-FEW_FILES = 64
+# A table up to this size is rewritten whole, since looking for the right files would not pay.
+SMALL_TABLE_BYTES = 512 * 2**20
 # The most key hashes, of eight bytes each, that are broadcast.
 MAX_BROADCAST_KEYS = 4_000_000
 # Smaller files are rewritten along with the affected ones, so that they do not pile up.
@@ -35,7 +35,7 @@ def revise(table: Table, keys: DataFrame, change: Change, marks: Marks | None =
     version, stored = table.version, table.read()
     rows, intact = change(stored), []
     with scratch_folder(table.spark) as scratch:
-        if rows.columns == stored.columns and len(stored.inputFiles()) > FEW_FILES:
+        if rows.columns == stored.columns and table.is_larger_than(SMALL_TABLE_BYTES):
             hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash")).distinct()
             hashes = materialize(hashes, scratch)
             if hashes.count() <= MAX_BROADCAST_KEYS:

@@ -105,7 +105,7 @@ def large_data_paths(spark):
         patch.setattr(pairs, "TILE", 3)
         patch.setattr(delivery, "OFFSETS_PER_BLOCK", 16)
         patch.setattr(offsets, "PUSHED_BANDS", 2)
-        patch.setattr(upserts, "FEW_FILES", 0)
+        patch.setattr(upserts, "SMALL_TABLE_BYTES", 0)
         patch.setattr(upserts, "SMALL_FILE_BYTES", 0)
         yield
 

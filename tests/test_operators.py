@@ -72,6 +72,11 @@ def test_only_hot_keys_are_spread(rows, monkeypatch):
     assert {salt for key, salt in salts if key} == {0}
 
 
+def test_exact_copies_are_spread_too(spark):
+    copies = spark.range(0, 300, numPartitions=30).selectExpr("0 AS key")
+    assert len(set(rows_of(skew.Salting.of(copies, ["key"]).spread(copies)))) == skew.SALTS
+
+
 def test_tiles_count_each_pair_once(spark):
     pick = random.Random(5)
     sets = [(pick.sample(range(14), size), size % 3 + 1) for size in [0, 1, 2, 3, 3, 4, 7, 14, 14]]

@@ -9,6 +9,7 @@ import pytest
 from chartstate.operators.messages import latest_messages, triage_messages
 from chartstate.operators.offsets import PUSHED_BANDS, within_ranges
 from chartstate.operators.pages import classify_pages, explode_items, select_regions
+from chartstate.operators.skew import repeated_lookup_join
 from chartstate.plans import queries as plans
 from chartstate.reports import queries as reports
 from chartstate.reports import views
@@ -71,6 +72,11 @@ def test_top_lists_are_cut_before_their_shuffle_and_read_no_texts(
     assert "title" not in plan
 
 
+def test_an_iteration_reuses_its_salted_and_cached_side(plan_of, spark, as_if_large):
+    with repeated_lookup_join(spark.range(50).selectExpr("id % 2 AS id"), ["id"]) as join:
+        assert "InMemoryTableScan" in plan_of(join(spark.range(2)))
+
+
 @pytest.mark.parametrize(
     "query",
     [

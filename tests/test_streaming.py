@@ -110,6 +110,23 @@ def test_a_restart_without_news_writes_nothing(spark, folder, table, quarantine)
     assert rows_of(table.read(), "id") == [("a",)]
 
 
+def test_a_stream_sees_only_the_appends_that_were_published(spark, folder, monkeypatch):
+    log = FileLog(folder / "log")
+
+    def news():
+        return [rows_of(new.rows, "value") for new in arrivals(log.stream(), folder / "checkpoint")]
+
+    assert news() == []
+    log.append(log_of(spark, b"a"))
+    fail_once(monkeypatch, Ledger, "add")
+    with pytest.raises(OSError):
+        log.append(log_of(spark, b"b"))
+    assert news() == [[(b"a",)]]
+
+    log.append(log_of(spark, b"b"))
+    assert news() == [[(b"b",)]]
+
+
 def test_a_crashed_run_counts_no_message_twice(folder, deliver, crash):
     places = folder / "sessions", folder / "checkpoint"
     with pytest.raises(OSError):
