@@ -106,7 +106,7 @@ class KeyedTable(Table):
 def open_target(spark: SparkSession, address: str, name: str = "videos") -> Target:
     """The Parquet table at a path, or the table ``name`` at a postgresql: or sqlite: URI."""
     scheme, _, path = address.partition(":")
-    if scheme == "postgresql":
+    if scheme in ("postgresql", "postgres"):
         return DatabaseTable(spark, Database.postgres(address), name)
     if scheme == "sqlite":
         return DatabaseTable(spark, Database.sqlite(path), name)

@@ -6,7 +6,7 @@ import pytest
 
 from chartstate.catalog import QUERIES
 from chartstate.cli import main
-from tests.support import at, message, rows_of, video, write_dataset
+from tests.support import at, message, page, rows_of, video, write_dataset, write_rows
 
 
 @pytest.fixture
@@ -85,6 +85,17 @@ def test_a_command_reports_what_it_did(run, inputs, line, report):
     assert run(line.replace("LOG", "--log ~/in/video_log.parquet")) == report
 
 
+def test_live_tables_with_a_second_input(run, inputs, tmp_path):
+    write_rows(tmp_path / "pages" / "1.parquet", "chart_pages", [page(1, [*map(video, "ax")])])
+    run("import-table --source ~/in/video_store.parquet --table sqlite:~/videos.db")
+    log = "--log ~/in/video_log.parquet"
+
+    news = run(f"live-new-videos {log} --table sqlite:~/videos.db --output ~/a --checkpoint ~/b")
+    lags = run(f"live-delivery-lag {log} --pages ~/pages --output ~/c --checkpoint ~/d")
+
+    assert news == lags == {"rows": 1}
+
+
 def test_every_named_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
