@@ -9,13 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartstate.operators.skew import HOT_ROWS, Salting, lookup_join, repeated_lookup_join
+from chartstate.operators.skew import Salting, lookup_join, repeated_lookup_join
 from chartstate.sources.files import Location
 from chartstate.sources.workspace import materialize
 
 MAX_STEPS = 1_000
 STEPS_PER_CHECK = 6
-MAX_DOUBLINGS = 4
 
 
 def fixed_point(
@@ -33,38 +32,6 @@ def fixed_point(
     raise ArithmeticError(f"The iteration did not settle within {MAX_STEPS} steps")
 
 
-def _doubling_pays(network: DataFrame) -> bool:
-    """Whether there are at most twice as many two-step paths as rows, and no huge fan-out."""
-    is_link = F.col("share").isNotNull().cast("int")
-    ends = network.select(F.col("target").alias("node"), F.lit(1).alias("ins")).unionByName(
-        network.select(F.col("source").alias("node"), is_link.alias("outs")),
-        allowMissingColumns=True,
-    )
-    degrees = ends.groupBy("node").agg(F.sum("ins").alias("ins"), F.sum("outs").alias("outs"))
-    paths = F.sum(F.col("ins").cast("double") * F.col("outs"))
-    return bool(degrees.agg((paths <= 2 * F.sum("ins")) & (F.max("outs") < HOT_ROWS)).first()[0])
-
-
-def _doubled(network: DataFrame) -> DataFrame:
-    """The network in which one step does what two steps do in the given one."""
-    onward = network.where(F.col("share").isNotNull()).select(
-        F.col("source").alias("target"), F.col("target").alias("end"), F.col("share").alias("part")
-    )
-    passed_on = F.stack(
-        F.lit(2),
-        *("source", "end", F.col("share") * F.col("part"), F.lit(None)),
-        *("end", "end", F.lit(None), F.col("base") * F.col("part")),
-    )
-    return (
-        lookup_join(network, onward, ["target"])
-        .select(passed_on.alias(*network.columns))
-        .unionByName(network.drop("share"), allowMissingColumns=True)
-        .dropna("all", subset=["share", "base"])
-        .groupBy("source", "target")
-        .agg(F.sum("share").alias("share"), F.sum("base").alias("base"))
-    )
-
-
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -78,9 +45,6 @@ def page_rank(
     same factor, so this solves ``x = 1 + damping * received(x)`` and normalises at the end. In
     that form the values rise towards the solution, and once none rises by more than
     ``tolerance`` in a step, each is within that fraction of its limit.
-
-    That takes some seventy steps. As long as a count shows that the result stays sparse, the
-    links are first composed with themselves, which halves the number of steps each time.
     """
     degrees = edges.groupBy("source").count()
     links = lookup_join(edges, degrees, ["source"]).select(
@@ -89,10 +53,6 @@ def page_rank(
     # A row from each node to itself carries the constant term, and keeps the old value in view.
     own = nodes.select("node", "node", F.lit(1.0)).toDF("source", "target", "base")
     network = materialize(links.unionByName(own, allowMissingColumns=True), scratch)
-    for _ in range(MAX_DOUBLINGS):
-        if not _doubling_pays(network):
-            break
-        network = materialize(_doubled(network), scratch)
 
     value = F.sum("base") + F.coalesce(F.sum(F.col("value") * F.col("share")), F.lit(0.0))
     old_value = F.max(F.when(F.col("base").isNotNull(), F.col("value")))
@@ -131,21 +91,23 @@ def connected_components(edges: DataFrame, scratch: Location) -> DataFrame:
     merges: list[tuple[DataFrame, Salting]] = []
     while True:
         links = materialize(links.where(F.col("source") != F.col("target")).distinct(), scratch)
-        widest = Observation()
-        leaders = _choose_leaders(links, len(merges)).observe(widest, F.max("degree").alias("most"))
-        leaders = materialize(leaders.drop("degree"), scratch)
-        most_links = widest.get["most"] or 0
-        if most_links <= 1:
+        degrees = Observation()
+        leaders = _choose_leaders(links, len(merges)).observe(
+            degrees, F.max("degree").alias("most"), F.sum("degree").alias("total")
+        )
+        leaders = materialize(leaders, scratch)
+        if (degrees.get["most"] or 0) <= 1:
             break
         # Links come in both directions, so the same hubs are hot at either end and as leaders.
-        hubs = Salting.of(links, ["source"], largest=most_links)
+        hubs = Salting.from_sizes(leaders, "source", "degree", degrees.get["total"])
+        leaders = leaders.drop("degree")
         merges.append((leaders, hubs))
-        half = hubs.join(hubs.spread(links), leaders).select("target", "leader")
-        both = hubs.join(hubs.spread(half.toDF("source", "target")), leaders)
+        half = hubs.look_up(links, leaders).select("target", "leader")
+        both = hubs.look_up(half.toDF("source", "target"), leaders)
         links = both.select(F.col("leader").alias("source"), "target")
 
-    labels = leaders.toDF("source", "component")
+    labels = leaders.select("source", F.col("leader").alias("component"))
     for leaders, hubs in reversed(merges):
-        found = hubs.join(hubs.spread(leaders.toDF("node", "source")), labels, "left")
+        found = hubs.look_up(leaders.toDF("node", "source"), labels, "left")
         labels = found.select("node", F.coalesce("component", "source")).toDF(*labels.columns)
     return labels.withColumnRenamed("source", "node")

@@ -6,56 +6,67 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
-SALTS = 512
+# No salt holds more than this fraction of what an even split would give each task.
+TASK_SHARE = 0.5
+
+
+def _hot_keys(sizes: DataFrame, total: Column) -> DataFrame:
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.try_divide(F.col("count") * (tasks / TASK_SHARE), total)).cast("int")
+    return sizes.select("_hot_key", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Spreads the hot keys of a join over many tasks. Without hot keys it changes nothing.
+    """Spreads each key of a join over a number of salts that is in proportion to its rows.
+
+    ``hot`` lists the keys that need more than one. Each of them holds over ``TASK_SHARE`` of a
+    task's even share, so there are at most two per shuffle partition and they can be broadcast.
 
-    The rows of a hot key are salted by their content and, to part exact copies, by the task that
-    holds them. A retried task reproduces both. Only that key's lookup rows go to every salt.
+    Rows are salted by their content and, to part exact copies, by the task that holds them. A
+    retried task reproduces both. The key columns must have the same types on both sides.
     """
 
     key: Sequence[str]
-    hot_hashes: Sequence[int]
+    hot: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], largest: int | None = None) -> Salting:
-        """Find the hot keys by a pass over ``rows``, unless the ``largest`` is known to be small.
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> Salting:
+        """The salting for ``rows``. Their keys are counted as part of the plan that uses it."""
+        sizes = rows.groupBy(F.xxhash64(*key).alias("_hot_key")).count()
+        return cls(key, _hot_keys(sizes, sizes.select(F.sum("count")).scalar()))
 
-        A key that is left out has fewer than ``HOT_ROWS`` rows or at most one in ``MAX_HOT_KEYS``.
-        """
-        if largest is not None and largest < HOT_ROWS:
-            return cls(key, [])
-        sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
-        hot = sizes.where(F.col("count") >= HOT_ROWS).orderBy(F.desc("count"))
-        return cls(key, [row["hash"] for row in hot.take(MAX_HOT_KEYS)])
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, key: str, size: str, total: int) -> Salting:
+        """The salting for ``total`` rows whose keys are already counted, in one row each."""
+        counts = sizes.select(F.xxhash64(key).alias("_hot_key"), F.col(size).alias("count"))
+        return cls([key], _hot_keys(counts, F.lit(total)))
 
-    @property
-    def join_columns(self) -> list[str]:
-        return [*self.key, "_salt"] if self.hot_hashes else list(self.key)
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        same_key = F.xxhash64(*self.key) == F.col("_hot_key")
+        marked = rows.join(F.broadcast(self.hot), same_key, "left")
+        salts = F.coalesce("_salts", F.lit(1))
+        return marked.withColumn("_salt", salt(salts)).drop("_hot_key", "_salts")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Prepare the large side of the join."""
-        if not self.hot_hashes:
-            return rows
-        is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), SALTS)
-        return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        draw = F.hash(*rows.columns, F.spark_partition_id())
+        return self._salted(rows, lambda salts: F.pmod(draw, salts))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Prepare the other side: each of its rows once for every ``_salt`` of its key."""
+        return self._salted(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
 
     def join(self, spread_rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of ``spread`` to a lookup, by an inner, left, semi or anti join."""
-        if self.hot_hashes:
-            is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
-            salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-            lookup = lookup.withColumn("_salt", F.explode(salts))
-        return spread_rows.join(lookup, self.join_columns, how).drop("_salt")
+        return spread_rows.join(self.repeat(lookup), [*self.key, "_salt"], how).drop("_salt")
+
+    def look_up(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Spread ``rows`` and join them to a lookup."""
+        return self.join(self.spread(rows), lookup, how)
 
 
 def lookup_join(
@@ -67,11 +78,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
-    The hot keys are found by a pass over ``rows``, or over ``keys_like`` if the same keys can be
-    read more cheaply from there.
+    The keys are counted in ``rows``, or in ``keys_like`` if they can be read more cheaply there.
     """
-    salting = Salting.of(rows if keys_like is None else keys_like, key)
-    return salting.join(salting.spread(rows), lookup, how)
+    return Salting.of(rows if keys_like is None else keys_like, key).look_up(rows, lookup, how)
 
 
 @contextmanager
@@ -80,14 +89,16 @@ def repeated_lookup_join(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins ``rows`` to one lookup after another, as iterations need.
 
-    The rows are salted, shuffled and sorted once and then cached, so each join moves only its
-    lookup. The cache keeps its lineage and is rebuilt if an executor is lost.
+    The rows are counted, salted, shuffled and sorted once and then cached, so each join moves only
+    its lookup. The cache keeps its lineage and is rebuilt if an executor is lost.
     """
     salting = Salting.of(rows, key)
-    columns = salting.join_columns
+    salting.hot.persist()
+    columns = [*key, "_salt"]
     placed = salting.spread(rows).repartition(*columns).sortWithinPartitions(*columns).persist()
     try:
         placed.count()
         yield lambda lookup: salting.join(placed.hint("merge"), lookup)
     finally:
         placed.unpersist()
+        salting.hot.unpersist()

@@ -95,6 +95,11 @@ class OwnFolder:
         system, path = self.location._resolve()
         system.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the Spark application ends."""
+        system, path = self.location._resolve()
+        system.deleteOnExit(path)
+
 
 class Ledger:
     """A folder of JSON entries, numbered from 1, of which the highest is the current one.

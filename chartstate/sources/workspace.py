@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartstate.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -38,13 +39,30 @@ def scratch_folder(spark: SparkSession) -> Iterator[Location]:
         folder.remove()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+
+
 def materialize(rows: DataFrame, parent: Location | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet files and return a DataFrame over those.
 
     This cuts the lineage, and tells Spark the true size when it chooses how to join. The files go
-    to a new folder inside ``parent``, or else inside the shared folder.
+    to a new folder inside ``parent``. Without one they go inside the shared folder and last until
+    the application ends, because a result that is returned to the caller may still read them.
     """
     spark = rows.sparkSession
-    path = OwnFolder(parent or shared_folder(spark), "step").location.path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(parent or shared_folder(spark), "step")
+    try:
+        with _releasing_shuffles(spark):
+            rows.write.parquet(folder.location.path)
+    finally:
+        if parent is None:
+            folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.location.path)

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartstate.crosscheck import crosscheck_sql
-from chartstate.operators import offsets, pairs, skew
+from chartstate.operators import offsets, pairs
 from chartstate.reports import delivery
 from chartstate.sources import upserts
 
@@ -100,8 +100,6 @@ def large_data_paths(spark):
         "spark.sql.shuffle.partitions": "3",
     }
     with pytest.MonkeyPatch.context() as patch, settings(spark, no_shortcuts):
-        patch.setattr(skew, "HOT_ROWS", 4)
-        patch.setattr(skew, "SALTS", 3)
         patch.setattr(pairs, "TILE", 3)
         patch.setattr(delivery, "OFFSETS_PER_BLOCK", 16)
         patch.setattr(offsets, "PUSHED_BANDS", 2)

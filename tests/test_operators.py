@@ -65,16 +65,22 @@ def test_a_salted_join_loses_and_doubles_nothing(spark, rows, how):
     assert_same_rows(salted, rows.join(lookup, "value", how))
 
 
-def test_only_hot_keys_are_spread(rows, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+def test_only_hot_keys_are_spread(rows):
     salts = rows_of(skew.Salting.of(rows, ["key"]).spread(rows), "key", "_salt")
     assert max(Counter(salts).values()) < 150
     assert {salt for key, salt in salts if key} == {0}
 
 
+def test_any_number_of_keys_is_spread_in_proportion_to_their_rows(spark, setting):
+    setting("spark.sql.shuffle.partitions", "1800")
+    sizes = spark.range(1200).selectExpr("id AS key", "IF(id < 600, 20, 40) AS size")
+    salting = skew.Salting.from_sizes(sizes, "key", "size", total=36_000)
+    assert Counter(rows_of(salting.hot, "_salts")) == {(2,): 600, (4,): 600}
+
+
 def test_exact_copies_are_spread_too(spark):
     copies = spark.range(0, 300, numPartitions=30).selectExpr("0 AS key")
-    assert len(set(rows_of(skew.Salting.of(copies, ["key"]).spread(copies)))) == skew.SALTS
+    assert len(set(rows_of(skew.Salting.of(copies, ["key"]).spread(copies)))) == 6
 
 
 def test_tiles_count_each_pair_once(spark):
