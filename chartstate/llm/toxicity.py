@@ -4,7 +4,8 @@ It is a logistic model on words and word beginnings. Each labelled sentence that
 paired with versions that name another, and the fit penalises the difference between their logits
 (Garg et al., "Counterfactual fairness in text classification through robustness", 2019).
 
-Weights are never negative, so no amount of harmless text hides an insult in a long document.
+Weights are never negative, so no choice of harmless words excuses an insult. Only a text's length is
+allowed for, because a long one holds more of any word by chance.
 """
 
 from __future__ import annotations
@@ -39,49 +40,58 @@ IDENTITY_TERMS = (
 )
 # Besides itself, a word stands for its beginnings of these lengths, which join its inflections.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# The first, second and third occurrence of a word or stem in a text are separate features.
+OCCURRENCES = 3
 # A feature is a candidate if toxic texts hold it this many standard errors more often than others.
 MIN_EVIDENCE = 3.0
 MAX_SWEEPS, TOLERANCE = 200, 1e-2
 
+# A feature is a 64-bit hash whose lowest two bits number the occurrence.
+_TERM_BITS = ~np.int64(3)
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _WORD = r"[\p{L}\p{Nd}]+"
 
 
-def _distinct(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The index of one occurrence of each hash in each text, in the order of the texts."""
-    keys = owners << 44 | (hashes >> np.uint64(20)).astype(np.int64)
-    order = np.argsort(keys)
-    return order[run_starts(keys[order])]
-
-
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text's number and the hash of a word or stem in it. Stems may repeat."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A text's number and a hash for each word and each stem in the texts."""
     characters = Characters(pc.utf8_lower(texts))
     hash_of = characters.span_hasher()
     starts, ends = characters.words()
-    owners, words = characters.owners(starts), hash_of(starts, ends)
-    once = _distinct(owners, words)
-    starts, lengths, owners = starts[once], (ends - starts)[once], owners[once]
+    owners = characters.owners(starts)
     # Inverting its bits tells a whole word from the same letters as a beginning.
-    found = [(owners, ~words[once])]
+    found = [(owners, ~hash_of(starts, ends))]
     for length in STEM_LENGTHS:
-        fits = np.flatnonzero(lengths >= length)
-        found.append((owners[fits], hash_of(starts[fits], starts[fits] + length)))
-    return tuple(map(np.concatenate, zip(*found)))
+        fits = np.flatnonzero(ends - starts >= length)
+        owners, starts, ends = owners[fits], starts[fits], ends[fits]
+        found.append((owners, hash_of(starts, starts + length)))
+    owners, hashes = map(np.concatenate, zip(*found))
+    return owners, hashes.view(np.int64) & _TERM_BITS
+
+
+def _features(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's number and a feature for the first occurrences of each term, text by text."""
+    keys = owners << 44 | terms >> 20 & (1 << 44) - 1
+    order = np.argsort(keys)
+    firsts = run_starts(keys[order])
+    numbers = np.arange(len(keys)) - np.repeat(firsts, np.diff(firsts, append=len(keys)))
+    counted = numbers < OCCURRENCES
+    return owners[order[counted]], terms[order[counted]] + numbers[counted]
 
 
 def _feature_sets(texts: pa.Array) -> pa.Array:
-    owners, hashes = _features(texts)
-    once = _distinct(owners, hashes)
-    counts = np.bincount(owners[once], minlength=len(texts))
-    return as_lists(hashes[once].view(np.int64), offsets_of(counts))
+    owners, features = _features(*_terms(texts))
+    return as_lists(features, offsets_of(np.bincount(owners, minlength=len(texts))))
+
 
+def _bulk(text_bytes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The logarithm of each text's length, with all up to 2 kB counting as zero."""
+    return np.log(np.maximum(text_bytes.to_numpy() / 2_000, 1))
 
-def _matches(vocabulary: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of a row and the place of one of its hashes in the vocabulary."""
-    places = pc.index_in(hashes.view(np.int64), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known = np.flatnonzero(places >= 0)
-    return np.divmod(np.unique(rows[known] << 32 | places[known]), 1 << 32)
+
+def _matches(vocabulary: np.ndarray, rows: np.ndarray, features: np.ndarray) -> list[np.ndarray]:
+    """The row and the place in the vocabulary of each feature that has one."""
+    places = pc.index_in(features, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    return [rows[places >= 0], places[places >= 0]]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -90,20 +100,25 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A ``bias``, and positive ``weights`` for the hashed words and stems in the ``vocabulary``."""
+    """Positive ``weights`` for the features in ``vocabulary``, a ``bias`` and a ``bulk_weight``."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
+    bulk_weight: float
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        owners, places = _matches(self.vocabulary, *_features(texts))
-        return pa.array(_sigmoid(self.bias + np.bincount(owners, self.weights[places], len(texts))))
+        owners, terms = _terms(texts)
+        known = np.flatnonzero(pc.is_in(terms, pa.array(self.vocabulary & _TERM_BITS)))
+        owners, places = _matches(self.vocabulary, *_features(owners[known], terms[known]))
+        base = self.bias + self.bulk_weight * _bulk(pc.binary_length(texts))
+        return pa.array(_sigmoid(base + np.bincount(owners, self.weights[places], len(texts))))
 
     def score(self, documents: DataFrame, column: str = "score") -> DataFrame:
         """Add the chance from 0 to 1 that each whole ``text`` is toxic, without a shuffle.
 
-        Null and empty texts get the lowest score. Repeated rows stay and get equal scores.
+        Null and empty texts score like any short, harmless one.
+        Repeated rows stay and get equal scores.
         """
         bound_arrow_batches(documents.sparkSession)
         return documents.withColumn(column, text_udf(self._scores, "double")("text"))
@@ -161,13 +176,14 @@ def _rows_by_feature(lists: pa.ChunkedArray, size: int) -> list[np.ndarray]:
 
 
 def _descend(
-    examples: pa.Table, pairs: pa.Table, size: int, sparsity: float, fairness: float
-) -> tuple[np.ndarray, float]:
+    examples: pa.Table, pairs: pa.Table, vocabulary: np.ndarray, sparsity: float, fairness: float
+) -> ToxicityModel:
     """Minimise log loss + sparsity * sum of weights + fairness * squared logit gaps of the pairs.
 
     This is coordinate descent by damped Newton steps. Most sweeps visit only weights above zero.
     """
     labels, strength = examples["label"].to_numpy(), 2 * fairness * pairs["weight"].to_numpy()
+    size, bulk, bulk_weight = len(vocabulary), _bulk(examples["bytes"]), 0.0
     holders = _rows_by_feature(examples["features"], size)
     lost, gained = (_rows_by_feature(pairs[side], size) for side in ("lost", "gained"))
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
@@ -192,9 +208,14 @@ def _descend(
         # Half an example of each class keeps the bias finite.
         chances = _sigmoid(bias + np.append(sums, 0))
         bias -= np.clip((chances.sum() - labels.sum() - 0.5) / (chances @ (1 - chances)), -1, 1)
+        chances = _sigmoid(bias + sums)
+        change = -((chances - labels) @ bulk + bulk_weight) / (chances * (1 - chances) @ bulk**2 + 1)
+        change = min(change, -bulk_weight)
+        bulk_weight += change
+        sums += change * bulk
         if everything and moved < TOLERANCE:
             break
-    return weights, float(bias)
+    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias, bulk_weight)
 
 
 def fit_toxicity_model(
@@ -202,7 +223,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 5.0,
-    sparsity: float = 1.0,
+    sparsity: float = 0.4,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the whole ``text`` of each ``doc_id`` with a ``label``: 1 for toxic, else 0.
@@ -211,8 +232,8 @@ def fit_toxicity_model(
     once, or a much-copied page would make all its words suspect. Spark finds the features and the
     counterfactual pairs; the solver sees only which candidate features each example has.
 
-    ``fairness`` weighs the counterfactual penalty, and 0 turns it off. ``sparsity`` is about the
-    number of examples that a feature must set right to get a weight. Labels are read as
+    ``fairness`` weighs the counterfactual penalty, and 0 turns it off. A feature gets a weight
+    only if it sets more than ``sparsity`` examples right. Labels are read as
     ``usable_labels`` states. Without any, all texts score 0.5.
     """
     spark = documents.sparkSession
@@ -243,6 +264,6 @@ def fit_toxicity_model(
             .agg(F.sum("weight").alias("weight"))
             .toArrow()
         )
-        reduced = examples.select(places_of("features").alias("features"), "label").toArrow()
-    weights, bias = _descend(reduced, pairs, len(vocabulary), sparsity, fairness)
-    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias)
+        reduced = examples.select(places_of("features"), F.octet_length("text"), "label")
+        reduced = reduced.toDF("features", "bytes", "label").toArrow()
+    return _descend(reduced, pairs, vocabulary, sparsity, fairness)
