@@ -254,13 +254,14 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """For each document row, whether it is ``contaminated``, by which ``item_ids``, and where.
 
     ``spans`` lists the leaks in the order of the text. Both lists are empty for a clean document.
+    Rows that share an id, or that have none, are reported as one document would be.
     """
     span = F.struct("start", "end", "item_id", "passage", "edits")
-    found = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    found = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_list(span))).toDF("leaking", "spans")
     spans = F.coalesce("spans", F.array())
     return (
         documents.select("doc_id")
-        .join(found, "doc_id", "left")
+        .join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
         .select(
             "doc_id",
             F.col("spans").isNotNull().alias("contaminated"),
