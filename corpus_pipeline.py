@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that contain a passage of the benchmark."""
     leaks = find_leaks(docs, queries.read_table(spark, sf_dir, "benchmark"))
-    leaking = leaks.select("doc_id").distinct()
+    leaking = materialize(leaks.select("doc_id").distinct())
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "anti")
 
 
