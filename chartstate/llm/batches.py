@@ -29,10 +29,11 @@ def plain_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts into runs that hold at most ``size`` bytes beside their first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut texts or lists into runs that hold at most ``size`` bytes or items beside their first."""
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(values)]
     return map(slice, cuts, cuts[1:])
 
 

@@ -135,7 +135,7 @@ def _least_frequent_count(table: DataFrame, broadcast_bytes: int) -> int:
     return next(left_out, 0) + 1
 
 
-def _ranks(words: pa.Array, frequent: pa.Table) -> np.ndarray:
+def _ranks(words: pa.Array, frequent: pa.RecordBatch) -> np.ndarray:
     """Each word's place among the frequent ones from 1, or 0 if it is rare."""
     coded = pc.dictionary_encode(words)
     places = pc.index_in(frequent["word"], coded.dictionary).fill_null(-1).to_numpy()
@@ -156,6 +156,21 @@ def _unpack(packed: bytes, codec: pa.Codec) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view(np.int32)
 
 
+def _assemble(packed: pa.Array, rare_ids: pa.Array, known: pa.ListArray) -> pa.ListArray:
+    """Each text's ids: for a word with a rank the ``known`` ones, else its next ``rare_ids``."""
+    codec = pa.Codec("zstd")
+    texts = [_unpack(text, codec) for text in packed.to_pylist()]
+    ranks, rare = np.concatenate(texts), rare_ids.flatten()
+    is_known = ranks > 0
+    common = known.take(ranks[is_known] - 1)
+    lengths = np.empty(len(ranks), np.int64)
+    lengths[is_known], lengths[~is_known] = common.value_lengths(), rare.value_lengths()
+    from_known = np.repeat(is_known, lengths)
+    ids = np.empty(len(from_known), np.int32)
+    ids[from_known], ids[~from_known] = common.flatten(), rare.flatten()
+    return as_lists(ids, offsets_of(lengths)[offsets_of(list(map(len, texts)))])
+
+
 def _rare_words(texts: DataFrame, frequent: Broadcast, glued: np.ndarray) -> DataFrame:
     """The ``position`` of each ``word`` that is not broadcast, with the ``key`` of its text."""
 
@@ -186,7 +201,8 @@ def encode(
     table = materialize(word_table(documents, vocabulary))
     is_frequent = F.col("count") >= _least_frequent_count(table, broadcast_bytes)
     by_count = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-    frequent = spark.sparkContext.broadcast(by_count.drop_columns("count").combine_chunks())
+    columns = {name: by_count[name].combine_chunks() for name in ("word", "ids")}
+    frequent = spark.sparkContext.broadcast(pa.record_batch(columns))
 
     @F.arrow_udf("binary")
     def packed_ranks(texts: pa.Array) -> pa.Array:
@@ -196,13 +212,9 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def assemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        codec, known = pa.Codec("zstd"), frequent.value["ids"]
-        texts = [_unpack(text, codec) for text in packed.to_pylist()]
-        places = np.concatenate(texts) - 1
-        rare = np.flatnonzero(places < 0)
-        places[rare] = len(known) + np.arange(len(rare))
-        ids = pa.concat_arrays([*known.chunks, rare_ids.flatten().cast(known.type)]).take(places)
-        return as_lists(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, texts)))])
+        known = frequent.value["ids"]
+        parts = (_assemble(packed[chunk], rare_ids[chunk], known) for chunk in chunks(packed))
+        return pa.concat_arrays(list(parts))
 
     # Rows with equal keys have equal texts, so repeated ids cannot mix up their words.
     text = plain_text("text")
@@ -230,7 +242,6 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     pieces = pa.concat_arrays([vocabulary.pieces, pa.array([b""])])
     unknown = len(pieces) - 1
 
-    @F.arrow_udf("string")
     def join_pieces(lists: pa.Array) -> pa.Array:
         numbers = lists.flatten().fill_null(unknown).to_numpy()
         found = pieces.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
@@ -238,4 +249,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         joined = pc.binary_join(as_lists(found, bounds), b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    return join_pieces(ids)
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([join_pieces(lists[chunk]) for chunk in chunks(lists)])
+
+    return decoded(ids)

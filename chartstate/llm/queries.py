@@ -99,10 +99,11 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return treated.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), "pseudonyms")
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids = lists.values.to_numpy().astype("<u4")
-    digests = (hashlib.sha256(ids[start:end]) for start, end in pairwise(lists.offsets.to_pylist()))
-    return pa.array([digest.hexdigest() for digest in digests], pa.string())
+def _ids_summary(lists: pa.Array) -> pa.Array:
+    ids = lists.values.to_numpy().astype("<i4", copy=False)
+    digests = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(lists.offsets.to_pylist())]
+    columns = [lists.value_lengths().cast(pa.int64()), pa.array(digests, pa.string())]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256"])
 
 
 def token_round_trip(
@@ -110,11 +111,12 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and return its token count and a digest of both results."""
     vocabulary = load_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    summary = F.arrow_udf(_ids_summary, "n_tokens long, ids_sha256 string")("ids")
+    decoded = F.sha2(bpe.decode("ids", vocabulary), 256)
+    return (
+        bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+        .select("doc_id", summary.alias("summary"), decoded.alias("decoded_sha256"))
+        .select("doc_id", "summary.*", "decoded_sha256")
     )
 
 
