@@ -29,6 +29,9 @@ from chartstate.sources.workspace import materialize
 # In a byte-level vocabulary these bytes stand for themselves; the others take U+0100 onwards.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# The columns that lead a rare word back to its text.
+_KEY = ["number", "checksum"]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -172,7 +175,7 @@ def _assemble(packed: pa.Array, rare_ids: pa.Array, known: pa.ListArray) -> pa.L
 
 
 def _rare_words(texts: DataFrame, frequent: Broadcast, glued: np.ndarray) -> DataFrame:
-    """The ``position`` of each ``word`` that is not broadcast, with the ``key`` of its text."""
+    """The ``position`` of each ``word`` that is not broadcast, with the key of its text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,10 +183,11 @@ def _rare_words(texts: DataFrame, frequent: Broadcast, glued: np.ndarray) -> Dat
             rare = np.flatnonzero(_ranks(words.values, frequent.value) == 0)
             bounds = words.offsets.to_numpy()
             rows = np.searchsorted(bounds, rare, "right") - 1
-            columns = [batch["key"].take(rows), rare - bounds[rows], words.values.take(rare)]
-            yield pa.record_batch(columns, ["key", "position", "word"])
+            columns = [*batch.select(_KEY).take(rows).columns, rare - bounds[rows]]
+            yield pa.record_batch([*columns, words.values.take(rare)], [*_KEY, "position", "word"])
 
-    return texts.select("key", "text").mapInArrow(find, "key binary, position long, word string")
+    schema = "number long, checksum int, position long, word string"
+    return texts.select(*_KEY, "text").mapInArrow(find, schema)
 
 
 def encode(
@@ -216,19 +220,20 @@ def encode(
         parts = (_assemble(packed[chunk], rare_ids[chunk], known) for chunk in chunks(packed))
         return pa.concat_arrays(list(parts))
 
-    # Rows with equal keys have equal texts, so repeated ids cannot mix up their words.
+    # The checksum keeps different texts under one id apart.
     text = plain_text("text")
-    key = F.unhex(F.md5(F.concat_ws(":", F.xxhash64("doc_id"), F.xxhash64(text))))
-    texts = documents.select("doc_id", key.alias("key"), text.alias("text"))
+    number = F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("doc_id", text))
+    texts = documents.select("doc_id", number, F.hash(text), text).toDF("doc_id", *_KEY, "text")
     rare = (
         _rare_words(texts, frequent, glued)
         .join(table.where(~is_frequent), "word")
-        .groupBy("key")
+        .repartition(*_KEY)
+        .groupBy(*_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     return (
-        texts.select("doc_id", "key", packed_ranks("text").alias("ranks"))
-        .join(rare, "key", "left")
+        texts.select("doc_id", *_KEY, packed_ranks("text").alias("ranks"))
+        .join(rare, _KEY, "left")
         .select("doc_id", assemble("ranks", "rare_ids").alias("ids"))
     )
 
