@@ -7,15 +7,20 @@ that cover every spelling.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartstate.functions.reshaping import let
+
 # A sign (group 1), whole digits (group 2) and a fraction, with at least one digit in all.
 _COUNTER = r"\A\s*([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?\s*\z"
 
-# An ISO 8601 date (group 1), optionally with a time (group 2) and a zone (group 3).
+# An ISO 8601 calendar, week or ordinal date, optionally with a time and a zone, basic or extended.
 _ISO_8601 = (
-    r"\A(\d{4}-\d{2}-\d{2})"
-    r"(?:([T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
-    r"(Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?))?)?\z"
+    r"\A(?<year>\d{4})(?<dash>-?)"
+    r"(?:(?<month>\d\d)\k<dash>(?<day>\d\d)|W(?<week>\d\d)\k<dash>(?<weekday>[1-7])|(?<nth>\d{3}))"
+    r"(?:[T ](?<hour>[01]\d|2[0-3])"
+    r"(?:(?<colon>:?)(?<minute>[0-5]\d)(?:\k<colon>(?<second>[0-5]\d)(?:[.,](?<part>\d+))?)?)?"
+    r"(?<zone>Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?))?)?\z"
 )
+_ISO_FIELDS = "year month day week weekday nth hour minute second part zone".split()
 _UTC_SECONDS = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
@@ -26,12 +31,30 @@ def parse_counter(text: Column) -> Column:
     return F.when(plain.cast("string") == text, plain).when(text.rlike(_COUNTER), whole_part)
 
 
+def _utc_time(values: Column) -> Column:
+    """The time that an array of ``_ISO_FIELDS`` names, or null if the calendar has no such day."""
+    texts = {name: values[place] for place, name in enumerate(_ISO_FIELDS)}
+    year, month, day, week, weekday, nth = (texts[name].try_cast("int") for name in _ISO_FIELDS[:6])
+    # The first week of a year is the one that holds its fourth of January.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    by_week = F.date_add(fourth, 7 * (week - 1) + weekday - 1 - F.weekday(fourth))
+    by_number = F.date_add(fourth, nth - 4)
+    date = (
+        F.when(month.isNotNull(), F.concat_ws("-", texts["year"], month, day))
+        .when(F.weekofyear(by_week) == week, by_week.cast("string"))
+        .when(F.year(by_number) == year, by_number.cast("string"))
+    )
+    clock = F.concat_ws(":", *(F.lpad(texts[name], 2, "0") for name in ("hour", "minute", "second")))
+    local = F.concat(date, F.lit("T"), clock, F.lit("."), F.rpad(texts["part"], 6, "0"))
+    zone = F.when(texts["zone"] == "", "Z").otherwise(texts["zone"])
+    return F.convert_timezone(zone, F.lit("Z"), local.try_cast("timestamp_ntz"))
+
+
 def parse_timestamp(text: Column) -> Column:
     """ISO 8601 text as a zoneless UTC time. No zone means UTC and a date alone means midnight."""
-    local = F.regexp_replace(text, _ISO_8601, "$1$2").try_cast("timestamp_ntz")
-    zone = F.coalesce(F.nullif(F.regexp_extract(text, _ISO_8601, 3), F.lit("")), F.lit("Z"))
+    listed = F.regexp_replace(text, _ISO_8601, ";".join(f"${{{name}}}" for name in _ISO_FIELDS))
     return F.when(text.rlike(_UTC_SECONDS), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_ISO_8601), F.convert_timezone(zone, F.lit("Z"), local)
+        text.rlike(_ISO_8601), let(F.split(listed, ";"), _utc_time)
     )
 
 

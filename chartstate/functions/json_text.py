@@ -1,8 +1,15 @@
 """Reading JSON text strictly and writing it without loss."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+from chartstate.functions.reshaping import let
+
+# The type of a field that yields the strings of a JSON array, and null for any other value.
+TEXT_LIST = ArrayType(StringType(), containsNull=False)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -10,6 +17,18 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# Marks that no input can guess: three keys of the wrapper, and the two ends of a shielded value.
+_VALUE, _PLAIN, _SHIELDED, _OPEN, _CLOSE = (secrets.token_hex(8) for _ in range(5))
+_SHIELDS = rf'{_OPEN}{_CLOSE}|"?{_OPEN}(?!{_CLOSE})|{_CLOSE}"?'
+
+# Everything up to the next number outside a string (group 1), and that number (group 2).
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+_BRACKET = r"\[|\\u005[bB]"
+_MAY_NEED_SHIELDS = rf'[:,\[]\s*+(?:-0|-?\d{{1,99}}+[\d.eE]|"(?:{_BRACKET}))'
+
 
 def decode_value(value: Column) -> Column:
     """Message bytes as text. Bytes that are not UTF-8 become U+FFFD."""
@@ -26,28 +45,93 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"\A\s*\z")
 
 
+def _shield(text: Column) -> Column:
+    """Mark what reading as text would blur: how numbers are spelled, and strings like arrays."""
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, rf'$1"{_OPEN}$2\{_CLOSE}"')
+    return F.regexp_replace(quoted, f'"(?={_BRACKET})', f'"{_OPEN}{_CLOSE}')
+
+
+def _as_parsed(schema: DataType) -> DataType:
+    """The schema with plain text in place of each text list, so that no value can fail it."""
+    if schema == TEXT_LIST:
+        return StringType()
+    if isinstance(schema, StructType):
+        return StructType([StructField(f.name, _as_parsed(f.dataType)) for f in schema])
+    return ArrayType(_as_parsed(schema.elementType)) if isinstance(schema, ArrayType) else schema
+
+
+def _finished(value: Column, schema: DataType, shielded: bool) -> Column:
+    """A parsed value without its shields, and with its text lists split."""
+    if not shielded and _as_parsed(schema) == schema:
+        return value
+    if schema == TEXT_LIST:
+        return F.when(value.startswith("["), text_elements(_finished(value, StringType(), shielded)))
+    if isinstance(schema, StructType):
+        fields = (_finished(value[f.name], f.dataType, shielded).alias(f.name) for f in schema)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(schema, ArrayType):
+        return F.transform(value, lambda item: _finished(item, schema.elementType, shielded))
+    if isinstance(schema, MapType):
+        return F.transform_values(value, lambda _, item: _finished(item, schema.valueType, shielded))
+    return F.regexp_replace(value, _SHIELDS, "")
+
+
 def parse_payload(text: Column, schema: DataType) -> Column:
-    """The JSON object in ``text``, or null unless the text is exactly one that fits ``schema``.
+    """The JSON value in ``text``, or null unless the text is exactly one that fits ``schema``.
+
+    The schema's leaves are texts or ``TEXT_LIST``. A number read as text keeps its spelling.
 
     ``from_json`` alone is too forgiving for a loader: it keeps the leading fields of a cut-off
-    message and ignores whatever follows the closing brace. Here the text is parsed as the first
-    element of the array ``[text, null]``, so the parser has to get past its end, and partial
-    results are discarded. That still takes a single pass over the text.
+    message and ignores whatever follows the closing brace. Here the text is parsed between two keys
+    that it cannot guess, and counts only if those come back as neighbours and without an error.
+    That still takes a single parse.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("unparsed", StringType())
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+    entries = MapType(StringType(), _as_parsed(schema))
+    envelope = StructType().add("entries", entries).add("unparsed", StringType())
+
+    def wrap(content: Column, last_key: str) -> Column:
+        return F.concat(F.lit(f'{{"entries":{{"{_VALUE}":'), content, F.lit(f',"{last_key}":null}}}}'))
 
     def sole_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        whole = parsed["unparsed"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(whole, F.get(values, 0))
+        keys = F.when(parsed["unparsed"].isNull(), F.map_keys(parsed["entries"]))
+        value = parsed["entries"][_VALUE]
+        return F.when(keys == F.lit([_VALUE, _PLAIN]), _finished(value, schema, False)).when(
+            keys == F.lit([_VALUE, _SHIELDED]), let(value, lambda v: _finished(v, schema, True))
+        )
+
+    shielded = F.when(text.rlike(_MAY_NEED_SHIELDS), wrap(_shield(text), _SHIELDED))
+    return let(F.from_json(shielded.otherwise(wrap(text, _PLAIN)), envelope, _STRICT_JSON), sole_value)
+
+
+def mark_strings(text: Column) -> Column:
+    """Put a space after every quote. The JSON stays sound, and each string now starts with one.
+
+    Parsed as text, "12" and 12 look the same, but afterwards the first character tells the type.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit('" '), F.lit('"'))
+
+
+def unmark_string(string: Column) -> Column:
+    """The original of a string that was parsed from the result of ``mark_strings``."""
+    return _unmarked(F.substr(string, F.lit(2)))
+
+
+def text_elements(array_text: Column) -> Column:
+    """The strings of a JSON array that ``parse_payload`` has read as text."""
+    elements = F.from_json(mark_strings(array_text), ArrayType(StringType()))
+    return F.transform(F.filter(elements, lambda item: item.startswith(" ")), unmark_string)
+
 
-    # Binding the parse to a lambda's argument evaluates it once, however often it is used.
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), sole_value), 0)
+def json_elements(array_text: Column) -> Column:
+    """The JSON text of each element of an array that ``parse_payload`` has read as text."""
 
+    def as_json(item: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(unmark_string(item))), F.lit("[]"))
+        other = F.coalesce(_unmarked(item), F.lit("null"))
+        return F.when(item.startswith(" "), quoted).otherwise(other)
 
-def text_elements(value: Column) -> Column:
-    """The elements of a variant array that are JSON strings; null if it is not an array."""
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-    return strings.cast("array<string>")
+    return F.transform(parse_payload(mark_strings(array_text), ArrayType(StringType())), as_json)

@@ -1,11 +1,16 @@
-"""Turning columns into rows."""
+"""Shaping expressions: naming a value, and turning columns into rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
 def row_per_name(label: str, values: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator of one row for each name: the name as ``label``, then that name's columns."""
     rows = [

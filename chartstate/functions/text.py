@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartstate.functions.json_text import text_elements
-
 CHANNEL_URL = "https://video.example/channel/"
 
 
@@ -15,8 +13,8 @@ def hashtags(*texts: Column | str) -> Column:
 
 
 def tag_set(tags: Column) -> Column:
-    """The distinct, non-empty text tags in a variant array, lower-cased and trimmed of spaces."""
-    cleaned = F.transform(text_elements(tags), lambda tag: F.lower(F.trim(tag)))
+    """The distinct, non-empty texts of an array, lower-cased and trimmed of spaces."""
+    cleaned = F.transform(tags, lambda tag: F.lower(F.trim(tag)))
     return F.coalesce(F.array_remove(F.array_distinct(cleaned), ""), F.array())
 
 

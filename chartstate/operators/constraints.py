@@ -1,6 +1,7 @@
 """The key and length rules that a row must meet to enter a table."""
 
 import operator
+from collections.abc import Callable
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,24 +10,26 @@ from pyspark.sql import functions as F
 from chartstate.spec import VIDEOS, TableSpec
 
 
-def _overflows(name: str, limit: int) -> Column:
+def _overflows(value: Column | str, limit: int) -> Column:
     """Whether a value exceeds the limit by more than spaces, or null if its bytes already fit.
 
     The number of bytes is known at once, whereas counting characters reads the whole value.
     """
-    return F.when(F.octet_length(name) > limit, F.length(F.rtrim(name)) > limit)
+    return F.when(F.octet_length(value) > limit, F.length(F.rtrim(value)) > limit)
 
 
-def broken_rules(spec: TableSpec = VIDEOS) -> dict[str, Column]:
-    """For each rule's name, whether a row breaks it.
+def broken_rules(
+    spec: TableSpec = VIDEOS, column: Callable[[str], Column] = F.col
+) -> dict[str, Column]:
+    """For each rule's name, whether a row breaks it. ``column`` finds a value by its name.
 
     As in a SQL ``VARCHAR``, lengths count characters, and trailing spaces are no offence.
     """
     lengths = {
-        f"long_{name}": _overflows(name, limit).eqNullSafe(True)
+        f"long_{name}": _overflows(column(name), limit).eqNullSafe(True)
         for name, limit in spec.limits.items()
     }
-    return {f"null_{spec.key}": F.col(spec.key).isNull(), **lengths}
+    return {f"null_{spec.key}": column(spec.key).isNull(), **lengths}
 
 
 @cache

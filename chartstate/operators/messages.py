@@ -30,6 +30,8 @@ def _parser(spec: TableSpec) -> Column:
 @cache
 def _typed_leaf(field: Field) -> Column:
     leaf = F.col(f"payload.{field.path}")
+    if field.separator is not None:
+        return F.array_join(leaf, field.separator)
     return _PARSERS[field.type](leaf) if field.type in _PARSERS else leaf
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from chartstate.functions.json_text import parse_payload
-from chartstate.operators.constraints import check_constraints
+from chartstate.functions.json_text import json_elements, parse_payload
+from chartstate.functions.reshaping import let
+from chartstate.operators.constraints import broken_rules, check_constraints
 from chartstate.operators.messages import flatten_fields
 from chartstate.operators.state import first_by_key
 from chartstate.spec import VIDEO_DETAILS, TableSpec
@@ -26,7 +27,7 @@ PAGE_ORDER = ("fetched_at", "page_id")
 FAILED_OUTCOMES = ("transport_error", "http_error", "bad_body")
 
 _BODY_SCHEMA = StructType().add("items", ArrayType(StringType()))
-_ANY_OBJECT = StructType().add("kind", StringType())
+_ANY_OBJECT = StructType().add("items", StringType())
 
 
 def select_regions(pages: DataFrame, regions: Sequence[str] | None = DEFAULT_REGIONS) -> DataFrame:
@@ -38,12 +39,12 @@ def _item_texts(body: Column, items: Column) -> Column:
     """The JSON text of each item.
 
     Read as strings, objects keep all their fields, but an item that is itself a JSON string
-    loses its quotes. The rare page that may hold one is read again as variants.
+    loses its quotes. The rare page that may hold one is split again, more slowly.
     """
-    all_objects = F.forall(items, lambda item: item.startswith("{")) & ~body.contains('"{')
-    variants = F.from_json(body, "items array<variant>")["items"]
-    respelled = F.transform(variants, lambda item: F.coalesce(F.to_json(item), F.lit("null")))
-    return F.when(all_objects, items).otherwise(F.coalesce(respelled, items))
+    lookalike = body.contains('"{') | body.contains(r'"\u007')
+    all_objects = F.forall(items, lambda item: item.startswith("{")) & ~lookalike
+    exact = json_elements(parse_payload(body, _ANY_OBJECT)["items"])
+    return F.when(all_objects, items).when(items.isNotNull(), exact)
 
 
 @cache
@@ -110,17 +111,10 @@ def _item_payloads(spec: TableSpec) -> Column:
     """
     body, schema = F.when(F.col("status") < 400, F.col("body")), spec.payload_schema
     at_once = parse_payload(body, StructType().add("items", ArrayType(schema)))["items"]
-    texts = _item_texts(body, parse_payload(body, _BODY_SCHEMA)["items"])
+    texts = let(parse_payload(body, _BODY_SCHEMA)["items"], lambda items: _item_texts(body, items))
     return F.coalesce(at_once, F.transform(texts, lambda text: parse_payload(text, schema)))
 
 
-def _checked_items(pages: DataFrame, columns: Sequence[str], limit: int | None) -> DataFrame:
-    spec = VIDEO_DETAILS.narrowed(*columns)
-    payloads = F.posexplode(limit_items(_item_payloads(spec), limit)).alias("_index", "payload")
-    items = pages.select(*PAGE_COLUMNS, payloads).withColumn("position", F.col("_index") + 1)
-    return check_constraints(flatten_fields(items, spec), spec)
-
-
 def valid_items(
     pages: DataFrame, columns: Sequence[str] = (), limit: int | None = None
 ) -> DataFrame:
@@ -129,7 +123,10 @@ def valid_items(
     Repeats are still in. That saves a shuffle for callers that only take minima or distinct
     values, and lets this run on a stream.
     """
-    checked = _checked_items(pages, columns, limit)
+    spec = VIDEO_DETAILS.narrowed(*columns)
+    payloads = F.posexplode(limit_items(_item_payloads(spec), limit)).alias("_index", "payload")
+    items = pages.select(*PAGE_COLUMNS, payloads).withColumn("position", F.col("_index") + 1)
+    checked = check_constraints(flatten_fields(items, spec), spec)
     return checked.where("valid").select(*PAGE_COLUMNS, "position", "id", *columns)
 
 
@@ -151,12 +148,26 @@ def chart_entries(
 def page_lineups(pages: DataFrame) -> DataFrame:
     """One row per good page, whose ``lineup`` maps each entry's id to its position.
 
-    A good page without a valid item gets an empty lineup. A lineup is never larger than the one
-    input row that it comes from.
+    A good page without a valid item gets an empty lineup. A lineup is built inside the page's row,
+    so the only shuffle is the one that drops pages saved twice.
     """
-    items = _checked_items(pages, (), None).select(
-        *PAGE_COLUMNS, "position", F.when(F.col("valid"), F.col("id")).alias("id")
+    spec = VIDEO_DETAILS.narrowed()
+    fields = {field.name: field for field in spec.fields}
+
+    def valid_id(item: Column) -> Column:
+        def leaf(name: str) -> Column:
+            return item[fields[name].parent][name] if fields[name].parent else item[name]
+
+        is_broken = F.greatest(*broken_rules(spec, leaf).values())
+        return F.when(~is_broken, F.substring(item[spec.key], 1, spec.limits[spec.key]))
+
+    # Filters are not pushed through a generator, so the one below does not repeat the parse.
+    ids = F.explode(F.array(F.transform(_item_payloads(spec), valid_id))).alias("ids")
+    entries = F.array_distinct(F.array_compact("ids"))
+    positions = F.transform(entries, lambda entry: F.array_position("ids", entry).cast("int"))
+    return (
+        pages.select(*PAGE_COLUMNS, ids)
+        .where(F.size("ids") > 0)
+        .distinct()
+        .select(*PAGE_COLUMNS, F.map_from_arrays(entries, positions).alias("lineup"))
     )
-    entries = F.collect_list(F.when(F.col("id").isNotNull(), F.struct("id", "position")))
-    lineup = F.map_from_entries(entries).alias("lineup")
-    return distinct_entries(items).groupBy(*PAGE_COLUMNS).agg(lineup)

@@ -1,19 +1,20 @@
-"""How videos move within the charts. Failed and empty polls are passed over."""
+"""How videos move within the charts. Failed and empty polls are passed over.
 
-from pyspark.sql import Column, DataFrame, Window
+A chart gains one page every half hour however large the data is, so a window over one is bounded by
+the calendar.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartstate.operators.graphs import fixed_point
 from chartstate.operators.pages import PAGE_ORDER, chart_entries, page_lineups
-from chartstate.operators.sequences import Running, Timeline, with_neighbours, with_running
 from chartstate.operators.skew import repeated_lookup_join
 from chartstate.sources.workspace import materialize, scratch_folder
 
 
-def _consecutive_lineups(pages: DataFrame) -> DataFrame:
-    """Each good page's lineup, with that of the chart's ``previous`` and ``next`` good page."""
-    timeline = Timeline.by_time(["chart_id"], PAGE_ORDER)
-    return with_neighbours(page_lineups(pages), timeline, ["lineup"])
+def _chart_order() -> WindowSpec:
+    return Window.partitionBy("chart_id").orderBy(*PAGE_ORDER)
 
 
 def rank_moves(pages: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def rank_moves(pages: DataFrame) -> DataFrame:
     def both(video: Column, now: Column, before: Column) -> Column:
         return F.struct(now.alias("position"), before.alias("previous_position"))
 
-    positions = F.map_zip_with("lineup", "previous.lineup", both)
+    positions = F.map_zip_with("lineup", "previous", both)
     now, before = F.col("position"), F.col("previous_position")
     move = (
         F.when(before.isNull(), "entered")
@@ -32,7 +33,8 @@ def rank_moves(pages: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return (
-        _consecutive_lineups(pages)
+        page_lineups(pages)
+        .withColumn("previous", F.lag("lineup").over(_chart_order()))
         .select("page_id", "chart_id", "fetched_at", F.explode(positions).alias("id", "places"))
         .select("page_id", "id", "chart_id", "fetched_at", "places.*")
         .withColumn("move", move)
@@ -40,23 +42,19 @@ def rank_moves(pages: DataFrame) -> DataFrame:
 
 
 def stays(pages: DataFrame) -> DataFrame:
-    """Each unbroken run of pages that a video spent on a chart, numbered per chart and video."""
-    entries = (
-        _consecutive_lineups(pages)
-        .select("*", F.explode("lineup").alias("id", "position"))
-        .select(
-            "chart_id",
-            "id",
-            *PAGE_ORDER,
-            "position",
-            F.try_element_at("previous.lineup", "id").isNull().alias("entered"),
-            F.col("next").isNull().alias("on_last_page"),
-        )
-    )
-    timeline = Timeline.by_time(["chart_id", "id"], PAGE_ORDER)
+    """Each unbroken run of pages that a video spent on a chart, numbered per chart and video.
+
+    All steps after the pages are numbered stay within the chart, so they need no further shuffle.
+    """
+    number, of_video = F.col("number"), Window.partitionBy("chart_id", "id").orderBy("number")
     return (
-        with_running(entries, timeline, {"stay": Running.sum(F.col("entered").cast("int"))})
-        .groupBy("chart_id", "id", F.col("stay").cast("int"))
+        page_lineups(pages)
+        .withColumn("number", F.row_number().over(_chart_order()))
+        .withColumn("on_last_page", F.lead("page_id").over(_chart_order()).isNull())
+        .select("*", F.explode("lineup").alias("id", "position"))
+        .withColumn("entered", ~F.lag(number).over(of_video).eqNullSafe(number - 1))
+        .withColumn("stay", F.count_if("entered").over(of_video).cast("int"))
+        .groupBy("chart_id", "id", "stay")
         .agg(
             F.min("fetched_at").alias("entered_at"),
             F.max("fetched_at").alias("last_seen_at"),

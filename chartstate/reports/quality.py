@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from chartstate.functions.clock import utc_day
-from chartstate.functions.json_text import parse_payload
+from chartstate.functions.json_text import mark_strings, parse_payload, unmark_string
 from chartstate.functions.reshaping import row_per_name
 from chartstate.operators.constraints import broken_rules
 from chartstate.operators.messages import check_messages, valid_messages
@@ -42,7 +42,7 @@ def _paths(shape: Column, prefix: str) -> Column:
     """Each field of a shape, as its ``path`` and the ``opening`` character of its value."""
 
     def field(name: Column, opening: Column) -> Column:
-        path = F.concat(F.lit(prefix), F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"')))
+        path = F.concat(F.lit(prefix), unmark_string(name))
         return F.struct(path.alias("path"), opening.alias("opening"))
 
     return F.coalesce(F.zip_with(shape["names"], shape["openings"], field), F.array())
@@ -54,9 +54,7 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     It looks at top-level fields and at those directly inside the declared objects. Messages come
     in few shapes, so those are counted first and only then taken apart into their fields.
     """
-    # Parsed as text, "12" and 12 look the same. A space after every quote is harmless to the JSON,
-    # and makes each string start with one, after which a value's first character tells its type.
-    marked = F.replace(F.col("value").cast("string"), F.lit('"'), F.lit('" '))
+    marked = mark_strings(F.col("value").cast("string"))
     any_object = MapType(StringType(), StringType())
     declared = VIDEOS.fields + VIDEOS.unstored
     parents = sorted({field.parent for field in declared if field.parent})

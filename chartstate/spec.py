@@ -11,9 +11,10 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    VariantType,
 )
 
+from chartstate.functions.json_text import TEXT_LIST
+
 
 @dataclass(frozen=True)
 class Field:
@@ -24,12 +25,14 @@ class Field:
         type: The type that it is stored with.
         max_length: The most characters that it may hold, if there is a limit.
         overwritten: Whether an upsert replaces it. Other columns keep their first value.
+        separator: If given, the field is an array, whose texts are stored joined with this.
     """
 
     path: str
     type: DataType = StringType()
     max_length: int | None = None
     overwritten: bool = False
+    separator: str | None = None
 
     @property
     def parent(self) -> str:
@@ -90,7 +93,8 @@ class TableSpec:
             if field.parent and field.parent not in schema.names:
                 schema.add(field.parent, StructType())
             holder = schema[field.parent].dataType if field.parent else schema
-            holder.add(field.name, field.type if field.type == VariantType() else StringType())
+            is_list = field.type == TEXT_LIST or field.separator is not None
+            holder.add(field.name, TEXT_LIST if is_list else StringType())
         return schema
 
     def narrowed(self, *columns: str) -> TableSpec:
@@ -102,6 +106,12 @@ class TableSpec:
         needed = {self.key, *self.limits, *columns}
         return replace(self, fields=tuple(field for field in self.fields if field.name in needed))
 
+    def widened(self, *fields: Field) -> TableSpec:
+        """This spec with further columns at its end."""
+        paths = {field.path for field in fields}
+        unstored = tuple(field for field in self.unstored if field.path not in paths)
+        return replace(self, fields=self.fields + fields, unstored=unstored)
+
 
 VIDEOS = TableSpec(
     key="id",
@@ -122,10 +132,7 @@ VIDEOS = TableSpec(
 )
 
 # The video columns plus two fields that the table drops but reports can use.
-VIDEO_DETAILS = replace(
-    VIDEOS,
-    fields=(*VIDEOS.fields, Field("snippet.categoryId"), Field("snippet.tags", VariantType())),
-)
+VIDEO_DETAILS = VIDEOS.widened(Field("snippet.categoryId"), Field("snippet.tags", TEXT_LIST))
 
 # What "first" and "last" mean for log messages and for exported records.
 LOG_ORDER = ("timestamp", "partition", "offset")

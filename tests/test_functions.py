@@ -18,7 +18,7 @@ from chartstate.functions.conversions import (
     parse_counter,
     parse_timestamp,
 )
-from chartstate.functions.json_text import parse_payload
+from chartstate.functions.json_text import TEXT_LIST, parse_payload
 
 COUNTERS = {
     "12": 12,
@@ -45,6 +45,13 @@ TIMES = {
     "2025-03-30T03:30:00.000123Z": datetime(2025, 3, 30, 3, 30, 0, 123),
     "2025-03-30": datetime(2025, 3, 30),
     "1500-01-01T00:00:00Z": datetime(1500, 1, 1),
+    "20250330T033000Z": datetime(2025, 3, 30, 3, 30),
+    "20250330T0330+01": datetime(2025, 3, 30, 2, 30),
+    "2025-03-30T03:30:00,5Z": datetime(2025, 3, 30, 3, 30, 0, 500_000),
+    "2025-03-30 03": datetime(2025, 3, 30, 3),
+    "2025-W01-1": datetime(2024, 12, 30),
+    "2024-366T12:00Z": datetime(2024, 12, 31, 12),
+    **dict.fromkeys(["2025-W53-1", "2025-366", "2025-000", "2025-0330", "2025-03-30T03:3000"]),
     **dict.fromkeys(["2025-02-30T00:00:00Z", "2025-03-30T25:00:00Z", "2025-03-30T01:00:00+25:00"]),
     **dict.fromkeys(["2025", "2025-03", "30/03/2025", "12:00:00", "now", "", None]),
 }
@@ -99,6 +106,8 @@ def test_a_message_cut_off_anywhere_has_no_payload(spark):
     whole = json.dumps({"id": "a", "more": [{"b": None}, "]}"], "last": 1})
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole + tail for tail in ("}", "]", ",", ",null", " x", whole)]
+    texts += [whole + tail for tail in (",null]} junk", '],"values":[{"id":"b"}', ',"x":{}', "}}")]
+    texts += ['{"id":"a",1.5:2}', '{"id":"a","n":01.5}', '{"id":"a","n":1.5.2}', '{"id":1.e5}']
     schema = StructType().add("id", StringType())
 
     ids = evaluate(spark, lambda value: parse_payload(value, schema)["id"], texts)
@@ -113,7 +122,7 @@ def test_hashtags_are_runs_of_letters_digits_and_underscores(spark):
 
 def test_tags_are_the_cleaned_texts_of_an_array(spark):
     found = {'[" A ", "a", "", 7, null, ["c"], "é"]': ["a", "é"], '"a"': [], None: []}
-    assert evaluate(spark, lambda tags: text.tag_set(F.parse_json(tags)), found) == found
+    assert evaluate(spark, lambda t: text.tag_set(parse_payload(t, TEXT_LIST)), found) == found
 
 
 def test_links_are_found_even_when_run_together(spark):

@@ -1,10 +1,13 @@
 """Parsing and checking messages and pages. The corrupted values are made up for the tests."""
 
 import json
+from decimal import Decimal
+from functools import partial
 
+import pytest
 from pyspark.sql.types import LongType
 
-from chartstate.operators.messages import check_messages, parse_messages
+from chartstate.operators.messages import check_messages, parse_messages, valid_messages
 from chartstate.operators.pages import chart_entries, classify_pages, explode_items
 from chartstate.plans.refresh import refresh_full
 from chartstate.sources.upserts import KeyedTable
@@ -58,6 +61,52 @@ def test_other_json_values_and_bad_bytes_read_as_text(spark):
     assert rows_of(parsed, "id", "etag", "title") == [("7", "[1,true]", "a�b�")]
 
 
+@pytest.fixture(params=["messages", "pages", "pages with a stray item"])
+def read_back(request, spark):
+    """A function that sends JSON texts through a log or a page and returns some parsed columns."""
+
+    def read(texts, *columns):
+        if request.param == "messages":
+            rows = valid_messages(log_of(spark, *(text.encode() for text in texts)), columns)
+        else:
+            items = texts if request.param == "pages" else [*texts, '"stray"']
+            body = f'{{"items": [{", ".join(items)}]}}'
+            rows = chart_entries(frame(spark, "chart_pages", [page(1, body)]), columns)
+        return rows_of(rows, "id", *columns)
+
+    return read
+
+
+def test_numbers_count_as_they_are_spelled(read_back):
+    numbers = ["12345678.9", "25000000.0", "1e3", "1.50", "-0", "[1.50,-2E+400]"]
+    texts = [f'{{"id": {n}, "statistics": {{"viewCount": {n} }}, "etag": ": 1.0,"}}' for n in numbers]
+    views = [12_345_678, 25_000_000, None, 1, 0, None]
+    wanted = sorted((number, count, ": 1.0,") for number, count in zip(numbers, views))
+    assert read_back(texts, "viewCount", "etag") == wanted
+
+
+def test_odd_tags_cost_neither_the_message_nor_its_text_tags(read_back):
+    tags = {
+        '[{"k":1,"k":2},"x"]': ["x"],
+        '[1.5, "1.5", " \\" y", "[z]", true, null, ["w"]]': ["1.5", ' " y', "[z]"],
+        '"[\\"x\\"]"': None,
+        '{"k":1,"k":2}': None,
+        "[]": [],
+    }
+    texts = [f'{{"id":"{n}","snippet":{{"title":"[t]","tags":{t}}}}}' for n, t in enumerate(tags)]
+    wanted = [(str(number), "[t]", found) for number, found in enumerate(tags.values())]
+    assert read_back(texts, "title", "tags") == wanted
+
+
+@pytest.mark.parametrize("title", ["plain", '{curly \\" too}'])
+def test_published_items_keep_every_digit(spark, title):
+    item = f'{{"title": "{title}", "n": [0.12345678901234567890123, 1e400, {10**41 + 1}]}}'
+    pages = frame(spark, "chart_pages", [page(1, f'{{"items": [{item}]}}')])
+    [(published,)] = rows_of(explode_items(classify_pages(pages)), "value")
+    exactly = partial(json.loads, parse_float=Decimal)
+    assert exactly(published) == exactly(item)
+
+
 def test_a_poll_has_the_first_outcome_that_fits(spark):
     outcomes = [
         (None, [video("a")], "transport_error"),
@@ -66,6 +115,7 @@ def test_a_poll_has_the_first_outcome_that_fits(spark):
         (200, "<html>", "bad_body"),
         (200, '{"items": [{"id": "a"}', "bad_body"),
         (200, "[]", "bad_body"),
+        (200, '{"items":[{"id":"a"}]},null]}<html>', "bad_body"),
         (200, "{}", "empty"),
         (200, '{"items": "none"}', "empty"),
         (200, [], "empty"),
