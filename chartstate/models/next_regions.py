@@ -67,11 +67,9 @@ def _proposals(journeys: DataFrame, size: int) -> DataFrame:
     def best(score: Column) -> Column:
         return F.slice(F.sort_array(F.collect_list(F.struct(-score, "region"))), 1, size)["region"]
 
+    origins = journeys.select("known").distinct().withColumn("origin", F.explode("known"))
     return (
-        journeys.select("known")
-        .distinct()
-        .withColumn("origin", F.explode("known"))
-        .join(_affinities(journeys), "origin")
+        lookup_join(origins, _affinities(journeys), ["origin"])
         .where(~F.array_contains("known", F.col("region")))
         .groupBy("known", "region", "share")
         .agg(F.avg(F.col("affinity").cast("decimal(13, 12)")).alias("affinity"))

@@ -7,6 +7,8 @@ from chartstate.functions.clock import HALF_HOUR, shifted, slot_start, time_slot
 from chartstate.operators.messages import valid_messages
 from chartstate.operators.pages import PAGE_COLUMNS, PAGE_LIMIT, chart_entries, classify_pages
 from chartstate.operators.sequences import Running, Timeline, with_running
+from chartstate.operators.skew import lookup_join
+from chartstate.sources.workspace import materialize
 
 OFFSETS_PER_BLOCK = 2**16
 
@@ -137,13 +139,13 @@ def undelivered_items(pages: DataFrame, messages: DataFrame, limit: int = PAGE_L
             F.min(F.when(F.col("slot") < slot, F.col("timestamp"))).alias("first_after_slot"),
         )
     )
-    expected = chart_entries(pages, ["etag"], limit).withColumns(
+    expected = materialize(chart_entries(pages, ["etag"], limit)).withColumns(
         {"version": F.struct("id", "etag"), "slot": time_slot("fetched_at")}
     )
     same_slot = F.col("last_in_slot") >= F.col("fetched_at")
     next_slot = F.col("first_after_slot") <= shifted("fetched_at", HALF_HOUR)
     return (
-        expected.join(sent, ["version", "slot"], "left")
+        lookup_join(expected, sent, ["version", "slot"], "left")
         .where(~F.coalesce(same_slot | next_slot, F.lit(False)))
         .select("page_id", "position", "region", "fetched_at", "id", "etag")
     )
