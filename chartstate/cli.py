@@ -18,12 +18,12 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartstate.catalog import QUERIES
-from chartstate.operators.offsets import within_times
 from chartstate.operators.pages import DEFAULT_REGIONS, PAGE_LIMIT
 from chartstate.plans import log_upkeep
 from chartstate.plans.ingest import ingest_pages
+from chartstate.plans.migration import add_columns
 from chartstate.plans.records import load_records, rebuilt_state
-from chartstate.plans.refresh import refresh_from_log, refresh_full, refresh_strict
+from chartstate.plans.refresh import refresh_from_log, refresh_range, refresh_strict
 from chartstate.plans.workflow import RETRY_DELAY, ingest_and_refresh
 from chartstate.reports.reconciliation import table_differences
 from chartstate.sources.datasets import RECORD_SCHEMA
@@ -70,7 +70,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--until": {"type": _instant, "help": "ISO 8601 time to replay up to"},
     "--records": {"help": "Parquet files of exported records"},
     "--source": {"help": "Parquet files with the video columns and one row per id"},
-    "--data": {"help": "dataset folder with the five standard inputs"},
+    "--data": {"help": "dataset folder with the standard inputs"},
     "--output": {"help": "path to write to"},
 }
 
@@ -124,9 +124,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def _refresh_range(spark: SparkSession, args: Namespace) -> Outcome:
-    """Replay the stretch of the log between two points in time into the video table."""
-    messages = within_times(open_log(spark, args.log).read(), args.start, args.until)
-    return asdict(refresh_full(messages, _target(spark, args), _table(spark, args.quarantine)))
+    """Bring up to date the videos that have messages between two points in time."""
+    table, quarantine = _target(spark, args), _table(spark, args.quarantine)
+    return asdict(refresh_range(open_log(spark, args.log), args.start, args.until, table, quarantine))
 
 
 def _refresh_strict(spark: SparkSession, args: Namespace) -> Outcome:
@@ -135,13 +135,16 @@ def _refresh_strict(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def _refresh_stream(spark: SparkSession, args: Namespace) -> Outcome:
-    """Fold the log's new messages into a Parquet video table, which late ones never set back."""
-    table, checkpoint = _target(spark, args), Location(spark, args.checkpoint)
-    if not isinstance(table, KeyedTable):
-        raise ValueError("Use 'refresh --offsets' to keep a database table current")
-    messages = open_log(spark, args.log).stream()
-    refresh_incremental(messages, table, _table(spark, args.quarantine), checkpoint)
-    return {"version": table.version}
+    """Fold the log's new messages into the video table, which late ones never set back."""
+    messages, checkpoint = open_log(spark, args.log).stream(), Location(spark, args.checkpoint)
+    table, quarantine = _target(spark, args), _table(spark, args.quarantine)
+    return {"batches": refresh_incremental(messages, table, quarantine, checkpoint)}
+
+
+def _widen(spark: SparkSession, args: Namespace) -> Outcome:
+    """Add the favourite count, category and tags to a Parquet video table, filled from the log."""
+    table, quarantine = KeyedTable(Location(spark, args.table)), _table(spark, args.quarantine)
+    return {"added": add_columns(open_log(spark, args.log).read(), table, quarantine)}
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> Outcome:
@@ -264,6 +267,7 @@ def build_parser() -> ArgumentParser:
         "--pages --log --table --quarantine --checkpoint",
         "--format --regions --limit --retry-delay --offsets",
     )
+    add("widen", _widen, "--log --table --quarantine")
     add("import-table", _import_table, "--source --table")
     add("load-records", _load_records, "--records --table")
     add("rebuild", _rebuild, "--records --log --output")

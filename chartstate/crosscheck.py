@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what the queries return, for testing them on a second engine.
 
 Each package keeps its statements in its ``sql`` folder, one file per query. They are written to be
-obviously right, not fast. They expect the five inputs as views, and return times as zoneless UTC.
+obviously right, not fast. They expect the inputs as views, and return times as zoneless UTC.
 """
 
 from importlib.resources import files

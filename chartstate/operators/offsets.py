@@ -4,15 +4,15 @@ Like any log consumer, these functions hold a number or two per partition in mem
 bounded by the topic's layout, not by its messages.
 
 A filter with one condition per partition would be slow to plan and to run on a wide topic. So each
-message looks up its own partition's bounds, and the scan gets only a few coarse conditions, one per
-*band* of neighbouring partitions, with which Parquet can still skip whole row groups.
+message is joined to its own partition's bounds, and the scan gets only a few coarse conditions, one
+per *band* of neighbouring partitions, with which Parquet can still skip whole row groups.
 """
 
-import json
 import math
 from collections.abc import Collection, Mapping
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +22,20 @@ Positions = Mapping[int, int]
 Ranges = Mapping[int, tuple[int, int]]
 
 PUSHED_BANDS = 8
-_HIGHEST_OFFSET = 2**63 - 1
+_LOWEST_OFFSET, _HIGHEST_OFFSET = -(2**63), 2**63 - 1
 
 
-def _own_offset(offsets: Positions) -> Column:
-    """The offset given for a message's partition, or null if there is none."""
-    lookup = F.from_json(F.lit(json.dumps(offsets)), "map<string, long>").cast("map<int, long>")
-    return F.try_element_at(lookup, F.col("partition"))
+def _against_ranges(messages: DataFrame, ranges: Ranges, how: str) -> DataFrame:
+    """The messages inside (``semi``) or outside (``anti``) their partition's range."""
+    columns = {
+        "_partition": list(ranges),
+        "_first": [first for first, _ in ranges.values()],
+        "_last": [last for _, last in ranges.values()],
+    }
+    table = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+    bounds = F.broadcast(messages.sparkSession.createDataFrame(table).coalesce(1))
+    inside = F.col("offset").between(F.col("_first"), F.col("_last"))
+    return messages.join(bounds, (F.col("partition") == F.col("_partition")) & inside, how)
 
 
 def _bands(partitions: Collection[int]) -> list[list[int]]:
@@ -50,8 +57,7 @@ def within_ranges(messages: DataFrame, ranges: Ranges) -> DataFrame:
         (band[0], band[-1], min(map(firsts.get, band)), max(map(lasts.get, band)))
         for band in _bands(ranges)
     ]
-    inside = F.col("offset").between(_own_offset(firsts), _own_offset(lasts))
-    return messages.where(_in_any(covering) & inside)
+    return _against_ranges(messages.where(_in_any(covering)), ranges, "semi")
 
 
 def _beyond(messages: DataFrame, positions: Positions) -> DataFrame:
@@ -61,8 +67,8 @@ def _beyond(messages: DataFrame, positions: Positions) -> DataFrame:
         for band in _bands(positions)
         if len(band) == band[-1] - band[0] + 1
     ]
-    unread = F.coalesce(F.col("offset") > _own_offset(positions), F.lit(True))
-    return messages.where(~_in_any(surely_read) & unread)
+    read = {partition: (_LOWEST_OFFSET, last) for partition, last in positions.items()}
+    return _against_ranges(messages.where(~_in_any(surely_read)), read, "anti")
 
 
 def _ranges(messages: DataFrame, first: Column, last: Column) -> Ranges:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from chartstate.spec import VIDEOS, TableSpec
 
+# The columns in which a state says where its first and its last observation stand.
+ORDER_COLUMNS = ("first_order", "last_order")
+
 
 def align_columns(rows: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     """The spec's columns, found by name, in the table's order and types."""
@@ -80,25 +83,58 @@ def current_state(states: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     return expand_struct(folded, "_first", "_last").select(*states.columns)
 
 
+def _paired(target: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key of either side with its rows as the structs ``_old`` and ``_new``, or null."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(spec.key, F.struct(*rows.drop(spec.key).columns).alias(name))
+
+    return packed(target, "_old").join(packed(source, "_new"), spec.key, "full_outer")
+
+
 def merge_by_key(target: DataFrame, source: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     """Upsert ``source`` into ``target``. Both must have one row per key.
 
     A new key is inserted whole. A known key gets its overwritten columns replaced, even by null
-    or a lower number, and keeps the others, even if they are null. Nothing is deleted. The extra
-    column ``action`` says whether a row was ``inserted``, ``updated`` or left ``untouched``.
+    or a lower number, and keeps the others, even if they are null. Nothing is deleted. Columns of
+    the target that the spec does not name are kept too, and are null for a new key.
     """
+    old, new = F.col("_old"), F.col("_new")
+    values = {name: old[name] for name in target.columns if name != spec.key}
+    values |= {name: F.when(old.isNull(), new[name]).otherwise(old[name]) for name in spec.kept}
+    values |= {n: F.when(new.isNull(), old[n]).otherwise(new[n]) for n in spec.overwritten}
+    paired = _paired(target, align_columns(source, spec), spec)
+    return paired.withColumns(values).select(*target.columns)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = F.struct(*spec.kept, *spec.overwritten)
-        return align_columns(rows, spec).select(spec.key, values.alias(name))
 
+def merge_in_order(target: DataFrame, states: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
+    """Upsert one state per key as ``current_state`` would fold it, so that no row moves backwards.
+
+    The target gains ``first_order`` and ``last_order``. A row for which they are null was written
+    in another way, and counts as older than any state.
+    """
+    first, last = ORDER_COLUMNS
+    missing = [name for name in ORDER_COLUMNS if name not in target.columns]
+    target = target.withColumns({n: F.lit(None).cast(states.schema[n].dataType) for n in missing})
     old, new = F.col("_old"), F.col("_new")
-    kept = {name: F.coalesce(old, new)[name] for name in spec.kept}
-    overwritten = {name: F.coalesce(new, old)[name] for name in spec.overwritten}
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").otherwise("updated")
-    return (
-        packed(target, "_old")
-        .join(packed(source, "_new"), spec.key, "full_outer")
-        .withColumns(kept | overwritten)
-        .select(*spec.columns, action.alias("action"))
-    )
+    is_earlier = old.isNull() | (new[first] < old[first])
+    is_later = new.isNotNull() & (old[last].isNull() | (new[last] > old[last]))
+
+    values = {name: old[name] for name in target.columns if name != spec.key}
+    for wins, names in ((is_earlier, [*spec.kept, first]), (is_later, [*spec.overwritten, last])):
+        values |= {name: F.when(wins, new[name]).otherwise(old[name]) for name in names}
+    return _paired(target, states, spec).withColumns(values).select(*target.columns)
+
+
+def with_actions(
+    after: DataFrame, before: DataFrame, source: DataFrame, spec: TableSpec = VIDEOS
+) -> DataFrame:
+    """Add to a table the ``action`` that upserting ``source`` took on each row.
+
+    It is ``inserted``, ``updated`` (even if nothing differs) or ``untouched``. Only keys are read
+    from the source and from the table as it was ``before``.
+    """
+    known = before.select(spec.key, F.lit("updated").alias("action"))
+    actions = source.select(spec.key).distinct().join(known, spec.key, "left")
+    marked = after.join(actions.fillna({"action": "inserted"}), spec.key, "left")
+    return marked.fillna({"action": "untouched"})

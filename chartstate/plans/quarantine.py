@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from chartstate.operators.messages import accepted, refused, triage_messages
+from chartstate.sources.files import Location
 from chartstate.sources.table import Table
-from chartstate.sources.workspace import materialize, scratch_folder
 from chartstate.spec import VIDEOS, TableSpec
 
 logger = logging.getLogger(__name__)
@@ -27,15 +28,29 @@ def set_aside(triaged: DataFrame, quarantine: Table) -> int:
     return quarantine.append(unknown.select(*messages.columns))
 
 
-def split_log(
-    messages: DataFrame, records: Table, quarantine: Table, spec: TableSpec = VIDEOS
-) -> SplitReport:
-    """Replace two tables so that every message is in exactly one, parsing the log only once."""
-    with scratch_folder(messages.sparkSession) as scratch:
-        triaged = materialize(triage_messages(messages, spec), scratch)
-        report = SplitReport(
-            accepted=records.replace(accepted(triaged)),
-            refused=quarantine.replace(refused(triaged)),
-        )
-    logger.info("%s", report)
-    return report
+class SplitLog:
+    """A log as typed records and a quarantine, with every message in exactly one of them.
+
+    They are the two partitions of one table, so a single parse and write publishes both at once.
+    """
+
+    def __init__(self, location: Location, spec: TableSpec = VIDEOS) -> None:
+        self._table = Table(location, partition_by=["valid"])
+        self._spec = spec
+
+    def replace(self, messages: DataFrame) -> SplitReport:
+        """Split these messages, in place of any earlier ones."""
+        tally, valid = Observation(), F.col("valid")
+        counts = F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("refused")
+        self._table.replace(triage_messages(messages, self._spec).observe(tally, *counts))
+        report = SplitReport(**tally.get)
+        logger.info("%s", report)
+        return report
+
+    def records(self) -> DataFrame:
+        """The valid messages, typed."""
+        return accepted(self._table.read())
+
+    def quarantine(self) -> DataFrame:
+        """The invalid messages, with their raw bytes and violations."""
+        return refused(self._table.read())

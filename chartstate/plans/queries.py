@@ -8,18 +8,22 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartstate.functions.clock import slot_start, time_slot
 from chartstate.functions.json_text import decode_value
-from chartstate.operators.messages import check_messages, parse_messages
-from chartstate.operators.offsets import within_times
+from chartstate.operators.constraints import valid_rows
+from chartstate.operators.messages import check_messages, parse_messages, valid_messages
 from chartstate.operators.pages import chart_entries
+from chartstate.operators.state import with_actions
 from chartstate.plans.ingest import ingest_pages
 from chartstate.plans.log_upkeep import LogArchive, compact_log, republish
-from chartstate.plans.quarantine import split_log
-from chartstate.plans.records import latest_records, merge_records, rebuilt_state
+from chartstate.plans.migration import add_columns
+from chartstate.plans.quarantine import SplitLog
+from chartstate.plans.records import latest_records, load_records, rebuilt_state
 from chartstate.plans.refresh import (
     ConstraintViolation,
     refresh_from_offsets,
     refresh_full,
+    refresh_range,
     refresh_strict,
 )
 from chartstate.plans.rehearsal import (
@@ -31,16 +35,19 @@ from chartstate.plans.rehearsal import (
 )
 from chartstate.plans.workflow import ingest_and_refresh
 from chartstate.sources import datasets
-from chartstate.sources.files import Ledger
-from chartstate.sources.log import FileLog
+from chartstate.sources.database import Database
+from chartstate.sources.files import Ledger, Location
+from chartstate.sources.log import FileLog, open_log
 from chartstate.sources.table import Table
-from chartstate.sources.upserts import KeyedTable
+from chartstate.sources.upserts import KeyedTable, Target
 from chartstate.sources.workspace import new_folder
 from chartstate.spec import LOG_ORDER, VIDEOS
 
 # The stretch of the log that a targeted replay takes unless it is given another.
 REPLAY_START = datetime(2025, 4, 1, 22, tzinfo=timezone.utc)
 REPLAY_UNTIL = datetime(2025, 4, 4, tzinfo=timezone.utc)
+# When the first of the workflow's two runs starts unless it is given another time.
+FIRST_RUN_AT = datetime(2025, 4, 2, tzinfo=timezone.utc)
 
 
 def readable_messages(log: FileLog) -> DataFrame:
@@ -118,28 +125,72 @@ def first_load_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _run_workflow_twice(
+    folder: Location, data_dir: str, table: Target, first_run_at: datetime
+) -> DataFrame:
+    log, quarantine = FileLog(folder / "log"), Table(folder / "quarantine")
+    for pending in growing_pages(folder.spark, data_dir, F.col("fetched_at") < first_run_at):
+        ingest_and_refresh(pending, log, table, quarantine, folder / "checkpoint", retry_delay=0)
+    return table.read()
+
+
 def scheduled_ingest_and_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    first_run_at: datetime = datetime(2025, 4, 2, tzinfo=timezone.utc),
+    spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
     """Run the workflow at ``first_run_at`` and after the last page; one row per video."""
     folder = new_folder(spark, "workflow")
-    table, quarantine = table_from_store(folder, data_dir), Table(folder / "quarantine")
-    log = FileLog(folder / "log")
-    for pending in growing_pages(spark, data_dir, F.col("fetched_at") < first_run_at):
-        ingest_and_refresh(pending, log, table, quarantine, folder / "checkpoint", retry_delay=0)
-    return table.read()
+    return _run_workflow_twice(folder, data_dir, table_from_store(folder, data_dir), first_run_at)
+
 
+def scheduled_run_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    first_run_at: datetime = FIRST_RUN_AT,
+) -> DataFrame:
+    """Run the workflow twice, from pages through the log into a SQL table; one row per video."""
+    folder = new_folder(spark, "database-workflow")
+    target = database_from_store(folder, data_dir, database)
+    return _run_workflow_twice(folder, data_dir, target, first_run_at)
 
-def upsert_videos_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def upsert_videos_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Upsert the log's current rows into a SQL table of the stored videos; one row per video."""
     folder = new_folder(spark, "database-load")
-    target = database_from_store(folder, data_dir)
+    target = database_from_store(folder, data_dir, database)
     refresh_full(datasets.video_log(spark, data_dir), target, Table(folder / "quarantine"))
     return target.read()
 
 
+def refresh_small_change(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """Catch a large table up with the log, then upsert its newest half hour, and say what that did.
+
+    The starting table is written by at least ``files`` tasks.
+    """
+    folder = new_folder(spark, "small-change")
+    table, quarantine = KeyedTable(folder / "videos"), Table(folder / "quarantine")
+    tasks = max(files, spark.sparkContext.defaultParallelism)
+    table.replace(datasets.video_store_large(spark, data_dir).repartition(tasks, "id"))
+
+    log = datasets.video_log(spark, data_dir)
+    newest = log.agg(F.max(time_slot("timestamp"))).first()[0] or 0
+    is_recent = F.col("timestamp") >= slot_start(F.lit(newest).cast("long"))
+    refresh_full(log.where(~is_recent), table, quarantine)
+    before = table.read()
+    refresh_full(log.where(is_recent), table, quarantine)
+    return with_actions(table.read(), before, valid_messages(log.where(is_recent)))
+
+
+def backfill_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the favourite count, category and tags to the stored videos, filled from the log."""
+    folder = new_folder(spark, "migration")
+    table = table_from_store(folder, data_dir)
+    add_columns(datasets.video_log(spark, data_dir), table, Table(folder / "quarantine"))
+    return table.read()
+
+
 def refresh_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh halfway through the log, at its end and once more, each time from what is new."""
     folder = new_folder(spark, "offset-refresh")
@@ -158,10 +209,9 @@ def parse_video_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log into typed records and a quarantine; one row per refused message."""
-    folder = new_folder(spark, "split-log")
-    quarantine = Table(folder / "quarantine")
-    split_log(datasets.video_log(spark, data_dir), Table(folder / "records"), quarantine)
-    refused = _value_bytes(quarantine.read())
+    split = SplitLog(new_folder(spark, "split-log"))
+    split.replace(datasets.video_log(spark, data_dir))
+    refused = _value_bytes(split.quarantine())
     return refused.select("partition", "offset", "timestamp", "value_bytes", "violations")
 
 
@@ -173,8 +223,9 @@ def latest_record_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_records_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exported records into the stored videos, showing what happened to each row."""
     table = table_from_store(new_folder(spark, "merge"), data_dir)
-    merge_records(datasets.video_records(spark, data_dir), table)
-    return table.read()
+    before, records = table.read(), datasets.video_records(spark, data_dir)
+    load_records(records, table)
+    return with_actions(table.read(), before, valid_rows(records))
 
 
 def rebuild_video_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +241,7 @@ def read_log_range(
     until: datetime = REPLAY_UNTIL,
 ) -> DataFrame:
     """The messages between the offsets that two instants resolve to, for a targeted replay."""
-    stretch = within_times(datasets.video_log(spark, data_dir, for_parsing=False), start, until)
+    stretch = open_log(spark, datasets.path_of(data_dir, "video_log")).read_between(start, until)
     return _value_bytes(stretch).select("partition", "offset", "timestamp", "value_bytes")
 
 
@@ -200,11 +251,11 @@ def refresh_from_log_range(
     start: datetime = REPLAY_START,
     until: datetime = REPLAY_UNTIL,
 ) -> DataFrame:
-    """Replay only the messages between two instants into the stored videos; one row per video."""
+    """Bring up to date the videos that have messages between two instants; one row per video."""
     folder = new_folder(spark, "range-refresh")
     table = table_from_store(folder, data_dir)
-    stretch = within_times(datasets.video_log(spark, data_dir), start, until)
-    refresh_full(stretch, table, Table(folder / "quarantine"))
+    log = open_log(spark, datasets.path_of(data_dir, "video_log"))
+    refresh_range(log, start, until, table, Table(folder / "quarantine"))
     return table.read()
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from chartstate.operators.constraints import valid_rows
 from chartstate.operators.messages import check_messages
-from chartstate.operators.state import as_states, current_state, dedupe_by_key, merge_by_key
-from chartstate.sources.table import Table
+from chartstate.operators.state import as_states, current_state, dedupe_by_key
 from chartstate.sources.upserts import Target
 from chartstate.spec import RECORD_ORDER, VIDEOS, TableSpec
 
@@ -29,17 +28,6 @@ def load_records(records: DataFrame, table: Target) -> None:
     table.upsert(loadable_records(records, table.spec))
 
 
-def merge_records(records: DataFrame, table: Table, spec: TableSpec = VIDEOS) -> int:
-    """Rewrite a Parquet table with the records upserted, and return its new size.
-
-    Until the next refresh, the table's extra column ``action`` shows what happened to each row.
-    """
-    table.ensure(spec.schema)
-    version = table.version
-    merged = merge_by_key(table.read(), loadable_records(records, spec), spec)
-    return table.replace(merged, based_on=version)
-
-
 def rebuilt_state(records: DataFrame, messages: DataFrame, spec: TableSpec = VIDEOS) -> DataFrame:
     """The table that upserting every valid record and message in time order would leave.
 

@@ -4,7 +4,10 @@ Each job loads a Parquet table or a table in a SQL database alike.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from chartstate.sources.log import Log
 from chartstate.sources.table import Table
 from chartstate.sources.upserts import Target
 from chartstate.sources.workspace import materialize, scratch_folder
-from chartstate.spec import LOG_ORDER
+from chartstate.spec import LOG_ORDER, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -52,21 +55,20 @@ def _messages_read() -> Column:
     return F.coalesce(F.sum("messages"), F.lit(0)).alias("messages")
 
 
-def refresh_full(messages: DataFrame, table: Target, quarantine: Table) -> RefreshReport:
-    """Upsert the last valid message of each key into the table, which is created if missing.
-
-    Invalid messages are quarantined first, so they never displace a valid one. Without valid
-    messages the table is left alone.
+@contextmanager
+def last_valid_messages(
+    messages: DataFrame, spec: TableSpec, quarantine: Table
+) -> Iterator[tuple[DataFrame, RefreshReport]]:
+    """Quarantine the invalid messages, then yield each key's last valid one, and the counts.
 
     The log is read and parsed once: each refused message passes through the deduplication as a
-    group of its own, and only that small result is staged for the two writes.
+    group of its own, and only that small result is staged until the block ends.
     """
-    table.ensure()
     valid = F.col("valid")
-    triaged = triage_messages(messages, table.spec).withColumn(
+    triaged = triage_messages(messages, spec).withColumn(
         "_place", F.when(~valid, F.struct("partition", "offset"))
     )
-    reduced = dedupe_by_key(triaged, [table.spec.key, "_place"], LOG_ORDER, count_as="messages")
+    reduced = dedupe_by_key(triaged, [spec.key, "_place"], LOG_ORDER, count_as="messages")
     tally = Observation()
     counted = reduced.observe(
         tally,
@@ -79,9 +81,36 @@ def refresh_full(messages: DataFrame, table: Target, quarantine: Table) -> Refre
         report = RefreshReport(**tally.get)
         if report.refused:
             set_aside(staged, quarantine)
-        if report.upserted:
-            table.upsert(accepted(staged))
+        yield accepted(staged), report
     logger.info("%s", report)
+
+
+def refresh_full(messages: DataFrame, table: Target, quarantine: Table) -> RefreshReport:
+    """Upsert the last valid message of each key into the table, which is created if missing.
+
+    Invalid messages are quarantined first, so they never displace a valid one. Without valid
+    messages the table is left alone.
+    """
+    table.ensure()
+    with last_valid_messages(messages, table.spec, quarantine) as (rows, report):
+        if report.upserted:
+            table.upsert(rows)
+    return report
+
+
+def refresh_range(
+    log: Log, start: datetime, until: datetime, table: Target, quarantine: Table
+) -> RefreshReport:
+    """Repair the keys that have a valid message between two instants.
+
+    Each gets its last valid message in the whole log, so the repair never sets a current row back.
+    """
+    table.ensure()
+    spec = table.spec
+    with last_valid_messages(log.read_between(start, until), spec, quarantine) as (rows, report):
+        if report.upserted:
+            latest = dedupe_by_key(accepted(triage_messages(log.read(), spec)), [spec.key], LOG_ORDER)
+            table.upsert(latest.join(rows, spec.key, "semi"))
     return report
 
 

@@ -1,5 +1,6 @@
 """Setting a job up on a stored dataset, so that it runs on its own copies and changes no input."""
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,10 +22,17 @@ def table_from_store(folder: Location, data_dir: str) -> KeyedTable:
     return table
 
 
-def database_from_store(folder: Location, data_dir: str) -> DatabaseTable:
-    """A new SQLite video table in ``folder`` that starts with the dataset's stored videos."""
-    folder.make_folder()
-    table = DatabaseTable(folder.spark, Database.sqlite((folder / "videos.db").path), "videos")
+def database_from_store(
+    folder: Location, data_dir: str, database: Database | None = None
+) -> DatabaseTable:
+    """A new SQL table, under a name of its own, that starts with the dataset's stored videos.
+
+    Without a ``database`` it lies in a SQLite file in ``folder``, which must then be a mount.
+    """
+    if database is None:
+        folder.make_folder()
+        database = Database.sqlite((folder / "videos.db").path)
+    table = DatabaseTable(folder.spark, database, f"videos_{uuid.uuid4().hex}")
     table.ensure()
     table.upsert(datasets.video_store(folder.spark, data_dir))
     return table
@@ -32,7 +40,7 @@ def database_from_store(folder: Location, data_dir: str) -> DatabaseTable:
 
 def log_halves(spark: SparkSession, data_dir: str) -> list[datasets.Selection]:
     """Selections of the messages up to their partition's middle offset, and of the rest."""
-    ranges = offset_ranges(datasets.video_log(spark, data_dir, for_parsing=False))
+    ranges = offset_ranges(datasets.video_log(spark, data_dir))
     earlier, later = {}, {}
     for partition, (first, last) in ranges.items():
         middle = (first + last) // 2

@@ -6,11 +6,11 @@ WITH bounds AS (
     FROM log
     GROUP BY ALL
 ),
-replayed AS (
-    SELECT * FROM valid_messages JOIN bounds USING ("partition")
+stretch AS (
+    SELECT id FROM valid_messages JOIN bounds USING ("partition")
     WHERE "offset" >= first_offset AND (end_offset IS NULL OR "offset" < end_offset)
-    QUALIFY log_order = max(log_order) OVER (PARTITION BY id)
-)
+),
+replayed AS (SELECT * FROM last_messages SEMI JOIN stretch USING (id))
 SELECT * FROM video_store ANTI JOIN replayed USING (id)
 UNION ALL
 SELECT

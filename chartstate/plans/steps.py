@@ -27,8 +27,9 @@ from chartstate.operators.state import (
 )
 from chartstate.plans.records import load_records, loadable_records
 from chartstate.plans.rehearsal import database_from_store, log_halves
-from chartstate.sources.datasets import chart_pages, video_log, video_records, video_store
-from chartstate.sources.log import FileLog
+from chartstate.sources.database import Database
+from chartstate.sources.datasets import chart_pages, path_of, video_log, video_records, video_store
+from chartstate.sources.log import FileLog, open_log
 from chartstate.sources.upserts import KeyedTable
 from chartstate.sources.workspace import new_folder
 from chartstate.spec import COUNTERS, LOG_ORDER, VIDEOS
@@ -37,12 +38,12 @@ from chartstate.spec import COUNTERS, LOG_ORDER, VIDEOS
 def saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved response, with its status and size."""
     size = F.octet_length("body").alias("body_bytes")
-    return chart_pages(spark, data_dir, for_parsing=False).select(*PAGE_COLUMNS, "status", size)
+    return chart_pages(spark, data_dir).select(*PAGE_COLUMNS, "status", size)
 
 
 def default_region_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that ingestion takes unless it is given other regions."""
-    return select_regions(chart_pages(spark, data_dir, for_parsing=False)).select(*PAGE_COLUMNS)
+    return select_regions(chart_pages(spark, data_dir)).select(*PAGE_COLUMNS)
 
 
 def answered_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +73,20 @@ def appended_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the retained messages to a new log in two appends; one row per message read back."""
     log = FileLog(new_folder(spark, "log"))
     for half in log_halves(spark, data_dir):
-        log.append(half(video_log(spark, data_dir, for_parsing=False)))
+        log.append(half(video_log(spark, data_dir)))
     return log.read().select("timestamp", F.md5("value").alias("value_md5"))
 
 
 def retained_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, time and size of every message that a full replay reads."""
-    log = video_log(spark, data_dir, for_parsing=False)
+    log = open_log(spark, path_of(data_dir, "video_log")).read()
     size = F.octet_length("value").alias("value_bytes")
     return log.select("partition", "offset", "timestamp", size)
 
 
 def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as text, and whether bytes that are not UTF-8 had to be replaced."""
-    return video_log(spark, data_dir, for_parsing=False).select(
+    return video_log(spark, data_dir).select(
         "partition",
         "offset",
         decode_value(F.col("value")).alias("text"),
@@ -152,9 +153,11 @@ def records_in_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def records_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_in_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Upsert the exported records into a SQL table of the stored videos; one row per video."""
-    target = database_from_store(new_folder(spark, "record-load"), data_dir)
+    target = database_from_store(new_folder(spark, "record-load"), data_dir, database)
     load_records(video_records(spark, data_dir), target)
     return target.read()
 

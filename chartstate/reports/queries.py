@@ -90,7 +90,7 @@ def undelivered_chart_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes, late messages and resent messages in each log partition."""
-    return delivery.partition_audit(video_log(spark, data_dir, for_parsing=False))
+    return delivery.partition_audit(video_log(spark, data_dir))
 
 
 def video_text_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,21 +8,29 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Any
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from chartstate.operators.state import ORDER_COLUMNS
 from chartstate.spec import VIDEOS, Field, TableSpec
 
 logger = logging.getLogger(__name__)
 
 _SQL_TYPES = {StringType(): "TEXT", LongType(): "BIGINT", TimestampNTZType(): "TIMESTAMP"}
 
+_POSTGRES_SAMPLE = "{table} TABLESAMPLE SYSTEM (0.1)"
+_SQLITE_SAMPLE = (
+    "{table} WHERE rowid IN (WITH RECURSIVE probes (n) AS"
+    " (SELECT 1 UNION ALL SELECT n + 1 FROM probes WHERE n < 1000)"
+    " SELECT n * (SELECT max(rowid) FROM {table}) / 1000 FROM probes)"
+)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -32,11 +40,13 @@ class Database:
         connect: Opens a DB-API connection. It is sent to the executors, so it must be picklable.
         placeholder: The connection's marker for a parameter.
         max_connections: The most connections that a job holds at once.
+        sample: What follows ``FROM`` to read a small sample of ``{table}``. Reads are split by it.
     """
 
     connect: Callable[[], Any]
     placeholder: str
     max_connections: int
+    sample: str = "{table}"
 
     @classmethod
     def postgres(cls, dsn: str = "", max_connections: int = 32, **settings: Any) -> Database:
@@ -45,7 +55,8 @@ class Database:
             import psycopg2
         except ImportError as error:
             raise ImportError("Loading into PostgreSQL needs the psycopg2 package") from error
-        return cls(partial(psycopg2.connect, dsn, **settings), "%s", max_connections)
+        connect = partial(psycopg2.connect, dsn, **settings)
+        return cls(connect, "%s", max_connections, _POSTGRES_SAMPLE)
 
     @classmethod
     def sqlite(cls, path: str, max_connections: int = 4) -> Database:
@@ -53,13 +64,21 @@ class Database:
         address = urlsplit(path)
         if address.scheme not in ("", "file"):
             raise ValueError(f"SQLite needs a mounted file system, not {path}")
-        return cls(partial(sqlite3.connect, address.path, timeout=3600), "?", max_connections)
+        connect = partial(sqlite3.connect, address.path, timeout=3600)
+        return cls(connect, "?", max_connections, _SQLITE_SAMPLE)
 
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _sortable(position: Column) -> Column:
+    """A log position as digits of a fixed width, which sort like it in every collation."""
+    parts = (F.unix_micros(position["timestamp"]), position["partition"], position["offset"])
+    lifted = (part.cast("decimal(20)") - F.lit(-(2**63)) for part in parts)
+    return F.concat(*(F.lpad(part.cast("string"), 20, "0") for part in lifted))
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """A database table with a spec's columns and its key as the primary key.
@@ -86,8 +105,39 @@ class DatabaseTable:
         error. Others may have committed by then, but repeating the load is always safe. Partitions
         hold disjoint keys, so they cannot deadlock, and are sorted to visit the index in order.
         """
+        updates = {name: f"excluded.{_quoted(name)}" for name in self.spec.overwritten}
+        self._write(rows.select(*_cast(self._wire_schema())), updates)
+
+    def upsert_in_order(self, states: DataFrame) -> None:
+        """Upsert one state per key so that no late or repeated one moves a row backwards.
+
+        The table gains two text columns for the log positions of each row's first and last message.
+        The database compares them, inside the same statement and transaction as in ``upsert``. A
+        row for which they are null was written in another way, and counts as older than any state.
+        """
+        table = _quoted(self.name)
+        for name in sorted(set(ORDER_COLUMNS) - set(self._column_names())):
+            self._execute(f"ALTER TABLE {table} ADD COLUMN {name} TEXT")
+
+        first, last = ORDER_COLUMNS
+        is_earlier = f"excluded.{first} < {table}.{first}"
+        is_later = f"excluded.{last} > coalesce({table}.{last}, '')"
+        conditions = dict.fromkeys([*self.spec.kept, first], is_earlier)
+        conditions |= dict.fromkeys([*self.spec.overwritten, last], is_later)
+        updates = {
+            name: f"CASE WHEN {wins} THEN excluded.{_quoted(name)} ELSE {table}.{_quoted(name)} END"
+            for name, wins in conditions.items()
+        }
+        positions = (_sortable(F.col(name)).alias(name) for name in ORDER_COLUMNS)
+        self._write(states.select(*_cast(self._wire_schema()), *positions), updates)
+
+    def _write(self, rows: DataFrame, updates: dict[str, str]) -> None:
+        """Insert the rows, or for a known key set these columns to these SQL expressions."""
         connect, step = self.database.connect, self.rows_per_statement
-        insert, row_markers, on_conflict = self._upsert_clauses()
+        insert = f"INSERT INTO {_quoted(self.name)} ({_listed(rows.columns)}) VALUES"
+        row_markers = f"({', '.join([self.database.placeholder] * len(rows.columns))})"
+        assignments = ", ".join(f"{_quoted(name)} = {value}" for name, value in updates.items())
+        on_conflict = f"ON CONFLICT ({_quoted(self.spec.key)}) DO UPDATE SET {assignments}"
 
         def parameters(chunk: pa.RecordBatch) -> list:
             # Going through NumPy makes Python strings several times faster than to_pylist does.
@@ -115,11 +165,8 @@ class DatabaseTable:
                     raise
             yield pa.record_batch({"written": [written]})
 
-        partitions = (
-            _cast(rows, self._wire_schema())
-            .repartition(self.database.max_connections, self.spec.key)
-            .sortWithinPartitions(self.spec.key)
-        )
+        partitions = rows.repartition(self.database.max_connections, self.spec.key)
+        partitions = partitions.sortWithinPartitions(self.spec.key)
         counts = partitions.mapInArrow(write_partition, "written bigint")
         committed = sum(row["written"] for row in counts.collect())
         logger.info("Upserted %d rows into %s", committed, self.name)
@@ -128,8 +175,8 @@ class DatabaseTable:
         """The table's rows. Each connection pages through its own range of keys."""
         connect, marker = self.database.connect, self.database.placeholder
         key, key_index = _quoted(self.spec.key), self.spec.columns.index(self.spec.key)
-        select = f"SELECT {self._column_list()} FROM {_quoted(self.name)}"
-        page = f"{key} <= {marker} ORDER BY {key} LIMIT {self.rows_per_statement}"
+        select = f"SELECT {_listed(self.spec.columns)} FROM {_quoted(self.name)}"
+        page = f"ORDER BY {key} LIMIT {self.rows_per_statement}"
         wire = self._wire_schema()
         types = pa.schema(
             (field.name, pa.int64() if field.dataType == LongType() else pa.string())
@@ -137,20 +184,22 @@ class DatabaseTable:
         )
         ranges = self._key_ranges()
 
+        def next_page(cursor: Any, above: Any, up_to: Any) -> list[tuple]:
+            bounds = {sign: at for sign, at in ((">", above), ("<=", up_to)) if at is not None}
+            inside = " AND ".join([f"{key} {sign} {marker}" for sign in bounds] or ["1 = 1"])
+            cursor.execute(f"{select} WHERE {inside} {page}", list(bounds.values()))
+            return cursor.fetchall()
+
         def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 for index in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-                    (low, high), above = ranges[index], ">="
-                    while True:
-                        query = f"{select} WHERE {key} {above} {marker} AND {page}"
-                        cursor.execute(query, (low, high))
-                        if not (rows := cursor.fetchall()):
-                            break
+                    above, up_to = ranges[index]
+                    while rows := next_page(cursor, above, up_to):
                         yield pa.record_batch(list(zip(*rows)), schema=types)
-                        low, above = rows[-1][key_index], ">"
+                        above = rows[-1][key_index]
 
-        tasks = self.spark.range(0, len(ranges), numPartitions=max(len(ranges), 1))
-        return _cast(tasks.mapInArrow(read_ranges, wire), self.spec.schema)
+        tasks = self.spark.range(0, len(ranges), numPartitions=len(ranges))
+        return tasks.mapInArrow(read_ranges, wire).select(*_cast(self.spec.schema))
 
     def _execute(self, statement: str) -> list[tuple]:
         with closing(self.database.connect()) as connection, closing(connection.cursor()) as cursor:
@@ -159,12 +208,19 @@ class DatabaseTable:
             connection.commit()
         return rows
 
+    def _column_names(self) -> list[str]:
+        with closing(self.database.connect()) as connection, closing(connection.cursor()) as cursor:
+            cursor.execute(f"SELECT * FROM {_quoted(self.name)} LIMIT 0")
+            return [column[0] for column in cursor.description]
+
     def _key_ranges(self) -> list[tuple]:
-        """The lowest and highest key of at most ``max_connections`` equal parts of the table."""
+        """At most ``max_connections`` ranges, open at both ends, that split a key sample evenly."""
         key = _quoted(self.spec.key)
         part = f"ntile({self.database.max_connections}) OVER (ORDER BY {key})"
-        parts = f"SELECT {key}, {part} AS part FROM {_quoted(self.name)}"
-        return self._execute(f"SELECT min({key}), max({key}) FROM ({parts}) AS parts GROUP BY part")
+        sample = self.database.sample.format(table=_quoted(self.name))
+        parts = f"SELECT {key}, {part} AS part FROM {sample}"
+        tops = self._execute(f"SELECT max({key}) FROM ({parts}) AS parts GROUP BY part ORDER BY part")
+        return list(pairwise([None, *(top for (top,) in tops[:-1]), None]))
 
     def _wire_schema(self) -> StructType:
         """The types that rows travel in. Times go as text, so that no client applies a zone."""
@@ -175,23 +231,15 @@ class DatabaseTable:
             ]
         )
 
-    def _column_list(self) -> str:
-        return ", ".join(map(_quoted, self.spec.columns))
-
     def _definition(self, field: Field) -> str:
         sql_type = f"VARCHAR({field.max_length})" if field.max_length else _SQL_TYPES[field.type]
         constraint = " NOT NULL PRIMARY KEY" if field.name == self.spec.key else ""
         return f"{_quoted(field.name)} {sql_type}{constraint}"
 
-    def _upsert_clauses(self) -> tuple[str, str, str]:
-        markers = ", ".join([self.database.placeholder] * len(self.spec.fields))
-        updates = ", ".join(f"{c} = excluded.{c}" for c in map(_quoted, self.spec.overwritten))
-        return (
-            f"INSERT INTO {_quoted(self.name)} ({self._column_list()}) VALUES",
-            f"({markers})",
-            f"ON CONFLICT ({_quoted(self.spec.key)}) DO UPDATE SET {updates}",
-        )
+
+def _listed(names: list[str]) -> str:
+    return ", ".join(map(_quoted, names))
 
 
-def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+def _cast(schema: StructType) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in schema]

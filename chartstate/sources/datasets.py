@@ -1,4 +1,4 @@
-"""The five standard inputs, each read from ``<data_dir>/<name>.parquet`` with a declared schema."""
+"""The standard inputs, each read from ``<data_dir>/<name>.parquet`` with a declared schema."""
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from chartstate.sources.files import Location, stream_files
 from chartstate.sources.log import LOG_SCHEMA
-from chartstate.sources.pages import PAGE_SCHEMA
+from chartstate.sources.pages import PAGE_SCHEMA, read_chart_pages
 from chartstate.spec import VIDEOS
 
 RECORD_SCHEMA = StructType(
@@ -24,6 +24,7 @@ _SCHEMAS = {
     "chart_pages": PAGE_SCHEMA,
     "video_records": RECORD_SCHEMA,
     "video_store": VIDEOS.schema,
+    "video_store_large": VIDEOS.schema,
     "video_categories": "category_id string, category_name string",
 }
 
@@ -31,30 +32,22 @@ _SCHEMAS = {
 Selection = Callable[[DataFrame], DataFrame]
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
+def path_of(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
-def _spread_if_small(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread rows over all cores if their scan has only a few splits; else leave them as they are.
 
-    JSON compresses so well that a file too small to be split can still take seconds to parse.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() * 4 <= cores
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(_SCHEMAS[name]).parquet(path_of(data_dir, name))
 
 
-def video_log(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> DataFrame:
+def video_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages of the video topic."""
-    log = _read(spark, data_dir, "video_log")
-    return _spread_if_small(log, log) if for_parsing else log
+    return _read(spark, data_dir, "video_log")
 
 
-def chart_pages(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> DataFrame:
+def chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved responses to chart polls."""
-    pages = _read(spark, data_dir, "chart_pages")
-    return _spread_if_small(pages, pages) if for_parsing else pages
+    return read_chart_pages(Location(spark, path_of(data_dir, "chart_pages")))
 
 
 def video_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +60,11 @@ def video_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "video_store")
 
 
+def video_store_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The video table of an installation that has run for years."""
+    return _read(spark, data_dir, "video_store_large")
+
+
 def video_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each category id."""
     return _read(spark, data_dir, "video_categories")
@@ -82,11 +80,10 @@ def deliveries(
     """
     # A stream reads a folder or a pattern, and the input may be a single file.
     files = Location(spark, f"{data_dir}/{{{name}}}.parquet")
-    scan = _read(spark, data_dir, name)
     for turn in range(len(parts)):
         sources = []
         for number, part in enumerate(parts):
             visible = "*" if number <= turn else "not-delivered-yet"
-            source = stream_files(files, "parquet", scan.schema, pathGlobFilter=visible)
+            source = stream_files(files, "parquet", _SCHEMAS[name], pathGlobFilter=visible)
             sources.append(part(source))
-        yield _spread_if_small(reduce(DataFrame.union, sources), scan)
+        yield reduce(DataFrame.union, sources)

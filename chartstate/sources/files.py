@@ -85,12 +85,19 @@ def stream_files(
 
 
 class OwnFolder:
-    """A folder under a new, unique name. It is the only kind that this library ever removes."""
+    """A folder that this run makes itself. It is the only kind that this library ever removes."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         self.location = parent / self.name
 
+    @classmethod
+    def claim(cls, parent: Location, name: str) -> OwnFolder | None:
+        """A folder that is about to be made under exactly this name; none if it exists already."""
+        folder = cls(parent, name)
+        folder.name, folder.location = name, parent / name
+        return None if folder.location.exists() else folder
+
     def remove(self) -> None:
         system, path = self.location._resolve()
         system.delete(path, True)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -19,12 +21,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from chartstate.operators.offsets import Positions
+from chartstate.operators.offsets import Positions, within_times
 from chartstate.sources.files import Location, stream_files
 from chartstate.sources.table import Marks, Table, empty_frame
 
 DEFAULT_TOPIC = "chart_videos"
 KAFKA_CONNECTOR = "kafka"
+FILE_LOG_PARTITIONS = 12
 
 LOG_SCHEMA = (
     StructType()
@@ -41,6 +44,8 @@ LOG_SCHEMA = (
 _CREATE_TIME = 0
 # monotonically_increasing_id numbers a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
+# The offsets that one task may use. That leaves room for 2**35 tasks in the life of a file log.
+_OFFSETS_PER_TASK = 2**28
 
 
 class Log(Protocol):
@@ -49,6 +54,9 @@ class Log(Protocol):
     def read(self, after: Positions | None = None) -> DataFrame:
         """All retained messages. A log may leave out those up to the positions in ``after``."""
 
+    def read_between(self, start: datetime, until: datetime) -> DataFrame:
+        """The messages between the offsets that two instants resolve to."""
+
     def stream(self) -> DataFrame:
         """The messages as a stream that starts at the earliest. Take a new one for each run."""
 
@@ -65,10 +73,13 @@ class FileLog:
     It reads what ``append`` wrote, and also plain files that were exported from a broker.
     """
 
-    def __init__(self, location: Location, topic: str = DEFAULT_TOPIC) -> None:
+    def __init__(
+        self, location: Location, topic: str = DEFAULT_TOPIC, partitions: int = FILE_LOG_PARTITIONS
+    ) -> None:
         self._location = location
         self._table = Table(location)
         self._topic = topic
+        self._partitions = partitions
 
     def read(self, after: Positions | None = None) -> DataFrame:
         spark = self._location.spark
@@ -76,6 +87,9 @@ class FileLog:
             return spark.read.schema(LOG_SCHEMA).parquet(self._location.path)
         return self._table.read() if self._table.exists() else empty_frame(spark, LOG_SCHEMA)
 
+    def read_between(self, start: datetime, until: datetime) -> DataFrame:
+        return within_times(self.read(), start, until)
+
     def stream(self) -> DataFrame:
         """Only the appends published by now are in it, so that none that failed can leak in."""
         files = self._location if self._table.holds_plain_files() else self._table.file_pattern()
@@ -84,14 +98,17 @@ class FileLog:
     def append(self, messages: DataFrame, marks: Marks | None = None) -> int:
         """Publish all of the messages or none, without a shuffle.
 
-        Each task writes to the log partition with its own number, so ordering the new messages by
-        partition and offset gives the order that they had in ``messages``.
+        Each task numbers its messages in a stretch of offsets of its own, and equal timestamps share
+        a partition. Messages of one instant therefore keep the order that they had in ``messages``.
         """
-        offset = F.monotonically_increasing_id() % _ROWS_PER_TASK + self._next_offset()
-        placed = messages.withColumns(
+        row = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        stretch = F.spark_partition_id().cast("long") * _OFFSETS_PER_TASK + self._next_offset()
+        overflow = F.raise_error(f"A task cannot publish more than {_OFFSETS_PER_TASK} messages")
+        offset = F.when(F.col("offset") < _OFFSETS_PER_TASK, stretch + F.col("offset"))
+        placed = messages.withColumn("offset", row).withColumns(
             {
-                "offset": offset,
-                "partition": F.spark_partition_id(),
+                "offset": offset.otherwise(overflow),
+                "partition": F.pmod(F.hash("timestamp"), self._partitions),
                 "topic": F.lit(self._topic),
                 "timestampType": F.lit(_CREATE_TIME),
                 "key": F.lit(None).cast("binary"),
@@ -115,7 +132,7 @@ class KafkaLog:
 
     Attributes:
         partitions: The topic's number of partitions. Spark can only start from given offsets if
-            it is told one for every partition, so without this each read starts at the earliest.
+            it is told one for every partition, so resuming a batch read needs this.
         options: Further connector options, such as ``kafka.security.protocol`` or
             ``minPartitions``, which splits large partitions over several tasks.
     """
@@ -128,7 +145,9 @@ class KafkaLog:
 
     def source_options(self, after: Positions | None = None) -> dict[str, str]:
         start = "earliest"
-        if after and self.partitions:
+        if after:
+            if not self.partitions or max(after) >= self.partitions:
+                raise ValueError("To resume, give the topic's number of partitions as ?partitions=N")
             earliest = -2
             offsets = {p: after[p] + 1 if p in after else earliest for p in range(self.partitions)}
             start = json.dumps({self.topic: offsets})
@@ -144,6 +163,17 @@ class KafkaLog:
         reader = self.spark.read.format(KAFKA_CONNECTOR).options(**self.source_options(after))
         return reader.option("endingOffsets", "latest").load().select(*LOG_SCHEMA.names)
 
+    def read_between(self, start: datetime, until: datetime) -> DataFrame:
+        """The broker resolves both instants. A partition with nothing from ``start`` on gives none."""
+        reader = self.spark.read.format(KAFKA_CONNECTOR).options(
+            **self._connection(),
+            subscribe=self.topic,
+            startingTimestamp=math.ceil(start.timestamp() * 1000),
+            endingTimestamp=math.ceil(until.timestamp() * 1000),
+            startingOffsetsByTimestampStrategy="latest",
+        )
+        return reader.load().select(*LOG_SCHEMA.names)
+
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format(KAFKA_CONNECTOR).options(**self.source_options())
         return reader.load().select(*LOG_SCHEMA.names)

@@ -2,14 +2,13 @@
 
 Spark's ``overwrite`` mode deletes a table before it writes, so it can neither replace a table
 that the job is reading nor survive a failure. Here each write goes to a new folder under
-``data``, and a small manifest, added afterwards, lists the *parts* that make up the table: whole
-folders or single files.
+``data``, and a small manifest, added afterwards, lists the *parts* that make up the table: the
+folders of whole writes or of their partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,7 +62,7 @@ class Table:
 
     @property
     def parts(self) -> list[str]:
-        """The folders and files under ``data`` that hold the current rows, oldest first."""
+        """The folders under ``data`` that hold the current rows, oldest first."""
         return self._manifests.latest()[1].get("parts", [])
 
     def exists(self) -> bool:
@@ -73,11 +72,6 @@ class Table:
         """A glob that matches the current parts and nothing else."""
         return self._data / ("{" + (",".join(self.parts) or "no-parts-yet") + "}")
 
-    def is_larger_than(self, size: int) -> bool:
-        """Whether the current files hold more than ``size`` bytes. Stops looking once they do."""
-        sizes = ((self._data / part).size() for part in self.parts)
-        return any(total > size for total in accumulate(sizes))
-
     def holds_plain_files(self) -> bool:
         """Whether the location holds data that something other than a ``Table`` wrote."""
         names = self.location.names()
@@ -104,18 +98,19 @@ class Table:
         return reader.parquet(*paths).select(*schema.names)
 
     def replace(
-        self,
-        rows: DataFrame,
-        marks: Marks | None = None,
-        keep: Sequence[str] = (),
-        based_on: int | None = None,
+        self, rows: DataFrame, marks: Marks | None = None, based_on: int | None = None
     ) -> int:
-        """Make the table hold ``rows`` and the parts in ``keep``.
+        """Make the table hold exactly ``rows``.
 
         The rows may be computed from the table itself. ``based_on`` then names the version that
         was read, so that the write fails rather than undo that of a run which overlapped this one.
         """
-        return self._write(rows, marks, lambda parts: keep, based_on)
+        return self._write(rows, marks, lambda parts: [], based_on)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> int:
+        """Make the table hold ``change(its rows)``, unless another writer gets in first."""
+        version = self.version
+        return self.replace(change(self.read()), marks, based_on=version)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add ``rows`` to the table. Without rows or marks, nothing is written."""

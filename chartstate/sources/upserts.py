@@ -4,67 +4,28 @@ from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartstate.operators.state import merge_by_key
+from chartstate.operators.state import merge_by_key, merge_in_order
 from chartstate.sources.database import Database, DatabaseTable
 from chartstate.sources.files import Location
 from chartstate.sources.table import Marks, Table
-from chartstate.sources.workspace import materialize, scratch_folder
 from chartstate.spec import VIDEOS, TableSpec
 
-# A table up to this size is rewritten whole, since looking for the right files would not pay.
-SMALL_TABLE_BYTES = 512 * 2**20
-# The most key hashes, of eight bytes each, that are broadcast.
-MAX_BROADCAST_KEYS = 4_000_000
-# Smaller files are rewritten along with the affected ones, so that they do not pile up.
-SMALL_FILE_BYTES = 16 * 2**20
-
 Change = Callable[[DataFrame], DataFrame]
 
 
 def revise(table: Table, keys: DataFrame, change: Change, marks: Marks | None = None) -> None:
-    """Make an unpartitioned table hold ``change(its rows)``, rewriting as little as possible.
+    """Replace the table's rows that have one of ``keys`` by ``change(those rows)``.
 
-    ``change`` may only add, alter or remove rows that have one of ``keys``. If those are few, one
-    scan of the key columns finds the files that hold them, and only the rows with those keys are
-    shuffled. They go to files of their own, so keys that change often end up together and later
-    runs touch ever fewer files. With many keys the whole table is rewritten.
-    """
-    version, stored = table.version, table.read()
-    rows, intact = change(stored), []
-    with scratch_folder(table.spark) as scratch:
-        if rows.columns == stored.columns and table.is_larger_than(SMALL_TABLE_BYTES):
-            hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash")).distinct()
-            hashes = materialize(hashes, scratch)
-            if hashes.count() <= MAX_BROADCAST_KEYS:
-                rows, intact = _change_files(table, keys.columns, F.broadcast(hashes), change)
-        table.replace(rows, marks, keep=intact, based_on=version)
-
-
-def _change_files(
-    table: Table, key: list[str], hashes: DataFrame, change: Change
-) -> tuple[DataFrame, list[str]]:
-    """The new rows for the files that hold one of the hashed keys, and the names of the others.
-
-    A row whose key only shares its hash with a changed one passes ``change`` unaltered.
+    All other rows are copied as they are, so only the keys with news are computed again.
     """
-    matches = F.xxhash64(*key) == F.col("_hash")
-    part = F.substring_index("_metadata.file_path", "/", -2).alias("_part")
-    small = (F.col("_metadata.file_size") < SMALL_FILE_BYTES).alias("_small")
-    one_row_per_file = (
-        table.read()
-        .select(*key, part, small)
-        .join(hashes, matches, "left")
-        .groupBy("_part")
-        .agg(F.bool_or(F.col("_hash").isNotNull() | F.col("_small")))
-    )
-    files = sorted(one_row_per_file.collect())
-    rows = table.read([name for name, affected in files if affected])
-    changed = change(rows.join(hashes, matches, "left_semi"))
-    intact = [name for name, affected in files if not affected]
-    return rows.join(hashes, matches, "left_anti").unionByName(changed), intact
+
+    def revised(stored: DataFrame) -> DataFrame:
+        affected, intact = (stored.join(keys, keys.columns, how) for how in ("semi", "anti"))
+        return intact.unionByName(change(affected)).select(*stored.columns)
+
+    table.rewrite(revised, marks)
 
 
 class Target(Protocol):
@@ -80,6 +41,9 @@ class Target(Protocol):
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update the overwritten columns of known ones. Safe to repeat."""
 
+    def upsert_in_order(self, states: DataFrame) -> None:
+        """Upsert one state per key, with its log positions, where it goes beyond the stored one."""
+
     def read(self) -> DataFrame:
         """The table's rows."""
 
@@ -95,12 +59,12 @@ class KeyedTable(Table):
         super().ensure(schema or self.spec.schema)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge in all ``rows`` or none. They must hold each key once, and may be read twice."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return merge_by_key(stored, rows, self.spec).drop("action")
+        """Merge in all ``rows`` or none. They must hold each key once."""
+        self.rewrite(lambda stored: merge_by_key(stored, rows, self.spec))
 
-        revise(self, rows.select(self.spec.key), merged)
+    def upsert_in_order(self, states: DataFrame) -> None:
+        """Merge in all ``states`` or none, and keep their log positions in two further columns."""
+        self.rewrite(lambda stored: merge_in_order(stored, states, self.spec))
 
 
 def open_target(spark: SparkSession, address: str, name: str = "videos") -> Target:

@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartstate.plans.queries import readable_messages
-from chartstate.plans.rehearsal import growing_log, growing_pages, table_from_store
+from chartstate.plans.rehearsal import (
+    database_from_store,
+    growing_log,
+    growing_pages,
+    table_from_store,
+)
 from chartstate.sources import datasets
+from chartstate.sources.database import Database
 from chartstate.sources.log import FileLog
 from chartstate.sources.pages import save_chart_pages, stream_chart_pages
 from chartstate.sources.table import Table
@@ -22,7 +28,7 @@ from chartstate.streaming.refresh import refresh_incremental
 
 def _earlier_polls(spark: SparkSession, data_dir: str) -> Column:
     """Whether a page lies in the lower half of the dataset's page ids."""
-    pages = datasets.chart_pages(spark, data_dir, for_parsing=False)
+    pages = datasets.chart_pages(spark, data_dir)
     first, last = pages.agg(F.min("page_id"), F.max("page_id")).first()
     return F.col("page_id") <= ((first or 0) + (last or 0)) // 2
 
@@ -36,6 +42,17 @@ def stream_refresh_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*VIDEOS.columns)
 
 
+def stream_refresh_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Keep a SQL table of the stored videos current from the log; one row per video."""
+    folder = new_folder(spark, "stream-database")
+    target = database_from_store(folder, data_dir, database)
+    for messages in growing_log(spark, data_dir):
+        refresh_incremental(messages, target, Table(folder / "quarantine"), folder / "checkpoint")
+    return target.read()
+
+
 def stream_ingest_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top ten of all regions' pages as their JSON files arrive; one row per message."""
     folder = new_folder(spark, "stream-ingest")

@@ -1,7 +1,5 @@
 """Keeping the video table current from the log as a stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,33 +8,25 @@ from chartstate.operators.state import as_states, current_state
 from chartstate.plans.quarantine import set_aside
 from chartstate.sources.files import Location
 from chartstate.sources.table import Table
-from chartstate.sources.upserts import KeyedTable, revise
-from chartstate.spec import LOG_ORDER, TableSpec
+from chartstate.sources.upserts import Target
+from chartstate.spec import LOG_ORDER
 from chartstate.streaming.runs import arrivals
 
 
-def _folded(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """Fold states into stored rows. Rows that no stream wrote count as older than any message."""
-    if "first_order" not in stored.columns:
-        unknown = F.struct(*(F.lit(None) for _ in LOG_ORDER))
-        stored = as_states(stored, unknown.cast(incoming.schema["first_order"].dataType), spec)
-        stored = stored.withColumn("observations", F.lit(0))
-    return current_state(stored.unionByName(incoming), spec)
-
-
 def refresh_incremental(
-    messages: DataFrame, table: KeyedTable, quarantine: Table, checkpoint: Location
-) -> None:
-    """Fold the stream's pending messages into the table and quarantine the invalid ones.
+    messages: DataFrame, table: Target, quarantine: Table, checkpoint: Location
+) -> int:
+    """Upsert the stream's pending messages, quarantine invalid ones, and count the batches applied.
 
-    Beside the spec's columns, the table keeps the log position of each key's first and last
-    message, and their count. A late or repeated message therefore never moves a row backwards,
-    and the result is the same however the log is split into runs.
+    The table may be in Parquet or in a database. Beside the spec's columns, it keeps the log position
+    of each key's first and last message. A late or repeated message therefore never moves a row
+    backwards, and the result is the same however the log is split into runs.
     """
     table.ensure()
-    spec = table.spec
-    for arrival in arrivals(triage_messages(messages, spec), checkpoint, ["valid"]):
+    spec, batches = table.spec, 0
+    for arrival in arrivals(triage_messages(messages, spec), checkpoint):
         set_aside(arrival.rows, quarantine)
         incoming = as_states(accepted(arrival.rows), F.struct(*LOG_ORDER), spec)
-        fold = partial(_folded, incoming=incoming, spec=spec)
-        revise(table, incoming.select(spec.key), fold, arrival.marks)
+        table.upsert_in_order(current_state(incoming, spec))
+        batches += 1
+    return batches

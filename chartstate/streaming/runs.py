@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartstate.sources.files import Ledger, Location
+from chartstate.sources.files import Ledger, Location, OwnFolder
 from chartstate.sources.table import Marks
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -64,22 +64,26 @@ class Arrival:
 
     Attributes:
         rows: The new rows.
-        journal: All rows so far, the new ones included.
+        journal: All rows so far, the new ones included, if the journal is kept.
         marks: Identifies this arrival. A table write that carries it happens at most once.
     """
 
     rows: DataFrame
-    journal: DataFrame
+    journal: DataFrame | None
     marks: Marks
 
 
 def arrivals(
-    stream: DataFrame, checkpoint: Location, partition_by: Sequence[str] = ()
+    stream: DataFrame,
+    checkpoint: Location,
+    partition_by: Sequence[str] = (),
+    keep_journal: bool = False,
 ) -> Iterator[Arrival]:
     """Catch up with the stream and yield what is new, or nothing if there is no news.
 
     An arrival counts as applied once the loop's body has finished with it. If the job stops before
     that, the next run yields the same rows with the same marks again, ahead of any newer ones.
+    Unless the journal is kept, a run removes the rows that it landed as soon as they are applied.
     """
     journal, ledger = checkpoint / "journal", Ledger(checkpoint / "runs")
 
@@ -87,7 +91,8 @@ def arrivals(
         schema = stream.withColumn("run", F.lit(0)).schema
         landed = stream.sparkSession.read.schema(schema).parquet(journal.path)
         new = landed.where(F.col("run") == entry["run"])
-        yield Arrival(new.drop("run"), landed.drop("run"), {entry["stream"]: entry["run"]})
+        so_far = landed.drop("run") if keep_journal else None
+        yield Arrival(new.drop("run"), so_far, {entry["stream"]: entry["run"]})
         ledger.add(number + 1, {**entry, "applied": True})
 
     number, entry = ledger.latest()
@@ -97,8 +102,11 @@ def arrivals(
 
     run = entry.get("run", 0) + 1
     numbered = stream.withColumn("run", F.lit(run))
+    landing = None if keep_journal else OwnFolder.claim(journal, f"run={run}")
     stream_id = drain(numbered, journal, checkpoint / "stream", ["run", *partition_by])
     if (journal / f"run={run}").exists():
         entry = {"stream": stream_id, "run": run, "applied": False}
         ledger.add(number + 1, entry)
         yield from offer(number + 1, entry)
+        if landing:
+            landing.remove()

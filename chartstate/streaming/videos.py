@@ -4,7 +4,6 @@ Each function catches up with a stream of log messages and returns its table as
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from chartstate.sources.files import Location
 from chartstate.sources.table import Table, empty_frame
 from chartstate.sources.upserts import revise
 from chartstate.spec import LOG_ORDER
-from chartstate.streaming.runs import arrivals, drain, state_on_disk
+from chartstate.streaming.runs import Arrival, arrivals, drain, state_on_disk
 
 SESSION_GAP = 45 * MINUTE
 # 1, 2 and 5 times the powers of ten from 10,000 to 1,000,000,000.
@@ -47,23 +46,14 @@ def record_versions(messages: DataFrame, output: Location, checkpoint: Location)
     return output.spark.read.schema(versions.schema).parquet(output.path)
 
 
-def _keep_folded(
-    rows: DataFrame, state: Table, checkpoint: Location, lift: Step, fold: Step
-) -> None:
+def _refold(state: Table, arrival: Arrival, lift: Step, fold: Step) -> None:
     """Keep ``state`` equal to ``fold(lift(all rows so far))``, refolding only videos with news.
 
     ``fold`` must treat each ``id`` on its own, and give the same result when part of its input has
     been folded before.
     """
-
-    def refolded(stored: DataFrame, news: DataFrame) -> DataFrame:
-        return fold(stored.unionByName(lift(news)))
-
-    if not state.exists():
-        state.ensure(fold(lift(empty_frame(state.spark, rows.schema))).schema)
-    for arrival in arrivals(rows, checkpoint):
-        news = arrival.rows
-        revise(state, news.select("id"), partial(refolded, news=news), arrival.marks)
+    videos, news = arrival.rows.select("id").distinct(), lift(arrival.rows)
+    revise(state, videos, lambda stored: fold(stored.unionByName(news)), arrival.marks)
 
 
 def _bursts(messages: DataFrame, gap: int) -> DataFrame:
@@ -105,28 +95,36 @@ def track_sessions(
     Open sessions are included, and a late message can join two sessions into one. The window over
     a video sees its sessions and one row per slot, never its messages.
     """
+    rows = valid_messages(messages, ["viewCount"]).select("id", "timestamp", "viewCount")
     table = Table(output)
-    _keep_folded(
-        valid_messages(messages, ["viewCount"]).select("id", "timestamp", "viewCount"),
-        table,
-        checkpoint,
-        lift=lambda rows: _bursts(rows, gap),
-        fold=lambda pieces: _join_sessions(pieces, gap),
-    )
+    table.ensure(_bursts(empty_frame(output.spark, rows.schema), gap).schema)
+    for arrival in arrivals(rows, checkpoint):
+        _refold(table, arrival, lambda new: _bursts(new, gap), lambda old: _join_sessions(old, gap))
     return table.read()
 
 
-def _keep_first_messages(rows: DataFrame, key: Sequence[str], checkpoint: Location) -> Table:
-    """A table, kept with the checkpoint, of each key's earliest message however late it came."""
-    state = Table(checkpoint / "first-messages")
-    _keep_folded(
-        rows,
-        state,
-        checkpoint,
-        lift=lambda new: new,
-        fold=lambda known: first_by_key(known, key, LOG_ORDER),
-    )
-    return state
+def _keep_from_first_messages(
+    rows: DataFrame, key: Sequence[str], derive: Step, output: Location, checkpoint: Location
+) -> DataFrame:
+    """Keep the table at ``output`` equal to ``derive(each key's earliest message)``, and return it.
+
+    Those messages are kept with the checkpoint. ``derive`` must treat each ``id`` on its own, since
+    a run hands it only the videos with news.
+    """
+    firsts, table = Table(checkpoint / "first-messages"), Table(output)
+    firsts.ensure(rows.schema)
+    if not table.exists():
+        table.ensure(derive(firsts.read()).schema)
+
+    def apply(arrival: Arrival) -> None:
+        _refold(firsts, arrival, lambda new: new, lambda old: first_by_key(old, key, LOG_ORDER))
+        videos = arrival.rows.select("id").distinct()
+        fresh = derive(firsts.read().join(videos, "id", "semi"))
+        revise(table, videos, lambda _: fresh, arrival.marks)
+
+    for arrival in arrivals(rows, checkpoint):
+        apply(arrival)
+    return table.read()
 
 
 def announce_new_videos(
@@ -134,18 +132,19 @@ def announce_new_videos(
 ) -> DataFrame:
     """Keep one row for each video that ``store`` does not hold, taken from its first message."""
     shown = ["title", "channelId", "viewCount"]
-    debuts = _keep_first_messages(valid_messages(messages, shown), ["id"], checkpoint)
-    unseen = debuts.read().join(store, "id", "left_anti")
     channels = store.select("channelId", F.lit(True).alias("known")).distinct()
-    announcements = lookup_join(unseen, channels, ["channelId"], "left", debuts.read()).select(
-        "id",
-        F.col("timestamp").alias("first_seen"),
-        *shown,
-        F.col("known").isNotNull().alias("known_channel"),
-    )
-    table = Table(output)
-    table.replace(announcements, debuts.marks)
-    return table.read()
+
+    def announcements(debuts: DataFrame) -> DataFrame:
+        unseen = debuts.join(store, "id", "left_anti")
+        return lookup_join(unseen, channels, ["channelId"], "left", keys_like=debuts).select(
+            "id",
+            F.col("timestamp").alias("first_seen"),
+            *shown,
+            F.col("known").isNotNull().alias("known_channel"),
+        )
+
+    rows = valid_messages(messages, shown)
+    return _keep_from_first_messages(rows, ["id"], announcements, output, checkpoint)
 
 
 def record_milestones(
@@ -166,22 +165,18 @@ def record_milestones(
         .where(views >= 0)
         .withColumn("level", F.size(F.filter(ladder, lambda milestone: milestone <= views)))
     )
-    levels = _keep_first_messages(levelled, ["id", "level"], checkpoint)
-
     in_order = Window.partitionBy("id").orderBy(*LOG_ORDER)
     earlier_best = F.max(views).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    history = {"best": earlier_best, "first_seen": F.first("timestamp").over(in_order)}
     passed = F.filter(ladder, lambda milestone: (F.col("best") < milestone) & (milestone <= views))
-    reached = (
-        levels.read()
-        .withColumns({"best": earlier_best, "first_seen": F.first("timestamp").over(in_order)})
-        .select(
+
+    def reached(levels: DataFrame) -> DataFrame:
+        return levels.withColumns(history).select(
             "id",
             F.explode(passed).alias("milestone"),
             F.col("timestamp").alias("reached_at"),
             views,
             F.floor(seconds_between("first_seen", "timestamp")).alias("seconds_since_first"),
         )
-    )
-    table = Table(output)
-    table.replace(reached, levels.marks)
-    return table.read()
+
+    return _keep_from_first_messages(levelled, ["id", "level"], reached, output, checkpoint)

@@ -46,7 +46,7 @@ def _keep_by_slot(
     table = Table(output, partition_by=["day"])
     if not table.exists():
         table.ensure(_with_day(compute(empty_frame(output.spark, rows.schema))).schema)
-    for arrival in arrivals(_with_day(rows), checkpoint, ["day"]):
+    for arrival in arrivals(_with_day(rows), checkpoint, ["day"], keep_journal=True):
         # At most 48 numbers for each day that has news.
         touched = [row["slot"] for row in arrival.rows.select("slot").distinct().collect()]
         stale = {slot - step for slot in touched for step in range(span)}

@@ -163,5 +163,6 @@ def write_awkward_dataset(folder, seed=1):
         chart_pages=maker.pages(),
         video_records=maker.records(),
         video_store=maker.store(),
+        video_store_large=maker.store(),
         video_categories=[{"category_id": key, "category_name": names[key]} for key in names],
     )

@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chartstate.crosscheck import crosscheck_sql
 from chartstate.operators import offsets, pairs
 from chartstate.reports import delivery
-from chartstate.sources import upserts
 
 START = datetime(2025, 3, 30, tzinfo=timezone.utc)
 
@@ -51,6 +50,7 @@ SCHEMAS = {
     ),
     "video_records": pa.schema([("record_id", pa.int64()), ("observed_at", _INSTANT), *_VIDEO]),
     "video_store": pa.schema(_VIDEO),
+    "video_store_large": pa.schema(_VIDEO),
     "video_categories": pa.schema([("category_id", pa.string()), ("category_name", pa.string())]),
 }
 
@@ -93,7 +93,7 @@ def settings(spark, values):
 
 @contextmanager
 def large_data_paths(spark):
-    """Make small inputs take the paths meant for large ones: salts, tiles, blocks and slices."""
+    """Make small inputs fill several tasks, salts, tiles, blocks and slices, as large ones do."""
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -103,8 +103,6 @@ def large_data_paths(spark):
         patch.setattr(pairs, "TILE", 3)
         patch.setattr(delivery, "OFFSETS_PER_BLOCK", 16)
         patch.setattr(offsets, "PUSHED_BANDS", 2)
-        patch.setattr(upserts, "SMALL_TABLE_BYTES", 0)
-        patch.setattr(upserts, "SMALL_FILE_BYTES", 0)
         yield
 
 
@@ -178,7 +176,7 @@ def write_rows(path, table, rows):
 
 
 def write_dataset(folder, **tables):
-    """Write the five standard inputs, empty unless given, and return the folder's path."""
+    """Write the standard inputs, empty unless given, and return the folder's path."""
     for table in SCHEMAS:
         write_rows(Path(folder) / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)

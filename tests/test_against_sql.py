@@ -16,13 +16,17 @@ from tests.support import assert_same_rows, expected, large_data_paths, rows_of,
 
 
 def _cases():
-    """Each query that has a statement of the same name, and one that shares another's."""
+    """Each query that has a statement of the same name, and those that share another's."""
     modules = [("plans", plans), ("plans", steps), ("reports", reports), ("streaming", streaming)]
     for package, module in modules:
         for file in sorted((files(f"chartstate.{package}") / "sql").iterdir()):
             if hasattr(module, file.stem):
                 yield pytest.param(getattr(module, file.stem), package, file.stem, id=file.stem)
     yield pytest.param(plans.upsert_videos_to_database, "plans", "refresh_video_table")
+    yield pytest.param(plans.scheduled_run_to_database, "plans", "scheduled_ingest_and_refresh")
+    yield pytest.param(
+        streaming.stream_refresh_to_database, "streaming", "stream_refresh_video_table"
+    )
 
 
 def _with_canonical_json(table):

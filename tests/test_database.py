@@ -8,11 +8,14 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from chartstate.plans.queries import upsert_videos_to_database
+from chartstate.plans.workflow import retry_once
 from chartstate.sources.database import Database, DatabaseTable
 from chartstate.sources.upserts import open_target
 from chartstate.spec import VIDEOS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, message, rows_of, video, write_dataset
 
 
 @pytest.fixture
@@ -85,6 +88,43 @@ def test_a_failed_transaction_is_rolled_back_whole_and_closed(spark, target, tmp
     assert rows_of(target.read(), "id", "viewCount") == [("a", 1)]
 
 
+def test_a_retry_after_a_rollback_loses_and_doubles_nothing(spark, target):
+    def execute(statement):
+        with closing(target.database.connect()) as connection:
+            connection.execute(statement)
+
+    execute('CREATE UNIQUE INDEX one_each ON "my ""videos""" (title)')
+    load = videos(spark, *({"id": key, "title": title} for key, title in zip("abcde", "12344")))
+    rows_after_attempt = []
+
+    def attempt():
+        try:
+            target.upsert(load)
+        finally:
+            rows_after_attempt.append(target.read().count())
+            execute("DROP INDEX IF EXISTS one_each")
+
+    retry_once(attempt, delay=0)
+    assert rows_after_attempt == [0, 5]
+    assert_same_rows(target.read(), load)
+
+
+def test_a_table_larger_than_its_key_sample_is_read_whole_in_even_parts(spark, tmp_path):
+    target = open_target(spark, f"sqlite:{tmp_path}/videos.db")
+    target.ensure()
+    target.upsert(videos(spark, *({"id": f"{number:04}"} for number in range(4000))))
+    parts = [size for _, size in rows_of(target.read().groupBy(F.spark_partition_id()).count())]
+    assert (len(parts), sum(parts)) == (4, 4000)
+    assert max(parts) < 1100
+
+
+def test_a_query_loads_the_database_that_it_is_given(spark, target, tmp_path):
+    data_dir = write_dataset(tmp_path, video_log=[message(0, video("a"))])
+    loaded = upsert_videos_to_database(spark, data_dir, target.database)
+    assert rows_of(loaded, "id") == [("a",)]
+    assert "open" in (tmp_path / "trace").read_text()
+
+
 def test_no_rows_open_no_connection(spark, target, tmp_path):
     target.upsert(videos(spark))
     assert (tmp_path / "trace").read_text() == ""

@@ -9,12 +9,14 @@ import pytest
 
 from chartstate.plans.ingest import IngestReport, ingest_pages
 from chartstate.plans.log_upkeep import CompactionReport, LogArchive, compact_log
-from chartstate.plans.quarantine import SplitReport, split_log
+from chartstate.plans.migration import add_columns
+from chartstate.plans.quarantine import SplitLog, SplitReport
 from chartstate.plans.refresh import (
     ConstraintViolation,
     RefreshReport,
     refresh_from_offsets,
     refresh_full,
+    refresh_range,
     refresh_strict,
 )
 from chartstate.plans.workflow import ingest_and_refresh
@@ -24,9 +26,10 @@ from chartstate.sources.log import FileLog
 from chartstate.sources.pages import stream_chart_pages
 from chartstate.sources.table import Table
 from chartstate.sources.upserts import KeyedTable, open_target
-from chartstate.spec import LOG_ORDER
+from chartstate.spec import LOG_ORDER, VIDEOS
 from tests.support import (
     assert_same_rows,
+    at,
     fail_once,
     frame,
     log_of,
@@ -132,11 +135,51 @@ def test_a_stopped_refresh_from_offsets_can_be_repeated(
     assert (table.version, offsets.latest()) == (version, (1, {"positions": {"0": 1}}))
 
 
-def test_every_message_lands_in_one_of_two_tables(spark, table, quarantine):
-    report = split_log(log_of(spark, video("a"), None, video("a"), CUT_OFF), table, quarantine)
+def test_a_range_repair_never_sets_a_row_back(spark, folder, target, quarantine):
+    log = FileLog(folder / "log")
+    log.replace(log_of(spark, video("b", 1), video("a", 5), CUT_OFF, video("a", 900)))
+
+    report = refresh_range(log, at(1), at(3), target, quarantine)
+    assert (report, views(target)) == (RefreshReport(2, 1, 1), {"a": 900})
+
+    refresh_full(log.read(), target, quarantine)
+    current = rows_of(target.read())
+    refresh_range(log, at(0), at(3), target, quarantine)
+    assert rows_of(target.read()) == current
+
+
+def test_every_message_lands_in_one_of_two_outputs(spark, folder):
+    split = SplitLog(folder)
+    report = split.replace(log_of(spark, video("a"), None, video("a"), CUT_OFF))
     assert report == SplitReport(accepted=2, refused=2)
-    assert rows_of(table.read(), "offset", "id") == [(0, "a"), (2, "a")]
-    assert rows_of(quarantine.read(), "offset", "value") == [(1, None), (3, CUT_OFF)]
+    assert rows_of(split.records(), "offset", "id") == [(0, "a"), (2, "a")]
+    assert rows_of(split.quarantine(), "offset", "value") == [(1, None), (3, CUT_OFF)]
+
+
+def test_new_columns_are_filled_once_and_outlast_a_refresh(spark, table, quarantine):
+    table.replace(frame(spark, "video_store", [{"id": key} for key in "abcd"]))
+    log = log_of(
+        spark,
+        video("a", tags=["x", 1.5, "", None, "x"], categoryId=7),
+        video("b", tags=["old"], categoryId="1"),
+        video("b", tags='["no array"]') | {"statistics": {"favoriteCount": " 3.9"}},
+        video("c", tags=[{}]),
+        video("unstored", tags=["y"]),
+        CUT_OFF,
+    )
+    added = add_columns(log, table, quarantine)
+    version = table.version
+    assert (add_columns(log, table, quarantine), table.version) == ([], version)
+    refresh_full(log_of(spark, video("a", 9)), table, quarantine)
+
+    assert table.read().columns == [*VIDEOS.columns, "favoriteCount", "categoryId", "tags"]
+    assert rows_of(table.read(), "id", "viewCount", *added) == [
+        ("a", 9, None, "7", "x||x"),
+        ("b", None, 3, None, None),
+        ("c", None, None, None, ""),
+        ("d", None, None, None, None),
+    ]
+    assert rows_of(quarantine.read(), "offset") == [(5,)]
 
 
 class TestWorkflow:

@@ -30,6 +30,18 @@ def test_appended_messages_are_keyless_and_lie_beyond_all_earlier_ones(spark, fo
     assert rows_of(unread_messages(log.read(), positions)[0], "value") == [(b"b",), (b"c",)]
 
 
+def test_a_file_log_has_a_fixed_number_of_partitions_and_keeps_the_order(spark, folder):
+    sent = spark.range(0, 400, numPartitions=40).selectExpr(
+        "timestamp_seconds(id div 25) AS timestamp", "binary(string(id)) AS value"
+    )
+    log = FileLog(folder, partitions=3)
+    log.append(sent)
+
+    stored = rows_of(log.read(), "timestamp", "partition", "offset", "value")
+    assert {row[1] for row in stored} == {0, 1, 2}
+    assert [int(row[3]) for row in stored] == list(range(400))
+
+
 def test_plain_files_can_be_read_but_not_appended_to(spark, folder):
     write_rows(f"{folder.path}/export.parquet", "video_log", [message(7, b"a")])
     log = open_log(spark, folder.path)
@@ -84,8 +96,10 @@ def test_a_kafka_address_becomes_connector_options(spark):
     assert json.loads(resumed) == {"videos": {"0": -2, "1": 42}}
 
 
-def test_kafka_starts_at_the_earliest_offset_if_the_partitions_are_unknown(spark):
-    assert KafkaLog(spark, "one:9092").source_options({0: 3})["startingOffsets"] == "earliest"
+@pytest.mark.parametrize("partitions", [None, 1])
+def test_resuming_from_kafka_needs_the_number_of_partitions(spark, partitions):
+    with pytest.raises(ValueError, match="number of partitions"):
+        KafkaLog(spark, "one:9092", partitions=partitions).source_options({1: 3})
 
 
 @pytest.fixture
@@ -104,7 +118,11 @@ def topic(spark, tmp_path, monkeypatch):
             return self
 
         def read(self, partition):
-            name, start = self.options["subscribe"], self.options["startingOffsets"]
+            name, start = self.options["subscribe"], self.options.get("startingOffsets")
+            if start is None:
+                bounds = [self.options[f"{end}Timestamp"] for end in ("starting", "ending")]
+                yield 0, 0, name, sent_at, 0, None, " ".join(bounds).encode()
+                return
             first = 0 if start == "earliest" else json.loads(start)[name]["0"]
             for offset, value in enumerate(lines.read_bytes().splitlines()[first:], first):
                 yield offset, 0, name, sent_at, 0, None, value
@@ -127,3 +145,8 @@ def test_pages_reach_the_table_through_a_topic(spark, topic, folder, table, quar
     assert rows_of(table.read(), "id", "viewCount") == [("a", 2), ("b1", 1), ("b2", 1)]
     assert (topic.read().count(), topic.read(after={0: 2}).count()) == (4, 1)
     assert topic.stream().isStreaming
+
+
+def test_a_time_range_is_passed_to_the_broker(topic):
+    # Asked for a time range, the stand-in answers with the bounds that it was given.
+    assert rows_of(topic.read_between(at(0), at(1)), "value") == [(b"1743292800000 1743292860000",)]

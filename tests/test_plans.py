@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chartstate.operators.messages import latest_messages, triage_messages
 from chartstate.operators.offsets import PUSHED_BANDS, within_ranges
@@ -30,7 +31,7 @@ def plan_of(setting):
 
 @pytest.fixture
 def log(spark, sample_dir):
-    return video_log(spark, sample_dir, for_parsing=False)
+    return video_log(spark, sample_dir)
 
 
 def test_a_message_is_parsed_once_however_it_is_filtered(plan_of, log):
@@ -46,7 +47,7 @@ def test_deduplication_reduces_before_its_only_shuffle(plan_of, log):
 
 
 def test_ingestion_filters_in_the_scan_and_does_not_shuffle(plan_of, spark, sample_dir):
-    pages = chart_pages(spark, sample_dir, for_parsing=False)
+    pages = chart_pages(spark, sample_dir)
     plan = plan_of(explode_items(classify_pages(select_regions(pages))))
     assert "EqualTo(region,FR)" in plan
     assert "Exchange" not in plan
@@ -59,7 +60,31 @@ def test_offset_ranges_reach_the_scan(plan_of, log):
 def test_the_pushed_filter_does_not_grow_with_the_partitions(plan_of, log):
     plan = plan_of(within_ranges(log, {p: (p, p + 9) for p in range(2000)}))
     assert plan.count("GreaterThanOrEqual(offset") == PUSHED_BANDS
-    assert "from_json" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert "element_at" not in plan
+
+
+def test_the_parsing_query_reads_its_input_without_a_shuffle(plan_of, spark, sample_dir):
+    plan = plan_of(plans.parse_video_messages(spark, sample_dir))
+    assert (plan.count("from_json"), plan.count("Exchange")) == (1, 0)
+
+
+def test_chart_stays_take_two_shuffles(plan_of, spark, sample_dir):
+    assert plan_of(reports.chart_stays(spark, sample_dir)).count("Exchange") == 2
+
+
+def test_the_search_for_undelivered_items_is_salted(plan_of, spark, sample_dir):
+    plan = plan_of(reports.undelivered_chart_items(spark, sample_dir))
+    assert re.search(r"Join \[version#\d+, slot#\d+L, _salt#", plan)
+
+
+def test_splitting_the_log_writes_it_once(spark, sample_dir, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda *args, **more: writes.append(write(*args, **more))
+    )
+    plans.quarantine_bad_messages(spark, sample_dir)
+    assert len(writes) == 1
 
 
 def test_top_lists_are_cut_before_their_shuffle_and_read_no_texts(

@@ -2,16 +2,19 @@
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from chartstate.plans.rehearsal import growing_log, table_from_store
+from chartstate.plans.refresh import refresh_full
+from chartstate.plans.rehearsal import database_from_store, growing_log, table_from_store
 from chartstate.sources.datasets import video_log, video_store
 from chartstate.sources.files import Ledger
 from chartstate.sources.log import FileLog
 from chartstate.sources.pages import stream_chart_pages
 from chartstate.sources.table import Table
+from chartstate.sources.upserts import open_target
 from chartstate.spec import VIDEOS
 from chartstate.streaming import videos, windows
 from chartstate.streaming.ingest import ingest_arriving_pages
@@ -21,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     expected,
     fail_once,
+    frame,
     log_of,
     message,
     page,
@@ -66,10 +70,11 @@ def test_a_stored_log_is_delivered_in_two_parts(spark, folder, awkward_files):
     assert sorted(sum(parts, [])) == rows_of(video_log(spark, awkward_files), "partition", "offset")
 
 
+@pytest.mark.parametrize("from_store", [table_from_store, database_from_store])
 def test_the_video_table_is_the_same_for_any_split(
-    folder, quarantine, deliver, shuffled_thirds, awkward_dir
+    folder, quarantine, deliver, shuffled_thirds, awkward_dir, from_store
 ):
-    table = table_from_store(folder, awkward_dir)
+    table = from_store(folder, awkward_dir)
     for part in [*shuffled_thirds, shuffled_thirds[1]]:
         refresh_incremental(deliver(*part), table, quarantine, folder / "checkpoint")
 
@@ -110,6 +115,48 @@ def test_a_restart_without_news_writes_nothing(spark, folder, table, quarantine)
     assert rows_of(table.read(), "id") == [("a",)]
 
 
+@pytest.fixture(params=["{}/videos", "sqlite:{}/videos.db"])
+def target(request, spark, tmp_path):
+    return open_target(spark, request.param.format(tmp_path))
+
+
+def test_a_batch_load_does_not_let_a_late_message_win(spark, folder, deliver, target, quarantine):
+    places = quarantine, folder / "checkpoint"
+    refresh_incremental(deliver(message(0, video("a", 900), 60)), target, *places)
+    refresh_full(log_of(spark, video("b", 1)), target, quarantine)
+    late = message(1, video("a", 5), 30), message(2, video("b", 2), 30)
+    refresh_incremental(deliver(*late), target, *places)
+    assert rows_of(target.read(), "id", "viewCount") == [("a", 900), ("b", 2)]
+
+
+def test_a_stop_around_a_commit_loses_and_doubles_nothing(
+    folder, deliver, target, quarantine, crash
+):
+    places = quarantine, folder / "checkpoint"
+    with pytest.raises(OSError):
+        refresh_incremental(deliver(message(0, video("a", 2), 9), message(1, b"{")), target, *places)
+    refresh_incremental(deliver(message(2, video("a", 1)), message(3, video("b"))), target, *places)
+    assert rows_of(target.read(), "id", "viewCount") == [("a", 2), ("b", 1)]
+    assert rows_of(quarantine.read(), "offset") == [(1,)]
+
+
+def test_applied_messages_are_not_kept_with_the_checkpoint(folder, deliver, table, quarantine):
+    checkpoint = folder / "checkpoint"
+    for offset in range(2):
+        refresh_incremental(deliver(message(offset, video("a"))), table, quarantine, checkpoint)
+        assert not list(Path(checkpoint.path).rglob("*.parquet"))
+
+
+def test_a_run_computes_only_the_videos_with_news(spark, folder, deliver):
+    places = folder / "news", folder / "checkpoint"
+    stores = [frame(spark, "video_store", rows) for rows in ([], [{"id": "x", "channelId": "c"}])]
+    for offset, store in enumerate(stores):
+        stream = deliver(message(offset, video("ab"[offset])))
+        news = videos.announce_new_videos(stream, store, *places)
+    # Computed again, the first video would now have a known channel too.
+    assert rows_of(news, "id", "known_channel") == [("a", False), ("b", True)]
+
+
 def test_a_stream_sees_only_the_appends_that_were_published(spark, folder, monkeypatch):
     log = FileLog(folder / "log")
 

@@ -1,4 +1,4 @@
-"""Parquet tables: atomic writes, marks, and upserts that rewrite only what they must."""
+"""Parquet tables: atomic writes, marks and upserts."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -81,37 +81,20 @@ def test_a_ledger_finds_its_latest_entry_and_gives_each_number_once(folder):
     assert ledger.latest() == (19, {"n": 19})
 
 
-@pytest.fixture
-def three_files(spark, table, as_if_large):
-    for ids in ("ab", "cd", "ef"):
-        table.append(videos(spark, ids))
-    return set(table.read().inputFiles())
+def test_an_upsert_keeps_the_columns_that_its_spec_does_not_name(spark, table):
+    table.replace(videos(spark, "ab").withColumn("note", F.upper("id")))
+    table.upsert(videos(spark, "bc", 1))
+    assert rows_of(table.read(), "id", "kind", "viewCount", "note") == [
+        ("a", "at 0", 0, "A"),
+        ("b", "at 0", 1, "B"),
+        ("c", "at 1", 1, None),
+    ]
 
 
-def upsert_two_videos(spark, table, views):
-    """Update one video and insert or update another; return the table's files afterwards."""
-    table.upsert(videos(spark, "cz", views))
-    assert dict(rows_of(table.read(), "id", "viewCount")) == {
-        **dict.fromkeys("abdef", 0),
-        **dict.fromkeys("cz", views),
-    }
-    assert rows_of(table.read(), "kind") == [("at 0",)] * 6 + [("at 1",)]
-    return set(table.read().inputFiles())
-
-
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, table, three_files):
-    after_first = upsert_two_videos(spark, table, 1)
-    assert len(three_files & after_first) == 2
-
-    # The changed videos now lie apart, so the neighbour that they left is not copied again.
-    after_second = upsert_two_videos(spark, table, 2)
-    assert len(after_first & after_second) == 3
-
-
-@pytest.mark.parametrize("bound", [("MAX_BROADCAST_KEYS", 1), ("SMALL_FILE_BYTES", 2**20)])
-def test_many_keys_or_small_files_rewrite_everything(spark, table, three_files, monkeypatch, bound):
-    monkeypatch.setattr(upserts, *bound)
-    assert not three_files & upsert_two_videos(spark, table, 1)
+def test_a_revision_computes_only_the_rows_with_its_keys(spark, table):
+    table.replace(videos(spark, "abc"))
+    upserts.revise(table, videos(spark, "bz").select("id"), lambda rows: rows.fillna(7))
+    assert rows_of(table.read(), "id", "likeCount") == [("a", None), ("b", 7), ("c", None)]
 
 
 def test_overlapping_runs_do_not_undo_each_other(spark, table):
