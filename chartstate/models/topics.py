@@ -1,104 +1,180 @@
-"""Discovering themes in video titles and descriptions with latent Dirichlet allocation."""
+"""Discovering themes in video titles and descriptions by non-negative matrix factorisation.
+
+Every word of every video takes part. Words are hashed into a fixed number of slots, which bounds the
+model, and each step of the fit is one pass over all videos. The start comes from hashes of the
+words, so the themes depend on neither chance nor the partitioning.
+"""
 
 import logging
+from collections.abc import Callable, Iterator
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartstate.functions.text import hashtags, words
-from chartstate.models.scoring import SEED, Scored, saved
+from chartstate.models.scoring import Scored
 from chartstate.sources.files import Location
 from chartstate.sources.table import empty_frame
 from chartstate.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 20_000
+SLOTS = 2**18
 LEADING_WORDS = 10
-UPDATES = 20
-# Each update learns from its own fraction of the videos: enough for two passes in all, and never
-# so few that chance shapes the themes.
-PASSES = 2
-MIN_VIDEOS_PER_UPDATE = 2_000
-# Texts are short. A smaller prior would tie each to its first, random theme.
-MIX_PRIOR = 0.5
+# The fit has settled once a step adds no more than this fraction to what the themes explain.
+TOLERANCE = 1e-3
+# The rounds of coordinate descent in one non-negative least-squares solution.
+SWEEPS = 20
 
 _RESULT_SCHEMA = "id string, topic int, weight double, leading boolean, topic_words string"
 
 
-def _vocabulary(documents: DataFrame) -> list[str]:
-    """The most widespread words among those that name a subject.
+def _terms(documents: DataFrame, topics: int) -> pa.Table:
+    """Each ``slot`` in use, in order, with its commonest ``word``, its ``weight`` and a ``start``.
 
-    Left in, the filler words of each language would turn the themes into languages. No stop list
-    covers all of those, but hashtags tell them apart: a subject is written as a hashtag at least
-    as often as the average word. Without any hashtags every word qualifies.
+    At full weight, the filler words of each language would turn the themes into languages. No stop
+    list covers all of those, but they are seldom hashtags. So a word weighs less the more videos
+    have it, and the further it falls short of the average word's use as a hashtag.
     """
-    uses = documents.select(F.explode("words").alias("word"), "hashtags")
-    is_tagged = F.array_contains("hashtags", F.col("word")).cast("int")
-    average = uses.select(F.avg(is_tagged)).scalar()
-    subjects = (
-        uses.groupBy("word")
-        .agg(F.count("*").alias("videos"), F.avg(is_tagged).alias("tagged"))
-        .where((F.col("videos") > 1) & (F.col("tagged") >= average))
-        .orderBy(F.desc("videos"), "word")
-    )
-    return [row["word"] for row in subjects.take(VOCABULARY_SIZE)]
-
-
-def _learner(topics: int, videos: int) -> LDA:
-    return LDA(
-        k=topics,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(PASSES / UPDATES, MIN_VIDEOS_PER_UPDATE / videos)),
-        learningOffset=1,
-        docConcentration=[MIX_PRIOR],
-        optimizeDocConcentration=False,
-        seed=SEED,
+    is_tagged = F.array_contains("hashtags", F.col("word"))
+    word = F.min(F.struct(-F.col("videos"), "word"))["word"]
+    start = F.array(*((F.pmod(F.xxhash64("word", F.lit(n)), 997) + 1) / 997 for n in range(topics)))
+    terms = (
+        documents.select(F.explode("words").alias("word"), "hashtags")
+        .groupBy("word")
+        .agg(F.count("*").alias("videos"), F.count_if(is_tagged).alias("tagged"))
+        .groupBy(F.pmod(F.hash("word"), SLOTS).alias("slot"))
+        .agg(word.alias("word"), F.sum("videos").alias("videos"), F.sum("tagged").alias("tagged"))
+        .withColumn("start", start)
+        .toArrow()
+        .sort_by("slot")
     )
+    videos, tagged = terms["videos"].to_numpy(), terms["tagged"].to_numpy()
+    expected = videos * tagged.sum() / max(videos.sum(), 1)
+    weights = np.log1p(documents.count() / videos) * np.minimum((tagged + 1) / (expected + 1), 1)
+    return terms.drop_columns(["videos", "tagged"]).append_column("weight", [weights])
+
+
+def _solver(gram: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that moves guesses towards the best non-negative ``x`` for ``gram @ x = targets``."""
+
+    def solve(targets: np.ndarray, guesses: np.ndarray) -> np.ndarray:
+        solution = guesses.copy()
+        for topic in np.tile(np.flatnonzero(gram.diagonal()), SWEEPS):
+            step = (targets[topic] - gram[topic] @ solution) / gram[topic, topic]
+            solution[topic] = np.maximum(solution[topic] + step, 0)
+        return solution
 
+    return solve
 
-def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    described = sorted(model.describeTopics(LEADING_WORDS).collect())
-    return [" ".join(vocabulary[index] for index in topic["termIndices"]) for topic in described]
+
+def _mixer(terms: pa.Table, themes: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
+    """A function from videos' slots to their mixes, and to each word's video, term and value.
+
+    It captures only arrays and closures, so executors do not need this package installed.
+    """
+    slots, weights = terms["slot"].to_numpy(), terms["weight"].to_numpy()
+    solve = _solver(themes @ themes.T)
+
+    def mix(lists: pa.Array) -> tuple[np.ndarray, ...]:
+        videos = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        places = np.searchsorted(slots, lists.flatten().to_numpy())
+        values = weights[places] / np.sqrt(np.bincount(videos, weights[places] ** 2))[videos]
+        fits = [np.bincount(videos, values * theme[places], len(lists)) for theme in themes]
+        return solve(np.array(fits), np.zeros((len(themes), len(lists)))), videos, places, values
+
+    return mix
+
+
+def _moments(documents: DataFrame, terms: pa.Table, themes: np.ndarray) -> list[np.ndarray]:
+    """The sums over all videos of their mix times their words, and of their mix times itself."""
+    mix, (topics, size) = _mixer(terms, themes), themes.shape
+    names = [f"topic_{number}" for number in range(topics)]
+
+    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((topics, size + topics))
+        for batch in batches:
+            mixes, videos, places, values = mix(batch["slots"])
+            sums[:, :size] += [np.bincount(places, values * part[videos], size) for part in mixes]
+            sums[:, size:] += mixes @ mixes.T
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([used, *sums[:, used]], ["place", *names])
+
+    schema = ", ".join(["place long", *(f"{name} double" for name in names)])
+    parts = documents.select("slots").mapInArrow(partition_sums, schema)
+    places, *totals = parts.groupBy("place").sum(*names).toArrow().columns
+    sums = np.zeros((topics, size + topics))
+    sums[:, places.to_numpy()] = [total.to_numpy() for total in totals]
+    return np.hsplit(sums, [size])
+
+
+def _fit(documents: DataFrame, terms: pa.Table) -> np.ndarray:
+    """One row of loadings for each theme, by fitting mixes and themes in turn until they settle."""
+    # The power makes the starting themes unlike each other.
+    themes, explained = np.stack(terms["start"].to_numpy()).T ** 4, 0.0
+    while True:
+        themes /= np.linalg.norm(themes, axis=1, keepdims=True).clip(1e-12)
+        with_words, with_itself = _moments(documents, terms, themes)
+        before, explained = explained, (with_words * themes).sum()
+        if explained - before <= TOLERANCE * explained:
+            # Rounding hides the order in which the tasks' sums were added.
+            return themes.round(8)
+        themes = _solver(with_itself)(with_words, themes)
+
+
+def _leading_words(theme: np.ndarray, names: np.ndarray) -> str:
+    best = np.lexsort([names, -theme])[:LEADING_WORDS]
+    return " ".join(names[best[theme[best] > 0]])
 
 
 def discover_topics(store: DataFrame, model_location: Location, topics: int = 16) -> Scored:
     """One row per video and theme: the theme's ``weight`` in the video, and its leading words.
 
-    A video's weights add up to 1, and ``leading`` marks the highest. A video without a word of the
-    vocabulary has equal weights and no leading theme.
+    A video's weights add up to 1, and ``leading`` marks the highest. A video that shares no word
+    with any theme has equal weights and no leading one. The terms are saved as Parquet, each with
+    its ``loadings`` on the themes.
     """
-    distinct_words = F.array_distinct(words("title", "description")).alias("words")
-    tagged = hashtags("title", "description").alias("hashtags")
-    documents = materialize(store.select("id", distinct_words, tagged))
-    vocabulary = _vocabulary(documents)
-    metrics = {"vocabulary_size": len(vocabulary)}
-    if not vocabulary:
-        return Scored(empty_frame(store.sparkSession, StructType.fromDDL(_RESULT_SCHEMA)), metrics)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    fitted = _learner(topics, documents.count()).fit(counter.transform(documents))
-    model = saved(PipelineModel([counter, fitted]), model_location)
-    themes = _leading_words(model.stages[-1], vocabulary)
-    logger.info("Video themes: %s", themes)
-
-    mix = F.col("mix")
-    has_words = F.array_max(mix) > 0
+    spark = store.sparkSession
+    slots = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), SLOTS)))
+    texts = store.select(
+        "id",
+        F.array_distinct(words("title", "description")).alias("words"),
+        hashtags("title", "description").alias("hashtags"),
+    )
+    documents = materialize(texts.withColumn("slots", slots))
+    terms = _terms(documents, topics)
+    metrics = {"vocabulary_size": len(terms)}
+    if not len(terms):
+        return Scored(empty_frame(spark, StructType.fromDDL(_RESULT_SCHEMA)), metrics)
+
+    themes = _fit(documents, terms)
+    model = terms.drop_columns("start").append_column("loadings", pa.array(list(themes.T)))
+    spark.createDataFrame(model).write.parquet(model_location.path)
+    described = [_leading_words(theme, terms["word"].to_numpy()) for theme in themes]
+    logger.info("Video themes: %s", described)
+
+    mixer = _mixer(terms, themes)
+
+    @F.arrow_udf("array<double>")
+    def mix_of(lists: pa.Array) -> pa.Array:
+        mixes = mixer(lists)[0].T.round(10)
+        return pa.ListArray.from_arrays(np.arange(len(mixes) + 1) * topics, mixes.ravel())
+
+    total = F.aggregate("mix", F.lit(0.0), lambda so_far, part: so_far + part)
+    first = F.array_position("mix", F.array_max("mix")) - 1
     rows = (
-        model.transform(documents)
-        .select("id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .select("id", mix, F.posexplode_outer(mix).alias("topic", "weight"))
+        documents.select("id", mix_of("slots").alias("mix"))
+        .withColumns({"total": total, "first": first})
+        .select("id", "total", "first", F.posexplode_outer("mix").alias("topic", "part"))
         .select(
             "id",
             "topic",
-            F.when(has_words, F.col("weight")).otherwise(1 / topics).alias("weight"),
-            (has_words & (F.col("weight") == F.array_max(mix))).alias("leading"),
-            F.get(F.lit(themes), "topic").alias("topic_words"),
+            F.coalesce(F.try_divide("part", "total"), F.lit(1 / topics)).alias("weight"),
+            ((F.col("total") > 0) & (F.col("topic") == F.col("first"))).alias("leading"),
+            F.get(F.lit(described), "topic").alias("topic_words"),
         )
     )
     return Scored(rows, metrics)

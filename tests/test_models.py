@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 
 from chartstate.models import categories, launches, next_regions, profiles, queries, topics
 from chartstate.sources import datasets
-from tests.support import expected, frame, page, rows_of, run_sql, video
+from tests.support import assert_same_rows, expected, frame, page, rows_of, run_sql, video
 
 on_odd_rows = pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
 
@@ -138,7 +138,7 @@ def test_themes_follow_the_categories_that_they_never_saw(spark, large_dir):
     assert in_majority / sum(counts.total() for counts in members.values()) >= 0.6
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("seed", range(1, 11))
 def test_videos_with_the_same_vocabulary_share_a_theme(spark, folder, seed):
     themes = [[f"{letter}word{number}" for number in range(40)] for letter in "ab"]
     pick = np.random.default_rng(seed)
@@ -153,6 +153,25 @@ def test_videos_with_the_same_vocabulary_share_a_theme(spark, folder, seed):
     assert leading["0", "a"] + leading["1", "b"] >= 85
 
 
+def test_a_stray_hashtag_does_not_hide_the_subjects(spark, folder):
+    subjects = [("goal", "match", "league", "striker"), ("flour", "oven", "dough", "butter")]
+    pick = np.random.default_rng(1)
+    titles = [" ".join(pick.choice(subjects[n % 2], 3)) + " #promo" * (n < 2) for n in range(100)]
+    store = frame(spark, "video_store", [{"id": str(n), "title": t} for n, t in enumerate(titles)])
+
+    leading = topics.discover_topics(store, folder / "model", topics=2).rows.where("leading")
+
+    found = rows_of(leading, "id", "topic_words")
+    assert len(found) == 100
+    assert all(set(words.split()[:4]) == set(subjects[int(key) % 2]) for key, words in found)
+
+
+def test_themes_do_not_depend_on_the_partitioning(spark, folder, sample_dir):
+    store = datasets.video_store(spark, sample_dir)
+    results = [topics.discover_topics(store.repartition(n), folder / str(n)).rows for n in (1, 8)]
+    assert_same_rows(*results)
+
+
 @on_odd_rows
 def test_models_cope_with_odd_rows(spark, data_dir):
     check_forecast_rows(rows_of(queries.forecast_next_day_views(spark, data_dir)), data_dir)
