@@ -56,7 +56,7 @@ def remove_boilerplate(
     order and spelling. Blank lines and null texts stay, and rows without a host are left alone. A
     page of nothing but boilerplate becomes empty.
 
-    Only 64-bit hashes are counted. Texts are shuffled at most once, by a hash of their row.
+    Only 64-bit hashes are counted. Texts are shuffled once, by a hash of their row.
     """
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
     site = F.xxhash64(host)
@@ -74,8 +74,9 @@ def remove_boilerplate(
 
     name = unused_name(documents)
     cut = F.col(name)
+    # The cuts grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
     marked = documents.join(
-        cuts.select(F.struct("page", "numbers").alias(name)),
+        cuts.select(F.struct("page", "numbers").alias(name)).hint("shuffle_hash"),
         host.isNotNull() & (page == cut["page"]),
         "left",
     )
