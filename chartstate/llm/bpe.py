@@ -60,7 +60,7 @@ class Vocabulary:
 
         others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         as_byte = dict(enumerate(others, 0x100))
-        pieces = {n: text.translate(as_byte).encode("latin-1") for text, n in model["vocab"].items()}
+        pieces = {n: key.translate(as_byte).encode("latin-1") for key, n in model["vocab"].items()}
         pieces |= {token["id"]: token["content"].encode() for token in added}
         glued = [ord(a) << 32 | ord(b) for token in added for a, b in pairwise(token["content"])]
         by_id = pa.array([pieces.get(n, b"") for n in range(max(pieces) + 1)], pa.binary())

@@ -1,7 +1,5 @@
 """Small aids for building column expressions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +13,7 @@ def unused_name(rows: DataFrame, stem: str = "work") -> str:
     return name
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def interleave(gaps: Column, fillings: Column) -> Column:
-    """The text that ``split`` cut into ``gaps``, with the ``fillings`` in the places of the cuts."""
+    """The text that ``split`` cut into ``gaps``, with the ``fillings`` where it was cut."""
     pieces = F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling))
     return F.array_join(pieces, "")

@@ -1,8 +1,8 @@
 """Finding benchmark text in documents, also where it was re-cased, re-punctuated or edited.
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
-m + 1 - q(k + 1) of its q-grams with that place, all within k + 1 neighbouring diagonals. Shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned
+By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least m +
+1 - q(k + 1) of its q-grams with that place, all within k + 1 neighbouring diagonals. Shared q-grams
+are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned
 (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given
 length", 2006). The filter loses no match, and the alignment admits no false one.
 
@@ -229,8 +229,8 @@ def find_leaks(
     """One row for each document and benchmark passage in it, at its closest and first match.
 
     Both inputs have a ``text``. The result has ``doc_id``, ``item_id``, the ``passage``'s number in
-    its item, ``start`` and ``end`` in characters of the document from 0, and the ``edits``. Null and
-    empty texts match nothing, and repeated rows of either input are reported once.
+    its item, ``start`` and ``end`` in characters of the document from 0, and the ``edits``. Null
+    and empty texts match nothing, and repeated rows of either input are reported once.
 
     At most ``block_passages`` distinct passages are indexed and broadcast at a time.
     """

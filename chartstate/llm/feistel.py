@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartstate.llm.columns import interleave, let
+from chartstate.functions.reshaping import let
+from chartstate.llm.columns import interleave
 
 ROUNDS = 10
 # Characters are exchanged only within one of these alphabets, and keep their case.

@@ -39,7 +39,8 @@ class ChatTemplate:
         def append(state: Column, turn: Column) -> Column:
             start = state["at"] + F.length(self._header(turn))
             end = start + F.length(turn["text"]) + len(self.closing)
-            longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.array_append(state["spans"], span)
             spans = F.when(turn["role"].isin(*self.trained_roles), longer).otherwise(state["spans"])
             return F.struct((end + len(self.separator)).alias("at"), spans.alias("spans"))
 
@@ -87,8 +88,8 @@ def format_preferences(
 ) -> DataFrame:
     """Render the turns that both conversations of a pair begin with once, and each side's rest.
 
-    Both inputs have rows of ``pair_id``, ``turn``, ``role`` and ``text``. Turns are the same if role
-    and text are. The result has ``pair_id``, ``piece``, the texts ``prompt``, ``chosen`` and
+    Both inputs have rows of ``pair_id``, ``turn``, ``role`` and ``text``. Turns are the same if
+    role and text are. The result has ``pair_id``, ``piece``, the texts ``prompt``, ``chosen`` and
     ``rejected``, their numbers of turns, and each completion's loss mask as spans of characters.
 
     A pair is one row, piece 0, unless its turn numbers reach ``piece_turns``. It then continues in

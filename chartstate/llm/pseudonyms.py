@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartstate.llm.columns import interleave, let, unused_name
+from chartstate.functions.reshaping import let
+from chartstate.llm.columns import interleave, unused_name
 from chartstate.llm.feistel import Feistel
 
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 # Each date layout as a pattern and as Spark's format for it.
-_MONTHS = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
     r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
@@ -24,8 +25,8 @@ DATE_LAYOUTS = {
     r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
     r"\d\d?\.\d\d?\.\d{4}": "d.M.yyyy",
     r"\d\d?/\d\d?/\d{4}": "M/d/yyyy",
-    rf"\d\d? {_MONTHS} \d{{4}}": "d MMMM yyyy",
-    rf"{_MONTHS} \d\d?, \d{{4}}": "MMMM d, yyyy",
+    rf"\d\d? (?:{_MONTHS}) \d{{4}}": "d MMMM yyyy",
+    rf"(?:{_MONTHS}) \d\d?, \d{{4}}": "MMMM d, yyyy",
 }
 # The years 1900 to 2099 have 17 x 4,297 days.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4_297)
@@ -137,7 +138,7 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Keeps the domain, and permutes the letters and digits before it."""
+    """Keeps the domain, and permutes the ASCII letters and digits before it."""
     name = F.substring_index(value, "@", 1)
     return F.concat(cipher.scramble(name, "email", "[0-9A-Za-z]"), _tail(value, F.length(name)))
 

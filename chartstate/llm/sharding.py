@@ -1,8 +1,9 @@
 """Cutting ordered groups of rows into contiguous shards so that the largest is as small as can be.
 
-A binary search finds the least capacity at which greedy filling needs no more shards than asked for.
-It runs on an outline of the groups: totals of consecutive runs. Spark splits the runs in which cuts
-fall until they are single groups, so the result is exact although few groups are ever collected.
+A binary search finds the least capacity at which greedy filling needs no more shards than asked
+for. It runs on an outline of the groups: totals of consecutive runs. Spark splits the runs in which
+cuts fall until they are single groups, so the result is exact although few groups are ever
+collected.
 """
 
 from bisect import bisect_left, bisect_right

@@ -2,8 +2,8 @@
 
 A fingerprint is cut into three segments. If two fingerprints differ in at most two bits, then one
 segment is equal and the next differs in at most two, so that it shares a Golay key. Each bucket key
-joins such a segment with a Golay key of the next: 33 bits, and some 16 keys a fingerprint. For three
-or four bits, two neighbouring segments differ in at most two each, and both give Golay keys.
+joins such a segment with a Golay key of the next: 33 bits, and some 16 keys a fingerprint. For
+three or four bits, two neighbouring segments differ in at most two each, and both give Golay keys.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chartstate.llm.batches import as_rows, bound_arrow_batches
 from chartstate.llm.classes import smallest_reachable
 from chartstate.llm.golay import bit_patterns, nearby_codewords
-from chartstate.operators.skew import Salting, lookup_join
+from chartstate.operators.skew import Salting
 from chartstate.sources.files import Location
 from chartstate.sources.workspace import materialize, scratch_folder
 

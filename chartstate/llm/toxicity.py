@@ -4,8 +4,8 @@ It is a logistic model on words and word beginnings. Each labelled sentence that
 paired with versions that name another, and the fit penalises the difference between their logits
 (Garg et al., "Counterfactual fairness in text classification through robustness", 2019).
 
-Weights are never negative, so no choice of harmless words excuses an insult. Only a text's length is
-allowed for, because a long one holds more of any word by chance.
+Weights are never negative, so no choice of harmless words excuses an insult. Only a text's length
+is allowed for, because a long one holds more of any word by chance.
 """
 
 from __future__ import annotations
@@ -209,8 +209,8 @@ def _descend(
         chances = _sigmoid(bias + np.append(sums, 0))
         bias -= np.clip((chances.sum() - labels.sum() - 0.5) / (chances @ (1 - chances)), -1, 1)
         chances = _sigmoid(bias + sums)
-        change = -((chances - labels) @ bulk + bulk_weight) / (chances * (1 - chances) @ bulk**2 + 1)
-        change = min(change, -bulk_weight)
+        slope = (chances - labels) @ bulk + bulk_weight
+        change = min(-slope / (chances * (1 - chances) @ bulk**2 + 1), -bulk_weight)
         bulk_weight += change
         sums += change * bulk
         if everything and moved < TOLERANCE:

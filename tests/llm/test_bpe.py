@@ -14,7 +14,8 @@ from chartstate.llm import bpe, queries
 from tests.llm.support import documents, prose, stored, table, with_columns
 from tests.support import rows_of
 
-TRICKY = [*" \n\t\xa0\x85\x1c\u3000'’.,!<|>1²aZéß日😀\u0301\U0001e4d0\0", "'s", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\xa0\x85\x1c\u3000'’.,!<|>1²aZéß日😀\u0301\U0001e4d0\0"]
+TRICKY += ["'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -20,15 +20,16 @@ def fewest_edits(passage, text):
     letters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
     costs = np.zeros(len(text) + 1, int)
     for character in passage:
-        costs = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (letters != character)))
+        replacing = costs[:-1] + (letters != character)
+        costs = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, replacing))
         costs = np.minimum.accumulate(costs - steps) + steps
     return costs.min()
 
 
 def edited(text, edits, pick, alphabet):
     for _ in range(edits):
-        at = pick.randrange(len(text))
-        text = text[:at] + pick.choice(["", pick.choice(alphabet)]) + text[at + pick.randint(0, 1) :]
+        at, inserted = pick.randrange(len(text)), pick.choice(["", pick.choice(alphabet)])
+        text = text[:at] + inserted + text[at + pick.randint(0, 1) :]
     return text
 
 

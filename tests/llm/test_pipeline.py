@@ -55,7 +55,8 @@ def all_good(spark, tmp_path_factory):
 )
 def test_each_stage_takes_odd_rows(spark, all_good, name, kept):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(4, 50_000)), (None, ITEM)]
-    docs = with_columns(table(spark, DOCUMENTS, rows), "score lines_removed component_id item_id ids")
+    clashes = "score lines_removed component_id item_id ids"
+    docs = with_columns(table(spark, DOCUMENTS, rows), clashes)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, all_good)
     assert [row[0] for row in rows_of(result)] == kept
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes

@@ -30,15 +30,18 @@ def trained(text, mask):
 
 def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained(spark):
     opening = ("user", "Hi"), ("assistant", "Hello"), ("user", "2+2?")
-    chosen = conversation(1, *opening, ("assistant", "4 😀"), ("user", "Sure?"), ("assistant", "Yes"))
-    result = formatted(spark, chosen, conversation(1, *opening, ("assistant", "5"), ("user", "Sure?")))
+    right = ("assistant", "4 😀"), ("user", "Sure?"), ("assistant", "Yes")
+    wrong = ("assistant", "5"), ("user", "Sure?")
+    result = formatted(spark, conversation(1, *opening, *right), conversation(1, *opening, *wrong))
 
     [row] = result.collect()
     assert row["prompt"] == (
         "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
         "<|im_start|>user\n2+2?<|im_end|>\n"
     )
-    assert row["rejected"] == "<|im_start|>assistant\n5<|im_end|>\n<|im_start|>user\nSure?<|im_end|>\n"
+    assert row["rejected"] == (
+        "<|im_start|>assistant\n5<|im_end|>\n<|im_start|>user\nSure?<|im_end|>\n"
+    )
     assert (row["prompt_turns"], row["chosen_turns"], row["rejected_turns"]) == (3, 3, 2)
     assert trained(row["chosen"], row["chosen_mask"]) == ["4 😀<|im_end|>", "Yes<|im_end|>"]
     assert trained(row["rejected"], row["rejected_mask"]) == ["5<|im_end|>"]
@@ -56,8 +59,12 @@ def test_the_pieces_of_random_pairs_add_up_to_the_plain_result(spark, as_if_larg
     def render(some):
         return "".join(f"<{role}:{text}> " for role, text in some)
 
-    pairs = [[[("system", "s"), *start, *turns()] for _ in "cr"] for start in (turns() for _ in range(80))]
-    sides = [sum((conversation(n, *pair[side]) for n, pair in enumerate(pairs)), []) for side in (0, 1)]
+    openings = [[("system", "s"), *turns()] for _ in range(80)]
+    pairs = [[opening + turns(), opening + turns()] for opening in openings]
+    sides = [
+        [row for number, some in enumerate(side) for row in conversation(number, *some)]
+        for side in zip(*pairs)
+    ]
     found = defaultdict(lambda: ["", "", "", []])
     for row in formatted(spark, *sides, SHORT, piece_turns).orderBy("piece").collect():
         parts = *row[2:5], trained(row["chosen"], row["chosen_mask"])
@@ -73,9 +80,10 @@ def test_the_pieces_of_random_pairs_add_up_to_the_plain_result(spark, as_if_larg
 def test_odd_turns_have_defined_results(spark):
     long = "x" * 2_000_000
     chosen = [(1, 0, None, None), (1, None, "user", "a"), (2, 0, "user", "a"), (2, 0, "user", "a")]
-    chosen += [(3, 0, "user", "b"), (3, 0, "user", "a"), (4, 0, "user", long), (None, 0, "user", "a")]
+    chosen += [(3, 0, "user", "b"), (3, 0, "user", "a"), (4, 0, "user", long)]
     rejected = [(1, 7, "user", "a"), (2, 0, "user", "a"), (3, 0, "user", "a"), (5, 0, "user", "")]
-    assert rows_of(formatted(spark, chosen, rejected, SHORT), "pair_id", "prompt", "chosen", "rejected") == [
+    result = formatted(spark, [*chosen, (None, 0, "user", "a")], rejected, SHORT)
+    assert rows_of(result, "pair_id", "prompt", "chosen", "rejected") == [
         (1, "<user:a> ", "<unknown:> ", ""),
         (2, "<user:a> ", "", ""),
         (3, "<user:a> ", "<user:b> ", ""),

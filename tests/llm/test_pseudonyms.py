@@ -16,7 +16,7 @@ from tests.support import rows_of
 SECRET = "made-up secret"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3400 000000 00009"],
-    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
+    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "ssn": ["078-05-1120", "667-01-0001", "899-99-9999"],
     "ipv4": ["192.0.2.44", "8.8.8.8", "255.100.10.0"],
     "phone": ["+1 (555) 555-0142", "555-555-0142", "+33 1 23 45 67 89", "+442079460958"],
@@ -25,7 +25,8 @@ VALUES = {
 }
 HARMLESS = [
     "4111111111111112 DE89370400440532013001 666-12-3456 123-00-4567 256.1.1.1 01.2.3.4 1.2.3.4.5",
-    "2023-02-29 1899-12-31 13/13/2020 version 4.0.1, 3.4111111111111111, x4111111111111111, me@home",
+    "2023-02-29 1899-12-31 13/13/2020 version 4.0.1",
+    "3.4111111111111111, x4111111111111111, me@home",
 ]
 
 
@@ -100,7 +101,8 @@ def test_the_secret_restores_every_text(spark):
 
 def test_invalid_candidates_and_odd_rows_stay(spark):
     long = prose(0, 200_000)
-    rows = [(0, None), (1, ""), *[(2, HARMLESS[0])] * 2, (3, f"{long} 8.8.8.8"), (None, HARMLESS[1])]
+    rows = [(0, None), (1, ""), (2, HARMLESS[0]), (2, HARMLESS[0]), (3, f"{long} 8.8.8.8")]
+    rows.append((None, ", ".join(HARMLESS)))
     docs = with_columns(table(spark, "doc_id long, text string", rows), "_work pseudonyms value")
 
     treated = pseudonymise(docs.repartition(2), SECRET)

@@ -78,8 +78,8 @@ def test_unseen_texts_are_told_apart_without_a_shuffle(spark, model):
 
 
 def test_odd_rows_all_get_a_score(spark, model):
-    junk_at_the_end = prose(1) + " $$$" * 400_000
-    rows = [(1, None), (2, ""), (None, prose(1)), (3, prose(1)), (3, prose(1)), (4, junk_at_the_end)]
+    late_junk = prose(1) + " $$$" * 400_000
+    rows = [(1, None), (2, ""), (None, prose(1)), (3, prose(1)), (3, prose(1)), (4, late_junk)]
     docs = with_columns(table(spark, "doc_id long, text string", rows), "score label statistics")
 
     scored = model.score(docs)
@@ -93,7 +93,12 @@ def test_odd_rows_all_get_a_score(spark, model):
 
 @pytest.mark.parametrize(
     ("labels", "score"),
-    [([], 0.5), ([(0, None), (None, 1), (1, 7)], 0.5), ([(0, 1), (0, 1), (1, 1)], 1), ([(2, 0)], 0)],
+    [
+        ([], 0.5),
+        ([(0, None), (None, 1), (1, 7)], 0.5),
+        ([(0, 1), (0, 1), (1, 1)], 1),
+        ([(2, 0)], 0),
+    ],
 )
 def test_labels_of_no_or_one_class_give_a_constant(spark, labels, score):
     docs = with_columns(documents(spark, [prose(0), prose(1), None]), "label statistics")

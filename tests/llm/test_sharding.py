@@ -9,7 +9,7 @@ import pytest
 
 from chartstate.llm import queries, sharding
 from chartstate.llm.sharding import assign_shards, write_shards
-from tests.llm.support import plan, stored, table, with_columns
+from tests.llm.support import documents, plan, stored, table, with_columns
 from tests.support import rows_of
 
 ROWS = "key long, doc_id long, bytes long"
@@ -19,7 +19,7 @@ def least_largest_shard(sizes, shards):
     ends = np.cumsum([0, *sizes])
     best = ends
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: n + 1], end - ends[: n + 1]).min() for n, end in enumerate(ends)])
+        best = np.array([np.maximum(best, end - ends)[ends <= end].min() for end in ends])
     return best[-1]
 
 
@@ -28,7 +28,9 @@ def placed(spark, rows, shards):
     return rows_of(assigned, "shard", "slot", "key", "doc_id", "bytes")
 
 
-@pytest.mark.parametrize(("seed", "shards", "step"), [(0, 1, 9), (1, 3, 12), (2, 7, 30), (3, 8, 9_999)])
+@pytest.mark.parametrize(
+    ("seed", "shards", "step"), [(0, 1, 9), (1, 3, 12), (2, 7, 30), (3, 8, 9_999)]
+)
 def test_no_contiguous_split_has_a_smaller_largest_shard(
     spark, monkeypatch, as_if_large, seed, shards, step
 ):
@@ -80,7 +82,7 @@ def test_other_columns_are_written_with_their_shards(spark, tmp_path):
 
 def test_null_empty_and_very_long_texts_are_measured(spark, tmp_path):
     texts = [None, "", "é" * 2_000_000]
-    table(spark, "doc_id long, text string", enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     null, empty, long = rows_of(queries.document_shards(spark, str(tmp_path)))
     assert null[1:5] == empty[1:5] and null[1:3] == (1, 0)
     assert long[1:3] == (4_000_001, zlib.crc32(texts[2].encode()))
@@ -89,7 +91,8 @@ def test_null_empty_and_very_long_texts_are_measured(spark, tmp_path):
 def test_the_query_balances_bytes_and_keeps_equal_texts_together(spark, sample_dir):
     texts = {key: text.encode() for key, text in stored(sample_dir, "documents", "doc_id", "text")}
     loads, slots, homes = Counter(), defaultdict(list), {}
-    for doc_id, size, crc, law, shard, slot, grown in rows_of(queries.document_shards(spark, sample_dir)):
+    rows = rows_of(queries.document_shards(spark, sample_dir))
+    for doc_id, size, crc, law, shard, slot, grown in rows:
         text = texts.pop(doc_id)
         assert (size, crc, law, grown) == (len(text) + 1, zlib.crc32(text), "bytes", None)
         assert homes.setdefault(text, shard) == shard

@@ -42,7 +42,8 @@ def test_each_sentence_that_names_a_group_meets_every_alternative(spark):
 
 
 def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(spark, biased, model):
-    texts = [f"{group} people are {what}." for what in ("here", "idiots") for group in ("Gay", "Queer")]
+    groups = ("Gay", "Queer")
+    texts = [f"{group} people are {what}." for what in ("here", "idiots") for group in groups]
     assert scores(spark, fit_toxicity_model(*biased, fairness=0), *texts)[0] > 0.5
 
     mention, other_mention, insult, other_insult = scores(spark, model, *texts)
@@ -55,15 +56,17 @@ def test_odd_rows_all_get_a_score(spark, model):
     rows = [(1, None), (2, ""), (3, "scum"), (3, "scum"), (4, insult_at_the_end), (None, "😀\x00")]
     docs = with_columns(table(spark, "doc_id long, text string", rows), "score features")
 
-    null, empty, short, again, long, unnamed = (r[1] for r in rows_of(model.score(docs), "doc_id", "score"))
+    scored = rows_of(model.score(docs), "doc_id", "score")
 
+    null, empty, short, again, long, unnamed = (score for _, score in scored)
     assert null == empty == unnamed < 0.5 < short == again
     assert long > 0.5
     assert model.score(docs.limit(0)).count() == 0
 
 
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
-    texts = ["Marmalade idiots."] * 40 + [f"{prose(n, 9)} {'idiots' * (n < 20)}" for n in range(100)]
+    texts = ["Marmalade idiots."] * 40
+    texts += [f"{prose(n, 9)} {'idiots' * (n < 20)}" for n in range(100)]
     labels = table(spark, LABELS, ((n, int(n < 60)) for n in range(140)))
     fitted = fit_toxicity_model(documents(spark, texts), labels)
     harmless, insult = scores(spark, fitted, "Marmalade.", "Idiots.")
