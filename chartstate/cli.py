@@ -126,7 +126,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outcome:
 def _refresh_range(spark: SparkSession, args: Namespace) -> Outcome:
     """Bring up to date the videos that have messages between two points in time."""
     table, quarantine = _target(spark, args), _table(spark, args.quarantine)
-    return asdict(refresh_range(open_log(spark, args.log), args.start, args.until, table, quarantine))
+    log = open_log(spark, args.log)
+    return asdict(refresh_range(log, args.start, args.until, table, quarantine))
 
 
 def _refresh_strict(spark: SparkSession, args: Namespace) -> Outcome:

@@ -44,7 +44,7 @@ def _utc_time(values: Column) -> Column:
         .when(F.weekofyear(by_week) == week, by_week.cast("string"))
         .when(F.year(by_number) == year, by_number.cast("string"))
     )
-    clock = F.concat_ws(":", *(F.lpad(texts[name], 2, "0") for name in ("hour", "minute", "second")))
+    clock = F.concat_ws(":", *(F.lpad(texts[n], 2, "0") for n in ("hour", "minute", "second")))
     local = F.concat(date, F.lit("T"), clock, F.lit("."), F.rpad(texts["part"], 6, "0"))
     zone = F.when(texts["zone"] == "", "Z").otherwise(texts["zone"])
     return F.convert_timezone(zone, F.lit("Z"), local.try_cast("timestamp_ntz"))

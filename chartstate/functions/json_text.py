@@ -1,6 +1,7 @@
 """Reading JSON text strictly and writing it without loss."""
 
 import secrets
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,17 +63,18 @@ def _as_parsed(schema: DataType) -> DataType:
 
 def _finished(value: Column, schema: DataType, shielded: bool) -> Column:
     """A parsed value without its shields, and with its text lists split."""
+    finish = partial(_finished, shielded=shielded)
     if not shielded and _as_parsed(schema) == schema:
         return value
     if schema == TEXT_LIST:
-        return F.when(value.startswith("["), text_elements(_finished(value, StringType(), shielded)))
+        return F.when(value.startswith("["), text_elements(finish(value, StringType())))
     if isinstance(schema, StructType):
-        fields = (_finished(value[f.name], f.dataType, shielded).alias(f.name) for f in schema)
+        fields = (finish(value[field.name], field.dataType).alias(field.name) for field in schema)
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(schema, ArrayType):
-        return F.transform(value, lambda item: _finished(item, schema.elementType, shielded))
+        return F.transform(value, lambda item: finish(item, schema.elementType))
     if isinstance(schema, MapType):
-        return F.transform_values(value, lambda _, item: _finished(item, schema.valueType, shielded))
+        return F.transform_values(value, lambda _, item: finish(item, schema.valueType))
     return F.regexp_replace(value, _SHIELDS, "")
 
 
@@ -90,7 +92,8 @@ def parse_payload(text: Column, schema: DataType) -> Column:
     envelope = StructType().add("entries", entries).add("unparsed", StringType())
 
     def wrap(content: Column, last_key: str) -> Column:
-        return F.concat(F.lit(f'{{"entries":{{"{_VALUE}":'), content, F.lit(f',"{last_key}":null}}}}'))
+        before, after = f'{{"entries":{{"{_VALUE}":', f',"{last_key}":null}}}}'
+        return F.concat(F.lit(before), content, F.lit(after))
 
     def sole_value(parsed: Column) -> Column:
         keys = F.when(parsed["unparsed"].isNull(), F.map_keys(parsed["entries"]))
@@ -100,7 +103,8 @@ def parse_payload(text: Column, schema: DataType) -> Column:
         )
 
     shielded = F.when(text.rlike(_MAY_NEED_SHIELDS), wrap(_shield(text), _SHIELDED))
-    return let(F.from_json(shielded.otherwise(wrap(text, _PLAIN)), envelope, _STRICT_JSON), sole_value)
+    wrapped = shielded.otherwise(wrap(text, _PLAIN))
+    return let(F.from_json(wrapped, envelope, _STRICT_JSON), sole_value)
 
 
 def mark_strings(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Discovering themes in video titles and descriptions by non-negative matrix factorisation.
 
-Every word of every video takes part. Words are hashed into a fixed number of slots, which bounds the
-model, and each step of the fit is one pass over all videos. The start comes from hashes of the
+Every word of every video takes part. Words are hashed into a fixed number of slots, which bounds
+the model, and each step of the fit is one pass over all videos. The start comes from hashes of the
 words, so the themes depend on neither chance nor the partitioning.
 """
 
@@ -59,7 +59,7 @@ def _terms(documents: DataFrame, topics: int) -> pa.Table:
 
 
 def _solver(gram: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that moves guesses towards the best non-negative ``x`` for ``gram @ x = targets``."""
+    """A function that moves guesses towards the best ``x >= 0`` for ``gram @ x = targets``."""
 
     def solve(targets: np.ndarray, guesses: np.ndarray) -> np.ndarray:
         solution = guesses.copy()

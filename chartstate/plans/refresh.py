@@ -109,8 +109,8 @@ def refresh_range(
     spec = table.spec
     with last_valid_messages(log.read_between(start, until), spec, quarantine) as (rows, report):
         if report.upserted:
-            latest = dedupe_by_key(accepted(triage_messages(log.read(), spec)), [spec.key], LOG_ORDER)
-            table.upsert(latest.join(rows, spec.key, "semi"))
+            valid = accepted(triage_messages(log.read(), spec))
+            table.upsert(dedupe_by_key(valid, [spec.key], LOG_ORDER).join(rows, spec.key, "semi"))
     return report
 
 

@@ -218,8 +218,8 @@ class DatabaseTable:
         key = _quoted(self.spec.key)
         part = f"ntile({self.database.max_connections}) OVER (ORDER BY {key})"
         sample = self.database.sample.format(table=_quoted(self.name))
-        parts = f"SELECT {key}, {part} AS part FROM {sample}"
-        tops = self._execute(f"SELECT max({key}) FROM ({parts}) AS parts GROUP BY part ORDER BY part")
+        parts = f"(SELECT {key}, {part} AS part FROM {sample}) AS parts"
+        tops = self._execute(f"SELECT max({key}) FROM {parts} GROUP BY part ORDER BY part")
         return list(pairwise([None, *(top for (top,) in tops[:-1]), None]))
 
     def _wire_schema(self) -> StructType:

@@ -98,8 +98,9 @@ class FileLog:
     def append(self, messages: DataFrame, marks: Marks | None = None) -> int:
         """Publish all of the messages or none, without a shuffle.
 
-        Each task numbers its messages in a stretch of offsets of its own, and equal timestamps share
-        a partition. Messages of one instant therefore keep the order that they had in ``messages``.
+        Each task numbers its messages in a stretch of offsets of its own, and equal timestamps
+        share a partition. Messages of one instant therefore keep the order that they had in
+        ``messages``.
         """
         row = F.monotonically_increasing_id() % _ROWS_PER_TASK
         stretch = F.spark_partition_id().cast("long") * _OFFSETS_PER_TASK + self._next_offset()
@@ -147,7 +148,7 @@ class KafkaLog:
         start = "earliest"
         if after:
             if not self.partitions or max(after) >= self.partitions:
-                raise ValueError("To resume, give the topic's number of partitions as ?partitions=N")
+                raise ValueError("To resume, give the number of partitions as ?partitions=N")
             earliest = -2
             offsets = {p: after[p] + 1 if p in after else earliest for p in range(self.partitions)}
             start = json.dumps({self.topic: offsets})
@@ -164,7 +165,7 @@ class KafkaLog:
         return reader.option("endingOffsets", "latest").load().select(*LOG_SCHEMA.names)
 
     def read_between(self, start: datetime, until: datetime) -> DataFrame:
-        """The broker resolves both instants. A partition with nothing from ``start`` on gives none."""
+        """The broker resolves both instants. A partition that ends before ``start`` gives none."""
         reader = self.spark.read.format(KAFKA_CONNECTOR).options(
             **self._connection(),
             subscribe=self.topic,

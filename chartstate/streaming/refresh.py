@@ -18,9 +18,9 @@ def refresh_incremental(
 ) -> int:
     """Upsert the stream's pending messages, quarantine invalid ones, and count the batches applied.
 
-    The table may be in Parquet or in a database. Beside the spec's columns, it keeps the log position
-    of each key's first and last message. A late or repeated message therefore never moves a row
-    backwards, and the result is the same however the log is split into runs.
+    The table may be in Parquet or in a database. Beside the spec's columns, it keeps the log
+    position of each key's first and last message. A late or repeated message therefore never moves
+    a row backwards, and the result is the same however the log is split into runs.
     """
     table.ensure()
     spec, batches = table.spec, 0

@@ -76,7 +76,10 @@ def test_all_ways_to_refresh_agree(run, inputs):
         ("load-records --records ~/in/video_records.parquet --table ~/t", {"records": 1}),
         ("rebuild --records ~/in/video_records.parquet LOG --output ~/t", {"rows": 2}),
         ("refresh-stream LOG --table sqlite:~/t --quarantine ~/q --checkpoint ~/c", {"batches": 1}),
-        ("widen LOG --table ~/t --quarantine ~/q", {"added": ["favoriteCount", "categoryId", "tags"]}),
+        (
+            "widen LOG --table ~/t --quarantine ~/q",
+            {"added": ["favoriteCount", "categoryId", "tags"]},
+        ),
         ("archive LOG --output ~/t", {"added": 3}),
         ("compact LOG --output ~/t", {"kept": 2, "dropped": 1}),
         ("live sessions LOG --output ~/t --checkpoint ~/c", {"rows": 2}),

@@ -42,7 +42,7 @@ def test_link_rank_is_within_a_thousandth_of_the_fixed_point(spark, data_dir):
     assert sum(row[-1] for row in ranked) == pytest.approx(1 if nodes else 0)
 
 
-def test_page_rank_of_a_graph_too_dense_to_compose(spark, folder):
+def test_page_rank_of_a_dense_graph(spark, folder):
     nodes = list(range(12))
     links = [(a, b) for a in range(10) for b in range(11) if a != b and (a * b) % 5 != 1]
     scores = page_rank(

@@ -79,7 +79,8 @@ def read_back(request, spark):
 
 def test_numbers_count_as_they_are_spelled(read_back):
     numbers = ["12345678.9", "25000000.0", "1e3", "1.50", "-0", "[1.50,-2E+400]"]
-    texts = [f'{{"id": {n}, "statistics": {{"viewCount": {n} }}, "etag": ": 1.0,"}}' for n in numbers]
+    template = '{"id": N, "statistics": {"viewCount": N }, "etag": ": 1.0,"}'
+    texts = [template.replace("N", number) for number in numbers]
     views = [12_345_678, 25_000_000, None, 1, 0, None]
     wanted = sorted((number, count, ": 1.0,") for number, count in zip(numbers, views))
     assert read_back(texts, "viewCount", "etag") == wanted

@@ -1,6 +1,6 @@
 """Each exact report on a few made-up rows at its ties and boundaries, worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -52,7 +52,8 @@ def test_record_constraints(report):
 
 def test_change_feed(report):
     stored = store("id etag title viewCount likeCount", ("a", "e", "t", 1), ("b", "e", "T", 9, 4))
-    assert report(queries.merge_change_feed, video_store=stored, video_log=log(*map(video, "abc"))) == [
+    sent = log(*map(video, "abc"))
+    assert report(queries.merge_change_feed, video_store=stored, video_log=sent) == [
         ("a", "no_change", "", "", 1, 1),
         ("b", "update", "title,viewCount,likeCount", "likeCount", 9, 1),
         ("c", "insert", "", "", None, 1),
@@ -60,8 +61,8 @@ def test_change_feed(report):
 
 
 def test_kept_column_drift(report):
-    stored = store("id kind channelId channelTitle publishedAt", ("a", "video", "c", None, utc(0)))
-    stored += store("id kind channelId channelTitle publishedAt", ("b", "video", "c", "name", utc(0)))
+    rows = [("a", "video", "c", None, utc(0)), ("b", "video", "c", "name", utc(0))]
+    stored = store("id kind channelId channelTitle publishedAt", *rows)
     sent = log(video("a", publishedAt="2025-03-30T02:00:00+02:00"), video("b"))
     assert report(queries.kept_column_drift, video_store=stored, video_log=sent) == [
         ("a", "channelTitle", None, "name"),
@@ -78,7 +79,8 @@ def test_stored_videos_against_rebuilt_ones(report):
 
 def test_etag_conflicts(report):
     sent = log(video("a", 1), video("a", None), video("a", 3, etag="f"), video("b"), video("b"))
-    assert report(queries.etag_conflicts, video_log=sent) == [("a", "e", "viewCount", 2, utc(0), utc(1))]
+    found = report(queries.etag_conflicts, video_log=sent)
+    assert found == [("a", "e", "viewCount", 2, utc(0), utc(1))]
 
 
 def test_schema_drift(report):
@@ -92,7 +94,8 @@ def test_schema_drift(report):
 
 
 def test_field_quality(report):
-    sent = log(video("a", -1, publishedAt="2025-02-30"), video("a", ""), video("a", None), video(None))
+    impossible = video("a", -1, publishedAt="2025-02-30")
+    sent = log(impossible, video("a", ""), video("a", None), video(None))
     assert report(queries.field_quality_by_day, video_log=sent) == [
         (SUNDAY, "commentCount", 3, 3, 0, 0),
         (SUNDAY, "likeCount", 3, 3, 0, 0),
@@ -102,7 +105,8 @@ def test_field_quality(report):
 
 
 def test_counter_regressions(report):
-    rows = records("id viewCount", (5, "a", 4), (5, "a", None), (9, "a", 1), (0, "a", 5), (9, "a", 1))
+    seen = [(5, "a", 4), (5, "a", None), (9, "a", 1), (0, "a", 5), (9, "a", 1)]
+    rows = records("id viewCount", *seen)
     assert report(queries.counter_regressions, video_records=rows * 2) == [
         (1, "viewCount", "a", utc(5), "fell", 5, 4),
         (2, "viewCount", "a", utc(5), "erased", 4, None),
@@ -139,7 +143,8 @@ def test_undelivered_items(report):
     items = [*map(video, "abcd"), video("e", etag=None), video("f", etag=None)]
     sent = zip([*items[:5], video("f")], [10, 40, 9, 41, 10, 10])
     messages = [message(offset, *rest) for offset, rest in enumerate(sent)]
-    found = report(queries.undelivered_chart_items, chart_pages=[page(1, items, 10)], video_log=messages)
+    polls = [page(1, items, 10)]
+    found = report(queries.undelivered_chart_items, chart_pages=polls, video_log=messages)
     assert [(row[1], row[4]) for row in found] == [(3, "c"), (4, "d"), (6, "f")]
 
 
@@ -150,7 +155,8 @@ def test_partition_audit(report):
 
 
 def test_text_history(report):
-    rows = records("id title", (0, "a", "x"), (1, "a", None), (2, "a", "x"), (3, "a", "X"), (3, "a", "x"))
+    seen = [(0, "a", "x"), (1, "a", None), (2, "a", "x"), (3, "a", "X"), (3, "a", "x")]
+    rows = records("id title", *seen)
     assert report(queries.video_text_history, video_records=rows * 2) == [
         ("a", 1, "x", None, utc(0), utc(3), 2),
         ("a", 2, "X", None, utc(3), utc(3), 1),
@@ -170,7 +176,8 @@ def test_daily_snapshots(report):
 
 
 def test_top_gainers(report):
-    rows = records("id viewCount", (0, "b", 5), (0, "a", 9), (DAY, "a", 4), (2 * DAY, "b", 8), (1, "b", -1))
+    seen = [(0, "b", 5), (0, "a", 9), (DAY, "a", 4), (2 * DAY, "b", 8), (1, "b", -1)]
+    rows = records("id viewCount", *seen)
     assert report(queries.daily_top_gainers, video_records=rows) == [
         (SUNDAY, 1, "a", 9, 9, 0, 1),
         (SUNDAY, 2, "b", 5, 5, 0, 1),
@@ -180,7 +187,8 @@ def test_top_gainers(report):
 
 
 def test_hourly_series(report):
-    rows = records("id viewCount", (30, "a", 1), (30, "a", 100), (120, "a", 10), (1, "b", 1), (59, "b", 2))
+    seen = [(30, "a", 1), (30, "a", 100), (120, "a", 10), (1, "b", 1), (59, "b", 2)]
+    rows = records("id viewCount", *seen)
     assert report(queries.hourly_view_series, video_records=rows) == [
         ("a", utc(60), pytest.approx(70), 5_400),
         ("a", utc(120), 10, 0),
@@ -189,7 +197,8 @@ def test_hourly_series(report):
 
 def test_views_at_age(report):
     seen = [(6 * HOUR, "a", 1), (18 * HOUR, "a", 2, utc(0)), (66 * HOUR - 1, "a", 3, utc(5))]
-    assert report(queries.views_at_age, video_records=records("id viewCount publishedAt", *seen)) == [
+    rows = records("id viewCount publishedAt", *seen)
+    assert report(queries.views_at_age, video_records=rows) == [
         ("a", 6, utc(6 * HOUR), 1, None),
         ("a", 24, utc(18 * HOUR), 2, None),
         ("a", 72, None, None, None),
@@ -205,7 +214,8 @@ def test_velocity_spikes(report):
 
 def test_engagement_ranks(report):
     counts = [("a", 10, 1), ("b", 20, 2), ("c", 99, 0), ("d", 50, -1), ("e", 100, 5), ("f", 0, 0)]
-    found = report(queries.video_engagement_ranks, video_store=store("id viewCount likeCount", *counts))
+    stored = store("id viewCount likeCount", *counts)
+    found = report(queries.video_engagement_ranks, video_store=stored)
     assert [(*row[:3], row[4]) for row in found] == [
         ("a", 2, 0.1, 1),
         ("b", 2, 0.1, 1),
@@ -225,8 +235,10 @@ def test_publish_times_across_the_start_of_summer_time(report):
 
 
 def test_channel_table(report):
-    sent = log(*(video(key, channelTitle=name) for key, name in zip("aabb", [None, "x", "X", None])))
-    assert report(queries.build_channel_table, video_log=sent) == [("c", "x", "X", 2, 2, utc(0), utc(3))]
+    names = zip("aabb", [None, "x", "X", None])
+    sent = log(*(video(key, channelTitle=name) for key, name in names))
+    found = report(queries.build_channel_table, video_log=sent)
+    assert found == [("c", "x", "X", 2, 2, utc(0), utc(3))]
 
 
 def test_channel_leaderboard(report):
@@ -247,7 +259,8 @@ def test_channel_networks(report):
 
 
 def test_rising_hashtags(report):
-    titles = [(0, "a", "#gone"), (1, "a", "#Z #z #same"), (DAY, "a", "#z #new #same"), (DAY, "b", "#z")]
+    titles = [(0, "a", "#gone"), (1, "a", "#Z #z #same")]
+    titles += [(DAY, "a", "#z #new #same"), (DAY, "b", "#z")]
     assert report(queries.rising_hashtags, video_records=records("id title", *titles)) == [
         (SUNDAY, 1, "same", 1, 0, 1),
         (SUNDAY, 2, "z", 1, 0, 1),
@@ -305,12 +318,14 @@ def test_region_spread(report):
 def test_time_to_chart(report):
     published = {"a": "2025-03-29", "b": "2025-03-28T14:00Z", "c": "2025-03-30T00:01Z", "d": None}
     polls = [page(1, [video(key, publishedAt=time) for key, time in published.items()])]
-    assert report(queries.time_to_chart, chart_pages=polls) == [("FR", 4, 2, 1, 29, pytest.approx(33))]
+    found = report(queries.time_to_chart, chart_pages=polls)
+    assert found == [("FR", 4, 2, 1, 29, pytest.approx(33))]
 
 
 def test_category_shares(report):
     items = [video("a", categoryId="1"), video("b", categoryId="01")]
-    polls, names = [page(1, items), page(2, items[:1], DAY)], store("category_id category_name", "1M")
+    polls = [page(1, items), page(2, items[:1], DAY)]
+    names = [{"category_id": "1", "category_name": "M"}]
     assert report(queries.category_share_rollup, chart_pages=polls, video_categories=names) == [
         ("all", None, None, "M", 2, 1, 2, 2 / 3),
         ("all", None, None, "unknown", 1, 1, 0, 1 / 3),

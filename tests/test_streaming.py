@@ -133,8 +133,9 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(
     folder, deliver, target, quarantine, crash
 ):
     places = quarantine, folder / "checkpoint"
+    first = deliver(message(0, video("a", 2), 9), message(1, b"{"))
     with pytest.raises(OSError):
-        refresh_incremental(deliver(message(0, video("a", 2), 9), message(1, b"{")), target, *places)
+        refresh_incremental(first, target, *places)
     refresh_incremental(deliver(message(2, video("a", 1)), message(3, video("b"))), target, *places)
     assert rows_of(target.read(), "id", "viewCount") == [("a", 2), ("b", 1)]
     assert rows_of(quarantine.read(), "offset") == [(1,)]
