@@ -3,6 +3,8 @@
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="dataset folder")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", False).getOrCreate()
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
