@@ -46,6 +46,8 @@ PROSE_MARKS = ".,;:?'\"()-’“”、。，"
 SHORT_WORD = 3
 # Added to the denominators of shares, so that a text of a few words has no extreme ones.
 PRIOR_CHARACTERS, PRIOR_WORDS = 50, 10
+# A statistic that hardly varies is scaled as if it varied this much, so that it cannot dominate.
+MIN_SPREAD = 0.05
 # Ridge scores are clipped to 0..1 and calibrated at this resolution.
 CALIBRATION_STEPS = 1_000
 
@@ -148,9 +150,10 @@ class QualityModel:
 
 
 def _spreads(examples: DataFrame) -> np.ndarray:
-    """Each statistic's standard deviation, with a floor that keeps rare signs from dominating."""
+    """Each statistic's standard deviation, rounded so that the order of summing cannot show."""
     columns = [F.stddev_pop(F.col("statistics")[n]) for n in range(len(STATISTICS))]
-    return np.array([max(spread or 0, 0.05) for spread in examples.agg(*columns).first()])
+    spreads = [max(spread or 0, MIN_SPREAD) for spread in examples.agg(*columns).first()]
+    return np.round(spreads, 4)
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, ...]:

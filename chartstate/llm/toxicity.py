@@ -168,6 +168,11 @@ def _candidates(examples: DataFrame) -> np.ndarray:
     return found.sort_by([("evidence", "descending"), ("feature", "ascending")])[0].to_numpy()
 
 
+def _collected(rows: DataFrame) -> pa.Table:
+    """Rows derived from the sample, in an order that does not depend on the partitioning."""
+    return rows.withColumn("order", F.xxhash64(*rows.columns)).toArrow().sort_by("order")
+
+
 def _rows_by_feature(lists: pa.ChunkedArray, size: int) -> list[np.ndarray]:
     """For each place in the vocabulary, the rows whose list holds it."""
     places, rows = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
@@ -262,8 +267,7 @@ def fit_toxicity_model(
                 F.array_except("after", "before").alias("gained"),
             )
             .agg(F.sum("weight").alias("weight"))
-            .toArrow()
         )
         reduced = examples.select(places_of("features"), F.octet_length("text"), "label")
-        reduced = reduced.toDF("features", "bytes", "label").toArrow()
-    return _descend(reduced, pairs, vocabulary, sparsity, fairness)
+        tables = map(_collected, (reduced.toDF("features", "bytes", "label"), pairs))
+        return _descend(*tables, vocabulary, sparsity, fairness)
