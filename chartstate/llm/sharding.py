@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +29,14 @@ class Run(NamedTuple):
     size: int
 
 
+def _constant(numbers: Sequence[int]) -> Column:
+    # As text, thousands of numbers take one call into the JVM instead of several each.
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
 def _last_at_most(ordered: Sequence[int], value: Column) -> Column:
     """The index of the last of some rising numbers that does not exceed the value, or -1."""
-    numbers = F.lit(np.array(ordered, np.int64))
+    numbers = _constant(ordered)
     steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length() + 1))])
 
     def advance(at: Column, step: Column) -> Column:
@@ -42,7 +46,7 @@ def _last_at_most(ordered: Sequence[int], value: Column) -> Column:
 
 
 def _pick(numbers: Sequence[int], index: Column) -> Column:
-    return F.get(F.lit(np.array(numbers, np.int64)), index)
+    return F.get(_constant(numbers), index)
 
 
 def _split(groups: DataFrame, runs: list[Run]) -> list[Run]:
