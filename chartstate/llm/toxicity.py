@@ -246,7 +246,7 @@ def fit_toxicity_model(
     features_of = text_udf(_feature_sets, "array<long>")
     sample = usable_labels(labels).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    distinct = labelled.groupBy("text").agg(F.avg("label").alias("label"))
+    distinct = labelled.fillna("", "text").groupBy("text").agg(F.avg("label").alias("label"))
     with scratch_folder(spark) as scratch:
         examples = materialize(distinct.withColumn("features", features_of("text")), scratch)
         vocabulary = _candidates(examples)

@@ -75,7 +75,12 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
 
 @pytest.mark.parametrize(
     ("labels", "bound", "score"),
-    [([], 9, 0.5), ([(0, None), (None, 1)], 9, 0.5), ([(0, 0), (0, 0), (1, 0), (2, 0)], 1, 0.25)],
+    [
+        ([], 9, 0.5),
+        ([(0, None), (None, 1)], 9, 0.5),
+        ([(0, 0), (0, 0), (1, 0), (2, 0)], 1, 0.25),
+        ([(1, 1), (2, 1)], 9, 0.75),
+    ],
 )
 def test_few_labels_give_their_smoothed_rate(spark, labels, bound, score):
     docs = with_columns(documents(spark, ["a", "", None]), "label features sentence")
