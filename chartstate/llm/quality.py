@@ -197,8 +197,8 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     feature_count: int = 384,
-    bandwidth: float = 5.0,
-    ridge: float = 0.03,
+    bandwidth: float = 8.0,
+    ridge: float = 0.01,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from the ``text`` of every ``doc_id`` that has a ``label``: 1 for good, 0 for bad.
