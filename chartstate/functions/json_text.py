@@ -107,6 +107,12 @@ def parse_payload(text: Column, schema: DataType) -> Column:
     return let(F.from_json(wrapped, envelope, _STRICT_JSON), sole_value)
 
 
+def top_level_texts(text: Column, *names: str) -> Column:
+    """A generator of one row with these top-level fields of a JSON object, null where missing."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return F.inline(F.array(parse_payload(text, schema)))
+
+
 def mark_strings(text: Column) -> Column:
     """Put a space after every quote. The JSON stays sound, and each string now starts with one.
 

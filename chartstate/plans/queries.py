@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartstate.functions.clock import slot_start, time_slot
-from chartstate.functions.json_text import decode_value
+from chartstate.functions.json_text import decode_value, top_level_texts
 from chartstate.operators.constraints import valid_rows
 from chartstate.operators.messages import check_messages, parse_messages, valid_messages
 from chartstate.operators.pages import chart_entries
@@ -57,7 +57,7 @@ def readable_messages(log: FileLog) -> DataFrame:
         "timestamp",
         F.col("key").cast("string"),
         text.alias("value"),
-        F.json_tuple(text, "id", "etag").alias("id", "etag"),
+        top_level_texts(text, "id", "etag"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartstate.functions.conversions import parse_counter, parse_timestamp
-from chartstate.functions.json_text import decode_value
+from chartstate.functions.json_text import decode_value, top_level_texts
 from chartstate.operators.constraints import check_constraints
 from chartstate.operators.messages import check_messages, encode_rows, parse_messages, with_payload
 from chartstate.operators.pages import (
@@ -54,7 +54,7 @@ def answered_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_items(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Every item of every good page, unchecked, with the id that it states."""
     items = explode_items(classify_pages(chart_pages(spark, data_dir)), limit)
-    stated_id = F.json_tuple(decode_value(F.col("value")), "id").alias("id")
+    stated_id = top_level_texts(decode_value(F.col("value")), "id")
     return items.select("page_id", "position", "region", stated_id)
 
 
