@@ -17,16 +17,20 @@ MAX_STEPS = 1_000
 STEPS_PER_CHECK = 6
 
 
+def _stride(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    for _ in range(STEPS_PER_CHECK):
+        state = step(state)
+    return state
+
+
 def fixed_point(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Column, scratch: Location
 ) -> DataFrame:
     """Apply ``step`` until the aggregate ``settled`` no longer says false about its result."""
     state = start
     for _ in range(0, MAX_STEPS, STEPS_PER_CHECK):
-        for _ in range(STEPS_PER_CHECK):
-            state = step(state)
         check = Observation()
-        state = materialize(state.observe(check, settled.alias("settled")), scratch)
+        state = materialize(_stride(state, step).observe(check, settled.alias("settled")), scratch)
         if check.get["settled"] is not False:
             return state
     raise ArithmeticError(f"The iteration did not settle within {MAX_STEPS} steps")
@@ -43,8 +47,12 @@ def page_rank(
 
     A node without links shares its score among all nodes. That only scales every score by the
     same factor, so this solves ``x = 1 + damping * received(x)`` and normalises at the end. In
-    that form the values rise towards the solution, and once none rises by more than
-    ``tolerance`` in a step, each is within that fraction of its limit.
+    that form, once no value changes by more than a small amount in a step, each is within that
+    fraction of its limit.
+
+    The slowest part of the error circles in short loops and shrinks by exactly ``damping`` a step.
+    Two early states are enough to cancel it, which halves the number of steps (Haveliwala et al.,
+    "Computing PageRank using power extrapolation", 2003).
     """
     degrees = edges.groupBy("source").count()
     links = lookup_join(edges, degrees, ["source"]).select(
@@ -57,14 +65,21 @@ def page_rank(
     value = F.sum("base") + F.coalesce(F.sum(F.col("value") * F.col("share")), F.lit(0.0))
     old_value = F.max(F.when(F.col("base").isNotNull(), F.col("value")))
     node = F.col("target").alias("source")
-    updates = [value.alias("value"), (value - old_value).alias("rise")]
+    updates = [value.alias("value"), F.abs(value - old_value).alias("change")]
     with repeated_lookup_join(network, ["source"]) as with_values:
-        values = fixed_point(
-            start=own.select("source", F.col("base").alias("value")),
-            step=lambda current: with_values(current).groupBy(node).agg(*updates),
-            settled=F.max("rise") <= tolerance,
-            scratch=scratch,
-        )
+
+        def step(current: DataFrame) -> DataFrame:
+            return with_values(current).groupBy(node).agg(*updates)
+
+        start = own.select("source", F.col("base").alias("value"))
+        earlier = materialize(_stride(start, step), scratch)
+        both = _stride(earlier, step).join(earlier.toDF("source", "earlier", "_"), "source")
+        decay = damping**STEPS_PER_CHECK
+        guess = ((F.col("value") - decay * F.col("earlier")) / (1 - decay)).alias("value")
+        # Errors have either sign, so normalising can double them.
+        settled = F.max("change") <= tolerance / 2
+        extrapolated = materialize(both.select("source", guess), scratch)
+        values = fixed_point(extrapolated, step, settled, scratch)
     total = values.select(F.sum("value")).scalar()
     return values.select(F.col("source").alias("node"), (F.col("value") / total).alias("score"))
 
