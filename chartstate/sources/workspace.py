@@ -40,8 +40,12 @@ def scratch_folder(spark: SparkSession) -> Iterator[Location]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    Use it only for plans without joins. Spark abandons a join's other side once one is empty, and a
+    task of that side would then wait minutes for files that are gone.
+    """
     before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
     spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
     try:
@@ -60,8 +64,7 @@ def materialize(rows: DataFrame, parent: Location | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(parent or shared_folder(spark), "step")
     try:
-        with _releasing_shuffles(spark):
-            rows.write.parquet(folder.location.path)
+        rows.write.parquet(folder.location.path)
     finally:
         if parent is None:
             folder.remove_at_exit()
