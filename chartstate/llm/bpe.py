@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from chartstate.llm.batches import as_lists, bound_arrow_batches, chunks, offsets_of, plain_text
 from chartstate.llm.characters import LETTER, OTHER, SPACE, Characters
-from chartstate.sources.workspace import materialize
+from chartstate.sources.workspace import materialize, releasing_shuffles
 
 # In a byte-level vocabulary these bytes stand for themselves; the others take U+0100 onwards.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -202,7 +202,8 @@ def encode(
     spark = documents.sparkSession
     bound_arrow_batches(spark)
     glued = vocabulary.glued
-    table = materialize(word_table(documents, vocabulary))
+    with releasing_shuffles(spark):
+        table = materialize(word_table(documents, vocabulary))
     is_frequent = F.col("count") >= _least_frequent_count(table, broadcast_bytes)
     by_count = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
     columns = {name: by_count[name].combine_chunks() for name in ("word", "ids")}
