@@ -73,7 +73,6 @@ def _pieces(chosen: DataFrame, rejected: DataFrame, piece_turns: int) -> DataFra
 
     return (
         turns.where(F.col("pair_id").isNotNull())
-        .repartition("pair_id", "piece")
         .groupBy("pair_id", "piece")
         .agg(*map(in_order, SIDES))
         .withColumn("shared", _shared_turns(*map(F.col, SIDES)))
