@@ -130,9 +130,13 @@ def unmark_string(string: Column) -> Column:
     return _unmarked(F.substr(string, F.lit(2)))
 
 
+def _marked_elements(array_text: Column) -> Column:
+    return parse_payload(mark_strings(array_text), ArrayType(StringType()))
+
+
 def text_elements(array_text: Column) -> Column:
     """The strings of a JSON array that ``parse_payload`` has read as text."""
-    elements = F.from_json(mark_strings(array_text), ArrayType(StringType()))
+    elements = _marked_elements(array_text)
     return F.transform(F.filter(elements, lambda item: item.startswith(" ")), unmark_string)
 
 
@@ -144,4 +148,4 @@ def json_elements(array_text: Column) -> Column:
         other = F.coalesce(_unmarked(item), F.lit("null"))
         return F.when(item.startswith(" "), quoted).otherwise(other)
 
-    return F.transform(parse_payload(mark_strings(array_text), ArrayType(StringType())), as_json)
+    return F.transform(_marked_elements(array_text), as_json)

@@ -7,7 +7,6 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from chartstate.functions import text
@@ -19,6 +18,7 @@ from chartstate.functions.conversions import (
     parse_timestamp,
 )
 from chartstate.functions.json_text import TEXT_LIST, parse_payload
+from tests.support import evaluate
 
 COUNTERS = {
     "12": 12,
@@ -57,13 +57,6 @@ TIMES = {
 }
 
 
-def evaluate(spark, function, texts):
-    """The function's result for each text."""
-    rows = spark.createDataFrame([(value,) for value in texts], "text string").coalesce(1)
-    result = rows.select("text", function(F.col("text")).alias("result")).toArrow()
-    return dict(zip(*result.to_pydict().values()))
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_conversions_do_not_depend_on_ansi_mode(spark, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)
