@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_BYTES = 2 << 20
 # Arrays with an entry for each character of this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 17
 

@@ -138,6 +138,11 @@ def _least_frequent_count(table: DataFrame, broadcast_bytes: int) -> int:
     return next(left_out, 0) + 1
 
 
+def _by_falling_count(words: DataFrame) -> pa.RecordBatch:
+    ordered = words.toArrow().sort_by([("count", "descending")])
+    return pa.record_batch({name: ordered[name].combine_chunks() for name in ("word", "ids")})
+
+
 def _ranks(words: pa.Array, frequent: pa.RecordBatch) -> np.ndarray:
     """Each word's place among the frequent ones from 1, or 0 if it is rare."""
     coded = pc.dictionary_encode(words)
@@ -205,9 +210,8 @@ def encode(
     with releasing_shuffles(spark):
         table = materialize(word_table(documents, vocabulary))
     is_frequent = F.col("count") >= _least_frequent_count(table, broadcast_bytes)
-    by_count = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-    columns = {name: by_count[name].combine_chunks() for name in ("word", "ids")}
-    frequent = spark.sparkContext.broadcast(pa.record_batch(columns))
+    frequent = spark.sparkContext.broadcast(_by_falling_count(table.where(is_frequent)))
+    pa.default_memory_pool().release_unused()
 
     @F.arrow_udf("binary")
     def packed_ranks(texts: pa.Array) -> pa.Array:
@@ -217,6 +221,8 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def assemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        # Ids take several times the room of their batch, which Arrow's pool would hold on to.
+        pa.default_memory_pool().release_unused()
         known = frequent.value["ids"]
         parts = (_assemble(packed[chunk], rare_ids[chunk], known) for chunk in chunks(packed))
         return pa.concat_arrays(list(parts))
