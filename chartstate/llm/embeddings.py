@@ -1,69 +1,45 @@
-"""Near-duplicate embeddings by NN-descent: a neighbour of a neighbour is likely a neighbour.
+"""Near-duplicate embeddings: the links that NN-descent finds, and the classes that they form.
 
-Each vector keeps a list of its closest known neighbours. Lists are seeded from random projections
-and refined in rounds, in which all neighbours of each vector meet and are compared (Dong, Charikar
-and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures", 2011). A
-list whose entries all reach the threshold is saturated, and grows to hold every further link. Each
-round is audited against a brute-force search for a sample of the vectors.
+A crowd of near copies would saturate every one of its members' neighbour lists. So equal vectors
+are merged, and a crowd within half the threshold's angle of its centre enters the search as one
+*ball*. By the triangle inequality all its members are linked, so their links are counted, never
+listed.
 """
 
-from __future__ import annotations
-
-import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartstate.llm.batches import as_matrix, as_rows, bound_arrow_batches, run_starts
+from chartstate.functions.reshaping import let
+from chartstate.llm import neighbours
+from chartstate.llm.batches import as_matrix, bound_arrow_batches
 from chartstate.llm.classes import smallest_reachable
-from chartstate.operators.ranking import top_per_group
-from chartstate.operators.skew import lookup_join
+from chartstate.llm.neighbours import Search, descend, gap_of, sign_codes, unit_rows
+from chartstate.operators.skew import Salting
 from chartstate.sources.files import Location
 from chartstate.sources.workspace import materialize, scratch_folder
 
-log = logging.getLogger(__name__)
-
-# The most vectors on either side of one matrix product.
-TILE = 256
-_CODE_BITS = 64
-_EDGES = "node long, neighbour long, cosine double"
-
-
-@dataclass(frozen=True)
-class Search:
-    """Link at a cosine of ``threshold`` or more, starting from lists of ``neighbours`` entries.
-
-    Seeding sorts the vectors by ``projections`` random codes. It is repeated in each round that
-    follows an audit, of ``audit_size`` vectors, below ``min_recall``. The search ends when the audit
-    passes and a round adds at most ``tolerance`` to the links, or with a warning at ``max_rounds``.
-    """
-
-    threshold: float
-    neighbours: int = 8
-    projections: int = 12
-    audit_size: int = 2_000
-    min_recall: float = 0.98
-    tolerance: float = 0.002
-    max_rounds: int = 20
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or not 1 <= self.neighbours < TILE or self.max_rounds < 1:
-            raise ValueError(f"Expected 0 < threshold <= 1, 0 < neighbours < {TILE} and a round")
+# Crowds are looked for among vectors that agree in this many signs of random projections.
+CELL_BITS = 20
+# Radii are widened by this angle, which exceeds any rounding error in one.
+ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """What ``find_near_duplicates`` found.
 
-    ``classes`` has each row's ``vec_id``, its number of direct links ``n_links``, the smallest id
-    that it reaches as ``component_id``, and whether that is its own, so that it is ``kept``.
-    ``links`` has each linked ``node`` and ``neighbour`` both ways with their ``cosine``, where the
-    smallest id stands for all equal vectors. ``recall`` is the result of the last audit.
+    Attributes:
+        classes: Each row's ``vec_id``, its number of direct links ``n_links``, the smallest id that
+            it reaches as ``component_id``, whether that is its own so that it is ``kept``, and its
+            ``representative``: the smallest id of its ball or of its equals.
+        links: Each pair of representatives, ``source`` and ``target``, between which a link runs.
+        recall: The result of the last audit.
     """
 
     classes: DataFrame
@@ -71,255 +47,188 @@ class NearDuplicates:
     recall: float
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows of length 1 in double precision, scaled first so that no square overflows."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
-    return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
-
-
-def _by_space(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each space in a batch, with the numbers of its rows in order and their unit vectors."""
-    spaces = batch["space"].to_numpy()
-    order = np.argsort(spaces, kind="stable")
-    for rows in np.split(order, run_starts(spaces[order]))[1:]:
-        yield spaces[rows[0]], rows, _unit(as_matrix(batch["vector"].take(rows)))
+def _has_direction(vector: Column) -> Column:
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < np.inf))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(np.concatenate, zip(*parts))), ["node", "neighbour", "cosine"])
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b)
 
 
-def _proposals(
-    nodes: np.ndarray, others: np.ndarray, cosines: np.ndarray, floors: np.ndarray, search: Search
-) -> tuple[np.ndarray, ...]:
-    """The edges worth offering to each node: all links, and the best that beat its floor."""
-    cosines = np.where(nodes[:, None] == others, -np.inf, cosines)
-    if len(others) > search.neighbours:
-        cutoff = len(others) - search.neighbours - 1
-        floors = np.maximum(floors, np.partition(cosines, cutoff, axis=1)[:, cutoff])
-    rows, columns = np.nonzero((cosines >= search.threshold) | (cosines > floors[:, None]))
-    return nodes[rows], others[columns], cosines[rows, columns]
+def _direction(vector: str) -> Column:
+    """The vector with length 1, scaled first so that no square overflows."""
 
+    def divided(parts: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(parts, lambda part: F.try_divide(part, by)))
 
-def _seeds(points: DataFrame, search: Search, round_number: int) -> DataFrame:
-    """Proposals from vectors that lie together when sorted by the signs of random projections.
+    parts = F.col(vector).cast("array<double>")
+    scaled = divided(parts, F.greatest(F.array_max(parts), -F.array_min(parts)))
+    return let(scaled, lambda small: divided(small, F.sqrt(_dot(small, small))))
 
-    Sorting, unlike hashing, makes even tiles however the vectors crowd.
-    """
-    shape = (search.projections, _CODE_BITS)
 
-    def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = np.zeros((len(batch), search.projections), np.int64)
-            for _, rows, units in _by_space(batch):
-                random = np.random.default_rng([search.seed, round_number])
-                signs = np.tensordot(units, random.standard_normal((units.shape[1], *shape)), 1) > 0
-                codes[rows] = np.packbits(signs, axis=2).view(">i8")[..., 0]
-            yield batch.append_column("codes", as_rows(codes))
-
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for _, rows, units in _by_space(batch):
-                for start in range(0, len(rows), TILE):
-                    nodes = batch["node"].to_numpy()[rows[start : start + TILE]]
-                    tile, floors = units[start : start + TILE], np.full(len(nodes), -np.inf)
-                    parts.append(_proposals(nodes, nodes, tile @ tile.T, floors, search))
-            yield _edge_batch(parts)
-
-    points = points.select("node", "space", "vector")
-    return (
-        points.mapInArrow(with_codes, f"{points.schema.toDDL()}, codes array<long>")
-        .select("node", "space", "vector", F.posexplode("codes").alias("projection", "code"))
-        .withColumn("space", F.xxhash64("space", "projection"))
-        .orderBy("space", "code", F.xxhash64("node", "space"))
-        .select("node", "space", "vector")
-        .mapInArrow(compare_tiles, _EDGES)
+def _ball_members(crowds: DataFrame, by_cell: Salting, threshold: float) -> DataFrame:
+    """Each ``node`` close to the ``centre`` of its crowded ``cell``, with the ``angle`` between."""
+    centre = F.sort_array(F.collect_list(F.struct("axis", "part")))["part"]
+    centres = (
+        crowds.select("cell", F.posexplode(_direction("vector")).alias("axis", "part"))
+        .groupBy("cell", "axis")
+        .agg(F.avg("part").alias("part"))
+        .groupBy("cell")
+        .agg(centre.cast(crowds.schema["vector"].dataType).alias("centre"))
     )
-
-
-def _invitations(graph: DataFrame, search: Search, round_number: int) -> DataFrame:
-    """Which ``node`` meets at which ``host``, and in which ``tile`` of the meeting's ``tiles``.
-
-    Every node hosts itself, its closest neighbours and the closest nodes that list it. Enlarged
-    lists overlap heavily, so only some meet in full: each saturated node picks the link with the
-    lowest hash, which a dense group therefore picks together.
-    """
-    closest = graph.where(F.col("place") <= search.neighbours)
-    listers = top_per_group(closest, ["neighbour"], [F.desc("cosine"), "node"], search.neighbours)
-    lot = F.xxhash64("neighbour", F.lit(search.seed), F.lit(round_number))
-    enlarged = graph.where(F.col("entries") > search.neighbours)
-    picked = enlarged.groupBy("node").agg(F.min_by("neighbour", lot).alias("pick"))
-    in_full = enlarged.join(picked.select(F.col("pick").alias("node")).distinct(), "node", "semi")
-
-    both_ends = F.explode(F.when(F.col("place") == 1, F.array("node", "neighbour")).otherwise(
-        F.array("neighbour")
-    ))
-    small = closest.select("node", both_ends).union(listers.select("neighbour", "node"))
-    tile = F.floor((F.col("place") - 1) / TILE)
-    return (
-        in_full.select("node", "neighbour", tile, F.ceil(F.col("entries") / TILE))
-        .union(small.withColumns({"tile": F.lit(0), "tiles": F.lit(1)}))
-        .toDF("host", "node", "tile", "tiles")
+    cosine = _dot(_direction("vector"), _direction("centre"))
+    angle = let(cosine, lambda value: F.acos(F.when(value > 1, 1).otherwise(value)) + ROUNDING)
+    placed = by_cell.look_up(crowds, centres).withColumn("angle", angle)
+    return placed.where(F.col("angle") <= math.acos(threshold) / 2)
+
+
+def _points(vectors: DataFrame, search: Search, scratch: Location) -> tuple[DataFrame, DataFrame]:
+    """The points to search, which are balls and single vectors, and each vector's ``point``."""
+    crowded = vectors.groupBy("cell").count().where(F.col("count") > search.neighbours)
+    crowded = materialize(crowded, scratch)
+    by_cell = Salting.from_sizes(crowded, "cell", "count", vectors.count())
+    crowds = by_cell.look_up(vectors, crowded, "semi")
+    inside = materialize(_ball_members(crowds, by_cell, search.threshold), scratch)
+    balls = inside.groupBy("cell", "space").agg(
+        F.min("node").alias("node"),
+        F.sum("copies").alias("copies"),
+        F.max("angle").alias("radius"),
+        F.first("centre").alias("vector"),
+        F.ceil(F.count("*") / neighbours.TILE).alias("tiles"),
     )
+    alone = {"radius": F.lit(0.0), "tiles": F.lit(1)}
+    singles = vectors.join(inside, "node", "anti").withColumns(alone)
+    points = materialize(balls.union(singles.select(*balls.columns)), scratch)
 
+    homes = points.where(F.col("radius") > 0).select("cell", F.col("node").alias("point"), "tiles")
+    tile = F.pmod(F.hash("node"), "tiles").alias("tile")
+    places = by_cell.look_up(inside.select("cell", "node"), homes)
+    members = vectors.join(places.select("node", "point", tile), "node", "left")
+    return points, materialize(members.withColumn("point", F.coalesce("point", "node")), scratch)
 
-def _meetings(points: DataFrame, graph: DataFrame, search: Search, round_number: int) -> DataFrame:
-    """Proposals from comparing the guests of each host, a pair of tiles at a time."""
 
-    def compare_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _member_links(
+    doubtful: DataFrame, members: DataFrame, by_point: Salting, threshold: float
+) -> DataFrame:
+    """For each ``node`` of a ``source`` point, how many ``others`` in ``target`` it links to."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *numbers, vectors = batch["guests"].values.flatten()
-            nodes, floors, tiles = (column.to_numpy() for column in numbers)
-            values, starts = vectors.values.to_numpy(), vectors.offsets.to_numpy()
-            bounds, parts = batch["guests"].offsets.to_pylist(), []
-            for first, end in zip(bounds, bounds[1:]):
-                ids, once = np.unique(nodes[first:end], return_index=True)
-                units = _unit(values[starts[first] : starts[end]].reshape(end - first, -1)[once])
-                cosines, tile = units @ units.T, tiles[first + once]
-                if tile.min() != tile.max():
-                    cosines[tile[:, None] == tile] = -np.inf
-                parts.append(_proposals(ids, ids, cosines, floors[first + once], search))
-            yield _edge_batch(parts)
-
-    floors = graph.where(F.col("place") == search.neighbours).select("node", "cosine")
-    guests = points.join(floors, "node", "left").select(
-        "node", F.coalesce("cosine", F.lit(-np.inf)).alias("floor"), "vector"
-    )
-    listed = graph.select(F.col("neighbour").alias("node"))
+            counts = []
+            for own, other in zip(batch["own"], batch["other"]):
+                left, right = (unit_rows(as_matrix(s.values.field("vector"))) for s in (own, other))
+                copies = other.values.field("copies").to_numpy()
+                counts.append((left @ right.T >= threshold) @ copies)
+            ends = batch.select(["source", "target"]).take(batch["own"].value_parent_indices())
+            nodes = ends.append_column("node", batch["own"].flatten().field("node"))
+            yield nodes.append_column("others", pa.array(np.concatenate(counts)))
+
+    involved = doubtful.select(F.explode(F.array("source", "target")).alias("point")).distinct()
+    tiles = by_point.look_up(members, involved, "semi").groupBy("point", "tile")
+    tiles = tiles.agg(F.collect_list(F.struct("node", "copies", "vector"))).drop("tile")
+    halves = by_point.look_up(tiles.toDF("point", "own"), doubtful.toDF("point", "target"))
     return (
-        lookup_join(_invitations(graph, search, round_number), guests, ["node"], keys_like=listed)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .repartition("host", "low", "high")
-        .groupBy("host", "low", "high")
-        .agg(F.collect_list(F.struct("node", "floor", "tile", "vector")).alias("guests"))
-        .select("guests")
-        .mapInArrow(compare_guests, _EDGES)
+        by_point.look_up(halves.toDF("source", "own", "point"), tiles.toDF("point", "other"))
+        .withColumnRenamed("point", "target")
+        .mapInArrow(compare, "source long, target long, node long, others long")
+        .where(F.col("others") > 0)
     )
 
 
-def _neighbour_lists(edges: DataFrame, search: Search, scratch: Location) -> tuple[DataFrame, int]:
-    """Each node's list, with each entry's ``place`` among its ``entries``, and the count of links.
+def _rated(edges: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """Each edge's ``source`` and ``target``, the ``others`` in that, and if it is ``certain``.
 
-    A list has ``search.neighbours`` entries, unless it is saturated and holds all its links.
+    It is certain if even the far sides of its two points are close enough to be linked.
     """
-    is_link = F.col("cosine") >= search.threshold
-    own = Window.partitionBy("node")
-    counted = Observation()
-    lists = (
-        edges.repartition("node")
-        .groupBy("node", "neighbour")
-        .agg(F.max("cosine").alias("cosine"))
-        .withColumn("place", F.row_number().over(own.orderBy(F.desc("cosine"), "neighbour")))
-        .withColumn("entries", F.greatest(F.count_if(is_link).over(own), F.lit(search.neighbours)))
-        .where(F.col("place") <= F.col("entries"))
-        .observe(counted, F.count(F.when(is_link, 1)).alias("links"))
+    sizes = points.select("node", "radius", "copies")
+    radii = F.col("radius") + F.col("other_radius")
+    certain = (radii == 0) | (gap_of(F.col("cosine")) + 2 * radii <= math.acos(threshold))
+    return (
+        edges.join(sizes, "node")
+        .join(sizes.toDF("neighbour", "other_radius", "others"), "neighbour")
+        .select("node", "neighbour", "others", certain)
+        .toDF("source", "target", "others", "certain")
     )
-    return materialize(lists, scratch), counted.get["links"]
 
 
-def _true_links(points: DataFrame, search: Search) -> DataFrame:
-    """All links of the ``audit_size`` nodes with the lowest hashes, found by brute force."""
-    sample = points.orderBy(F.xxhash64("node", F.lit(search.seed))).limit(search.audit_size)
-    batches = sample.select("node", "space", "vector").toArrow().combine_chunks().to_batches()
-    probes = {
-        space: (batch["node"].to_numpy()[rows], units)
-        for batch in batches
-        for space, rows, units in _by_space(batch)
-    }
+def _classify(
+    edges: DataFrame, points: DataFrame, members: DataFrame, threshold: float, scratch: Location
+) -> tuple[DataFrame, DataFrame]:
+    """The linked pairs of points, and the members with ``n_links`` and the ``smallest`` in reach.
 
-    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for space, rows, units in _by_space(batch):
-                nodes, probe_units = probes.get(space, ([], None))
-                for start in range(0, len(nodes), TILE):
-                    cosines = probe_units[start : start + TILE] @ units.T
-                    own, others = nodes[start : start + TILE], batch["node"].to_numpy()[rows]
-                    links = _proposals(own, others, cosines, np.full(len(own), np.inf), search)
-                    yield _edge_batch([links])
-
-    return points.select("node", "space", "vector").mapInArrow(compare_all, _EDGES).drop("cosine")
-
-
-def _recall(truth: DataFrame, links: DataFrame) -> float:
-    """The mean share of its links that an audited node has, so that large groups hide no pairs."""
-    found = truth.join(links, ["node", "neighbour"], "left")
-    shares = found.groupBy("node").agg((F.count("cosine") / F.count("*")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
-
-
-def _descend(points: DataFrame, search: Search, scratch: Location) -> tuple[DataFrame, float]:
-    """The links among the points, and their audited recall."""
-    truth = materialize(_true_links(points, search), scratch)
-    graph, count = _neighbour_lists(_seeds(points, search, 0), search, scratch)
-    recall = 1.0
-    for round_number in range(1, search.max_rounds + 1):
-        edges = graph.drop("place", "entries").union(_meetings(points, graph, search, round_number))
-        if recall < search.min_recall:
-            edges = edges.union(_seeds(points, search, round_number))
-        before = count
-        graph, count = _neighbour_lists(edges, search, scratch)
-        links = graph.where(F.col("cosine") >= search.threshold).drop("place", "entries")
-        recall = _recall(truth, links)
-        log.info("Round %d: %d links, audited recall %.4f", round_number, count // 2, recall)
-        if recall >= search.min_recall and count - before <= search.tolerance * before:
-            break
-    else:
-        log.warning("The neighbour search did not settle; its audited recall is %.4f", recall)
-    return links, recall
+    Only the members of points whose edge is not certain are compared, tile by tile.
+    """
+    sizes = points.select(F.col("node").alias("point"), (F.col("copies") - 1).alias("fellows"))
+    by_point = Salting.from_sizes(sizes, "point", "fellows", _total_copies(points))
+    edges = materialize(_rated(edges, points, threshold), scratch)
+    whole, doubtful = edges.where("certain"), edges.where("NOT certain").select("source", "target")
+    partial = materialize(_member_links(doubtful, members, by_point, threshold), scratch)
+    links = whole.select("source", "target").union(partial.select("source", "target").distinct())
+    links = materialize(links)
+
+    per_point = (
+        sizes.union(whole.select("source", "others"))
+        .groupBy("point")
+        .agg(F.sum("fellows").alias("shared"))
+        .join(smallest_reachable(links, scratch).toDF("point", "smallest"), "point", "left")
+    )
+    per_member = partial.groupBy("node").agg(F.sum("others").alias("own"))
+    found = by_point.look_up(members, per_point).join(per_member, "node", "left")
+    return links, found.withColumn("n_links", F.col("shared") + F.coalesce("own", F.lit(0)))
 
 
-def _has_direction(vector: Column) -> Column:
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < np.inf))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+def _total_copies(counted: DataFrame) -> int:
+    return counted.agg(F.sum("copies")).first()[0] or 0
 
 
 def find_near_duplicates(
-    vectors: DataFrame, search: Search, within: Column | str | None = None
+    embeddings: DataFrame, search: Search, within: Column | str | None = None
 ) -> NearDuplicates:
     """Link rows of an integer ``vec_id`` and an ``embedding`` by cosine in double precision.
 
     Only vectors of one length and with equal values of ``within`` are compared. A row links with
     nothing if that value is null, or its vector is null, zero or has a null or non-finite part.
-    Equal vectors are merged before the search and always link. A repeated row counts as one vector
-    and is returned as often as it came. Rows without an id are left out, and an id must not stand
-    for two different vectors.
+    Equal vectors always link. A repeated row counts as one vector and is returned as often as it
+    came. Rows without an id are left out, and an id with different rows stands for the greatest.
     """
-    spark = vectors.sparkSession
+    spark = embeddings.sparkSession
     bound_arrow_batches(spark)
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), F.lit(0) if within is None else within, "embedding"
-    ).toDF("vec_id", "group", "vector")
-    rows = rows.where(F.col("vec_id").isNotNull())
-    usable = F.col("group").isNotNull() & _has_direction(F.col("vector"))
-    space = F.xxhash64("group", F.size("vector"))
+    group = F.lit(0) if within is None else within
+    content = F.struct("group", "vector")
+    rows = (
+        embeddings.select(F.col("vec_id").cast("long"), group, "embedding")
+        .toDF("vec_id", "group", "vector")
+        .where(F.col("vec_id").isNotNull())
+        .groupBy("vec_id")
+        .agg(F.max(content).alias("content"), F.count("*").alias("repeats"))
+    )
+    group, vector = F.col("content.group"), F.col("content.vector")
+    usable, space = group.isNotNull() & _has_direction(vector), F.xxhash64(group, F.size(vector))
+    code = F.shiftright(sign_codes(vector, 1, [search.seed])[0], 64 - CELL_BITS)
 
     with scratch_folder(spark) as scratch:
-        distinct = rows.where(usable).distinct().groupBy("group", "vector")
-        points = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        points = materialize(points.withColumn("space", space), scratch)
-        links, recall = _descend(points, search, scratch)
-        links = materialize(links)
-
-        weights = points.select(F.col("node").alias("neighbour"), "copies")
-        degrees = lookup_join(links, weights, ["neighbour"]).groupBy("node")
-        pairs = links.select(F.col("node").alias("source"), F.col("neighbour").alias("target"))
-        results = (
-            points.join(degrees.agg(F.sum("copies").alias("others")), "node", "left")
-            .join(smallest_reachable(pairs, scratch), "node", "left")
-            .select(
-                "group",
-                "vector",
-                (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                F.coalesce("smallest", "node").alias("component_id"),
-            )
+        rows = materialize(rows, scratch)
+        vectors = materialize(
+            rows.where(usable)
+            .groupBy("content")
+            .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+            .withColumns({"space": space, "cell": F.xxhash64(space, code)}),
+            scratch,
         )
-        component = F.coalesce("component_id", "vec_id")
-        classes = lookup_join(rows, results, ["group", "vector"], "left").select(
+        points, members = _points(vectors.withColumn("vector", vector), search, scratch)
+        edges, recall = descend(points, search, scratch)
+        links, members = _classify(edges, points, members, search.threshold, scratch)
+
+        by_content = Salting.from_sizes(vectors, "content", "copies", _total_copies(vectors))
+        found = by_content.look_up(rows.where(usable), members)
+        found = found.unionByName(rows.where(~usable), allowMissingColumns=True)
+        component = F.coalesce("smallest", "point", "vec_id")
+        classes = found.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
+            F.coalesce("point", "vec_id").alias("representative"),
         )
         return NearDuplicates(materialize(classes), links, recall)

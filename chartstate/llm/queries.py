@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from chartstate.llm import bpe
 from chartstate.llm.boilerplate import remove_boilerplate
 from chartstate.llm.decontamination import contamination_report, find_leaks
-from chartstate.llm.embeddings import Search, find_near_duplicates
+from chartstate.llm.embeddings import find_near_duplicates
 from chartstate.llm.labels import in_fold
+from chartstate.llm.neighbours import Search
 from chartstate.llm.pseudonyms import pseudonymise
 from chartstate.llm.quality import QualityModel, fit_quality_model
 from chartstate.llm.sharding import assign_shards
@@ -46,8 +47,8 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Co
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:

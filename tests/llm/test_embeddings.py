@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from chartstate.llm import embeddings, queries
-from chartstate.llm.embeddings import Search, find_near_duplicates
+from chartstate.llm import neighbours, queries
+from chartstate.llm.embeddings import find_near_duplicates
+from chartstate.llm.neighbours import Search
 from tests.llm.support import stored, table, with_columns
 from tests.support import rows_of
 
@@ -13,7 +14,8 @@ VECTORS = "vec_id long, embedding array<double>, label int"
 
 def all_links(vectors, labels, threshold):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (units @ units.T >= threshold) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    comparable = (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    return comparable & (units @ units.T >= threshold)
 
 
 def plain_classes(links):
@@ -23,53 +25,73 @@ def plain_classes(links):
     return [(n, links[n].sum(), names[n], names[n] == n) for n in range(len(links))]
 
 
+def classes_of(found):
+    return rows_of(found.classes.drop("representative"))
+
+
 def frame(spark, vectors, labels):
     return table(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
 
 def test_pairs_chains_copies_and_a_group_larger_than_any_list_or_tile(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "TILE", 32)
+    monkeypatch.setattr(neighbours, "TILE", 32)
     pick = np.random.default_rng(0)
     singles, angles = pick.normal(size=(300, 24)), np.arange(8)[:, None] * 0.3
     chain = np.cos(angles) * np.eye(24)[0] + np.sin(angles) * np.eye(24)[1]
     twins = singles[:40] + 0.1 * pick.normal(size=(40, 24))
-    group = singles[50] + 0.05 * pick.normal(size=(200, 24))
+    group = singles[50] + 0.13 * pick.normal(size=(200, 24))
     vectors = pick.permutation(np.vstack([singles, chain, twins, group, group[:5], singles[60:65]]))
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
 
     found = find_near_duplicates(frame(spark, vectors, labels), Search(0.93, 4, 4), within="label")
 
-    assert rows_of(found.classes) == plain_classes(all_links(vectors, labels, 0.93))
+    assert classes_of(found) == plain_classes(all_links(vectors, labels, 0.93))
     assert found.recall == 1
-    assert min(rows_of(found.links, "cosine")) >= (0.93,)
 
 
-def test_the_descent_makes_up_for_poor_seeds_and_the_audit_tells_the_truth(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "TILE", 16)
+def test_the_links_in_a_tight_crowd_are_counted_without_being_listed(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE", 100)
+    pick, axes = np.random.default_rng(2), np.eye(24)
+    # The second crowd and the single vector lie at the threshold, so only some members link.
+    centres = [axes[0]] * 1_500 + [axes[0] + 0.39 * axes[1]] * 300 + [axes[0] - 0.39 * axes[1]]
+    vectors, labels = centres + 0.005 * pick.normal(size=(1_801, 24)), np.zeros(1_801, int)
+
+    found = find_near_duplicates(frame(spark, vectors, labels), Search(0.93))
+
+    assert classes_of(found) == plain_classes(all_links(vectors, labels, 0.93))
+    assert found.links.count() < len(vectors)
+
+
+def test_the_descent_mends_poor_seeds_and_the_audit_tells_the_truth(spark, folder, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE", 16)
     vectors, labels = np.random.default_rng(1).normal(size=(900, 5)), np.zeros(900, int)
+    points = frame(spark, vectors, labels).selectExpr(
+        "vec_id AS node", "0L AS space", "embedding AS vector", "0D AS radius"
+    )
     links = all_links(vectors, labels, 0.93)
     linked = links.any(axis=1)
 
-    def recalls(rounds):
+    def recall_after(rounds):
         search = Search(0.93, projections=2, tolerance=0.02, max_rounds=rounds)
-        found = find_near_duplicates(frame(spark, vectors, labels), search)
-        assert all(links[pair] for pair in rows_of(found.links, "node", "neighbour"))
-        counts = np.array([row[1] for row in rows_of(found.classes)])
-        assert found.recall == pytest.approx(np.mean(counts[linked] / links.sum(axis=1)[linked]))
-        return found.recall
+        edges, audited = neighbours.descend(points, search, folder)
+        nodes, others = np.array(rows_of(edges, "node", "neighbour")).T
+        assert links[nodes, others].all()
+        counts = np.bincount(nodes, minlength=len(vectors))
+        assert audited == pytest.approx(np.mean(counts[linked] / links.sum(axis=1)[linked]))
+        return audited
 
-    assert recalls(1) < 0.98 <= recalls(20)
+    assert recall_after(1) < 0.98 <= recall_after(20)
 
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
-    rows += [(1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (2, [1e300, 1e300], 1), (3, [5e-324] * 2, 1)]
+    rows += [(1, [1.0, 1.0], 1), (1, [0.0, 1.0], 1), (2, [1e300, 1e300], 1), (3, [5e-324] * 2, 1)]
     rows += [(4, [1.0, 1.0], None), (5, [1.0, 1.0], None), (6, [1.0, 1.0], 2), (7, [1.0] * 3, 1)]
     vectors = table(spark, VECTORS, [*rows, (None, [1.0, 1.0], 1)])
     vectors = with_columns(vectors, "node vector group space n_links kept")
 
-    found = rows_of(find_near_duplicates(vectors, Search(0.93), "label").classes)
+    found = classes_of(find_near_duplicates(vectors, Search(0.93), "label"))
 
     assert found[:4] == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
     assert found[4:] == [(vec_id, 0, vec_id, True) for vec_id in [4, 5, 6, 7, *range(10, 22)]]
@@ -82,5 +104,5 @@ def test_no_vectors_give_no_rows(spark):
 def test_the_query_matches_brute_force(spark, sample_dir):
     rows = sorted(stored(sample_dir, "embeddings", "vec_id", "embedding", "label"))
     _, vectors, labels = map(np.array, zip(*rows))
-    found = queries.embedding_duplicates(spark, sample_dir).drop("audited_recall")
+    found = queries.embedding_duplicates(spark, sample_dir).drop("representative", "audited_recall")
     assert rows_of(found) == plain_classes(all_links(vectors, labels, 0.93))
