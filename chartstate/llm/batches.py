@@ -1,10 +1,14 @@
 """Handing texts to NumPy inside Spark tasks, a bounded number of bytes at a time."""
 
+import pickle
+import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,23 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+@dataclass(frozen=True)
+class _OnArrival:
+    """Unpickles as ``function(argument)``."""
+
+    function: Callable
+    argument: object
+
+    def __reduce__(self) -> tuple:
+        return self.function, (self.argument,)
+
+
+def broadcast_compressed(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value that lies compressed on each executor's disk until a worker loads it."""
+    pickled = _OnArrival(zlib.decompress, zlib.compress(pickle.dumps(value, protocol=5), level=1))
+    return spark.sparkContext.broadcast(_OnArrival(pickle.loads, pickled))
+
+
 def plain_text(text: Column | str) -> Column:
     """The text with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

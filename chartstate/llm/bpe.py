@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chartstate.llm.batches import as_lists, bound_arrow_batches, chunks, offsets_of, plain_text
+from chartstate.llm.batches import (
+    as_lists,
+    bound_arrow_batches,
+    broadcast_compressed,
+    chunks,
+    offsets_of,
+    plain_text,
+)
 from chartstate.llm.characters import LETTER, OTHER, SPACE, Characters
 from chartstate.sources.workspace import materialize, releasing_shuffles
 
@@ -210,7 +217,7 @@ def encode(
     with releasing_shuffles(spark):
         table = materialize(word_table(documents, vocabulary))
     is_frequent = F.col("count") >= _least_frequent_count(table, broadcast_bytes)
-    frequent = spark.sparkContext.broadcast(_by_falling_count(table.where(is_frequent)))
+    frequent = broadcast_compressed(spark, _by_falling_count(table.where(is_frequent)))
     pa.default_memory_pool().release_unused()
 
     @F.arrow_udf("binary")
