@@ -1,10 +1,11 @@
 """Finding benchmark text in documents, also where it was re-cased, re-punctuated or edited.
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least m +
+By the q-gram lemma, an excerpt of m characters that occurs with at most k edits shares at least m +
 1 - q(k + 1) of its q-grams with that place, all within k + 1 neighbouring diagonals. Shared q-grams
 are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned
 (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given
-length", 2006). The filter loses no match, and the alignment admits no false one.
+length", 2006). Alignments grow both ways from the shared q-grams, so an excerpt may begin and end
+anywhere in its item. The filter loses no match, and the alignment admits no false one.
 
 Documents are never shuffled. They are scanned once for each block of benchmark passages.
 """
@@ -35,23 +36,26 @@ from chartstate.operators.skew import lookup_join
 from chartstate.sources.files import Location
 from chartstate.sources.workspace import materialize, scratch_folder
 
-# The most shared q-grams, and the most bands to align, that a task holds at a time.
-HITS_AT_ONCE, BANDS_AT_ONCE = 1_000_000, 20_000
+# The most shared q-grams, and the most seeds to align, that a task holds at a time.
+HITS_AT_ONCE, SEEDS_AT_ONCE = 1_000_000, 5_000
 SCAN_BYTES = 1 << 19
 
 _MATCH_COLUMNS = ("passage_id", "start", "end", "edits")
 _GRAM_BASE = np.uint32(0x9E3779B1)
-# An alignment cell holds its edits in the high half and its starting diagonal in the low half.
+# An alignment cell holds its edits in the high half and its lane in the low half.
 _EDIT = np.int32(1 << 16)
+# A match is widened only where each further edit gains more than this many characters.
+_EDIT_WORTH = 4
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak. Lengths are in characters of the normalised text.
 
-    An item is cut evenly into passages of at least ``passage_length``; a shorter one is a single
-    passage, and one below ``min_length`` is ignored because it would match by chance. A passage may
-    differ by ``edit_rate`` times its length, or by as much as still leaves it one q-gram intact.
+    Any excerpt of an item counts, wherever it begins, if it has at least ``passage_length``. A
+    shorter item must occur whole, and one below ``min_length`` is ignored because it would match by
+    chance. An excerpt may differ by ``edit_rate`` times its length, or by as much as still leaves
+    it one q-gram intact. From twice ``passage_length`` on, an excerpt is judged by its parts.
     """
 
     passage_length: int = 80
@@ -65,6 +69,10 @@ class MatchRule:
         if not 0 <= self.edit_rate < 0.5:
             raise ValueError("The edit rate must be at least 0 and below 0.5")
 
+    @property
+    def longest_excerpt(self) -> int:
+        return 2 * self.passage_length - 1
+
     def budget(self, length: np.ndarray) -> np.ndarray:
         return np.minimum((length * self.edit_rate + 1e-9).astype(np.int64), length // self.q - 1)
 
@@ -75,10 +83,11 @@ class MatchRule:
         return pa.array([self._cut(item.strip()) for item in items], pa.list_(pa.string()))
 
     def _cut(self, item: str) -> list[str]:
+        """Passages of bounded size, which overlap so that every excerpt lies whole in one."""
         if len(item) < self.min_length:
             return []
-        parts = max(len(item) // self.passage_length, 1)
-        return [item[len(item) * n // parts : len(item) * (n + 1) // parts] for n in range(parts)]
+        step, overlap = 4 * self.passage_length, self.longest_excerpt - 1
+        return [item[n : n + step + overlap] for n in range(0, max(len(item) - overlap, 1), step)]
 
 
 def normalise(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,7 +108,7 @@ def normalise(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
-    """A hash of the q-gram at each position. A collision costs at most a needless alignment."""
+    """A hash of the q-gram at each position. A collision costs only a needless comparison."""
     hashes = np.zeros(max(len(points) - q + 1, 0), np.uint32)
     for offset in range(q):
         hashes += points[offset : offset + len(hashes)]
@@ -108,13 +117,22 @@ def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """A block of passages, and a hash table from each of their q-grams to where it stands."""
+    """A block of passages, and a hash table from each of their q-grams to where it stands.
+
+    A match covers a whole passage or, if ``shortest`` is given, at least that much of one.
+    """
 
-    def __init__(self, passages: Sequence[str], rule: MatchRule) -> None:
-        self.q = rule.q
+    def __init__(
+        self, passages: Sequence[str], rule: MatchRule, shortest: int | None = None
+    ) -> None:
+        self.rule, self.q = rule, rule.q
         self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = rule.budget(self.lengths)
-        self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
+        self.shortest = self.lengths.clip(max=shortest or self.lengths)
+        judged = np.maximum(self.lengths.clip(max=rule.longest_excerpt), self.shortest)
+        self.budgets = rule.budget(judged)
+        sizes = np.arange(judged.max() + 1)
+        shared = sizes + 1 - rule.q * (rule.budget(sizes) + 1)
+        self.needed = np.array([shared[a : b + 1].min() for a, b in zip(self.shortest, judged)])
         # Bands begin this far apart and are twice as wide, so one holds any match's diagonals.
         self.stride = int(self.budgets.max()) + 1
         self.longest = int(self.lengths.max())
@@ -129,8 +147,11 @@ class PassageIndex:
         self.slot_starts = offsets_of(np.bincount(slots, minlength=1 << bits)).astype(np.int32)
         self.slot_used = np.diff(self.slot_starts) > 0
 
-    def bands(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and first diagonal of each band with as many q-grams as the lemma asks."""
+    def seeds(self, points: np.ndarray) -> np.ndarray:
+        """Rows of passage, offset in it and position at which a run of shared q-grams begins.
+
+        Only runs in a band with as many q-grams as the lemma asks are returned.
+        """
         slots = _gram_hashes(points, self.q) >> self.shift
         positions = np.flatnonzero(self.slot_used.take(slots))
         firsts = self.slot_starts.take(slots[positions])
@@ -139,64 +160,124 @@ class PassageIndex:
         reach = self.longest + self.stride
         if bounds[-1] > HITS_AT_ONCE and len(points) > 4 * reach:
             half = len(points) // 2
-            front, back = self.bands(points[: half + reach]), self.bands(points[half:])
-            return np.append(front[0], back[0]), np.append(front[1], back[1] + half)
+            front, back = self.seeds(points[: half + reach]), self.seeds(points[half:])
+            return np.concatenate([front, back + [0, 0, half]])
 
         entries = np.repeat(firsts - bounds[:-1], counts) + np.arange(bounds[-1])
         passages, offsets = np.divmod(self.places.take(entries), self.longest)
-        # A band is two strips. Adding ``reach`` keeps the strips' numbers positive.
-        strips = (np.repeat(positions, counts) - offsets + reach) // self.stride
-        cells = np.sort(passages.astype(np.int64) << 32 | strips)
-        starts = run_starts(cells)
-        cells, hits = cells[starts], np.diff(starts, append=len(cells))
-        hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)
-        cells = cells[hits >= self.needed[cells >> 32]]
-        return cells >> 32, (cells & 0xFFFFFFFF) * self.stride - reach
-
-    def align(self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of passage, start, end and edits for the bands that hold a match within budget.
-
-        All bands advance together, one passage character a step, and hopeless ones drop out.
+        # Each passage has its own range of diagonals. Adding ``reach`` keeps them positive.
+        width = np.int64(len(points) + 2 * reach)
+        diagonals = passages * width + np.repeat(positions, counts) - offsets + reach
+        hits = np.sort(diagonals * self.longest + offsets)
+        hits = hits[self._in_full_band(hits, width)]
+
+        # The few hits that remain are counted again without those that only share a hash.
+        diagonals, offsets = np.divmod(hits, self.longest)
+        passages, positions = np.divmod(diagonals + offsets - reach, width)
+        places, equal = passages * self.longest + offsets, np.ones(len(hits), bool)
+        for n in range(self.q):
+            equal &= self.points.take(places + n) == points.take(positions + n)
+        kept = np.flatnonzero(equal)[self._in_full_band(hits[equal], width)]
+        continued = self.points.take(places - 1) == points.take(positions - 1)
+        continued &= (offsets > 0) & (positions > 0)
+        return np.column_stack([passages, offsets, positions])[kept[~continued[kept]]]
+
+    def _in_full_band(self, hits: np.ndarray, width: np.int64) -> np.ndarray:
+        """Which of the sorted hits lie in a band that holds as many as the lemma asks."""
+        strips = hits // (self.longest * self.stride)
+        starts = run_starts(strips)
+        sizes, adjacent = np.diff(starts, append=len(hits)), np.diff(strips[starts]) == 1
+        # A band is two strips, so each strip lies in two bands.
+        beside = np.zeros_like(sizes)
+        beside[:-1] = sizes[1:] * adjacent
+        beside[1:] = np.maximum(beside[1:], sizes[:-1] * adjacent)
+        needed = self.needed[hits[starts] // (self.longest * width)]
+        return np.repeat(sizes + beside >= needed, sizes)
+
+    def _extend(self, points: np.ndarray, seeds: np.ndarray, step: int) -> np.ndarray:
+        """How far each number of edits carries each seed, in its passage and in the text.
+
+        All seeds advance together, one passage character a ``step``, and hopeless ones drop out.
         """
-        lanes = np.arange(3 * self.stride - 2, dtype=np.int32)[:, None]
-        # A match may stray left of the first q-gram that it shares.
-        diagonals = diagonals - (self.stride - 1)
-        cells = np.repeat(lanes, len(passages), axis=1)
-        found = [np.empty((0, 4), np.int64)]
-        for row in range(self.longest):
+        passages, offsets, positions = seeds.T
+        room = self.lengths[passages] - offsets
+        if step < 0:
+            room, offsets, positions = offsets, offsets - 1, positions - 1
+        reached = np.zeros((2, self.stride, len(seeds)), np.int64)
+        active, middle = np.flatnonzero(room), self.stride - 1
+        lanes = np.arange(2 * middle + 1, dtype=np.int32)[:, None]
+
+        def read(at: np.ndarray) -> np.ndarray:
             # Beyond either end this reads the last point, which belongs to a gap.
-            seen = points[(diagonals + row + lanes).clip(-1, len(points) - 1)]
-            best = cells + (seen != self.points[passages, row]) * _EDIT
-            np.minimum(best[:-1], cells[1:] + _EDIT, out=best[:-1])
-            cells = np.minimum.accumulate(best - lanes * _EDIT) + lanes * _EDIT
-            least = cells.min(axis=0)
-            alive = least // _EDIT <= self.budgets[passages]
-            ended = alive & (self.lengths[passages] == row + 1)
-            if ended.any():
-                ends = diagonals + row + 1 + cells.argmin(axis=0)
-                matches = [passages, diagonals + least % _EDIT, ends, least // _EDIT]
-                found.append(np.column_stack(matches)[ended])
-            alive &= ~ended
-            if not alive.all():
-                passages, diagonals, cells = passages[alive], diagonals[alive], cells[:, alive]
-            if not len(passages):
+            return points.take(at.clip(-1, len(points) - 1))
+
+        skipped = np.where(lanes < middle, self.stride, lanes - middle)
+        cells = np.repeat(skipped * _EDIT, len(active), axis=1)
+        seen = read(positions[active] + step * (lanes - middle - 1))
+        for row in range(self.longest):
+            if not len(active):
                 break
-        return np.concatenate(found)
+            seen[:-1], seen[-1] = seen[1:], read(positions[active] + step * (row + middle))
+            wanted = self.points[passages[active], offsets[active] + step * row]
+            skipping = cells[1:] + _EDIT
+            cells += (seen != wanted) * _EDIT
+            np.minimum(cells[:-1], skipping, out=cells[:-1])
+            # Powers of two add up to any run of inserted characters that the budget allows.
+            for run in (1 << bit for bit in range(middle.bit_length())):
+                np.minimum(cells[run:], cells[:-run] + run * _EDIT, out=cells[run:])
+            edits, lane = np.divmod((cells + lanes).min(axis=0), _EDIT)
+            alive = edits <= self.budgets[passages[active]]
+            reached[0, edits[alive], active[alive]] = row + 1
+            reached[1, edits[alive], active[alive]] = row + 1 + lane[alive] - middle
+            alive &= room[active] > row + 1
+            if not alive.all():
+                active = active[alive]
+                cells, seen = cells.compress(alive, axis=1), seen.compress(alive, axis=1)
+        return reached
+
+    def align(self, points: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The best match within budget through each seed that has one.
+
+        Its row holds the passage, the start and end in it and in the text, and the edits.
+        """
+        back, ahead = self._extend(points, seeds, -1), self._extend(points, seeds, 1)
+        hopeful = back[0].max(axis=0) + ahead[0].max(axis=0) >= self.shortest[seeds[:, 0]]
+        back, ahead = back[..., hopeful], ahead[..., hopeful]
+        passages, offsets, positions = seeds[hopeful].T
+        best = np.full(len(passages), -np.inf)
+        before, after = np.zeros((2, len(passages)), np.int64)
+        for spent in range(self.stride):
+            lengths, edits = back[0, spent] + ahead[0], spent + np.arange(self.stride)[:, None]
+            allowed = np.minimum(self.rule.budget(lengths), self.budgets[passages])
+            fits = (lengths >= self.shortest[passages]) & (edits <= allowed)
+            scores = np.where(fits, lengths - _EDIT_WORTH * edits, -np.inf)
+            better = scores.max(axis=0) > best
+            before[better], after[better] = spent, scores.argmax(axis=0)[better]
+            best = np.maximum(best, scores.max(axis=0))
+        anchors, each = np.array([offsets, positions]), np.arange(len(passages))
+        firsts, starts = anchors - back[:, before, each]
+        lasts, ends = anchors + ahead[:, after, each]
+        matches = np.column_stack([passages, firsts, lasts, starts, ends, before + after])
+        return matches[np.isfinite(best)]
 
     def search(self, texts: pa.Array) -> np.ndarray:
-        """Rows of text, passage, start, end and edits: each passage's best match in each text."""
+        """Rows of text, passage, start, end and edits: each excerpt's best match in each text.
+
+        An excerpt is left out if the text also has a longer one that includes it.
+        """
         # No match can cross a gap of more characters than it may edit.
         points, origins, text_starts = normalise(texts, gap=self.stride)
-        passages, diagonals = self.bands(points)
-        parts = [slice(n, n + BANDS_AT_ONCE) for n in range(0, len(passages) + 1, BANDS_AT_ONCE)]
-        found = np.concatenate([self.align(points, passages[n], diagonals[n]) for n in parts])
-        passages, starts, ends, edits = found.T
+        seeds = self.seeds(points)
+        parts = [slice(n, n + SEEDS_AT_ONCE) for n in range(0, len(seeds) + 1, SEEDS_AT_ONCE)]
+        found = np.concatenate([self.align(points, seeds[n]) for n in parts])
+        passages, firsts, lasts, starts, ends, edits = found.T
         starts, ends = starts.clip(0, len(points) - 1), ends.clip(1, len(points))
         rows = np.searchsorted(text_starts, origins[(starts + ends) // 2], "right") - 1
         first, last = text_starts[rows], text_starts[rows + 1] - self.stride
         spans = np.clip([origins[starts], origins[ends - 1] + 1], first, last) - first
-        order = np.lexsort([starts, edits, passages, rows])
-        best = order[run_starts((rows << 32 | passages)[order])]
+        order = np.lexsort([starts, edits, -lasts, firsts, passages, rows])
+        covered = (rows * len(self.lengths) + passages) * (self.longest + 1) + lasts
+        best = order[run_starts(np.maximum.accumulate(covered[order]))]
         return np.column_stack([rows, passages, *spans, edits])[best]
 
 
@@ -210,7 +291,7 @@ def _scan(documents: DataFrame, block: list, rule: MatchRule, scratch: Location)
     ids, passages = zip(*block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, passage_ids = PassageIndex(passages, rule), np.array(ids)
+        index, passage_ids = PassageIndex(passages, rule, rule.passage_length), np.array(ids)
         for batch in batches:
             for chunk in chunks(batch["text"], SCAN_BYTES):
                 rows, numbers, *rest = index.search(batch["text"][chunk]).T
@@ -226,11 +307,12 @@ def find_leaks(
     rule: MatchRule = MatchRule(),
     block_passages: int = 10_000,
 ) -> DataFrame:
-    """One row for each document and benchmark passage in it, at its closest and first match.
+    """One row for each document and benchmark excerpt in it, at its closest and first match.
 
-    Both inputs have a ``text``. The result has ``doc_id``, ``item_id``, the ``passage``'s number in
-    its item, ``start`` and ``end`` in characters of the document from 0, and the ``edits``. Null
-    and empty texts match nothing, and repeated rows of either input are reported once.
+    Both inputs have a ``text``. The result has ``doc_id``, ``item_id``, the number of the item's
+    ``passage`` that holds the excerpt, ``start`` and ``end`` in characters of the document from 0,
+    and the ``edits``. A long or much edited quote gives several rows, which may overlap. Null and
+    empty texts match nothing, and repeated rows of either input are reported once.
 
     At most ``block_passages`` distinct passages are indexed and broadcast at a time.
     """

@@ -1,6 +1,7 @@
 """The search for benchmark text, held against full alignments. The items are made up."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,21 @@ def fewest_edits(passage, text):
     return costs.min()
 
 
+def holds_an_excerpt(item, text, rule):
+    """Whether any excerpt that the rule counts is in the text, by aligning all of them in full."""
+    wanted, letters = np.array(list(item), "U1"), np.array(list(text), "U1")
+    costs, steps = np.zeros((len(item), len(text) + 1), int), np.arange(len(text) + 1)
+    for length in range(1, min(len(item) + 1, 2 * rule.passage_length)):
+        costs = costs[: len(item) - length + 1]
+        replacing = costs[:, :-1] + (wanted[length - 1 :, None] != letters)
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(costs[:, 1:] + 1, replacing)])
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+        counts = length >= min(rule.passage_length, len(item))
+        if counts and costs.min() <= rule.budget(np.array(length)):
+            return True
+    return False
+
+
 def edited(text, edits, pick, alphabet):
     for _ in range(edits):
         at, inserted = pick.randrange(len(text)), pick.choice(["", pick.choice(alphabet)])
@@ -58,6 +74,52 @@ def test_the_filter_loses_no_match_and_admits_no_other(monkeypatch, alphabet, q,
         assert fewest_edits(passages[number], texts[row - 1][start:end]) == edits
 
 
+@pytest.mark.parametrize(("alphabet", "q"), [("ab", 3), ("abcd", 4), ("abcdefghé日", 6)])
+@pytest.mark.parametrize("hits_at_once", [50, 10**6])
+def test_excerpts_are_found_exactly_when_within_budget(monkeypatch, alphabet, q, hits_at_once):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", hits_at_once)
+    pick, rule = random.Random(q), MatchRule(24, 10, 0.15, q)
+
+    def noise(length):
+        return "".join(pick.choices(alphabet, k=length))
+
+    # Made up for the test: random items, and excerpts of them corrupted on purpose.
+    items, texts = [noise(length) for length in (15, 30, 70, 260)], []
+    for number, item in enumerate(items * 30):
+        at = pick.randrange(max(len(item) - 24, 1))
+        excerpt = edited(item[at : at + pick.randint(18, 50)], number % 13, pick, alphabet)
+        texts.append(noise(pick.choice([0, 15])) + excerpt + noise(pick.choice([0, 15])))
+    cut = rule.passages(pa.array(items))
+    owners = cut.value_parent_indices().to_pylist()
+
+    index = PassageIndex(cut.flatten().to_pylist(), rule, rule.passage_length)
+
+    assert {(row, owners[number]) for row, number, *_ in index.search(pa.array(texts))} == {
+        (row, number)
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if holds_an_excerpt(item, text, rule)
+    }
+
+
+def test_a_verbatim_excerpt_is_found_at_every_offset(spark):
+    item = "".join(random.Random(1).choices(ascii_lowercase, k=900))
+    texts = [f"12 {item[at : at + 80]} 34" for at in range(len(item) - 79)]
+    leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, [(1, item)]))
+    found = set(rows_of(leaks.where("edits = 0"), "doc_id", "start", "end"))
+    assert found == {(doc_id, 3, 83) for doc_id in range(len(texts))}
+
+
+def test_each_excerpt_has_its_own_span_and_the_budget_of_its_length(spark):
+    # Made up for the test: a random item, and excerpts whose middle is corrupted on purpose.
+    item = "".join(random.Random(2).choices(ascii_lowercase, k=300))
+    spoilt = [item[50:104] + "0" * edits + item[104 + edits : 170] for edits in (12, 13)]
+    texts = [*spoilt, item[170:270] + "0" * 50 + item[30:120]]
+    leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, [(1, item)]))
+    found = rows_of(leaks, "doc_id", "start", "end", "edits")
+    assert found == [(0, 0, 120, 12), (2, 0, 100, 0), (2, 150, 240, 0)]
+
+
 def test_case_punctuation_and_small_edits_do_not_hide_a_leak(spark):
     disguised = "WHICH river — flows\nthrough the old capitol, of the nothern kingdom"
     texts = [f"Éé😀 {disguised}?!", QUESTION[:33], QUESTION[33:], prose(1)]

@@ -62,5 +62,14 @@ def test_each_stage_takes_odd_rows(spark, all_good, name, kept):
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes
 
 
+def test_a_document_that_quotes_the_middle_of_an_item_is_dropped(spark, tmp_path):
+    item = prose("quoted", 45)
+    benchmark = table(spark, "item_id long, text string", [(1, item)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, DOCUMENTS, [(1, prose(1)), (2, f"{prose(2)} {item[40:140]} {prose(3)}")])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(1,)]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, all_good):
     assert corpus_pipeline.run(spark, all_good).count() == 0
