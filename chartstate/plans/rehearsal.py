@@ -10,7 +10,6 @@ from chartstate.operators.offsets import offset_ranges, within_ranges
 from chartstate.sources import datasets
 from chartstate.sources.database import Database, DatabaseTable
 from chartstate.sources.files import Location
-from chartstate.sources.table import Table
 from chartstate.sources.upserts import KeyedTable
 from chartstate.sources.workspace import new_folder
 
@@ -66,7 +65,8 @@ def growing_pages(spark: SparkSession, data_dir: str, early: Column) -> Iterator
 
 
 def written(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """Publish rows as a new table in the shared folder and return the table as read back."""
-    table = Table(new_folder(rows.sparkSession, name), partition_by)
-    table.replace(rows)
-    return table.read()
+    """Write rows as plain Parquet to a new place in the shared folder, and read them back."""
+    spark = rows.sparkSession
+    path = new_folder(spark, name).path
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

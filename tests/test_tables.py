@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from chartstate.plans import rehearsal
 from chartstate.sources import upserts
 from chartstate.sources.files import ConcurrentWriteError, Ledger
 from chartstate.sources.table import Table
@@ -122,3 +123,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named).path == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_result_that_is_written_once_is_plain_parquet(spark, folder, monkeypatch):
+    monkeypatch.setattr(rehearsal, "new_folder", lambda spark, name: folder / name)
+    rows = spark.sql("SELECT * FROM VALUES ('01', 1), (NULL, 2) AS entries (region, position)")
+
+    result = rehearsal.written(rows, "entries", "region")
+
+    assert (result.dtypes, rows_of(result)) == (rows.dtypes, rows_of(rows))
+    names = (folder / "entries").names()
+    assert "region=01" in names and "_manifests" not in names
+    assert rehearsal.written(rows.limit(0), "nothing", "region").count() == 0
